@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from dataclasses import asdict, dataclass
 
 from orderloom.functions.csv_text import RFC_4180, SINGLE_LINE, Dialect
@@ -20,6 +21,7 @@ class _Run:
     """What a refresh was started with. ``_runs/<name>.json`` holds it for later attempts."""
 
     name: str
+    writer: str
     source_folder: str
     loading_date: str
     multi_line: bool
@@ -34,7 +36,8 @@ def run_refresh(
     """Start a new refresh and return the jobs that ran. The first failure stops it."""
     name = f"{int(_latest_run_name(warehouse) or 0) + 1:08d}"
     folder = files.qualified(warehouse.spark, source_folder)
-    run = _Run(name, folder, checked_date(loading_date), dialect.multi_line)
+    writer = f"refresh-{uuid.uuid4().hex}"
+    run = _Run(name, writer, folder, checked_date(loading_date), dialect.multi_line)
     files.create_text(warehouse.spark, f"{_ledger(warehouse)}/{name}.json", json.dumps(asdict(run)))
     return _finish(warehouse, run)
 
@@ -56,7 +59,7 @@ def resume_refresh(warehouse: Warehouse) -> list[str]:
 
 
 def _finish(warehouse: Warehouse, run: _Run) -> list[str]:
-    write_id = WriteId(f"refresh-{run.name}")
+    write_id = WriteId(run.writer)
     dialect = RFC_4180 if run.multi_line else SINGLE_LINE
     jobs = {
         "ingest": lambda: run_ingest(warehouse, run.source_folder, run.loading_date, dialect),

@@ -52,11 +52,14 @@ def rebuild_orders(
 ) -> None:
     """Replace the stored facts of some orders, from what the conformed layer now holds.
 
-    The conformed tables are scanned, but only these orders are added up, joined and written.
+    The conformed tables are scanned, but only these orders are added up, joined and written. If
+    no facts are stored yet, those of all orders are built.
     """
+    stored = warehouse.star(facts.name)
+    narrowed = [spec for spec in facts.inputs if "order_id" in spec.columns and stored.exists()]
 
-    def touched_rows(spec: TableSpec) -> DataFrame:
+    def needed_rows(spec: TableSpec) -> DataFrame:
         rows = warehouse.conformed(spec).read()
-        return matching(rows, order_ids, "order_id") if "order_id" in spec.columns else rows
+        return matching(rows, order_ids, "order_id") if spec in narrowed else rows
 
-    warehouse.star(facts.name).upsert(facts.build(touched_rows), ["order_id"], write_id)
+    stored.upsert(facts.build(needed_rows), ["order_id"], write_id)

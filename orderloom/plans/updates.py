@@ -7,7 +7,7 @@ repeated, and may get the updates in any batches and any order.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import for_each
@@ -30,31 +30,36 @@ def quarantined_updates(warehouse: Warehouse) -> Table:
     return warehouse.table(Layer.QUARANTINE, "order_updates")
 
 
-def record_updates(
+def quarantine_updates(
     warehouse: Warehouse, updates: DataFrame, write_id: WriteId | None = None
-) -> DataFrame:
-    """Store the newest update of each order that ``updates`` names, and return those.
-
-    The stored update competes with the arriving ones, so a late one never replaces a newer one.
-    """
+) -> None:
+    """Add the updates that lack a required key to ``quarantined_updates``."""
     rejected = quarantined_rows(updates, ORDERS).distinct()
     quarantined_updates(warehouse).upsert(rejected, ["update_id"], write_id)
 
+
+def newest(updates: DataFrame, *within: Column) -> DataFrame:
+    """The newest update of each order, or of each group of its updates. Streams work too."""
+    winner = F.max(F.struct("loading_date", "update_id", *ORDERS.columns)).alias("winner")
+    winners = updates.groupBy("order_id", *within).agg(winner).select("winner.*")
+    return winners.select(*ORDERS.columns, "loading_date", "update_id")
+
+
+def merge_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    """Replace all conformed rows of each updated order by one row, and return these orders' ids.
+
+    An order's stored update competes with the arriving ones, so a late update never replaces a
+    newer one. An order that is not stored yet is inserted.
+    """
+    quarantine_updates(warehouse, updates)
     latest = latest_updates(warehouse)
     candidates = conformed_rows(updates, ORDERS)
     if latest.exists():
         arriving = candidates.select("order_id").distinct()
         candidates = candidates.unionByName(matching(latest.read(), arriving, "order_id"))
-    latest.upsert(_newest_per_order(candidates), ["order_id"], write_id)
-    return latest.read_last_write()
-
-
-def merge_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Replace all conformed rows of each updated order by one row, or insert it.
+    latest.upsert(newest(candidates), ["order_id"])
 
-    Returns the ids of these orders.
-    """
-    winners = record_updates(warehouse, updates)
+    winners = latest.read_last_write()
     warehouse.conformed(ORDERS).upsert(winners.drop("update_id"), ["order_id"])
     return winners.select("order_id")
 
@@ -95,10 +100,3 @@ def store_status_history(warehouse: Warehouse, updates: DataFrame) -> Table:
     table = warehouse.star("order_status_history")
     table.overwrite(status_history(updates))
     return table
-
-
-def _newest_per_order(updates: DataFrame) -> DataFrame:
-    state = [name for name in ORDERS.columns if name != "order_id"]
-    newest = F.max(F.struct("loading_date", "update_id", *state)).alias("newest")
-    flat = updates.groupBy("order_id").agg(newest).select("order_id", "newest.*")
-    return flat.select(*ORDERS.columns, "loading_date", "update_id")

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in absolute form with its scheme, so that every reader resolves it alike."""
     system, location = _locate(spark, path)

@@ -27,6 +27,8 @@ from orderloom.storage import files
 _VERSION = "_version"
 _FILE_FORMATS = ("parquet", "orc", "avro", "json")
 
+MAX_PENDING_UPSERTS = 64
+
 
 class SchemaMismatchError(ValueError):
     """Rows were added to a table that has other columns or types."""
@@ -55,6 +57,9 @@ class _Manifest:
     key: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    def has_taken(self, write_id: WriteId | None) -> bool:
+        return write_id is not None and write_id.batch <= self.last_batches.get(write_id.writer, -1)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -100,9 +105,13 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], write_id: WriteId | None = None) -> bool:
         """Like ``append``, but the rows replace all stored rows that have the same key.
 
-        Only the new rows are written. Readers leave out the replaced ones until ``compact``.
+        Only the new rows are written. Readers leave out the replaced ones until ``compact``, which
+        is called here once enough upserts are pending.
         """
         current = self._find_manifest() or self._blank_manifest(rows)
+        if len(current.upserts) >= MAX_PENDING_UPSERTS and not current.has_taken(write_id):
+            self.compact()
+            current = self._manifest()
         if current.upserts and current.key != list(key):
             raise ValueError(f"{self.path} is updated by {current.key}, not by {list(key)}")
         keyed = replace(current, key=list(key))
@@ -133,11 +142,8 @@ class Table:
     def _add(
         self, rows: DataFrame, base: _Manifest, write_id: WriteId | None, replaces: bool = False
     ) -> bool:
-        last_batches = dict(base.last_batches)
-        if write_id:
-            if write_id.batch <= last_batches.get(write_id.writer, -1):
-                return False
-            last_batches[write_id.writer] = write_id.batch
+        if base.has_taken(write_id):
+            return False
         stored, offered = StructType.fromJson(base.schema), rows.schema
         if _column_types(stored) != _column_types(offered):
             raise SchemaMismatchError(
@@ -152,7 +158,7 @@ class Table:
             number=number,
             folders=[*base.folders, folder],
             upserts=[*base.upserts, folder] if replaces else base.upserts,
-            last_batches=last_batches,
+            last_batches=base.last_batches | dict([write_id] if write_id else []),
         )
         manifest_path = f"{self.path}/_manifests/{number:08d}.json"
         files.create_text(self.spark, manifest_path, json.dumps(asdict(manifest)))

@@ -1,29 +1,45 @@
-"""Keep each order's current state, and the daily order counts, from streams of orders."""
+"""Keep each order's current state, and the daily order counts, from streams of orders.
+
+Both jobs are streaming aggregations with one small state row per order. So a batch costs the same
+however long the history is, and copies of an order are merged before they are shuffled. There is
+no watermark, because a row counts however late it comes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import utc_date
-from orderloom.operators.conform import conformed_rows
-from orderloom.plans.updates import record_updates
+from orderloom.operators.conform import conformed_rows, lacks_key
+from orderloom.plans.updates import newest, quarantine_updates
 from orderloom.schema import ORDERS
 from orderloom.storage.table import Table, WriteId
 from orderloom.storage.warehouse import Layer, Warehouse
-from orderloom.streaming.runner import start
+from orderloom.streaming.runner import computed_once, start
+
+_DAY = ["purchase_date", "order_status"]
+_ORDER = [*_DAY, "order_id"]
+
 
-_GROUP = ["purchase_date", "order_status"]
+def current_orders(warehouse: Warehouse) -> Table:
+    """The newest streamed update of each order, typed."""
+    return warehouse.table(Layer.CONFORMED, "current_orders")
 
 
 def start_latest_state(
     warehouse: Warehouse, updates: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``plans.updates.latest_updates`` current, however late or often an update comes."""
+    """Keep ``current_orders`` up to date, and quarantine the updates that lack a required key."""
 
-    def handle_batch(batch: DataFrame, write_id: WriteId) -> None:
-        record_updates(warehouse, batch, write_id)
+    def handle_batch(changed: DataFrame, write_id: WriteId) -> None:
+        with computed_once(changed):
+            quarantine_updates(warehouse, changed, write_id)
+            winners = conformed_rows(changed, ORDERS)
+            current_orders(warehouse).upsert(winners, ["order_id"], write_id)
 
-    return start(warehouse, "latest-state", updates, handle_batch, interval)
+    # An update without its keys competes with nothing but its own copies.
+    rejected_id = F.when(lacks_key(ORDERS), F.col("update_id")).alias("rejected_id")
+    return start(warehouse, "latest-state", newest(updates, rejected_id), handle_batch, interval)
 
 
 def daily_counts(warehouse: Warehouse) -> Table:
@@ -34,33 +50,35 @@ def daily_counts(warehouse: Warehouse) -> Table:
 def start_daily_counts(
     warehouse: Warehouse, orders: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``daily_counts`` exact from a stream of orders as text, however late a row comes.
+    """Keep ``daily_counts`` exact from a stream of orders as text.
 
-    A resent order must be known as such at any later time, so each batch's orders are stored by
-    purchase month. The batch then reads back only its own days, and counts them anew.
+    Streams cannot count distinct values. So the state also tells when each order was first and
+    last seen, and those that appear for the first time are added to the stored count.
     """
-    sightings = warehouse.table(Layer.CONFORMED, "order_sightings", partition_by=["purchase_month"])
-
-    def handle_batch(batch: DataFrame, write_id: WriteId) -> None:
-        seen = batch.groupBy(*_GROUP, "order_id").count()
-        monthly = seen.withColumn("purchase_month", F.trunc("purchase_date", "month"))
-        clustered = monthly.hint("rebalance", "purchase_month")
-        sightings.append(clustered.sortWithinPartitions("purchase_month", *_GROUP), write_id)
-
-        arrived = sightings.read_last_write().select("purchase_date").distinct()
-        days = [row.purchase_date for row in arrived.collect()]
-        months = {day.replace(day=1) for day in days}
-        counts = (
-            sightings.read()
-            .where(F.col("purchase_month").isin(months) & F.col("purchase_date").isin(days))
-            .groupBy(*_GROUP)
-            .agg(
-                F.sum("count").alias("row_count"), F.count_distinct("order_id").alias("order_count")
-            )
+    table = daily_counts(warehouse)
+
+    def handle_batch(changes: DataFrame, write_id: WriteId) -> None:
+        parts = changes.unionByName(table.read()) if table.exists() else changes
+        counts = parts.groupBy(*_DAY).agg(
+            F.max("row_count").alias("row_count"), F.sum("order_count").alias("order_count")
         )
-        daily_counts(warehouse).upsert(counts, ["purchase_date"], write_id)
+        with computed_once(counts):
+            table.overwrite(counts, write_id)
 
     day = utc_date("order_purchase_timestamp").alias("purchase_date")
-    dated = conformed_rows(orders, ORDERS).select(day, "order_status", "order_id")
-    stream = dated.where(F.isnotnull("purchase_date"))
-    return start(warehouse, "daily-counts", stream, handle_batch, interval)
+    # In a stream this is the time of the micro-batch, which a replay repeats.
+    batch_time = F.current_timestamp().alias("batch_time")
+    is_order = F.isnotnull("order_id")
+    changes = (
+        conformed_rows(orders, ORDERS)
+        .select(day, "order_status", "order_id", batch_time)
+        .dropna(subset="purchase_date")
+        .groupingSets([_DAY, _ORDER], *_ORDER)
+        .agg(
+            F.count("*").alias("row_count"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .where(~is_order | F.col("is_new"))
+        .select(*_DAY, "row_count", is_order.cast("bigint").alias("order_count"))
+    )
+    return start(warehouse, "daily-counts", changes, handle_batch, interval)

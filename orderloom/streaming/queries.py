@@ -9,7 +9,6 @@ from orderloom.operators.combine import union_all
 from orderloom.plans.conform import replace_conformed
 from orderloom.plans.shop import ExportedShop
 from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS
-from orderloom.plans.updates import latest_updates
 from orderloom.schema import ITEMS, ORDERS, PRODUCTS, TableSpec
 from orderloom.sources.exports import EXPORT_DATE, ORDER_UPDATES, SOURCE_FILES, raw
 from orderloom.storage.warehouse import Warehouse
@@ -60,7 +59,7 @@ def stream_latest_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest update of each order, as kept from a stream of late and resent updates."""
     warehouse = Warehouse.scratch(spark)
     orders.start_latest_state(warehouse, ORDER_UPDATES.stream(spark, data_dir)).awaitTermination()
-    return latest_updates(warehouse).read()
+    return orders.current_orders(warehouse).read()
 
 
 def _streams(spark: SparkSession, data_dir: str, *specs: TableSpec) -> dict[TableSpec, DataFrame]:

@@ -1,13 +1,17 @@
 """Start a streaming job so that it can be stopped and resumed at any moment."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.storage.table import WriteId
 from orderloom.storage.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(
     warehouse: Warehouse,
@@ -16,17 +20,16 @@ def start(
     handle_batch: Callable[[DataFrame, WriteId], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Pass each micro-batch to a handler, with the id under which it must make its writes.
+    """Pass each micro-batch's new or changed rows to a handler, with the id for its writes.
 
     After a failure Spark replays the unfinished batch under the same id, and each table skips the
     write if it has taken it already. So no row is lost or repeated, in any number of tables. The
-    checkpoint lies in the warehouse, and all other state in its tables, not in executor memory.
+    checkpoint lies in the warehouse.
 
     Args:
         interval: How often to look for new input, such as "1 minute". Without one, the job works
             off what has arrived and then stops.
     """
-    checkpoint = f"{warehouse.root}/_checkpoints/{name}"
 
     def handle(batch: DataFrame, number: int) -> None:
         # A new checkpoint counts from 0 again, so batches are told apart by the query's lasting id.
@@ -34,5 +37,33 @@ def start(
         handle_batch(batch, WriteId(f"{name}-{query_id}", number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(handle).start()
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
+    with _state_on_disk(stream.sparkSession):
+        return writer.start(checkpointLocation=f"{warehouse.root}/_checkpoints/{name}")
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute all rows of a batch now, and keep them for any number of writes.
+
+    A stream's state only advances when its batch is computed, so that has to happen even in a
+    replay whose writes are all skipped. Rows lost with an executor are computed again.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start queries with RocksDB unless the session names a store: state outgrows the heap."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -21,7 +21,7 @@ from orderloom.plans.transform import rebuild_orders
 from orderloom.schema import TableSpec
 from orderloom.storage.table import WriteId
 from orderloom.storage.warehouse import Warehouse
-from orderloom.streaming.runner import start
+from orderloom.streaming.runner import computed_once, start
 
 
 def start_conforming(
@@ -41,23 +41,21 @@ def start_conforming(
     spark = warehouse.spark
 
     def route(spec: TableSpec, batch: DataFrame, day: str, write_id: WriteId) -> None:
-        landed = stamped(batch.where(F.isnotnull(spec.name)).select(f"{spec.name}.*"), day)
+        own_rows = batch.where(F.col("_source") == spec.name).select(streams[spec].columns)
+        landed = stamped(own_rows, day)
         quarantine(warehouse, spec, landed, write_id)
         warehouse.conformed(spec).append(conformed_rows(landed, spec), write_id)
 
     def handle_batch(batch: DataFrame, write_id: WriteId) -> None:
         day = checked_date(loading_date)
-        batch.persist()
-        try:
+        with computed_once(batch):
             for_each(spark, lambda spec: route(spec, batch, day, write_id), streams)
-        finally:
-            batch.unpersist()
         if facts:
             touched = _touched_orders(warehouse, list(streams))
             for_each(spark, lambda one: rebuild_orders(warehouse, one, touched, write_id), facts)
 
     # One query for all streams gives them one checkpoint, and the facts a single writer.
-    merged = union_all(rows.select(F.struct("*").alias(spec.name)) for spec, rows in streams.items())
+    merged = union_all(streams[spec].withColumn("_source", F.lit(spec.name)) for spec in streams)
     name = "-".join(["conform", *(spec.name for spec in streams)])
     return start(warehouse, name, merged, handle_batch, interval)
 
