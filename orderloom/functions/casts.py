@@ -32,10 +32,12 @@ def _read_timestamp(text: Column) -> Column:
     """Read an ISO date or time. Without a zone it is UTC, not the session's time zone.
 
     Nearly all values have the usual shape, so that is tried first, without any pattern matching.
+    Parsing a zone doubles the cost, so none is added to them in a session that is in UTC anyway.
     """
     utc = F.lit("Z")
     is_usual = (F.octet_length(text) == len(_USUAL_TIMESTAMP)) & (text.substr(5, 1) == "-")
-    usual = F.when(is_usual, F.concat(text, utc))
+    session_is_utc = F.date_format(F.timestamp_seconds(F.lit(0)), "VV").endswith("UTC")
+    usual = F.when(is_usual, F.when(session_is_utc, text).otherwise(F.concat(text, utc)))
     wall_clock = text.try_cast("timestamp_ntz").cast("string")
     unusual = F.when(text.rlike(_HAS_ZONE), text).when(
         text.rlike(_STARTS_WITH_DATE), F.concat(wall_clock, utc)

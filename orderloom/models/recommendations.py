@@ -1,13 +1,14 @@
 """Recommend products from what buyers of the same products also bought.
 
-Each buyer links their best-known product with every other one of theirs, in both directions, so
-the links grow with the purchases and not with their square. A product's score for a buyer is its
-overall popularity plus its strongest link from a product that the buyer has.
+A buyer's anchor is the best-known product that they have. Each buyer links their anchor with every
+other product of theirs, in both directions, so the links grow with the purchases and not with
+their square. A product's score for a buyer is its overall popularity plus the strength of its link
+from the buyer's anchor.
 
 The best picks under that score are found exactly, without scoring every product for every buyer.
-Each product has a list of its linked products by score, and there is one list of all products by
-popularity. A buyer with n products can only be kept from n entries of a list, so their k picks lie
-within the first k + n entries of their lists.
+Each anchor has a list of products by score. A buyer with n products can only be kept from n of its
+entries, so their k picks lie within the first k + n. Lists are cut into pages of a fixed size, so
+no row grows with the purchases of a large buyer.
 """
 
 from datetime import date
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import utc_date
 from orderloom.operators.combine import union_all
 from orderloom.operators.joins import lookup
-from orderloom.operators.ranking import running_totals
+from orderloom.operators.ranking import numbered
 from orderloom.storage.scratch import materialize, materialize_counted
 
 # A link seen once is mostly chance, and the links of a rare product say little.
-_LINK_DISCOUNT = 0.5
-_PRIOR_LINKS = 100
-_PAGE_SIZE = 16
+MIN_LINK_BUYERS = 2
+PRIOR_LINKS = 100
+
+_PAGE_SIZE = 32
 
 
 def recommend(items: DataFrame, purchases: DataFrame, cutoff: date, picks: int = 10) -> DataFrame:
@@ -35,61 +37,70 @@ def recommend(items: DataFrame, purchases: DataFrame, cutoff: date, picks: int =
     owned, total = materialize_counted(bought.distinct())
 
     popularity = owned.groupBy("product_id").agg((F.count("*") / total).alias("popularity"))
-    best_known = F.max(F.struct("popularity", "product_id"))["product_id"]
+    charts = materialize(numbered(popularity, "place", [F.desc("popularity"), "product_id"]))
     buyers = materialize(
-        lookup(owned, popularity, "product_id")
+        lookup(owned, charts, "product_id")
         .groupBy("buyer")
-        .agg(best_known.alias("anchor"), (F.count("*") + picks).alias("depth"))
-    )
-    holdings = lookup(owned, buyers, "buyer")
-
-    requests = union_all(
-        [holdings.select("buyer", "depth", F.col("product_id").alias("list")), buyers.drop("anchor")]
-    )
-    offers = _read_lists(requests, _ranked_lists(holdings, popularity))
-    by_score = Window.partitionBy("buyer").orderBy(F.desc("score"), "product_id")
-    return (
-        union_all([offers, owned])
-        .groupBy("buyer", "product_id")
-        .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
-        .where("is_new")
-        .withColumn("pick_rank", F.row_number().over(by_score))
-        .where(F.col("pick_rank") <= picks)
-        .select(F.col("buyer").alias("customer_unique_id"), "pick_rank", "product_id")
-    )
-
-
-def _ranked_lists(holdings: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The ``rank`` of each product in each ``list``. The null list is that of all products."""
-    both_ways = F.stack(F.lit(2), "anchor", "product_id", "product_id", "anchor")
-    links = (
-        holdings.where(F.col("anchor") != F.col("product_id"))
-        .select(both_ways.alias("list", "product_id"))
-        .groupBy("list", "product_id")
-        .count()
+        .agg(F.min("place").alias("anchor"), (F.count("*") + picks).alias("depth"))
     )
-    sums = links.groupBy("list").agg(F.sum("count").alias("all_links"))
-    strength = (F.col("count") - _LINK_DISCOUNT) / (F.col("all_links") + _PRIOR_LINKS)
-    linked = lookup(lookup(links, sums, "list"), popularity, "product_id")
-    entries = union_all([linked, popularity]).select(
-        "list",
-        "product_id",
-        (F.col("popularity") + F.zeroifnull(strength)).alias("score"),
-        F.lit(1).alias("entries"),
+    holdings = lookup(lookup(owned, charts, "product_id"), buyers, "buyer")
+    lists = materialize(_ranked_lists(holdings, buyers, charts))
+    chosen = _first_unowned(buyers, holdings, lists, picks)
+    return chosen.toDF("customer_unique_id", "pick_rank", "product_id")
+
+
+def _ranked_lists(holdings: DataFrame, buyers: DataFrame, charts: DataFrame) -> DataFrame:
+    """The ``rank`` of products in each ``anchor``'s list, as far down as its buyers may need.
+
+    Anchors and products go by their ``place`` in the charts.
+    """
+    both_ways = F.stack(F.lit(2), "anchor", "place", "place", "anchor").alias("anchor", "place")
+    links = holdings.where("anchor != place").select(both_ways).groupBy("anchor", "place").count()
+    sums = links.groupBy("anchor").agg(F.sum("count").alias("all_links"))
+    repeated = lookup(links.where(F.col("count") >= MIN_LINK_BUYERS), sums, "anchor")
+    linked = repeated.withColumn("strength", F.col("count") / (F.col("all_links") + PRIOR_LINKS))
+
+    depths = buyers.groupBy("anchor").agg(F.max("depth").alias("depth"))
+    popular = _pages(depths).select("anchor", F.explode(_ranks_on_page()).alias("place"))
+    strength = F.zeroifnull(F.max("strength")).alias("strength")
+    entries = union_all([linked, popular]).groupBy("anchor", "place").agg(strength)
+    score = (F.col("popularity") + F.col("strength")).alias("score")
+    scored = lookup(entries, charts, "place", "inner").select("anchor", "product_id", score)
+    return numbered(scored, "rank", [F.desc("score"), "product_id"], ["anchor"]).drop("score")
+
+
+def _first_unowned(
+    buyers: DataFrame, holdings: DataFrame, lists: DataFrame, picks: int
+) -> DataFrame:
+    """Each buyer with the number and product of the first ``picks`` entries that they lack."""
+    lists = lists.withColumn("page", F.ceil(F.col("rank") / _PAGE_SIZE))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"]
+    contents = lists.groupBy("anchor", "page").agg(in_order.alias("listed"))
+
+    blocked = lookup(holdings, lists, ["anchor", "product_id"], "inner").where("rank <= depth")
+    by_page = Window.partitionBy("buyer").orderBy("page")
+    free = _PAGE_SIZE - F.size("owned")
+    visits = (
+        union_all([_pages(buyers), blocked])
+        .groupBy("buyer", "anchor", "page")
+        .agg(F.collect_list("product_id").alias("owned"))
+        .where(free > 0)
+        .withColumn("visit", F.row_number().over(by_page))
+        .where(F.col("visit") <= picks)
+        .withColumn("picked", F.sum(free).over(by_page) - free)
     )
-    ranked = running_totals(entries, [F.desc("score"), "product_id"], ["entries"], ["list"])
-    renamed = {"running_entries": "rank", "total_entries": "length"}
-    return materialize(ranked.withColumnsRenamed(renamed).drop("entries"))
+    unowned = F.posexplode(F.array_except("listed", "owned")).alias("index", "product_id")
+    offers = lookup(visits, contents, ["anchor", "page"]).select("buyer", "picked", unowned)
+    number = (F.col("picked") + F.col("index") + 1).cast("int")
+    return offers.where(number <= picks).select("buyer", number, "product_id")
 
 
-def _read_lists(requests: DataFrame, lists: DataFrame) -> DataFrame:
-    """The first ``depth`` entries of each requested list, fetched in pages of a fixed size."""
+def _pages(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``page``, from 1, that its ``depth`` reaches."""
+    last = F.ceil(F.col("depth") / _PAGE_SIZE)
+    return rows.withColumn("page", F.explode(F.sequence(F.lit(1), last)))
 
-    def page(rank: Column) -> Column:
-        return F.ceil(rank / _PAGE_SIZE)
 
-    lengths = lists.where(F.col("rank") == 1).select("list", "length")
-    pages = F.explode(F.sequence(F.lit(1), page(F.least("depth", "length"))))
-    wanted = lookup(requests, lengths, "list", "inner").withColumn("page", pages).drop("length")
-    entries = lookup(wanted, lists.withColumn("page", page(F.col("rank"))), ["list", "page"], "inner")
-    return entries.where(F.col("rank") <= F.col("depth")).select("buyer", "product_id", "score")
+def _ranks_on_page() -> Column:
+    last = F.col("page") * _PAGE_SIZE
+    return F.sequence(last - _PAGE_SIZE + 1, F.least(last, "depth"))

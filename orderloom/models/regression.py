@@ -22,7 +22,7 @@ def fit_linear(training: DataFrame, features: Sequence[Column], label: Column) -
     if lowest == highest:
         return F.lit(lowest or 0.0)
 
-    centred = [F.zeroifnull(value - centre) for value, centre in zip(features, centres, strict=True)]
+    centred = [F.zeroifnull(value - mean) for value, mean in zip(features, centres, strict=True)]
     examples = training.select(array_to_vector(F.array(*centred)), label).toDF("features", "label")
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
     terms = (float(slope) * value for slope, value in zip(model.coefficients, centred, strict=True))

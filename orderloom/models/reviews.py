@@ -47,7 +47,9 @@ def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def find_topics(reviews: DataFrame, topics: int = 6, top_words: int = 8, seed: int = 0) -> DataFrame:
+def find_topics(
+    reviews: DataFrame, topics: int = 6, top_words: int = 8, seed: int = 0
+) -> DataFrame:
     """The themes of the comments by latent Dirichlet allocation, and the scores that go with each.
 
     Every review with a known word counts towards its main theme, read from its whole text. Scores
@@ -55,14 +57,16 @@ def find_topics(reviews: DataFrame, topics: int = 6, top_words: int = 8, seed: i
     """
     spark = reviews.sparkSession
     worded = _comments(reviews).where(F.size("words") > 0).select("words", "score", "is_negative")
-    comments = materialize(worded)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_TOPIC_VOCABULARY)
-    counter = vectorizer.fit(comments)
+    # Inference costs far more than a comment's size suggests, so every core gets a share.
+    comments = materialize(worded.repartition(spark.sparkContext.defaultParallelism))
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features")
+    counter = vectorizer.setVocabSize(_TOPIC_VOCABULARY).fit(comments)
     if not (vocabulary := counter.vocabulary):
         return constant_rows(spark, [], f"{_TOPIC_NAMES}, {_TOPIC_SCORES}")
 
     documents = counter.transform(comments)
-    model = LDA(k=topics, maxIter=20, subsamplingRate=0.2, learningOffset=1, seed=seed).fit(documents)
+    search = LDA(k=topics, maxIter=20, subsamplingRate=0.2, learningOffset=1, seed=seed)
+    model = search.fit(documents)
     weights = vector_to_array("topicDistribution")
     main_topic = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
     scores = (

@@ -47,12 +47,12 @@ def _refined(
     points: DataFrame, weight: str, centres: list[Centre], k: int, tolerance: float
 ) -> list[Centre] | None:
     """Better centres, or None if these are good. A missing one starts at an outlying point."""
-    position = F.struct("lat", "lng")
+    position, mass = F.struct("lat", "lng"), F.col(weight)
     clusters = (
         _assigned(points, centres)
         .groupBy("site_id")
         .agg(
-            *((F.sum(F.col(axis) * F.col(weight)) / F.sum(weight)).alias(axis) for axis in ("lat", "lng")),
+            *((F.sum(F.col(axis) * mass) / F.sum(mass)).alias(axis) for axis in ("lat", "lng")),
             (F.min(position) != F.max(position)).alias("is_divisible"),
             F.max(F.struct("squared", "lat", "lng")).alias("furthest"),
         )

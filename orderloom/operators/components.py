@@ -3,31 +3,36 @@
 In each pass every node merges into the neighbour that a fresh hash ranks first, or stays if it
 ranks first itself. Whatever the graph's shape, that removes a constant share of the nodes, so a
 long chain needs only a logarithmic number of ever cheaper passes. A hub's neighbours are never
-gathered in one place: all steps are partial aggregations and lookups.
+gathered in one place: all steps are partial aggregations and lookups. Once so few edges are left
+that a pass would be all overhead, one task merges the rest.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.storage.scratch import materialize, materialize_counted
 
+LAST_EDGES = 250_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """Label both ends of the edges ``a``, ``b``: one row per ``node``, with its ``component``.
 
-    The label is one of the component's nodes.
+    The label is one of the component's nodes. The graph is contracted until it has no more than
+    ``last_edges`` edges.
     """
-    edges, remaining = materialize_counted(edges.select("a", "b"))
-    if not remaining:
-        return edges.toDF("node", "component")
-
-    merges = []
-    while remaining:
+    edges, merges = materialize(edges.select("a", "b")), []
+    while True:
         merges.append(materialize(_first_neighbours(edges, seed=len(merges))))
         edges, remaining = materialize_counted(_contracted(edges, merges[-1]))
+        if remaining <= last_edges:
+            break
 
-    labels = merges.pop().toDF("node", "component")
+    labels = _least_nodes(edges)
     for merge in reversed(merges):
         followed = lookup(merge, labels.toDF("target", "component"), "target")
         labels = followed.select("node", F.coalesce("component", "target").alias("component"))
@@ -52,3 +57,24 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     between = edges.where(F.col("new_a") != F.col("new_b"))
     ends = ("new_a", "new_b")
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+
+def _least_nodes(few_edges: DataFrame) -> DataFrame:
+    """Each node ``a`` with the least node ``b`` that it is connected to."""
+
+    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents = {}
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parent
+            return node
+
+        for batch in batches:
+            for ends in batch.itertuples(index=False):
+                low, high = sorted(map(root, ends))
+                parents[high] = low
+        yield pd.DataFrame([(node, root(node)) for node in parents], columns=["a", "b"])
+
+    return few_edges.coalesce(1).mapInPandas(union_find, few_edges.schema)

@@ -13,11 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.storage.scratch import materialize, materialize_counted
+from orderloom.storage.scratch import materialize
 
 Key = str | Sequence[str]
 
 MATCHES_PER_SLICE = 10_000
+# A key at the limit is seen this often, so one with twice as many rows is missed once in 10^14.
+_SIGHTINGS_AT_LIMIT = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "left") -> DataFrame:
@@ -75,18 +77,22 @@ def spread(rows: DataFrame, key: Key) -> DataFrame:
 
 
 def crowded_keys(rows: DataFrame, key: Key, limit: int) -> DataFrame | None:
-    """The keys with more than ``limit`` rows and their ``count``, or None if there are none.
+    """The keys with more than about ``limit`` rows and their ``count``, or None if there are none.
 
-    This runs a job over the key columns, unless the whole input is small enough to broadcast.
+    The counts are estimates from a sample of the key columns. They serve only to choose between
+    plans that give the same result. Input that is small enough to broadcast is not examined.
     """
     if _is_small(rows):
         return None
-    counts = rows.groupBy(*_names(key)).count()
-    crowded, found = materialize_counted(counts.where(F.col("count") > limit))
-    return crowded if found else None
+    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    sightings = rows.select(*_names(key)).sample(fraction, seed=0)
+    counts = sightings.groupBy(*_names(key)).agg((F.count("*") / fraction).alias("count"))
+    crowded = counts.where(F.col("count") > limit)
+    return materialize(crowded) if crowded.count() else None
 
 
 def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to be under the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimated_bytes)) <= settings.autoBroadcastJoinThreshold()

@@ -99,8 +99,7 @@ def _step_down(walkers: DataFrame, cubes: DataFrame, point: list[str]) -> DataFr
         F.col("parent").alias("cube"), F.col("cube").alias("child"), "low", "high", "example"
     )
     outside = [
-        F.greatest(F.col(f"low.{axis}") - F.col(axis), F.col(axis) - F.col(f"high.{axis}"), F.lit(0))
-        for axis in _AXES
+        F.col(axis) - F.least(F.greatest(axis, f"low.{axis}"), f"high.{axis}") for axis in _AXES
     ]
     moved = lookup(walkers, children, "cube").select(
         *point,

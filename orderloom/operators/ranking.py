@@ -41,3 +41,11 @@ def running_totals(
         f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts
     }
     return lookup(ranged, shifts, block).withColumns(running).drop("_range")
+
+
+def numbered(
+    rows: DataFrame, name: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's number within its group, from 1, like ``row_number`` but for any size."""
+    counted = running_totals(rows.withColumn(name, F.lit(1)), order_by, [name], group_by)
+    return counted.select(*rows.columns, F.col(f"running_{name}").alias(name))
