@@ -10,7 +10,7 @@ from orderloom.functions.dates import utc_date, utc_month
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import running_totals
 from orderloom.operators.sketches import distinct_estimate, distinct_sketch
-from orderloom.plans.rollups import payment_rollup
+from orderloom.plans.rollups import amounts_paid
 from orderloom.storage.scratch import materialize
 
 _SCORES = 5
@@ -26,7 +26,7 @@ def rfm_scores(purchases: DataFrame, payments: DataFrame, as_of: date) -> DataFr
         F.max("order_purchase_timestamp").alias("bought_at")
     )
     buyers = materialize(
-        lookup(orders, payment_rollup(payments), "order_id")
+        lookup(orders, amounts_paid(payments), "order_id")
         .groupBy("customer_unique_id")
         .agg(
             F.datediff(F.lit(as_of), utc_date(F.max("bought_at"))).alias("recency_days"),

@@ -8,7 +8,6 @@ from orderloom.analytics import attributes, buyers, fulfilment, geography, produ
 from orderloom.concurrency import for_each
 from orderloom.plans.shop import Shop, open_shop
 from orderloom.plans.star import ITEM_FACTS, PRODUCT_DIMENSION
-from orderloom.plans.transform import publish
 from orderloom.schema import (
     CUSTOMERS,
     GEOLOCATION,
@@ -20,16 +19,14 @@ from orderloom.schema import (
     SELLERS,
 )
 from orderloom.sources.exports import EXPORT_DATE
-from orderloom.storage.warehouse import Warehouse
 
+_EXPORT_DAY = date.fromisoformat(EXPORT_DATE)
 _PLACES = (CUSTOMERS, SELLERS, GEOLOCATION)
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish two star tables as ``report_*`` and ask them, in SQL, for the sales by month."""
-    shop, warehouse = open_shop(spark, data_dir), Warehouse.scratch(spark, prefix="report")
-    tables = (ITEM_FACTS, PRODUCT_DIMENSION)
-    names = for_each(spark, lambda table: publish(warehouse, table, shop.star(table)), tables)
+    """Sales by month and English category, asked in SQL on the star tables' catalog names."""
+    names = for_each(spark, open_shop(spark, data_dir).published, (ITEM_FACTS, PRODUCT_DIMENSION))
     return sales.sales_by_month(spark, *names)
 
 
@@ -83,10 +80,10 @@ def seller_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.rolling_revenue(open_shop(spark, data_dir).star(ITEM_FACTS))
 
 
-def customer_rfm(spark: SparkSession, data_dir: str, as_of: str = EXPORT_DATE) -> DataFrame:
+def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = _EXPORT_DAY) -> DataFrame:
     """Every buyer's scores for recency, frequency and money spent."""
     shop = open_shop(spark, data_dir)
-    return buyers.rfm_scores(_purchases(shop), shop.conformed(PAYMENTS), date.fromisoformat(as_of))
+    return buyers.rfm_scores(_purchases(shop), shop.conformed(PAYMENTS), as_of)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

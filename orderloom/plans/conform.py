@@ -15,6 +15,10 @@ from orderloom.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+class MissingColumnsError(ValueError):
+    """A landing table lacks columns that have to be typed or tested."""
+
+
 def run_conform(
     warehouse: Warehouse, specs: Sequence[TableSpec] = TABLES, write_id: WriteId | None = None
 ) -> None:
@@ -22,9 +26,15 @@ def run_conform(
 
     No conformed table is replaced before all quarantined rows are safe. Every run appends again,
     except that a retry with the same ``write_id`` skips the writes that it has already made.
+
+    Raises:
+        MissingColumnsError: If a source has lost a typed or key column. Nothing is written then.
     """
     spark = warehouse.spark
     landed = {spec: warehouse.landing(spec).read() for spec in specs}
+    for spec, rows in landed.items():
+        if missing := {*spec.required_keys, *spec.typed_columns} - {*map(str.lower, rows.columns)}:
+            raise MissingColumnsError(f"{spec.name} has no column {', '.join(sorted(missing))}")
     for_each(spark, lambda spec: quarantine(warehouse, spec, landed[spec], write_id), specs)
     for_each(spark, lambda spec: replace_conformed(warehouse, spec, landed[spec], write_id), specs)
 

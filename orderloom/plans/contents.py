@@ -58,8 +58,11 @@ def conform_balance(warehouse: Warehouse) -> DataFrame:
 def landed_files(records: DataFrame) -> DataFrame:
     """One row per file of a table of delivered records, with its header and number of records."""
     file = ["delivery_id", "table_name", "file_id", "column_names"]
-    counted = records.groupBy(*file, "loading_date").agg(F.count("record_number").alias("row_count"))
-    return counted.select(*file, "row_count", "loading_date")
+    return (
+        records.groupBy(*file, "loading_date")
+        .agg(F.count("record_number").alias("row_count"))
+        .select(*file, "row_count", "loading_date")
+    )
 
 
 def _columns(table_name: str, rows: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ def review_rollup(reviews: DataFrame) -> DataFrame:
     )
 
 
+def amounts_paid(payments: DataFrame) -> DataFrame:
+    """Just the ``total_payment`` of each order, which takes one shuffle less than the rollup."""
+    return payments.groupBy("order_id").agg(F.sum("payment_value").alias("total_payment"))
+
+
 def payment_rollup(payments: DataFrame) -> DataFrame:
     """Each order's payment types, sorted and with repeats, its installments and its total.
 

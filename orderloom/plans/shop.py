@@ -1,4 +1,4 @@
-"""One handle on the marketplace's tables, for queries that only read."""
+"""One handle on the marketplace's tables, for reports, audits and models."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.conform import conformed_rows, stamped
 from orderloom.plans.star import StarTable
+from orderloom.plans.transform import publish, register
 from orderloom.schema import TABLES, TableSpec
 from orderloom.sources import exports
 from orderloom.storage import files
@@ -28,6 +29,10 @@ class Shop(ABC):
     def star(self, table: StarTable) -> DataFrame:
         """A fact or dimension table."""
 
+    @abstractmethod
+    def published(self, table: StarTable) -> str:
+        """A catalog name under which SQL can read a fact or dimension table."""
+
     def create_views(self, *specs: TableSpec) -> None:
         """Let the session's SQL read conformed tables, by default all, as ``conformed_<name>``."""
         for spec in specs or TABLES:
@@ -49,6 +54,9 @@ class StoredShop(Shop):
     def star(self, table: StarTable) -> DataFrame:
         return self.warehouse.star(table.name).read()
 
+    def published(self, table: StarTable) -> str:
+        return register(self.warehouse, table)
+
 
 @dataclass(frozen=True)
 class ExportedShop(Shop):
@@ -67,6 +75,9 @@ class ExportedShop(Shop):
     def star(self, table: StarTable) -> DataFrame:
         return table.build(self.conformed)
 
+    def published(self, table: StarTable) -> str:
+        return publish(Warehouse.scratch(self.spark, prefix="report"), table, self.star(table))
+
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
     """The tables in a folder, which is the root of a warehouse or holds Parquet exports."""

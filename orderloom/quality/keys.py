@@ -1,47 +1,13 @@
-"""Audits of keys: missing, repeated, unmatched and dangerously frequent."""
+"""Audits of keys: missing, repeated and dangerously frequent."""
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.combine import constant_rows, union_all
 from orderloom.operators.conform import lacks_key
 from orderloom.operators.sketches import merge_group
-from orderloom.schema import (
-    CUSTOMERS,
-    GEOLOCATION,
-    ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-    REVIEWS,
-    SELLERS,
-    TRANSLATIONS,
-    TableSpec,
-)
-
-
-class Link(NamedTuple):
-    """A column of the child table that should match the parent table's natural key."""
-
-    child: TableSpec
-    column: str
-    parent: TableSpec
-
-
-LINKS = (
-    Link(ITEMS, "order_id", ORDERS),
-    Link(PAYMENTS, "order_id", ORDERS),
-    Link(REVIEWS, "order_id", ORDERS),
-    Link(ITEMS, "product_id", PRODUCTS),
-    Link(ITEMS, "seller_id", SELLERS),
-    Link(ORDERS, "customer_id", CUSTOMERS),
-    Link(CUSTOMERS, "customer_zip_code_prefix", GEOLOCATION),
-    Link(SELLERS, "seller_zip_code_prefix", GEOLOCATION),
-    Link(PRODUCTS, "product_category_name", TRANSLATIONS),
-)
+from orderloom.schema import CUSTOMERS, GEOLOCATION, ITEMS, SELLERS, TableSpec
 
 SKEW_PRONE_COLUMNS = {
     ITEMS: ("order_id", "product_id", "seller_id"),
@@ -93,40 +59,6 @@ def repeats(landed: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def link_coverage(
-    conformed: Callable[[TableSpec], DataFrame], links: Sequence[Link] = LINKS
-) -> DataFrame:
-    """For each link, how many child rows a left join would orphan or multiply.
-
-    The joins are not run. Each table is scanned once, and its keys are counted for all its links.
-    """
-    specs = dict.fromkeys(spec for link in links for spec in (link.child, link.parent))
-    keys = union_all(conformed(spec).select(_link_ends(spec, links)) for spec in specs)
-    counted = keys.groupBy("link", "key").agg(
-        F.count_if("is_child").alias("children"), F.count_if(~F.col("is_child")).alias("parents")
-    )
-
-    children, parents = F.col("children"), F.col("parents")
-    coverage = (
-        counted.where(children > 0)
-        .groupBy("link")
-        .agg(
-            F.sum(children).alias("child_rows"),
-            F.sum(F.when(F.isnull("key"), children)).alias("null_rows"),
-            F.sum(F.when(F.isnotnull("key") & (parents == 0), children)).alias("orphan_rows"),
-            F.sum(F.when(parents > 1, children)).alias("multiplied_rows"),
-            F.max(parents).alias("max_matches"),
-            F.sum(children * F.greatest(parents, F.lit(1))).alias("joined_rows"),
-        )
-    )
-    names = constant_rows(
-        keys.sparkSession,
-        [(number, link.child.name, link.parent.name) for number, link in enumerate(links)],
-        "link int, child_table string, parent_table string",
-    )
-    return names.join(coverage, "link", "left").drop("link").fillna(0)
-
-
 def hot_keys(rows: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
     """The values that hold about 1% or more of a column, found with a frequent-items sketch."""
     values = rows.unpivot([], list(columns), "column_name", "value").where(F.isnotnull("value"))
@@ -144,16 +76,3 @@ def hot_keys(rows: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFr
         .where(F.col("approx_rows") >= _HOT_SHARE * F.col("filled"))
         .select(F.lit(spec.name).alias("table_name"), "column_name", "key_value", "approx_rows")
     )
-
-
-def _link_ends(spec: TableSpec, links: Sequence[Link]) -> Column:
-    """Generator: a row's key in each link that its table takes part in."""
-
-    def end(number: int, column: str, is_child: bool) -> Column:
-        key = F.col(column).alias("key")
-        return F.struct(F.lit(number).alias("link"), key, F.lit(is_child).alias("is_child"))
-
-    as_child = [end(n, link.column, True) for n, link in enumerate(links) if link.child is spec]
-    own_key = spec.natural_key[0]
-    as_parent = [end(n, own_key, False) for n, link in enumerate(links) if link.parent is spec]
-    return F.inline(F.array(*as_child, *as_parent))

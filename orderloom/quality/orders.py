@@ -1,4 +1,4 @@
-"""Audits that list the orders whose numbers or times do not add up."""
+"""Audits of orders whose numbers, times or statuses do not add up."""
 
 from itertools import combinations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import finite
 from orderloom.functions.dates import seconds_between
 from orderloom.operators.combine import union_all
-from orderloom.plans.rollups import item_rollup, payment_rollup
+from orderloom.operators.conform import lacks_key, typed
+from orderloom.plans.rollups import amounts_paid, item_rollup
+from orderloom.schema import ITEMS
 
 # The steps of an order's life, in their due order.
 STEPS = {
@@ -18,6 +20,9 @@ STEPS = {
     "delivered": "order_delivered_customer_date",
 }
 
+# The statuses of an order that is not abandoned, in their due order.
+STATUSES = ("created", "approved", "processing", "invoiced", "shipped", "delivered")
+
 # Half a cent, which covers the error of 32-bit amounts.
 PAYMENT_TOLERANCE = 0.005
 
@@ -45,6 +50,17 @@ def fact_mismatches(items: DataFrame, item_facts: DataFrame, order_facts: DataFr
     return tallies.groupBy("order_id").agg(*sums).where((expected > 0) & differs)
 
 
+def quarantine_losses(landed_items: DataFrame) -> DataFrame:
+    """Per order with quarantined items, the units and finite prices that were kept and lost."""
+    sides = {"kept": ~lacks_key(ITEMS), "lost": lacks_key(ITEMS)}
+    totals = []
+    for side, is_on_side in sides.items():
+        revenue = F.zeroifnull(F.sum(F.when(is_on_side, finite("price"))))
+        totals += [F.count_if(is_on_side).alias(f"{side}_units"), revenue.alias(f"{side}_revenue")]
+    items = typed(landed_items.dropna(subset="order_id"), ITEMS)
+    return items.groupBy("order_id").agg(*totals).where(F.col("lost_units") > 0)
+
+
 def payment_mismatches(items: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders whose payments are not their prices plus freight, with the ``finding``."""
     due = item_rollup(items).select(
@@ -52,7 +68,7 @@ def payment_mismatches(items: DataFrame, payments: DataFrame) -> DataFrame:
         finite(F.col("order_total") + F.col("order_freight_total")).alias("amount_due"),
         F.lit(True).alias("has_items"),
     )
-    paid = payment_rollup(payments).select(
+    paid = amounts_paid(payments).select(
         "order_id", finite("total_payment").alias("amount_paid"), F.lit(True).alias("has_payments")
     )
     excess = F.col("amount_paid") - F.col("amount_due")
@@ -87,3 +103,26 @@ def timeline_violations(orders: DataFrame) -> DataFrame:
         .groupBy("order_id", "earlier_step", "later_step")
         .agg(F.count("*").alias("row_count"), F.max("gap").alias("max_gap_seconds"))
     )
+
+
+def status_transitions(history: DataFrame) -> DataFrame:
+    """From a status history, how often and after how many days one status gave way to another.
+
+    A change against the due order of the statuses points to a stale extract.
+    """
+    before = history.select(
+        "order_id",
+        (F.col("version") + 1).alias("version"),
+        F.col("order_status").alias("from_status"),
+        F.datediff(F.try_to_date("valid_to"), F.try_to_date("valid_from")).alias("days"),
+    )
+
+    def stage(status: str) -> Column:
+        return F.nullifzero(F.array_position(F.lit(list(STATUSES)), F.col(status)))
+
+    return (
+        before.join(history, ["order_id", "version"])
+        .groupBy("from_status", F.col("order_status").alias("to_status"))
+        .agg(F.count("*").alias("change_count"), F.avg("days").alias("avg_days"))
+        .withColumn("is_backward", (stage("to_status") < stage("from_status")).eqNullSafe(True))
+    )

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators.combine import union_all
 from orderloom.plans.shop import open_shop
 from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS
-from orderloom.quality import columns, csv_files, keys, orders, places
+from orderloom.plans.updates import status_history
+from orderloom.quality import columns, csv_files, keys, links, orders, places
 from orderloom.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, SELLERS, TABLES
-from orderloom.sources.exports import SOURCE_FILES
+from orderloom.sources.exports import ORDER_UPDATES, SOURCE_FILES
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,11 @@ def quarantine_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(keys.missing_keys(shop.landed(spec), spec) for spec in TABLES)
 
 
+def quarantine_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the facts understate because some of their items are quarantined."""
+    return orders.quarantine_losses(open_shop(spark, data_dir).landed(ITEMS))
+
+
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated rows and conflicting keys of every table."""
     shop = open_shop(spark, data_dir)
@@ -46,7 +52,12 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans and the fan-out along every link between the conformed tables."""
-    return keys.link_coverage(open_shop(spark, data_dir).conformed)
+    return links.coverage(open_shop(spark, data_dir).conformed)
+
+
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphaned keys that are only misspelled, with the parent key that each one stands for."""
+    return links.repairs(open_shop(spark, data_dir).conformed)
 
 
 def approx_hot_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +87,11 @@ def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.timeline_violations(open_shop(spark, data_dir).conformed(ORDERS))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How statuses change between extracts, and which changes run backwards."""
+    return orders.status_transitions(status_history(ORDER_UPDATES.read(spark, data_dir)))
+
+
 def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that lie far from the rest of their zip prefix."""
     return places.stray_points(open_shop(spark, data_dir).conformed(GEOLOCATION))

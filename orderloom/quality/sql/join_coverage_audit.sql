@@ -1,84 +1,29 @@
-WITH links (child_table, parent_table, children) AS (
-    SELECT 'order_items', 'orders', list({
-        'key': order_id,
-        'matches': (
-            SELECT count(*) FROM $conform_orders
-            WHERE order_id = child.order_id
-        )
-    }) FROM $conform_order_items AS child
-    UNION ALL
-    SELECT 'order_payments', 'orders', list({
-        'key': order_id,
-        'matches': (
-            SELECT count(*) FROM $conform_orders
-            WHERE order_id = child.order_id
-        )
-    }) FROM $conform_order_payments AS child
-    UNION ALL
-    SELECT 'order_reviews', 'orders', list({
-        'key': order_id,
-        'matches': (
-            SELECT count(*) FROM $conform_orders
-            WHERE order_id = child.order_id
-        )
-    }) FROM $conform_order_reviews AS child
-    UNION ALL
-    SELECT 'order_items', 'products', list({
-        'key': product_id,
-        'matches': (
-            SELECT count(*) FROM $conform_products
-            WHERE product_id = child.product_id
-        )
-    }) FROM $conform_order_items AS child
-    UNION ALL
-    SELECT 'order_items', 'sellers', list({
-        'key': seller_id,
-        'matches': (
-            SELECT count(*) FROM $conform_sellers
-            WHERE seller_id = child.seller_id
-        )
-    }) FROM $conform_order_items AS child
-    UNION ALL
-    SELECT 'orders', 'customers', list({
-        'key': customer_id,
-        'matches': (
-            SELECT count(*) FROM $conform_customers
-            WHERE customer_id = child.customer_id
-        )
-    }) FROM $conform_orders AS child
-    UNION ALL
-    SELECT 'customers', 'geolocation', list({
-        'key': customer_zip_code_prefix,
-        'matches': (
-            SELECT count(*) FROM $conform_geolocation
-            WHERE geolocation_zip_code_prefix = child.customer_zip_code_prefix
-        )
-    }) FROM $conform_customers AS child
-    UNION ALL
-    SELECT 'sellers', 'geolocation', list({
-        'key': seller_zip_code_prefix,
-        'matches': (
-            SELECT count(*) FROM $conform_geolocation
-            WHERE geolocation_zip_code_prefix = child.seller_zip_code_prefix
-        )
-    }) FROM $conform_sellers AS child
-    UNION ALL
-    SELECT 'products', 'product_category_name_translation', list({
-        'key': product_category_name,
-        'matches': (
-            SELECT count(*) FROM $conform_category_translations
-            WHERE product_category_name = child.product_category_name
-        )
-    }) FROM $conform_products AS child
+WITH links (child_table, parent_table) AS (
+    VALUES
+        ('order_items', 'orders'),
+        ('order_payments', 'orders'),
+        ('order_reviews', 'orders'),
+        ('order_items', 'products'),
+        ('order_items', 'sellers'),
+        ('orders', 'customers'),
+        ('customers', 'geolocation'),
+        ('sellers', 'geolocation'),
+        ('products', 'product_category_name_translation')
+),
+children AS (
+    SELECT child_table, parent_table, key, coalesce(matches, 0) AS matches
+    FROM $child_keys
+    LEFT JOIN $parent_keys USING (parent_table, key)
 )
 SELECT
     child_table,
     parent_table,
-    count(child.matches) AS child_rows,
-    count(child.matches) FILTER (child.key IS NULL) AS null_rows,
-    count(child.key) FILTER (child.matches = 0) AS orphan_rows,
-    count(*) FILTER (child.matches > 1) AS multiplied_rows,
-    coalesce(max(child.matches), 0) AS max_matches,
-    coalesce(sum(if(child.matches = 0, 1, child.matches)), 0)::BIGINT AS joined_rows
-FROM (SELECT child_table, parent_table, unnest(coalesce(children, [NULL])) AS child FROM links)
+    count(matches) AS child_rows,
+    count(matches) FILTER (key IS NULL) AS null_rows,
+    count(key) FILTER (matches = 0) AS orphan_rows,
+    count(*) FILTER (matches > 1) AS multiplied_rows,
+    coalesce(max(matches), 0) AS max_matches,
+    coalesce(sum(if(matches = 0, 1, matches)), 0)::BIGINT AS joined_rows
+FROM links
+LEFT JOIN children USING (child_table, parent_table)
 GROUP BY ALL

@@ -41,5 +41,6 @@ def read_source(spark: SparkSession, path: str, dialect: Dialect = SINGLE_LINE)
     A part whose header differs from the others fails the read, rather than shifting its values
     into the wrong columns. Only single-line files can be split among tasks.
     """
-    reader = spark.read.options(**dialect.reader_options, enforceSchema=False)
+    has_parts = files.is_folder(spark, path)
+    reader = spark.read.options(**dialect.reader_options, enforceSchema=not has_parts)
     return reader.csv(files.escape_glob(path))
