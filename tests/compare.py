@@ -1,7 +1,9 @@
 """Compare DataFrames with each other and with DuckDB, as multisets of rows."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -28,6 +30,13 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns, strict=True), key=_sort_key)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints, with the details of each operator."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
     """The frame has exactly these rows, in any order."""
     assert Counter(rows_of(actual)) == Counter(expected)
