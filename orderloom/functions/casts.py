@@ -1,45 +1,57 @@
 """Read exported text as numbers and times.
 
 Unreadable text becomes null instead of failing the job, whatever the session's ANSI mode, and
-white space around a value is ignored.
+white space around a value is ignored. The expressions are written in SQL because nearly every plan
+needs dozens of them, and one string is far quicker to hand to the JVM than a tree of columns.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^\s*(?<sign>[+-]?)(?<whole>\d*)\.\d*\s*$"
+_DECIMAL = r"^\s*([+-]?)(\d*)\.\d*\s*$"
+# The sign, a zero in case there is no digit before the point, and the digits.
+_WHOLE_PART = r"$1\0$2"
 _STARTS_WITH_DATE = r"^\s*\d{4}-\d\d?-\d\d?"
 _HAS_ZONE = _STARTS_WITH_DATE + r"[ T]\d+:\d+:[\d.]+\s*[A-Za-z+-]"
-_USUAL_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
+_USUAL_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_SESSION_IS_UTC = "endswith(date_format(timestamp_seconds(0), 'VV'), 'UTC')"
 
 
-def read_as(text: Column, data_type: str) -> Column:
-    """The text as a value of the Spark SQL type, or null if it is unreadable."""
+def read_as(column: str, data_type: str) -> Column:
+    """A column's text as a value of the Spark SQL type, or null if it is unreadable."""
+    text = quoted(column)
     if data_type == "int":
-        return _read_int(text)
+        return F.expr(_read_int(text))
     if data_type == "timestamp":
-        return _read_timestamp(text)
-    return text.try_cast(data_type)
+        return F.expr(_read_timestamp(text))
+    return F.expr(f"try_cast({text} AS {data_type})")
 
 
-def _read_int(text: Column) -> Column:
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def _read_int(text: str) -> str:
     """Cut off a fraction ("2.7" is 2), which ``try_cast`` alone would reject."""
-    whole_part = F.regexp_replace(text, _DECIMAL, "${sign}0${whole}")
-    return F.when(text.contains("."), whole_part).otherwise(text).try_cast("int")
+    whole_part = f"regexp_replace({text}, r'{_DECIMAL}', r'{_WHOLE_PART}')"
+    return f"try_cast(if(contains({text}, '.'), {whole_part}, {text}) AS INT)"
 
 
-def _read_timestamp(text: Column) -> Column:
+def _read_timestamp(text: str) -> str:
     """Read an ISO date or time. Without a zone it is UTC, not the session's time zone.
 
     Nearly all values have the usual shape, so that is tried first, without any pattern matching.
     Parsing a zone doubles the cost, so none is added to them in a session that is in UTC anyway.
     """
-    utc = F.lit("Z")
-    is_usual = (F.octet_length(text) == len(_USUAL_TIMESTAMP)) & (text.substr(5, 1) == "-")
-    session_is_utc = F.date_format(F.timestamp_seconds(F.lit(0)), "VV").endswith("UTC")
-    usual = F.when(is_usual, F.when(session_is_utc, text).otherwise(F.concat(text, utc)))
-    wall_clock = text.try_cast("timestamp_ntz").cast("string")
-    unusual = F.when(text.rlike(_HAS_ZONE), text).when(
-        text.rlike(_STARTS_WITH_DATE), F.concat(wall_clock, utc)
-    )
-    return F.coalesce(usual.try_cast("timestamp"), unusual.try_cast("timestamp"))
+    usual = f"""
+        CASE WHEN octet_length({text}) = {_USUAL_LENGTH} AND substr({text}, 5, 1) = '-'
+            THEN if({_SESSION_IS_UTC}, {text}, {text} || 'Z')
+        END"""
+    unusual = f"""
+        CASE
+            WHEN {text} RLIKE r'{_HAS_ZONE}' THEN {text}
+            WHEN {text} RLIKE r'{_STARTS_WITH_DATE}'
+                THEN string(try_cast({text} AS TIMESTAMP_NTZ)) || 'Z'
+        END"""
+    return f"coalesce(try_cast({usual} AS TIMESTAMP_LTZ), try_cast({unusual} AS TIMESTAMP_LTZ))"

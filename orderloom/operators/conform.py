@@ -18,7 +18,7 @@ def stamped(rows: DataFrame, loading_date: str) -> DataFrame:
 def typed(landed: DataFrame, spec: TableSpec) -> DataFrame:
     """Give the declared columns their types, and pass the others through."""
     return landed.withColumns(
-        {name: read_as(F.col(name), kind) for name, kind in spec.typed_columns.items()}
+        {name: read_as(name, kind) for name, kind in spec.typed_columns.items()}
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.casts import quoted
 from orderloom.operators.combine import constant_rows, union_all
 from orderloom.plans.star import STAR_TABLES
 from orderloom.schema import TABLES
@@ -67,7 +68,7 @@ def landed_files(records: DataFrame) -> DataFrame:
 
 def _columns(table_name: str, rows: DataFrame) -> DataFrame:
     def describe(position: int, name: str, data_type: str) -> Column:
-        values = rows[f"`{name.replace('`', '``')}`"]
+        values = rows[quoted(name)]
         characters = F.sum(F.length(values)) if data_type == "string" else F.lit(None)
         return F.struct(
             F.lit(table_name).alias("table_name"),

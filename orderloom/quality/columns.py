@@ -17,7 +17,7 @@ def cast_failures(landed: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
     def outcome(number: int, name: str, data_type: str) -> Column:
         text = F.col(name)
-        bad_value = F.when(F.isnull(read_as(text, data_type)), text).alias("bad_value")
+        bad_value = F.when(F.isnull(read_as(name, data_type)), text).alias("bad_value")
         return F.struct(F.lit(number).alias("number"), text.isNotNull().alias("filled"), bad_value)
 
     def outcomes(spec: TableSpec) -> DataFrame:
@@ -45,27 +45,36 @@ def cast_failures(landed: Mapping[TableSpec, DataFrame]) -> DataFrame:
     return names.join(failures, "number", "left").drop("number").fillna(0)
 
 
-def profile(landed: DataFrame, spec: TableSpec) -> DataFrame:
+def profile(landed: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """For each column, its nulls, its longest value and an estimate of its distinct values."""
+    columns = [(spec.name, name) for spec in landed for name in spec.columns]
 
-    def measure(name: str) -> Column:
-        return F.struct(
-            F.count(name).alias("filled"),
-            F.max(F.length(name)).alias("longest"),
-            distinct_sketch(name).alias("sketch"),
-        ).alias(name)
+    def cells(spec: TableSpec) -> DataFrame:
+        first = [table for table, _ in columns].index(spec.name)
+        values = landed[spec].select(F.posexplode(F.array(*spec.columns)).alias("index", "value"))
+        return values.select((F.col("index") + first).alias("number"), "value")
 
-    def merge(name: str) -> Column:
-        return F.struct(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.zeroifnull(F.sum("rows")).alias("row_count"),
-            F.zeroifnull(F.sum("rows") - F.sum(f"{name}.filled")).alias("null_count"),
-            F.max(f"{name}.longest").alias("max_length"),
-            distinct_estimate(f"{name}.sketch").alias("approx_distinct"),
+    measures = (
+        union_all(map(cells, landed))
+        .groupBy("number", merge_group())
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.isnull("value")).alias("nulls"),
+            F.max(F.length("value")).alias("longest"),
+            distinct_sketch("value").alias("sketch"),
         )
-
-    measures = [F.count("*").alias("rows"), *map(measure, spec.columns)]
-    partial = landed.groupBy(merge_group()).agg(*measures)
-    merged = partial.agg(F.array(*map(merge, spec.columns)).alias("columns"))
-    return merged.select(F.inline("columns"))
+        .groupBy("number")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("nulls").alias("null_count"),
+            F.max("longest").alias("max_length"),
+            distinct_estimate("sketch").alias("approx_distinct"),
+        )
+    )
+    names = constant_rows(
+        measures.sparkSession,
+        [(number, *column) for number, column in enumerate(columns)],
+        "number int, table_name string, column_name string",
+    )
+    counts = ["row_count", "null_count", "approx_distinct"]
+    return names.join(measures, "number", "left").drop("number").fillna(0, counts)

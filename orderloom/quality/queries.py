@@ -30,7 +30,7 @@ def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, greatest length and estimated distinct values of every landed column."""
     shop = open_shop(spark, data_dir)
-    return union_all(columns.profile(shop.landed(spec), spec) for spec in TABLES)
+    return columns.profile({spec: shop.landed(spec) for spec in TABLES})
 
 
 def quarantine_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def texts(spark, values):
 )
 def test_text_is_read_alike_in_every_session(spark, configure, ansi, zone, kind, cases):
     configure({"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": zone})
-    assert dict(rows_of(texts(spark, cases).select("text", read_as(F.col("text"), kind)))) == cases
+    assert dict(rows_of(texts(spark, cases).select("text", read_as("text", kind)))) == cases
 
 
 def test_integers_are_read_as_by_a_lenient_cast(spark, configure):
@@ -78,11 +78,11 @@ def test_integers_are_read_as_by_a_lenient_cast(spark, configure):
     pieces = ["", " ", "-", "+", ".", "0", "7", "e", "2147483647"]
     rows = texts(spark, {"".join(parts) for parts in product(pieces, repeat=4)})
     lenient = rows.withColumn("value", F.col("text").cast("int"))
-    assert_same(rows.withColumn("value", read_as(F.col("text"), "int")), lenient)
+    assert_same(rows.withColumn("value", read_as("text", "int")), lenient)
 
 
 def test_days_and_months_are_those_of_utc(spark):
-    time = read_as(F.col("text"), "timestamp")
+    time = read_as("text", "timestamp")
     rows = texts(spark, ["2022-03-01 00:30:00", "1969-12-31 23:59:59.5"])
     assert_rows(
         rows.select(utc_date(time), utc_month(time)),
