@@ -24,6 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.shuffle.partitions": "4",
+        # At this size, compression would shrink a hot key's partition to that of the others.
+        "spark.shuffle.compress": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "1000",

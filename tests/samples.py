@@ -147,11 +147,16 @@ def archive(spark: SparkSession, deliveries: Mapping[int, Mapping[str, str]]) ->
     return constant_rows(spark, _archive_rows(deliveries), SOURCE_FILES.schema)
 
 
-def write_exports(folder: Path, tables: Mapping[str, pa.Table], part: int = 0) -> str:
-    """Add one Parquet file to each of the named exports in a folder, and return its path."""
+def write_exports(folder: Path | str, tables: Mapping[str, pa.Table], part: int = 0) -> str:
+    """Add one Parquet file to each of the named exports in a folder, and return its path.
+
+    A file is hidden until it is complete, since a stream may be watching.
+    """
     for name, table in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
+        draft = Path(folder, f"{name}.parquet", ".draft")
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, draft)
+        draft.rename(draft.with_name(f"part-{part}.parquet"))
     return str(folder)
 
 
