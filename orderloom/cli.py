@@ -115,6 +115,13 @@ def _status(warehouse: Warehouse) -> None:
         print(f"{layer:<12}{table_name:<40}{rows:>16,}")
 
 
+def _compact(warehouse: Warehouse) -> None:
+    """Rewrite the tables that many appends or upserts have spread over several folders."""
+    for layer in Layer:
+        for table in warehouse.stored_tables(layer).values():
+            table.compact()
+
+
 def _unused(warehouse: Warehouse) -> None:
     """List the folders of replaced and failed writes, which may be removed."""
     for layer in Layer:
@@ -166,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
         "stream-updates": (_stream_updates, exports, repeated),
         "stream-counts": (_stream_counts, exports, repeated),
         "status": (_status,),
+        "compact": (_compact,),
         "unused": (_unused,),
     }
 

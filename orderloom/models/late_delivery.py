@@ -86,8 +86,8 @@ def _shipments(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
         days_between("bought", "delivered").alias("days_taken"),
         days_between("bought", "promised").alias("days_promised"),
     )
-    units = items.groupBy("order_id", "seller_id").agg(F.count("*").alias("units"))
-    return fan_out(durations, units, "order_id")
+    units = fan_out(durations, items.select("order_id", "seller_id"), "order_id")
+    return units.groupBy(*units.columns).agg(F.nullifzero(F.count("seller_id")).alias("units"))
 
 
 def _log_days(days: Column | str) -> Column:

@@ -2,8 +2,9 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,9 +14,14 @@ from orderloom.functions.amounts import share
 from orderloom.functions.dates import utc_date
 from orderloom.functions.text import words
 from orderloom.operators.combine import constant_rows
-from orderloom.storage.scratch import materialize
+from orderloom.operators.joins import lookup
+from orderloom.storage.scratch import materialize, materialize_counted
 
+_TEXTS = ("review_comment_title", "review_comment_message")
 _TOPIC_VOCABULARY = 10_000
+# The steps of learning add up to one pass over the comments, or to several if there are few.
+_TOPIC_STEPS = 12
+_MIN_STEP_COMMENTS = 2_000
 _TOPIC_NAMES = "topic_id int, top_words array<string>"
 _TOPIC_SCORES = "review_count bigint, avg_score double, low_score_share double"
 # How much a word's frequency in a topic counts, against its being peculiar to that topic
@@ -56,41 +62,55 @@ def find_topics(
     outside 1 to 5 are left out of the means.
     """
     spark = reviews.sparkSession
-    worded = _comments(reviews).where(F.size("words") > 0).select("words", "score", "is_negative")
-    # Inference costs far more than a comment's size suggests, so every core gets a share.
-    comments = materialize(worded.repartition(spark.sparkContext.defaultParallelism))
+    worded = _comments(reviews.dropna("all", subset=_TEXTS)).select("words", "score", "is_negative")
+    # Learning costs far more than a comment's size suggests, so every core gets a share.
+    shared_out = worded.repartition(spark.sparkContext.defaultParallelism)
+    comments, count = materialize_counted(
+        shared_out.withColumn("comment", F.monotonically_increasing_id())
+    )
     vectorizer = CountVectorizer(inputCol="words", outputCol="features")
     counter = vectorizer.setVocabSize(_TOPIC_VOCABULARY).fit(comments)
     if not (vocabulary := counter.vocabulary):
         return constant_rows(spark, [], f"{_TOPIC_NAMES}, {_TOPIC_SCORES}")
 
-    documents = counter.transform(comments)
-    search = LDA(k=topics, maxIter=20, subsamplingRate=0.2, learningOffset=1, seed=seed)
-    model = search.fit(documents)
-    weights = vector_to_array("topicDistribution")
-    main_topic = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
+    step_share = min(1.0, max(1 / _TOPIC_STEPS, _MIN_STEP_COMMENTS / count))
+    search = LDA(
+        k=topics, maxIter=_TOPIC_STEPS, subsamplingRate=step_share, learningOffset=1, seed=seed
+    )
+    uses = search.fit(counter.transform(comments)).topicsMatrix().toArray()
     scores = (
-        model.transform(documents)
-        .groupBy(F.when(F.array_max(weights) > 0, main_topic).alias("topic_id"))
+        _with_main_topic(comments, vocabulary, uses)
+        .groupBy("topic_id")
         .agg(
             F.count("*").alias("review_count"),
             F.avg("score").alias("avg_score"),
             share(F.col("is_negative")).alias("low_score_share"),
         )
     )
-    names = constant_rows(spark, enumerate(_describe(model, vocabulary, top_words)), _TOPIC_NAMES)
+    names = constant_rows(spark, enumerate(_describe(vocabulary, uses, top_words)), _TOPIC_NAMES)
     return names.join(scores, "topic_id", "left").fillna({"review_count": 0})
 
 
 def _comments(reviews: DataFrame) -> DataFrame:
     score = F.when(F.col("review_score").between(1, 5), F.col("review_score"))
-    text = F.concat_ws(" ", "review_comment_title", "review_comment_message")
+    text = F.concat_ws(" ", *_TEXTS)
     return reviews.withColumns({"words": words(text), "score": score, "is_negative": score <= 2})
 
 
-def _describe(model: LDAModel, vocabulary: list[str], count: int) -> list[list[str]]:
+def _with_main_topic(comments: DataFrame, vocabulary: list[str], uses: np.ndarray) -> DataFrame:
+    """Let each word divide one vote among the topics, by how often each ``uses`` it."""
+    ballots = zip(vocabulary, (uses / uses.sum(axis=1, keepdims=True)).tolist(), strict=True)
+    votes = constant_rows(comments.sparkSession, ballots, "word string, votes array<double>")
+    totals = F.array(*(F.sum(F.col("votes")[topic]) for topic in range(uses.shape[1])))
+    return (
+        lookup(comments.withColumn("word", F.explode("words")), votes, "word", "inner")
+        .groupBy("comment", "score", "is_negative")
+        .agg((F.array_position(totals, F.array_max(totals)) - 1).cast("int").alias("topic_id"))
+    )
+
+
+def _describe(vocabulary: list[str], uses: np.ndarray, count: int) -> list[list[str]]:
     """Each topic's most telling words. The commonest ones would be the same filler in all."""
-    uses = model.topicsMatrix().toArray()
     in_topic, overall = uses / uses.sum(axis=0), uses.sum(axis=1, keepdims=True) / uses.sum()
     relevance = in_topic / overall ** (1 - _FREQUENCY_WEIGHT)
     return [[vocabulary[i] for i in (-topic).argsort()[:count]] for topic in relevance.T]

@@ -8,11 +8,13 @@ There are no broadcast hints: Spark broadcasts a side while its size is under th
 threshold, and shuffles it beyond that.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.casts import quoted
 from orderloom.storage.scratch import materialize
 
 Key = str | Sequence[str]
@@ -21,16 +23,18 @@ MATCHES_PER_SLICE = 10_000
 # A key at the limit is seen this often, so one with twice as many rows is missed once in 10^14.
 _SIGHTINGS_AT_LIMIT = 100
 
+_join_numbers = itertools.count(1)
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "left") -> DataFrame:
     """Add the columns of a table that has one row, or a bounded few, per key.
 
-    Null keys match each other. Comparing that way also keeps the join from sharing a shuffle
-    with an aggregation before or after it, which would stop Spark from splitting hot keys.
+    Null keys match each other.
     """
     renamed = {name: f"_lookup_{name}" for name in _names(key)}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    pairs = [tuple(map(quoted, pair)) for pair in renamed.items()]
+    condition = F.expr(" AND ".join([*map(" <=> ".join, pairs), _own_shuffle(*pairs[0])]))
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def matching(rows: DataFrame, keys: DataFrame, key: Key) -> DataFrame:
@@ -91,6 +95,16 @@ def crowded_keys(rows: DataFrame, key: Key, limit: int) -> DataFrame | None:
     return materialize(crowded) if crowded.count() else None
 
 
+def _own_shuffle(left: str, right: str) -> str:
+    """A join key that is the same in all rows, but is unlike any other join's.
+
+    Spark does not split a hot key in a shuffle that a neighbouring join or aggregation shares, and
+    this keeps it from being shared. The columns are mentioned only so that it is not folded away.
+    """
+    number = next(_join_numbers)
+    return " = ".join(f"substr('{number}', hash({column}) & 0)" for column in (left, right))
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark estimates the rows to be under the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

@@ -35,7 +35,7 @@ def nearest_site(
     to the least ``site_id``. Without any site there are no rows.
     """
     positions = sites.groupBy("lat", "lng").agg(F.min("site_id").alias("site_id"))
-    placements = _placements(positions)
+    placements = _placements(materialize(positions))
     cubes = materialize(_cubes(placements, sites_per_cube))
     depth = cubes.agg(F.max("level")).first()[0] or 0
 
@@ -44,7 +44,8 @@ def nearest_site(
     for level in range(1, depth + 1):
         walkers = _step_down(walkers, cubes.where(F.col("level") == level), points.columns)
 
-    members = matching(placements, cubes.where("is_leaf"), "cube").select("cube", "site")
+    in_leaves = matching(placements.where(F.col("level") <= depth), cubes.where("is_leaf"), "cube")
+    members = materialize(in_leaves.select("cube", "site"))
     candidates = lookup(walkers, members, "cube", "inner").where(_within_reach(_chord_to("site")))
     distance = great_circle_km("lat", "lng", "site.lat", "site.lng").alias("distance_km")
     best = F.min(F.struct(distance, "site.site_id")).alias("best")

@@ -44,13 +44,14 @@ def quarantine(
 ) -> None:
     """Append the rows that lack a required key, and log how many there were.
 
-    The table is created even without such rows. They are counted as they are written.
+    The table is created even without such rows. They are counted as they are written, and are
+    gathered into files of a useful size, or each split of the input would leave a tiny one.
 
     Raises:
         SchemaMismatchError: If the source's columns have changed. The history is kept.
     """
-    written = Observation()
-    rejected = quarantined_rows(landed, spec).observe(written, F.count("*").alias("rows"))
+    written, gathered = Observation(), quarantined_rows(landed, spec).hint("rebalance")
+    rejected = gathered.observe(written, F.count("*").alias("rows"))
     if warehouse.quarantine(spec).append(rejected, write_id) and (rows := written.get["rows"]):
         logger.info("Quarantined %d rows of %s: %s", rows, spec.name, spec.reason)
 

@@ -21,7 +21,9 @@ def run_ingest(
     loading_date: str | None = None,
     dialect: Dialect = SINGLE_LINE,
 ) -> list[str]:
-    """Replace one landing table per source, extra sources too, and return the tables' paths.
+    """Replace one landing table per source, extra sources too.
+
+    Returns the tables' paths.
 
     Raises:
         MissingSourcesError: If a required source is absent. Nothing has been written then.

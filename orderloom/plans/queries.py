@@ -23,7 +23,6 @@ from orderloom.schema import (
     REVIEWS,
     SELLERS,
     TABLES,
-    TRANSLATIONS,
     TableSpec,
 )
 from orderloom.sources.exports import EXPORT_DATE, ORDER_UPDATES, SOURCE_FILES, raw
@@ -63,11 +62,6 @@ def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _conformed_table(spark, data_dir, ORDERS)
 
 
-def conform_category_translations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The translations that name their category."""
-    return _conformed_table(spark, data_dir, TRANSLATIONS)
-
-
 def conform_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that have an id, with typed counts and measures."""
     return _conformed_table(spark, data_dir, PRODUCTS)

@@ -33,8 +33,12 @@ def run_refresh(
     loading_date: str | None = None,
     dialect: Dialect = SINGLE_LINE,
 ) -> list[str]:
-    """Start a new refresh and return the jobs that ran. The first failure stops it."""
-    name = f"{int(_latest_run_name(warehouse) or 0) + 1:08d}"
+    """Run ingest, conform and transform in order, stopping at the first failure.
+
+    Returns the jobs that ran.
+    """
+    latest = _latest_run(warehouse)
+    name = f"{int(latest.name) + 1 if latest else 1:08d}"
     folder = files.qualified(warehouse.spark, source_folder)
     writer = f"refresh-{uuid.uuid4().hex}"
     run = _Run(name, writer, folder, checked_date(loading_date), dialect.multi_line)
@@ -43,19 +47,18 @@ def run_refresh(
 
 
 def resume_refresh(warehouse: Warehouse) -> list[str]:
-    """Continue the latest refresh at the job that failed, and return the jobs that ran.
+    """Continue the latest refresh at the job that failed.
 
     Finished jobs are skipped, and so are the finished writes of the failed one: no row is
-    quarantined twice. If the refresh had ended well, nothing happens.
+    quarantined twice. Returns the jobs that ran, which are none if the refresh had ended well.
 
     Raises:
         FileNotFoundError: If no refresh was ever started in this warehouse.
     """
-    name = _latest_run_name(warehouse)
-    if name is None:
+    run = _latest_run(warehouse)
+    if run is None:
         raise FileNotFoundError(f"No refresh has been started in {warehouse.root}")
-    stored = files.read_text(warehouse.spark, f"{_ledger(warehouse)}/{name}.json")
-    return _finish(warehouse, _Run(**json.loads(stored)))
+    return _finish(warehouse, run)
 
 
 def _finish(warehouse: Warehouse, run: _Run) -> list[str]:
@@ -82,7 +85,6 @@ def _ledger(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/_runs"
 
 
-def _latest_run_name(warehouse: Warehouse) -> str | None:
-    names = files.list_names(warehouse.spark, _ledger(warehouse))
-    runs = [name.removesuffix(".json") for name in names if name.endswith(".json")]
-    return max(runs, default=None)
+def _latest_run(warehouse: Warehouse) -> _Run | None:
+    stored = files.read_last(warehouse.spark, _ledger(warehouse), ".json")
+    return _Run(**json.loads(stored)) if stored else None

@@ -19,9 +19,9 @@ logger = logging.getLogger(__name__)
 def run_transform(
     warehouse: Warehouse, tables: Sequence[StarTable] = STAR_TABLES, write_id: WriteId | None = None
 ) -> list[str]:
-    """Rebuild star tables from the conformed layer, and return their catalog names.
+    """Rebuild the star tables from the conformed layer, and register them.
 
-    A retry with the same ``write_id`` does not write the finished tables again.
+    Returns their catalog names. A retry with the same ``write_id`` skips the finished writes.
     """
 
     def rebuild(table: StarTable) -> str:

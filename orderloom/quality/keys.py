@@ -1,10 +1,11 @@
 """Audits of keys: missing, repeated and dangerously frequent."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.combine import union_all
 from orderloom.operators.conform import lacks_key
 from orderloom.operators.sketches import merge_group
 from orderloom.schema import CUSTOMERS, GEOLOCATION, ITEMS, SELLERS, TableSpec
@@ -22,20 +23,20 @@ _COUNTERS = 3_000
 _HOT_SHARE = 0.0075
 
 
-def missing_keys(landed: DataFrame, spec: TableSpec) -> DataFrame:
-    """A table's keyless rows by the combination of keys that they lack, with their share."""
-    lacking = F.concat_ws(",", *(F.when(F.isnull(key), key) for key in spec.required_keys))
-    counts = landed.groupBy(lacking.alias("missing_keys")).agg(F.count("*").alias("row_count"))
-    # A table with k required keys has at most 2^k combinations.
-    table = counts.agg(
-        F.collect_list(F.struct("missing_keys", "row_count")).alias("combinations"),
-        F.sum("row_count").alias("all_rows"),
-    )
+def missing_keys(landed: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Each table's keyless rows by the combination of keys that they lack, with their share."""
+
+    def lacking(spec: TableSpec) -> DataFrame:
+        names = F.concat_ws(",", *(F.when(F.isnull(key), key) for key in spec.required_keys))
+        return landed[spec].select(F.lit(spec.name), names).toDF("table_name", "missing_keys")
+
+    all_rows = F.sum("row_count").over(Window.partitionBy("table_name"))
     return (
-        table.select(F.lit(spec.name).alias("table_name"), F.inline("combinations"), "all_rows")
+        union_all(map(lacking, landed))
+        .groupBy("table_name", "missing_keys")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share", F.col("row_count") / all_rows)
         .where(F.col("missing_keys") != "")
-        .withColumn("share", F.col("row_count") / F.col("all_rows"))
-        .drop("all_rows")
     )
 
 

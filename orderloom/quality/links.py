@@ -1,6 +1,6 @@
 """Audits of the links between the conformed tables.
 
-The joins are not run. Each table is scanned once, and its keys are counted for all its links.
+The joins are not run. A table's keys are counted for all its links in one scan.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.combine import constant_rows, union_all
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, matching
 from orderloom.schema import (
     CUSTOMERS,
     GEOLOCATION,
@@ -23,6 +23,7 @@ from orderloom.schema import (
     TRANSLATIONS,
     TableSpec,
 )
+from orderloom.storage.scratch import materialize
 
 Conformed = Callable[[TableSpec], DataFrame]
 
@@ -52,7 +53,7 @@ def coverage(conformed: Conformed, links: Sequence[Link] = LINKS) -> DataFrame:
     """For each link, how many child rows a left join would orphan or multiply."""
     children, parents = F.col("children"), F.col("parents")
     totals = (
-        _key_counts(conformed, links)
+        _counted(_keys(conformed, links))
         .where(children > 0)
         .groupBy("link")
         .agg(
@@ -73,15 +74,17 @@ def repairs(conformed: Conformed, links: Sequence[Link] = LINKS) -> DataFrame:
 
     An orphan that resembles several parent keys is left out, since its repair would be a guess.
     """
-    core = F.regexp_replace(F.lower("key"), r"\A[\s0]+|\s+\z", "")
-    keys = _key_counts(conformed, links).withColumn("core", core).where(F.col("core") != "")
+    keys, alike = _keys(conformed, links), ["link", "core"]
+    core = F.ltrim(F.trim(F.lower("key"), F.lit(" \t\r\n")), F.lit("0"))
+    unmatched = _counted(keys).where("parents = 0").withColumn("core", core)
+    orphans = materialize(unmatched.where("core != ''"))
     targets = (
-        keys.where(F.col("parents") > 0)
-        .groupBy("link", "core")
-        .agg(F.min("key").alias("parent_key"), F.count("*").alias("alike"))
-        .where(F.col("alike") == 1)
+        matching(keys.where(~keys.is_child).withColumn("core", core), orphans, alike)
+        .groupBy(*alike)
+        .agg(F.min("key").alias("parent_key"), F.max("key").alias("last_key"))
+        .where("parent_key = last_key")
     )
-    repaired = lookup(keys.where(F.col("parents") == 0), targets, ["link", "core"], "inner")
+    repaired = lookup(orphans, targets, alike, "inner")
     return lookup(repaired, _table_names(keys.sparkSession, links), "link").select(
         "child_table",
         "parent_table",
@@ -91,10 +94,13 @@ def repairs(conformed: Conformed, links: Sequence[Link] = LINKS) -> DataFrame:
     )
 
 
-def _key_counts(conformed: Conformed, links: Sequence[Link]) -> DataFrame:
-    """Each ``key`` of each numbered ``link``, with its rows among ``children`` and ``parents``."""
+def _keys(conformed: Conformed, links: Sequence[Link]) -> DataFrame:
+    """The ``key`` of every row at either end of each numbered ``link``."""
     specs = dict.fromkeys(spec for link in links for spec in (link.child, link.parent))
-    keys = union_all(conformed(spec).select(_link_ends(spec, links)) for spec in specs)
+    return union_all(conformed(spec).select(_link_ends(spec, links)) for spec in specs)
+
+
+def _counted(keys: DataFrame) -> DataFrame:
     return keys.groupBy("link", "key").agg(
         F.count_if("is_child").alias("children"), F.count_if(~F.col("is_child")).alias("parents")
     )

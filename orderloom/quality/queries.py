@@ -7,7 +7,16 @@ from orderloom.plans.shop import open_shop
 from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS
 from orderloom.plans.updates import status_history
 from orderloom.quality import columns, csv_files, keys, links, orders, places
-from orderloom.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, SELLERS, TABLES
+from orderloom.schema import (
+    CUSTOMERS,
+    GEOLOCATION,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    SELLERS,
+    TABLES,
+    TableSpec,
+)
 from orderloom.sources.exports import ORDER_UPDATES, SOURCE_FILES
 
 
@@ -23,20 +32,17 @@ def csv_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each typed column loses in the conform job."""
-    shop = open_shop(spark, data_dir)
-    return columns.cast_failures({spec: shop.landed(spec) for spec in TABLES})
+    return columns.cast_failures(_all_landed(spark, data_dir))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, greatest length and estimated distinct values of every landed column."""
-    shop = open_shop(spark, data_dir)
-    return columns.profile({spec: shop.landed(spec) for spec in TABLES})
+    return columns.profile(_all_landed(spark, data_dir))
 
 
 def quarantine_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys each table's quarantined rows lack, which their stored reason does not tell."""
-    shop = open_shop(spark, data_dir)
-    return union_all(keys.missing_keys(shop.landed(spec), spec) for spec in TABLES)
+    return keys.missing_keys(_all_landed(spark, data_dir))
 
 
 def quarantine_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +107,8 @@ def city_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard spelling for every spelling of a city."""
     shop = open_shop(spark, data_dir)
     return places.city_spellings(*map(shop.conformed, (CUSTOMERS, SELLERS, GEOLOCATION)))
+
+
+def _all_landed(spark: SparkSession, data_dir: str) -> dict[TableSpec, DataFrame]:
+    shop = open_shop(spark, data_dir)
+    return {spec: shop.landed(spec) for spec in TABLES}

@@ -42,6 +42,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def read_last(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The text of a folder's last file by name with that suffix, or None if there is none.
+
+    Only that one name leaves the JVM, however many files have piled up.
+    """
+    system, pattern = _locate(spark, f"{escape_glob(folder)}/*{suffix}")
+    matches = system.globStatus(pattern)
+    return read_text(spark, f"{folder}/{matches[-1].getPath().getName()}") if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -182,11 +182,8 @@ class Table:
         return _Manifest(self.format, rows.schema.jsonValue(), list(self.partition_by))
 
     def _find_manifest(self) -> _Manifest | None:
-        folder = f"{self.path}/_manifests"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return None
-        return _Manifest(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+        latest = files.read_last(self.spark, f"{self.path}/_manifests", ".json")
+        return _Manifest(**json.loads(latest)) if latest else None
 
     def _manifest(self) -> _Manifest:
         manifest = self._find_manifest()

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from orderloom.analytics.attributes import with_route

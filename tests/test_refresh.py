@@ -1,7 +1,8 @@
 """The ingest, conform and transform jobs, alone and as one refresh."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -90,6 +91,15 @@ def test_a_changed_source_fails_conform_and_keeps_what_is_stored(spark, warehous
     assert_rows(warehouse.conformed(ITEMS).read().select("loading_date"), [(DAY,)] * 4)
 
 
+def test_a_table_can_be_conformed_to_other_types(spark, warehouse):
+    in_cents = replace(ITEMS, columns=ITEMS.columns | {"price": "decimal(18, 2)"})
+    item = ("o1", "1", "p1", "s1", "0001-01-01", "58.9")
+    land(warehouse, {ITEMS.landing_name(): samples.landed(spark, ITEMS, [item])}, DAY)
+    run_conform(warehouse, [in_cents])
+    stored = warehouse.conformed(ITEMS).read().select("price", "shipping_limit_date")
+    assert_rows(stored, [(Decimal("58.90"), datetime.min)])
+
+
 def test_a_second_refresh_replaces_all_but_the_quarantine(spark, warehouse, sources):
     for day in (DAY, "2023-01-02"):
         assert run_refresh(warehouse, sources, day) == ["ingest", "conform", "transform"]

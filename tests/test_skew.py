@@ -4,8 +4,9 @@ import pytest
 
 from orderloom.analytics import attributes, sales, sellers
 from orderloom.operators.conform import conformed_rows
+from orderloom.operators.joins import matching
 from orderloom.plans import star
-from orderloom.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
+from orderloom.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from tests.compare import physical_plan
 
 ROWS = 45_000
@@ -58,6 +59,15 @@ def test_a_key_that_is_hot_on_the_left_of_a_join_is_split(spark, name):
     assert "skew=true" in physical_plan(result)
 
 
+def test_a_hot_key_is_split_in_each_of_several_joins_on_it(spark):
+    tables = tables_with_hot_key(spark, ITEMS, "order_id")
+    result = tables(ITEMS)
+    for spec in (ORDERS, PAYMENTS):
+        result = matching(result, tables(spec), "order_id")
+    assert len(result.toArrow()) == ROWS
+    assert physical_plan(result).partition("Initial Plan")[0].count("skew=true") == 2
+
+
 def test_a_key_that_is_hot_on_the_right_of_a_join_is_salted(spark):
     tables = tables_with_hot_key(spark, GEOLOCATION, "geolocation_zip_code_prefix")
     customers = star.CUSTOMER_DIMENSION.build(tables)

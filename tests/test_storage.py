@@ -117,6 +117,13 @@ def test_formats_partitions_and_awkward_paths(spark, tmp_path, rows, table_forma
     assert_rows(table.read(), [("007", 1), ("a/b=c", 2)])
 
 
+def test_a_format_that_loads_one_path_at_a_time(table, rows, monkeypatch):
+    monkeypatch.setattr("orderloom.storage.table._FILE_FORMATS", ())
+    table.append(rows(("a", 1), ("b", 2)))
+    table.upsert(rows(("a", 3)), ["id"])
+    assert_rows(table.read(), [("a", 3), ("b", 2)])
+
+
 def test_a_catalog_name_follows_the_table(spark, table, rows, name):
     table.overwrite(rows(("a", 1), ("b", 2)))
     register_external(table, name)
