@@ -8,6 +8,8 @@ needs dozens of them, and one string is far quicker to hand to the JVM than a tr
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.functions.identifiers import quoted
+
 _DECIMAL = r"^\s*([+-]?)(\d*)\.\d*\s*$"
 # The sign, a zero in case there is no digit before the point, and the digits.
 _WHOLE_PART = r"$1\0$2"
@@ -27,11 +29,6 @@ def read_as(column: str, data_type: str) -> Column:
     return F.expr(f"try_cast({text} AS {data_type})")
 
 
-def quoted(name: str) -> str:
-    """A column name as an identifier, whatever characters it holds."""
-    return f"`{name.replace('`', '``')}`"
-
-
 def _read_int(text: str) -> str:
     """Cut off a fraction ("2.7" is 2), which ``try_cast`` alone would reject."""
     whole_part = f"regexp_replace({text}, r'{_DECIMAL}', r'{_WHOLE_PART}')"

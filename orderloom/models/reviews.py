@@ -20,7 +20,7 @@ from orderloom.storage.scratch import materialize, materialize_counted
 _TEXTS = ("review_comment_title", "review_comment_message")
 _TOPIC_VOCABULARY = 10_000
 # The steps of learning add up to one pass over the comments, or to several if there are few.
-_TOPIC_STEPS = 12
+_TOPIC_STEPS = 16
 _MIN_STEP_COMMENTS = 2_000
 _TOPIC_NAMES = "topic_id int, top_words array<string>"
 _TOPIC_SCORES = "review_count bigint, avg_score double, low_score_share double"

@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, spread, without
+from orderloom.operators.joins import lookup, spread_join, without
 from orderloom.storage.scratch import materialize
 
 SMALL_BASKET = 256
@@ -103,8 +103,7 @@ class Baskets:
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
         visits = blocks.select("basket", F.col("items").alias("visitors"), every_block)
         return (
-            spread(visits, ["basket", "block"])
-            .join(blocks, ["basket", "block"])
+            spread_join(visits, blocks, ["basket", "block"])
             .select(F.explode("visitors").alias("a"), "items")
             .select("a", F.explode("items").alias("b"))
             .where(F.col("a") < F.col("b"))

@@ -14,15 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.casts import quoted
+from orderloom.functions.identifiers import quoted
+from orderloom.operators.skew import CROWD, crowded_keys
 from orderloom.storage.scratch import materialize
 
 Key = str | Sequence[str]
 
-MATCHES_PER_SLICE = 10_000
-# A key at the limit is seen this often, so one with twice as many rows is missed once in 10^14.
-_SIGHTINGS_AT_LIMIT = 100
-
 _join_numbers = itertools.count(1)
 
 
@@ -47,52 +44,48 @@ def without(rows: DataFrame, keys: DataFrame, key: Key) -> DataFrame:
     return lookup(rows, keys.select(*_names(key)), key, "anti")
 
 
-def fan_out(
-    left: DataFrame, right: DataFrame, key: str, slice_rows: int = MATCHES_PER_SLICE
-) -> DataFrame:
+def fan_out(left: DataFrame, right: DataFrame, key: str, limit: int = CROWD) -> DataFrame:
     """A left join in which both sides may repeat a key any number of times.
 
-    The right rows of a crowded key are cut into slices of about ``slice_rows``, and each left row
-    with that key visits every slice. All other keys take the plain join.
+    Keys with more than about ``limit`` right rows are salted. All others take the plain join.
     """
-    crowded = crowded_keys(right.where(F.isnotnull(key)), key, slice_rows)
+    crowded = crowded_keys(right.where(F.isnotnull(key)), key, limit)
     if crowded is None:
         return left.join(right, key, "left")
-
-    slices = crowded.select(key, F.ceil(F.col("count") / slice_rows).alias("_slices"))
-    # Identical copies must be spread too, so the salt comes from a row's position. It is stored
-    # before use, because a retried task could see its rows in another order.
-    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_slices")
-    sliced = materialize(right.join(slices, key).withColumn("_slice", salt).drop("_slices"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    visits = left.join(slices, key).withColumn("_slice", every_slice).drop("_slices")
-    hot = spread(visits, [key, "_slice"]).join(sliced, [key, "_slice"]).drop("_slice")
+    hot = _tiled_join(matching(left, crowded, key), matching(right, crowded, key), key, limit / 4)
     rest = without(left, crowded, key).join(without(right, crowded, key), key, "left")
     return rest.unionByName(hot)
 
 
-def spread(rows: DataFrame, key: Key) -> DataFrame:
-    """Share rows out by key before a step that multiplies them.
+def spread_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
+    """An inner join whose work far outgrows its input, shared among all shuffle partitions.
 
-    The number of partitions is stated, or Spark would merge them for being small beforehand.
+    Their number is stated on both sides, or Spark would merge them for being small beforehand.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *_names(key))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (rows.repartition(partitions, *_names(key)) for rows in (left, right))
+    return left.join(right, _names(key))
+
 
+def _tiled_join(left: DataFrame, right: DataFrame, key: str, slice_rows: float) -> DataFrame:
+    """An inner join that cuts both sides of each key into slices, and shares out their pairs."""
+    # Identical copies must be spread too, so the salt comes from a row's position. It is stored
+    # before use, because a retried task could see its rows in another order.
+    salt = F.xxhash64(F.monotonically_increasing_id())
+    left, right = (materialize(rows.withColumn("_salt", salt)) for rows in (left, right))
+    slices = F.ceil(F.count("*") / slice_rows)
+    left_slices = left.groupBy(key).agg(slices.alias("_left"))
+    grid = left_slices.join(right.groupBy(key).agg(slices.alias("_right")), key)
+    grid = materialize(grid.withColumn("_grid", F.monotonically_increasing_id()))
 
-def crowded_keys(rows: DataFrame, key: Key, limit: int) -> DataFrame | None:
-    """The keys with more than about ``limit`` rows and their ``count``, or None if there are none.
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sliced = lookup(rows, grid, key, "inner").withColumn(own, F.pmod("_salt", own))
+        every_other = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        return sliced.withColumn(other, every_other).drop("_salt")
 
-    The counts are estimates from a sample of the key columns. They serve only to choose between
-    plans that give the same result. Input that is small enough to broadcast is not examined.
-    """
-    if _is_small(rows):
-        return None
-    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sightings = rows.select(*_names(key)).sample(fraction, seed=0)
-    counts = sightings.groupBy(*_names(key)).agg((F.count("*") / fraction).alias("count"))
-    crowded = counts.where(F.col("count") > limit)
-    return materialize(crowded) if crowded.count() else None
+    tile = ["_grid", "_left", "_right"]
+    left, right = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left")
+    return spread_join(left, right.drop(key), tile).drop(*tile)
 
 
 def _own_shuffle(left: str, right: str) -> str:
@@ -105,12 +98,5 @@ def _own_shuffle(left: str, right: str) -> str:
     return " = ".join(f"substr('{number}', hash({column}) & 0)" for column in (left, right))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows to be under the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimated_bytes)) <= settings.autoBroadcastJoinThreshold()
-
-
 def _names(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)

@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import crowded_keys, matching, without
+from orderloom.operators.joins import matching, without
 from orderloom.operators.ranking import running_totals
+from orderloom.operators.skew import crowded_keys
 
 ROWS_IN_MEMORY = 100_000
 

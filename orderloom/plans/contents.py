@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.casts import quoted
+from orderloom.functions.identifiers import quoted
 from orderloom.operators.combine import constant_rows, union_all
 from orderloom.plans.star import STAR_TABLES
 from orderloom.schema import TABLES

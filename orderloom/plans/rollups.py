@@ -1,19 +1,25 @@
 """Per-order totals of conformed items, reviews and payments.
 
 Repeated rows count each time, and the order need not exist. Sums skip nulls, and a NaN makes its
-sum NaN. Every total is combined from partial ones, so a huge order is not one task's work.
+sum NaN.
+
+Gathering an order's values takes a single shuffle, but is only done after a check that no order is
+crowded. Otherwise the values are first counted across the cluster, which takes two.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.skew import is_crowded
+
 
 def item_rollup(items: DataFrame) -> DataFrame:
     """Each order's units, distinct products and sellers, amounts and last shipping deadline."""
+    count_distinct = F.count_distinct if is_crowded(items, "order_id") else _set_size
     return items.groupBy("order_id").agg(
         F.count("*").alias("qty_products"),
-        F.count_distinct("product_id").alias("qty_distinct_products"),
-        F.count_distinct("seller_id").alias("qty_distinct_sellers"),
+        count_distinct("product_id").alias("qty_distinct_products"),
+        count_distinct("seller_id").alias("qty_distinct_sellers"),
         F.sum("price").alias("order_total"),
         F.sum("freight_value").alias("order_freight_total"),
         F.max("shipping_limit_date").alias("shipping_limit_date"),
@@ -28,15 +34,25 @@ def review_rollup(reviews: DataFrame) -> DataFrame:
 
 
 def amounts_paid(payments: DataFrame) -> DataFrame:
-    """Just the ``total_payment`` of each order, which takes one shuffle less than the rollup."""
+    """Just the ``total_payment`` of each order, which needs no check for crowding."""
     return payments.groupBy("order_id").agg(F.sum("payment_value").alias("total_payment"))
 
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
-    """Each order's payment types, sorted and with repeats, its installments and its total.
+    """Each order's payment types, sorted and with repeats, its installments and its total."""
+    if is_crowded(payments, "order_id"):
+        return _payment_rollup_by_type(payments)
+    types = F.sort_array(F.collect_list("payment_type"))
+    return payments.groupBy("order_id").agg(
+        F.size(F.array_distinct(types)).cast("bigint").alias("ct_payment_types"),
+        types.alias("payment_types"),
+        F.sum("payment_installments").alias("payment_installments"),
+        F.sum("payment_value").alias("total_payment"),
+    )
 
-    Payments are counted by type first, so an order gathers one entry per type, not per payment.
-    """
+
+def _payment_rollup_by_type(payments: DataFrame) -> DataFrame:
+    """An order gathers one entry per type, and its list is spelled out only at the very end."""
     by_type = payments.groupBy("order_id", "payment_type").agg(
         F.count("payment_type").cast("int").alias("uses"),
         F.sum("payment_installments").alias("installments"),
@@ -50,3 +66,7 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
         F.sum("installments").alias("payment_installments"),
         F.sum("value").alias("total_payment"),
     )
+
+
+def _set_size(column: str) -> Column:
+    return F.size(F.collect_set(column)).cast("bigint")

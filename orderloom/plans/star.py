@@ -6,12 +6,14 @@ rows, and one that is absent leaves nulls. The column lists are the tables' publ
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.geo import is_on_globe
 from orderloom.operators.joins import fan_out, lookup
+from orderloom.operators.skew import is_crowded
 from orderloom.plans.rollups import item_rollup, payment_rollup, review_rollup
 from orderloom.schema import (
     CUSTOMERS,
@@ -80,12 +82,13 @@ def fact_orders(
     orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame
 ) -> DataFrame:
     """Each orders row with its totals, which are null, not 0, where there is nothing to add."""
-    totals = (
-        review_rollup(reviews)
-        .join(payment_rollup(payments), "order_id", "full")
-        .join(item_rollup(items), "order_id", "full")
-    )
-    return lookup(orders, totals, "order_id").select(*ORDER_FACT_COLUMNS)
+    totals = [review_rollup(reviews), payment_rollup(payments), item_rollup(items)]
+    # Plain joins reuse the shuffles of the totals, but Spark cannot split a crowded order in them.
+    if is_crowded(orders, "order_id"):
+        facts = lookup(orders, _join_by_order(totals, "full"), "order_id")
+    else:
+        facts = _join_by_order([orders, *totals], "left")
+    return facts.select(*ORDER_FACT_COLUMNS)
 
 
 def dim_customer(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
@@ -123,6 +126,10 @@ def with_mean_position(addresses: DataFrame, zip_column: str, geolocation: DataF
     return lookup(addresses, positions.toDF(zip_column, *COORDINATES), zip_column)
 
 
+def _join_by_order(tables: list[DataFrame], how: str) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, "order_id", how), tables)
+
+
 def _with_every_point(addresses: DataFrame, zip_column: str, geolocation: DataFrame) -> DataFrame:
     prefix = F.col("geolocation_zip_code_prefix").alias(zip_column)
     placed = fan_out(addresses, geolocation.select(prefix, *COORDINATES), zip_column)

@@ -9,8 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.storage.table import WriteId
 from orderloom.storage.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State with a row per order outgrows the heap. It is kept on disk, and only its changes are saved.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start(
@@ -58,12 +64,12 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB unless the session names a store: state outgrows the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Fill in the state settings that the session leaves open. A starting query copies them."""
+    missing = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in missing:
+            spark.conf.unset(name)

@@ -13,10 +13,11 @@ from orderloom.operators.baskets import Baskets
 from orderloom.operators.clustering import cluster
 from orderloom.operators.combine import constant_rows
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import crowded_keys, fan_out, lookup, matching, without
+from orderloom.operators.joins import fan_out, lookup, matching, without
 from orderloom.operators.nearest import nearest_site
 from orderloom.operators.quantiles import Quantile, exact_quantiles
 from orderloom.operators.ranking import numbered, running_totals
+from orderloom.operators.skew import crowded_keys
 from tests.compare import assert_rows, assert_same, rows_of
 
 
@@ -45,15 +46,15 @@ def test_crowded_keys_are_found_from_a_sample(spark, nothing_is_small):
     assert crowded_keys(keys, "key", 90_000) is None
 
 
-@pytest.mark.parametrize("slice_rows", [1, 7, 1_000])
-def test_fan_out_equals_a_left_join(spark, dice, nothing_is_small, slice_rows):
+@pytest.mark.parametrize("limit", [1, 7, 30, 1_000])
+def test_fan_out_equals_a_left_join(spark, dice, nothing_is_small, limit):
     def side(keys, name):
         rows = [(dice.choice(keys), dice.randrange(3)) for _ in range(90)]
         return constant_rows(spark, rows, f"key string, {name} int")
 
     left = side(["hot", "hot", None, "", *"abcd"], "x")
     right = side(["hot"] * 8 + [None, *"cdefgh"], "y")
-    assert_same(fan_out(left, right, "key", slice_rows), left.join(right, "key", "left"))
+    assert_same(fan_out(left, right, "key", limit), left.join(right, "key", "left"))
 
 
 def test_running_totals_carry_over_from_range_to_range(spark, dice, configure):

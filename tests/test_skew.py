@@ -4,10 +4,12 @@ import pytest
 
 from orderloom.analytics import attributes, sales, sellers
 from orderloom.operators.conform import conformed_rows
-from orderloom.operators.joins import matching
-from orderloom.plans import star
+from orderloom.operators.joins import fan_out, matching
+from orderloom.plans import rollups, star
+from orderloom.plans.queries import fact_orders
 from orderloom.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS
-from tests.compare import physical_plan
+from orderloom.statements import statement
+from tests.compare import assert_same, physical_plan, rows_of, run_sql
 
 ROWS = 45_000
 
@@ -68,9 +70,33 @@ def test_a_hot_key_is_split_in_each_of_several_joins_on_it(spark):
     assert physical_plan(result).partition("Initial Plan")[0].count("skew=true") == 2
 
 
+def test_the_items_of_a_crowded_order_are_not_gathered(spark):
+    totals = rollups.item_rollup(tables_with_hot_key(spark, ITEMS, "order_id")(ITEMS))
+    assert "collect_" not in physical_plan(totals)
+    assert totals.where("order_id = '0'").first()[1:4] == (ROWS // 3,) * 3
+
+
+def test_crowded_and_ordinary_plans_give_the_same_facts(spark, odd_exports, monkeypatch):
+    expected = run_sql(odd_exports, statement("fact_orders"))
+    assert_same(fact_orders(spark, odd_exports), expected)
+    for module in (rollups, star):
+        monkeypatch.setattr(module, "is_crowded", lambda rows, key: True)
+    assert_same(fact_orders(spark, odd_exports), expected)
+
+
 def test_a_key_that_is_hot_on_the_right_of_a_join_is_salted(spark):
     tables = tables_with_hot_key(spark, GEOLOCATION, "geolocation_zip_code_prefix")
     customers = star.CUSTOMER_DIMENSION.build(tables)
     rows = customers.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
     assert len(rows) == ROWS - 1 + ROWS // 3
     assert rows[rows.customer_id == "0"].task.nunique() > 1
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_copies_that_are_hot_on_both_sides_are_shared_out_evenly(spark, configure, broadcast_up_to):
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": broadcast_up_to})
+    left, right = (spark.range(size).selectExpr("sign(id + 1) AS key") for size in (5_000, 150))
+    joined = fan_out(left, right, "key", limit=100)
+    loads = dict(rows_of(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()))
+    assert sum(loads.values()) == 5_000 * 150
+    assert max(loads.values()) < 0.1 * sum(loads.values())
