@@ -1,12 +1,11 @@
 """Learn from the words of reviews. Nothing here depends on their language."""
 
+import math
 from datetime import date
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,23 +32,23 @@ def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the reviews created before ``cutoff`` which words go with scores of 1 and 2.
 
     Returns the later reviews with their ``negative_probability``. Only reviews with a message and
-    a score from 1 to 5 count. The model is naive Bayes, which needs no iterations.
+    a score from 1 to 5 count. The model is naive Bayes. It is a table with a row per word, so it
+    needs no iterations and no limit on the vocabulary.
     """
+    review = ["review_id", "order_id", "is_negative"]
+    is_training = (utc_date("review_creation_date") < cutoff).alias("is_training")
+    number = F.monotonically_increasing_id().alias("comment")
     scored = _comments(reviews).dropna(subset=["score", "review_comment_message"])
-    is_training = utc_date("review_creation_date") < cutoff
-    label = F.col("is_negative").cast("double").alias("label")
-    training = materialize(scored.where(is_training).select("words", label))
-    base_rate = training.agg(F.avg("label")).first()[0]
-    counter = CountVectorizer(inputCol="words", outputCol="features").fit(training)
-
-    rated = scored.where(~is_training)
-    if counter.vocabulary and 0 < base_rate < 1:
-        rated = NaiveBayes().fit(counter.transform(training)).transform(counter.transform(rated))
-        probability = vector_to_array("probability")[1]
-    else:
-        probability = F.lit(0.5 if base_rate is None else base_rate)
-    return rated.select(
-        "review_id", "order_id", "is_negative", probability.alias("negative_probability")
+    comments = materialize(scored.select(number, *review, "words", is_training))
+
+    prior, evidence = _log_odds(comments.where("is_training"))
+    later = comments.where("NOT is_training").withColumn("word", F.explode_outer("words"))
+    log_odds = prior + F.zeroifnull(F.sum("log_odds"))
+    return (
+        lookup(later, evidence, "word")
+        .groupBy("comment", *review)
+        .agg((1 / (1 + F.exp(-log_odds))).alias("negative_probability"))
+        .drop("comment")
     )
 
 
@@ -97,6 +96,23 @@ def _comments(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns({"words": words(text), "score": score, "is_negative": score <= 2})
 
 
+def _log_odds(training: DataFrame) -> tuple[float, DataFrame]:
+    """The log odds of a review being negative, and what each use of a ``word`` adds to them.
+
+    Every count starts at one. The additions are decimals, whose sum does not depend on their order.
+    """
+    by_outcome = [
+        (F.count_if("is_negative") + 1).alias("negative"),
+        (F.count_if(~F.col("is_negative")) + 1).alias("other"),
+    ]
+    uses = training.withColumn("word", F.explode("words")).groupBy("word").agg(*by_outcome)
+    uses, reviews = materialize(uses), training.agg(*by_outcome).first()
+    all_negative, all_other = uses.agg(F.sum("negative"), F.sum("other")).first()
+    odds = (F.col("negative") / all_negative) / (F.col("other") / all_other)
+    evidence = uses.select("word", F.log(odds).cast("decimal(8, 6)").alias("log_odds"))
+    return math.log(reviews.negative / reviews.other), evidence
+
+
 def _with_main_topic(comments: DataFrame, vocabulary: list[str], uses: np.ndarray) -> DataFrame:
     """Let each word divide one vote among the topics, by how often each ``uses`` it."""
     ballots = zip(vocabulary, (uses / uses.sum(axis=1, keepdims=True)).tolist(), strict=True)

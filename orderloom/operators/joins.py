@@ -4,8 +4,8 @@ A key that is hot on the left is split by adaptive execution. It can only split
 shuffle of its own on both sides, which ``lookup``, ``matching`` and ``without`` see to. A key
 that is hot on the right of a left join is never split by Spark, so ``fan_out`` salts it.
 
-There are no broadcast hints: Spark broadcasts a side while its size is under the session's
-threshold, and shuffles it beyond that.
+No table gets a broadcast hint: Spark broadcasts a side while its size is under the session's
+threshold, and shuffles it beyond that. The one hint is for a bitmap of fixed size.
 """
 
 import itertools
@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.identifiers import quoted
-from orderloom.operators.skew import CROWD, crowded_keys
+from orderloom.operators.skew import CROWD, crowded_keys, is_small
 from orderloom.storage.scratch import materialize
 
 Key = str | Sequence[str]
 
+# With 64 bits in each, ten million keys let 7% of all other rows through.
+_BITMAP_WORDS = 1 << 21
+
 _join_numbers = itertools.count(1)
 
 
@@ -39,6 +42,21 @@ def matching(rows: DataFrame, keys: DataFrame, key: Key) -> DataFrame:
     return lookup(rows, keys.select(*_names(key)), key, "semi")
 
 
+def sifted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Like ``matching``, for a huge table of which few rows match. The others are not shuffled.
+
+    If the keys are too many to broadcast, a bitmap of their hashes is tested during the scan. The
+    key must have the same type on both sides.
+    """
+    if not is_small(keys):
+        word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), 64))
+        bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        rows = rows.join(F.broadcast(bitmap), is_set, "semi")
+    return matching(rows, keys, key)
+
+
 def without(rows: DataFrame, keys: DataFrame, key: Key) -> DataFrame:
     """The rows whose key does not occur in ``keys``."""
     return lookup(rows, keys.select(*_names(key)), key, "anti")

@@ -16,7 +16,7 @@ _SIGHTINGS_AT_LIMIT = 100
 
 def is_crowded(rows: DataFrame, key: str, limit: int = CROWD) -> bool:
     """Whether any key has more than about ``limit`` rows."""
-    return not _is_small(rows) and _over_limit(rows, key, limit).count() > 0
+    return not is_small(rows) and _over_limit(rows, key, limit).count() > 0
 
 
 def crowded_keys(rows: DataFrame, key: str, limit: int = CROWD) -> DataFrame | None:
@@ -24,15 +24,15 @@ def crowded_keys(rows: DataFrame, key: str, limit: int = CROWD) -> DataFrame | N
     return materialize(_over_limit(rows, key, limit)) if is_crowded(rows, key, limit) else None
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to be under the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimated_bytes)) <= settings.autoBroadcastJoinThreshold()
+
+
 def _over_limit(rows: DataFrame, key: str, limit: int) -> DataFrame:
     fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
     sightings = rows.select(key).sample(fraction, seed=0)
     counts = sightings.groupBy(key).agg((F.count("*") / fraction).alias("count"))
     return counts.where(F.col("count") > limit)
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows to be under the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimated_bytes)) <= settings.autoBroadcastJoinThreshold()

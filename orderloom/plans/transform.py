@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from orderloom.concurrency import for_each
-from orderloom.operators.joins import matching
+from orderloom.operators.joins import sifted
 from orderloom.plans.star import STAR_TABLES, StarTable
 from orderloom.schema import TableSpec
 from orderloom.storage.catalog import register_external
@@ -60,6 +60,6 @@ def rebuild_orders(
 
     def needed_rows(spec: TableSpec) -> DataFrame:
         rows = warehouse.conformed(spec).read()
-        return matching(rows, order_ids, "order_id") if spec in narrowed else rows
+        return sifted(rows, order_ids, "order_id") if spec in narrowed else rows
 
     stored.upsert(facts.build(needed_rows), ["order_id"], write_id)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.concurrency import for_each
 from orderloom.operators.conform import conformed_rows, lacks_key, quarantined_rows
-from orderloom.operators.joins import matching
+from orderloom.operators.joins import sifted
 from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS, StarTable
 from orderloom.plans.transform import rebuild_orders
 from orderloom.schema import ORDERS
@@ -56,7 +56,7 @@ def merge_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     candidates = conformed_rows(updates, ORDERS)
     if latest.exists():
         arriving = candidates.select("order_id").distinct()
-        candidates = candidates.unionByName(matching(latest.read(), arriving, "order_id"))
+        candidates = candidates.unionByName(sifted(latest.read(), arriving, "order_id"))
     latest.upsert(newest(candidates), ["order_id"])
 
     winners = latest.read_last_write()

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 
@@ -13,12 +14,12 @@ from orderloom.operators.baskets import Baskets
 from orderloom.operators.clustering import cluster
 from orderloom.operators.combine import constant_rows
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import fan_out, lookup, matching, without
+from orderloom.operators.joins import fan_out, lookup, matching, sifted, without
 from orderloom.operators.nearest import nearest_site
 from orderloom.operators.quantiles import Quantile, exact_quantiles
 from orderloom.operators.ranking import numbered, running_totals
 from orderloom.operators.skew import crowded_keys
-from tests.compare import assert_rows, assert_same, rows_of
+from tests.compare import assert_rows, assert_same, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -39,6 +40,16 @@ def test_lookups_match_null_with_null(spark):
     assert_rows(without(rows, table, "id"), [("",)])
 
 
+def test_sifting_keeps_most_rows_out_of_the_shuffle(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.joins._BITMAP_WORDS", 64)
+    rows = spark.range(9_000).selectExpr("string(nullifzero(id div 2)) AS key")
+    keys = spark.range(0, 9_000, 100).selectExpr("string(nullifzero(id)) AS key")
+    found = sifted(rows, keys, "key")
+    assert_same(found, matching(rows, keys, "key"))
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", physical_plan(found))
+    assert 90 < max(map(float, shuffled)) < 900
+
+
 def test_crowded_keys_are_found_from_a_sample(spark, nothing_is_small):
     keys = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
     [(key, count)] = rows_of(crowded_keys(keys, "key", 10_000))
