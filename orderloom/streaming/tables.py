@@ -37,7 +37,12 @@ def start_conforming(
         facts: The fact tables in which each batch rebuilds the orders that it touches. Those of
             their inputs that are not streamed, such as the products, must be stored already.
         loading_date: By default the day on which a batch is handled.
+
+    Raises:
+        ValueError: If facts are to be kept from a stream whose rows do not name their order.
     """
+    if facts and not all("order_id" in spec.columns for spec in streams):
+        raise ValueError("Facts can only be kept current from streams that have an order_id")
     spark = warehouse.spark
 
     def route(spec: TableSpec, batch: DataFrame, day: str, write_id: WriteId) -> None:
@@ -46,20 +51,16 @@ def start_conforming(
         quarantine(warehouse, spec, landed, write_id)
         warehouse.conformed(spec).append(conformed_rows(landed, spec), write_id)
 
+    def rebuild(table: StarTable, batch: DataFrame, write_id: WriteId) -> None:
+        rebuild_orders(warehouse, table, batch.select("order_id").distinct(), write_id)
+
     def handle_batch(batch: DataFrame, write_id: WriteId) -> None:
         day = checked_date(loading_date)
         with computed_once(batch):
             for_each(spark, lambda spec: route(spec, batch, day, write_id), streams)
-        if facts:
-            touched = _touched_orders(warehouse, list(streams))
-            for_each(spark, lambda one: rebuild_orders(warehouse, one, touched, write_id), facts)
+            for_each(spark, lambda table: rebuild(table, batch, write_id), facts)
 
     # One query for all streams gives them one checkpoint, and the facts a single writer.
     merged = union_all(streams[spec].withColumn("_source", F.lit(spec.name)) for spec in streams)
     name = "-".join(["conform", *(spec.name for spec in streams)])
     return start(warehouse, name, merged, handle_batch, interval)
-
-
-def _touched_orders(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
-    tables = (warehouse.conformed(spec) for spec in specs if "order_id" in spec.columns)
-    return union_all(table.read_last_write().select("order_id") for table in tables).distinct()

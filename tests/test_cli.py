@@ -3,6 +3,7 @@
 import pytest
 
 from orderloom.cli import main
+from orderloom.plans.deliveries import delivery_checks
 from orderloom.statements import statement
 from tests import samples
 from tests.compare import assert_rows, assert_same, run_sql
@@ -55,12 +56,18 @@ def test_streams_add_to_a_refreshed_warehouse(root, tiny_exports, capsys):
     assert rows["landing", "arrived_records"] > 0
 
 
-def test_an_archive_is_landed_and_backfilled(spark, warehouse, tiny_exports):
+def test_an_archive_is_landed_backfilled_and_compacted(spark, warehouse, tiny_exports):
     for command in ("land-deliveries", "backfill"):
         main([command, tiny_exports, "--root", warehouse.root])
     expected = run_sql(tiny_exports, statement("backfill_from_deliveries"))
     assert_same(spark.table("shop_fact_orders"), expected)
 
+    checks = delivery_checks(warehouse)
+    before = checks.read()
+    main(["compact", "--root", warehouse.root])
+    assert_same(checks.read(), before)
+    assert len(checks.unused_folders()) == 2
+
 
 @pytest.mark.parametrize("arguments", [[], ["report", "unknown", "."], ["ingest"]])
 def test_wrong_usage_ends_with_an_error(arguments):

@@ -80,6 +80,32 @@ def test_rows_are_routed_once_and_meet_however_far_apart_they_arrive(
         assert_same(warehouse.star(facts.name).read(), run_sql(inbox, statement(facts.name)))
 
 
+def test_a_replay_rebuilds_its_own_orders_after_another_job_has_written(
+    spark, warehouse, inbox, configure
+):
+    def run_job():
+        streams = {spec: raw(spec).stream(spark, inbox) for spec in (ITEMS, ORDERS)}
+        start_conforming(warehouse, streams, [ITEM_FACTS]).awaitTermination()
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shop = ExportedShop(spark, samples.write_exports(inbox, samples.odd_tables()))
+    facts = warehouse.star(ITEM_FACTS.name)
+    facts.overwrite(shop.star(ITEM_FACTS).limit(0))
+    with pytest.raises(StreamingQueryException, match="conformed/products"):
+        run_job()
+    replace_conformed(warehouse, PRODUCTS, shop.landed(PRODUCTS))
+    for spec in (ITEMS, ORDERS):
+        warehouse.conformed(spec).append(shop.conformed(spec).limit(0))
+    run_job()
+    assert_same(facts.read(), run_sql(inbox, statement(ITEM_FACTS.name)))
+
+
+def test_facts_are_not_kept_from_a_stream_of_products(spark, warehouse, odd_exports):
+    products = {PRODUCTS: raw(PRODUCTS).stream(spark, odd_exports)}
+    with pytest.raises(ValueError, match="order_id"):
+        start_conforming(warehouse, products, [ITEM_FACTS])
+
+
 def test_a_resent_order_is_counted_once(spark, warehouse, inbox, feed):
     counts = orders.daily_counts(warehouse)
     feed(lambda: orders.start_daily_counts(warehouse, raw(ORDERS).stream(spark, inbox)), counts)
