@@ -43,18 +43,25 @@ def matching(rows: DataFrame, keys: DataFrame, key: Key) -> DataFrame:
 
 
 def sifted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Like ``matching``, for a huge table of which few rows match. The others are not shuffled.
+    """Like ``matching``, for a huge table of which few rows match. The others are not shuffled."""
+    return matching(screened(rows, keys, key), keys, key)
+
+
+def screened(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Leave out, ahead of a shuffle, most of the rows whose key does not occur in ``keys``.
 
     If the keys are too many to broadcast, a bitmap of their hashes is tested during the scan. The
     key must have the same type on both sides.
     """
-    if not is_small(keys):
-        word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), 64))
-        bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-        rows = rows.join(F.broadcast(bitmap), is_set, "semi")
-    return matching(rows, keys, key)
+    return rows if is_small(keys) else _against_bitmap(rows, keys, key, "semi")
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Like ``lookup``, for wide rows of which few match. Most others are not shuffled."""
+    if is_small(table):
+        return lookup(rows, table, key)
+    likely, absent = (_against_bitmap(rows, table, key, how) for how in ("semi", "anti"))
+    return lookup(likely, table, key).unionByName(absent, allowMissingColumns=True)
 
 
 def without(rows: DataFrame, keys: DataFrame, key: Key) -> DataFrame:
@@ -85,6 +92,14 @@ def spread_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     return left.join(right, _names(key))
 
 
+def _against_bitmap(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), 64))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def _tiled_join(left: DataFrame, right: DataFrame, key: str, slice_rows: float) -> DataFrame:
     """An inner join that cuts both sides of each key into slices, and shares out their pairs."""
     # Identical copies must be spread too, so the salt comes from a row's position. It is stored

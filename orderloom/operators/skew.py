@@ -27,8 +27,12 @@ def crowded_keys(rows: DataFrame, key: str, limit: int = CROWD) -> DataFrame | N
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark estimates the rows to be under the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimated_bytes)) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark assumes for the rows, without computing them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _over_limit(rows: DataFrame, key: str, limit: int) -> DataFrame:
