@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.identifiers import quoted
 
-_DECIMAL = r"^\s*([+-]?)(\d*)\.\d*\s*$"
+_DECIMAL = r"^\s*([+-]?)(?=\.?\d)(\d*)\.\d*\s*$"
 # The sign, a zero in case there is no digit before the point, and the digits.
 _WHOLE_PART = r"$1\0$2"
+_FLOAT = r"^\s*(NaN|[+-]?(Infinity|(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?))\s*$"
 _STARTS_WITH_DATE = r"^\s*\d{4}-\d\d?-\d\d?"
 _HAS_ZONE = _STARTS_WITH_DATE + r"[ T]\d+:\d+:[\d.]+\s*[A-Za-z+-]"
 _USUAL_LENGTH = len("yyyy-MM-dd HH:mm:ss")
@@ -24,6 +25,8 @@ def read_as(column: str, data_type: str) -> Column:
     text = quoted(column)
     if data_type == "int":
         return F.expr(_read_int(text))
+    if data_type in ("float", "double"):
+        return F.expr(_read_float(text, data_type))
     if data_type == "timestamp":
         return F.expr(_read_timestamp(text))
     return F.expr(f"try_cast({text} AS {data_type})")
@@ -35,6 +38,16 @@ def _read_int(text: str) -> str:
     return f"try_cast(if(contains({text}, '.'), {whole_part}, {text}) AS INT)"
 
 
+def _read_float(text: str, data_type: str) -> str:
+    """Reject what only Java reads as a number, such as "12f", "inf" and "0x1p3".
+
+    Of these, only hexadecimal ends in a digit, so nearly all values need no pattern matching.
+    """
+    is_hex = f"contains({text}, 'x') OR contains({text}, 'X')"
+    is_plain = f"right({text}, 1) BETWEEN '0' AND '9' AND NOT ({is_hex})"
+    return f"try_cast(if({is_plain} OR {text} RLIKE r'{_FLOAT}', {text}, NULL) AS {data_type})"
+
+
 def _read_timestamp(text: str) -> str:
     """Read an ISO date or time. Without a zone it is UTC, not the session's time zone.
 

@@ -21,6 +21,9 @@ INTEGERS = {
     "5.": 5,
     "-2147483648.9": -2147483648,
     "2147483648": None,
+    ".": None,
+    "-.": None,
+    "+.": None,
     "1e1": None,
     "1.5e1": None,
     "1,5": None,
@@ -33,6 +36,11 @@ FLOATS = {
     " 12.5 ": 12.5,
     "1e3": 1000.0,
     "-Infinity": -math.inf,
+    "5.": 5.0,
+    "12f": None,
+    "12D ": None,
+    "0x1p3": None,
+    "inf": None,
     "12,90": None,
     "$12.90": None,
     "n/a": None,
@@ -73,11 +81,11 @@ def test_text_is_read_alike_in_every_session(spark, configure, ansi, zone, kind,
     assert dict(rows_of(texts(spark, cases).select("text", read_as("text", kind)))) == cases
 
 
-def test_integers_are_read_as_by_a_lenient_cast(spark, configure):
+def test_integers_with_a_digit_are_read_as_by_a_lenient_cast(spark, configure):
     configure({"spark.sql.ansi.enabled": "false"})
     pieces = ["", " ", "-", "+", ".", "0", "7", "e", "2147483647"]
     rows = texts(spark, {"".join(parts) for parts in product(pieces, repeat=4)})
-    lenient = rows.withColumn("value", F.col("text").cast("int"))
+    lenient = rows.withColumn("value", F.when(rows.text.rlike("[0-9]"), rows.text.cast("int")))
     assert_same(rows.withColumn("value", read_as("text", "int")), lenient)
 
 
