@@ -1,27 +1,32 @@
 """Equi-joins that no hot key can pin to one task.
 
 A key that is hot on the left is split by adaptive execution. It can only split a join that has a
-shuffle of its own on both sides, which ``lookup``, ``matching`` and ``without`` see to. A key
-that is hot on the right of a left join is never split by Spark, so ``fan_out`` salts it.
+shuffle of its own on both sides, which ``lookup``, ``matching`` and ``without`` see to. Spark
+never splits a key for its right rows in a left join, or for its output, so ``fan_out`` salts it.
 
 No table gets a broadcast hint: Spark broadcasts a side while its size is under the session's
 threshold, and shuffles it beyond that. The one hint is for a bitmap of fixed size.
 """
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.identifiers import quoted
-from orderloom.operators.skew import CROWD, crowded_keys, is_small
+from orderloom.operators.skew import CROWD, computed, frequent_keys, is_small
 from orderloom.storage.scratch import materialize
 
 Key = str | Sequence[str]
 
 # With 64 bits in each, ten million keys let 7% of all other rows through.
 _BITMAP_WORDS = 1 << 21
+# A task may yield this many times its input before its keys are worth splitting.
+_MODEST_FACTOR = 100
+_TILES_PER_TASK = 8
+_MOST_TASKS = 100_000
 
 _join_numbers = itertools.count(1)
 
@@ -72,26 +77,43 @@ def without(rows: DataFrame, keys: DataFrame, key: Key) -> DataFrame:
 def fan_out(left: DataFrame, right: DataFrame, key: str, limit: int = CROWD) -> DataFrame:
     """A left join in which both sides may repeat a key any number of times.
 
-    Keys with more than about ``limit`` right rows are salted. All others take the plain join.
+    Spark splits a join by the size of its input, but a key's work is the product of its two sides.
+    So a key is cut into tiles if it has more than about ``limit`` right rows, or yields more than a
+    hundred times as many. All others take the plain join.
     """
-    crowded = crowded_keys(right.where(F.isnotnull(key)), key, limit)
-    if crowded is None:
+    budget = _MODEST_FACTOR * limit
+    hot = _hot_keys(left, right, key, limit, budget)
+    if hot is None:
         return left.join(right, key, "left")
-    hot = _tiled_join(matching(left, crowded, key), matching(right, crowded, key), key, limit / 4)
-    rest = without(left, crowded, key).join(without(right, crowded, key), key, "left")
-    return rest.unionByName(hot)
+    tiled = _tiled_join(matching(left, hot, key), matching(right, hot, key), key, budget / 4)
+    rest = without(left, hot, key).join(without(right, hot, key), key, "left")
+    return rest.unionByName(tiled)
 
 
-def spread_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
+def spread_join(left: DataFrame, right: DataFrame, key: Key, tasks: int = 1) -> DataFrame:
     """An inner join whose work far outgrows its input, shared among all shuffle partitions.
 
-    Their number is stated on both sides, or Spark would merge them for being small beforehand.
+    Their number, or that of the ``tasks`` if it is greater, is stated on both sides, or Spark would
+    merge them for being small beforehand.
     """
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(tasks, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     left, right = (rows.repartition(partitions, *_names(key)) for rows in (left, right))
     return left.join(right, _names(key))
 
 
+def _hot_keys(
+    left: DataFrame, right: DataFrame, key: str, limit: int, budget: int
+) -> DataFrame | None:
+    """The left side is counted only for keys that multiply it, and only if there are any."""
+    well_under_limit = min(math.ceil(limit / 10), _MODEST_FACTOR)
+    multiplying = frequent_keys(right.where(F.isnotnull(key)), key, well_under_limit)
+    if multiplying is None:
+        return None
+    matches = sifted(left.select(key), multiplying, key).groupBy(key).agg(F.count("*").alias("n"))
+    is_hot = (F.col("count") > limit) | (F.col("count") * F.col("n") > budget)
+    return computed(multiplying.join(matches, key, "left").where(is_hot).select(key))
+
+
 def _against_bitmap(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), 64))
@@ -100,16 +122,19 @@ def _against_bitmap(rows: DataFrame, keys: DataFrame, key: str, how: str) -> Dat
     return rows.join(F.broadcast(bitmap), is_set, how)
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, key: str, slice_rows: float) -> DataFrame:
-    """An inner join that cuts both sides of each key into slices, and shares out their pairs."""
+def _tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: float) -> DataFrame:
+    """An inner join that slices both sides of each key so that two slices yield ``tile_rows``."""
     # Identical copies must be spread too, so the salt comes from a row's position. It is stored
     # before use, because a retried task could see its rows in another order.
     salt = F.xxhash64(F.monotonically_increasing_id())
     left, right = (materialize(rows.withColumn("_salt", salt)) for rows in (left, right))
-    slices = F.ceil(F.count("*") / slice_rows)
-    left_slices = left.groupBy(key).agg(slices.alias("_left"))
-    grid = left_slices.join(right.groupBy(key).agg(slices.alias("_right")), key)
+    lefts, rights = (rows.groupBy(key).count() for rows in (left, right))
+    sizes = lefts.toDF(key, "_lefts").join(rights.toDF(key, "_rights"), key)
+    right_slices = F.ceil(F.col("_rights") / math.sqrt(tile_rows))
+    left_slices = F.ceil(F.col("_lefts") / tile_rows * F.col("_rights") / right_slices)
+    grid = sizes.select(key, left_slices.alias("_left"), right_slices.alias("_right"))
     grid = materialize(grid.withColumn("_grid", F.monotonically_increasing_id()))
+    [tiles] = grid.agg(F.zeroifnull(F.sum(F.col("_left") * F.col("_right")))).first()
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         sliced = lookup(rows, grid, key, "inner").withColumn(own, F.pmod("_salt", own))
@@ -118,7 +143,8 @@ def _tiled_join(left: DataFrame, right: DataFrame, key: str, slice_rows: float)
 
     tile = ["_grid", "_left", "_right"]
     left, right = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left")
-    return spread_join(left, right.drop(key), tile).drop(*tile)
+    tasks = min(tiles // _TILES_PER_TASK, _MOST_TASKS)
+    return spread_join(left, right.drop(key), tile, tasks).drop(*tile)
 
 
 def _own_shuffle(left: str, right: str) -> str:

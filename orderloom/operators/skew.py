@@ -1,7 +1,7 @@
 """Find the keys that hold too many rows for one task.
 
 The counts are estimates from a sample of the key columns. They serve only to choose between plans
-that give the same result from all rows. Input that is small enough to broadcast is not examined.
+that give the same result from all rows.
 """
 
 from pyspark.sql import DataFrame
@@ -12,16 +12,33 @@ from orderloom.storage.scratch import materialize
 CROWD = 10_000
 # A key at the limit is seen this often, so one with twice as many rows is missed once in 10^14.
 _SIGHTINGS_AT_LIMIT = 100
+# With these, a key with three times as many rows as the limit is missed once in 10^5.
+_ROUGH_SIGHTINGS = 10
+_FEW_ROWS = 10_000
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def is_crowded(rows: DataFrame, key: str, limit: int = CROWD) -> bool:
-    """Whether any key has more than about ``limit`` rows."""
-    return not is_small(rows) and _over_limit(rows, key, limit).count() > 0
+    """Whether any key has more than about ``limit`` rows. A small table never counts as crowded."""
+    return not is_small(rows) and _over_limit(rows, key, limit, _SIGHTINGS_AT_LIMIT).count() > 0
 
 
 def crowded_keys(rows: DataFrame, key: str, limit: int = CROWD) -> DataFrame | None:
     """The keys with more than about ``limit`` rows and their ``count``; None if there are none."""
-    return materialize(_over_limit(rows, key, limit)) if is_crowded(rows, key, limit) else None
+    return None if is_small(rows) else computed(_over_limit(rows, key, limit, _SIGHTINGS_AT_LIMIT))
+
+
+def frequent_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
+    """Like ``crowded_keys``, but from a thinner sample, and in small tables too."""
+    return computed(_over_limit(rows, key, limit, _ROUGH_SIGHTINGS))
+
+
+def computed(rows: DataFrame) -> DataFrame | None:
+    """Rows that are usually few, fixed for several uses; None if there are none."""
+    first = rows.limit(_FEW_ROWS + 1).toArrow()
+    if len(first) > _FEW_ROWS:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(first, rows.schema) if len(first) else None
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -35,8 +52,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _over_limit(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sightings = rows.select(key).sample(fraction, seed=0)
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def _over_limit(rows: DataFrame, key: str, limit: int, sightings_at_limit: int) -> DataFrame:
+    fraction = min(1.0, sightings_at_limit / limit)
+    sightings = rows.select(key).sample(fraction=fraction, seed=0)
     counts = sightings.groupBy(key).agg((F.count("*") / fraction).alias("count"))
     return counts.where(F.col("count") > limit)

@@ -1,6 +1,7 @@
 """A key that holds a third of a table is shared out among tasks, and no row is lost for it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.analytics import attributes, sales, sellers
 from orderloom.operators.conform import conformed_rows
@@ -100,3 +101,15 @@ def test_copies_that_are_hot_on_both_sides_are_shared_out_evenly(spark, configur
     loads = dict(rows_of(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()))
     assert sum(loads.values()) == 5_000 * 150
     assert max(loads.values()) < 0.1 * sum(loads.values())
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_a_key_is_split_for_the_size_of_its_output(spark, configure, broadcast_up_to):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    left = spark.range(30_000).selectExpr("if(id < 20000, 0, id) AS key", "id AS a")
+    right = spark.range(25_000).selectExpr("if(id < 5000, 0, id) AS key", "id AS b")
+    checks = F.count("*").alias("rows"), F.sum(F.hash("a", "b")).alias("checksum")
+    joined = fan_out(left, right, "key").withColumn("task", F.spark_partition_id())
+    _, loads, checksums = zip(*joined.groupBy("task").agg(*checks).collect(), strict=True)
+    assert (sum(loads), sum(checksums)) == left.join(right, "key", "left").agg(*checks).first()
+    assert max(loads) < 0.1 * sum(loads)
