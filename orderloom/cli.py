@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,21 @@ from orderloom.analytics import queries as analytics
 from orderloom.functions.csv_text import RFC_4180, SINGLE_LINE
 from orderloom.models import queries as models
 from orderloom.plans import contents, deliveries, updates
+from orderloom.plans.addresses import store_address_history
+from orderloom.plans.changes import report_changes
+from orderloom.plans.clean_star import run_clean_star
 from orderloom.plans.conform import run_conform
+from orderloom.plans.erasure import run_erasure
 from orderloom.plans.ingest import run_ingest
 from orderloom.plans.refresh import resume_refresh, run_refresh
-from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS, STAR_TABLES
-from orderloom.plans.transform import register, run_transform
+from orderloom.plans.release import run_release
+from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS
+from orderloom.plans.transform import register, restore_names, run_transform
 from orderloom.quality import queries as quality
 from orderloom.schema import ORDERS
 from orderloom.sources import queries as sources
 from orderloom.sources.exports import ORDER_UPDATES, SOURCE_FILES, raw
+from orderloom.storage.catalog import CATALOG_SETTING
 from orderloom.storage.warehouse import SETTINGS, Layer, Warehouse
 from orderloom.streaming.files import start_landing
 from orderloom.streaming.orders import start_daily_counts, start_latest_state
@@ -45,7 +52,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
 
-    spark = SparkSession.builder.appName("orderloom").getOrCreate()
+    builder = SparkSession.builder.appName("orderloom")
+    if catalog := arguments.pop("catalog", None):
+        builder = builder.config(CATALOG_SETTING, catalog)
+    spark = builder.getOrCreate()
     command = arguments.pop("command")
     if command is _report:
         _report(spark, **arguments)
@@ -63,7 +73,7 @@ def _backfill(warehouse: Warehouse, exports: str, loading_date: str | None) -> N
     """Rebuild the order facts from the complete deliveries of an archive."""
     archive = SOURCE_FILES.read(warehouse.spark, exports)
     deliveries.backfill_order_facts(warehouse, archive, loading_date)
-    register(warehouse, ORDER_FACTS)
+    register(warehouse.star(ORDER_FACTS.name))
 
 
 def _update(warehouse: Warehouse, exports: str) -> None:
@@ -76,11 +86,21 @@ def _history(warehouse: Warehouse, exports: str) -> None:
     updates.store_status_history(warehouse, ORDER_UPDATES.read(warehouse.spark, exports))
 
 
-def _register(warehouse: Warehouse) -> None:
-    """Make the catalog names show the star tables' current rows, after updates or streams."""
-    for table in STAR_TABLES:
-        if warehouse.star(table.name).exists():
-            register(warehouse, table)
+def _merge_deliveries(warehouse: Warehouse, exports: str, loading_date: str | None) -> None:
+    """Merge an archive's orders, items and products into the stored ones and the item facts."""
+    archive = SOURCE_FILES.read(warehouse.spark, exports)
+    deliveries.merge_deliveries(warehouse, archive, loading_date)
+
+
+def _changes(warehouse: Warehouse, earlier_root: str) -> None:
+    """Store which orders differ from the fact tables of an earlier warehouse, and how."""
+    report_changes(warehouse, replace(warehouse, root=earlier_root))
+
+
+def _erase(warehouse: Warehouse, cutoff: date) -> None:
+    """Erase the buyers who last bought before a day, and list the folders left to remove."""
+    for folder in run_erasure(warehouse, cutoff):
+        print(folder)
 
 
 def _stream_files(warehouse: Warehouse, exports: str, interval: str | None) -> None:
@@ -116,14 +136,14 @@ def _status(warehouse: Warehouse) -> None:
 
 
 def _compact(warehouse: Warehouse) -> None:
-    """Rewrite the tables that many appends or upserts have spread over several folders."""
+    """Rewrite every table, in as many key ranges as its size calls for."""
     for layer in Layer:
         for table in warehouse.stored_tables(layer).values():
             table.compact()
 
 
 def _unused(warehouse: Warehouse) -> None:
-    """List the folders of replaced and failed writes, which may be removed."""
+    """List the folders of replaced and failed writes, which may be removed while no job runs."""
     for layer in Layer:
         for table in warehouse.stored_tables(layer).values():
             for folder in table.unused_folders():
@@ -140,11 +160,16 @@ def _report(spark: SparkSession, name: str, data_dir: str, output: str | None, *
 
 
 def _parser() -> argparse.ArgumentParser:
-    storage, source, exports, dated, repeated = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    storage, source, exports, dated, repeated, earlier, retention = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     for name in SETTINGS:
         storage.add_argument(f"--{name}", help=f"overrides the setting spark.orderloom.{name}")
+    storage.add_argument(
+        "--catalog", choices=["hive", "in-memory"], help="with hive, names outlive the job"
+    )
+    earlier.add_argument("earlier_root", help="the root of the earlier warehouse")
+    retention.add_argument("cutoff", type=date.fromisoformat, help="yyyy-MM-dd, in UTC")
     source.add_argument("source_folder", help="a folder with the nine CSV exports")
     source.add_argument(
         "--multi-line",
@@ -165,8 +190,14 @@ def _parser() -> argparse.ArgumentParser:
         "transform": (run_transform,),
         "update": (_update, exports),
         "history": (_history, exports),
-        "register": (_register,),
+        "register": (restore_names,),
+        "clean-star": (run_clean_star,),
+        "address-history": (store_address_history,),
+        "changes": (_changes, earlier),
+        "release": (run_release,),
+        "erase": (_erase, retention),
         "land-deliveries": (_land_deliveries, exports, dated),
+        "merge-deliveries": (_merge_deliveries, exports, dated),
         "backfill": (_backfill, exports, dated),
         "stream-files": (_stream_files, exports, repeated),
         "stream-facts": (_stream_facts, exports, repeated),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,9 +19,12 @@ def for_each(
 ) -> list[Result]:
     """Run an action for every item at once, so that small tables do not leave executors idle.
 
-    The actions keep the caller's job group and tags. All of them end before the first error is
-    raised, so no write is still under way when a failed job is retried.
+    The actions keep the caller's job group, tags and scratch scope. All of them end before the
+    first error is raised, so no write is still under way when a failed job is retried.
     """
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

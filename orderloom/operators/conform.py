@@ -34,4 +34,9 @@ def conformed_rows(landed: DataFrame, spec: TableSpec) -> DataFrame:
 
 def quarantined_rows(landed: DataFrame, spec: TableSpec) -> DataFrame:
     """The typed rows that lack a required key, with the table's ``reason``."""
-    return typed(landed.where(lacks_key(spec)), spec).withColumn("reason", F.lit(spec.reason))
+    return with_reason(typed(landed.where(lacks_key(spec)), spec), spec)
+
+
+def with_reason(rejected: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the ``reason`` under which the table's rows are quarantined."""
+    return rejected.withColumn("reason", F.lit(spec.reason))

@@ -7,9 +7,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import for_each
-from orderloom.operators.conform import conformed_rows, quarantined_rows
+from orderloom.operators.conform import (
+    conformed_rows,
+    lacks_key,
+    quarantined_rows,
+    typed,
+    with_reason,
+)
 from orderloom.schema import TABLES, TableSpec
-from orderloom.storage.table import WriteId
+from orderloom.storage.logged_table import LOGGED_FORMATS
+from orderloom.storage.scratch import scratch_scope
+from orderloom.storage.table import Draft, WriteId
 from orderloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -24,8 +32,9 @@ def run_conform(
 ) -> None:
     """Append each landing table's keyless rows to quarantine, and replace its conformed table.
 
-    No conformed table is replaced before all quarantined rows are safe. Every run appends again,
-    except that a retry with the same ``write_id`` skips the writes that it has already made.
+    Each landing table is read once, and no conformed table is replaced before all quarantined rows
+    are safe. Every run appends again, except that a retry with the same ``write_id`` skips the
+    writes that it has already made.
 
     Raises:
         MissingColumnsError: If a source has lost a typed or key column. Nothing is written then.
@@ -35,25 +44,30 @@ def run_conform(
     for spec, rows in landed.items():
         if missing := {*spec.required_keys, *spec.typed_columns} - {*map(str.lower, rows.columns)}:
             raise MissingColumnsError(f"{spec.name} has no column {', '.join(sorted(missing))}")
-    for_each(spark, lambda spec: quarantine(warehouse, spec, landed[spec], write_id), specs)
-    for_each(spark, lambda spec: replace_conformed(warehouse, spec, landed[spec], write_id), specs)
+
+    def split(spec: TableSpec) -> tuple[TableSpec, Draft]:
+        rows = typed(landed[spec], spec)
+        return spec, warehouse.conformed(spec).draft(rows, lacks_key(spec), write_id)
+
+    def set_aside(spec: TableSpec) -> None:
+        _append_rejected(warehouse, spec, with_reason(drafts[spec].set_aside, spec), write_id)
+
+    unfinished = [spec for spec in specs if not warehouse.conformed(spec).has_taken(write_id)]
+    with scratch_scope():
+        drafts = dict(for_each(spark, split, unfinished))
+        for_each(spark, set_aside, drafts)
+        for_each(spark, lambda draft: draft.commit(), drafts.values())
 
 
 def quarantine(
     warehouse: Warehouse, spec: TableSpec, landed: DataFrame, write_id: WriteId | None = None
 ) -> None:
-    """Append the rows that lack a required key, and log how many there were.
-
-    The table is created even without such rows. They are counted as they are written, and are
-    gathered into files of a useful size, or each split of the input would leave a tiny one.
+    """Append the rows that lack a required key. The table is created even without such rows.
 
     Raises:
         SchemaMismatchError: If the source's columns have changed. The history is kept.
     """
-    written, gathered = Observation(), quarantined_rows(landed, spec).hint("rebalance")
-    rejected = gathered.observe(written, F.count("*").alias("rows"))
-    if warehouse.quarantine(spec).append(rejected, write_id) and (rows := written.get["rows"]):
-        logger.info("Quarantined %d rows of %s: %s", rows, spec.name, spec.reason)
+    _append_rejected(warehouse, spec, quarantined_rows(landed, spec), write_id)
 
 
 def replace_conformed(
@@ -61,3 +75,15 @@ def replace_conformed(
 ) -> None:
     """Overwrite a conformed table with the typed rows that have all required keys."""
     warehouse.conformed(spec).overwrite(conformed_rows(landed, spec), write_id)
+
+
+def _append_rejected(
+    warehouse: Warehouse, spec: TableSpec, rejected: DataFrame, write_id: WriteId | None
+) -> None:
+    """They are counted on the way, and gathered so that no split leaves a tiny file."""
+    table, written = warehouse.quarantine(spec), Observation()
+    counted = rejected.hint("rebalance").observe(written, F.count("*").alias("rows"))
+    # A format with its own log skips a repeated write without telling, and nothing is counted then.
+    if table.append(counted, write_id) and table.format not in LOGGED_FORMATS:
+        if rows := written.get["rows"]:
+            logger.info("Quarantined %d rows of %s: %s", rows, spec.name, spec.reason)

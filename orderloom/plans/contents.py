@@ -9,6 +9,8 @@ from orderloom.functions.identifiers import quoted
 from orderloom.operators.combine import constant_rows, union_all
 from orderloom.plans.star import STAR_TABLES
 from orderloom.schema import TABLES
+from orderloom.storage.files import escape_glob
+from orderloom.storage.table import RANGE_COLUMN
 from orderloom.storage.warehouse import Layer, Warehouse
 
 
@@ -26,6 +28,22 @@ def star_columns(warehouse: Warehouse) -> DataFrame:
     return columns.drop("char_count")
 
 
+def star_by_name_and_path(warehouse: Warehouse, paths: Mapping[str, str]) -> DataFrame:
+    """Each star column as read by its table's catalog name, and by a plain read of a path."""
+    spark = warehouse.spark
+
+    def ways(name: str) -> dict[str, DataFrame]:
+        outside = spark.read.format(warehouse.format).load(escape_glob(paths[name]))
+        return {"name": spark.table(name), "path": outside.drop(RANGE_COLUMN)}
+
+    counts = ("table_name", "column_name", "row_count", "filled_count")
+    return union_all(
+        _columns(name, rows).select(F.lit(access).alias("access"), *counts)
+        for name in paths
+        for access, rows in ways(name).items()
+    )
+
+
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """The number of rows of every stored table, empty ones too."""
     return _sum_rows(_stored_rows(warehouse), "layer", "table_name")

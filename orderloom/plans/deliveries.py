@@ -1,36 +1,48 @@
 """Jobs over an archive of many delivered folders. Only complete deliveries are used."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import for_each
-from orderloom.operators.conform import conformed_rows, stamped
+from orderloom.operators.conform import conformed_rows, quarantined_rows, stamped
+from orderloom.operators.joins import matching, without
 from orderloom.plans.conform import quarantine
 from orderloom.plans.ingest import checked_date
-from orderloom.plans.star import ORDER_FACTS
-from orderloom.schema import TableSpec
+from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS, fact_order_items
+from orderloom.plans.transform import rebuild_orders, rows_with
+from orderloom.schema import ITEMS, ORDERS, PRODUCTS, TableSpec
 from orderloom.sources import archive
-from orderloom.storage.scratch import materialize
+from orderloom.storage.scratch import materialize, scratch_scope
 from orderloom.storage.table import Table
 from orderloom.storage.warehouse import Layer, Warehouse
 
+# The tables that deliveries are merged into, and the id whose rows a delivery replaces.
+_MERGE_KEYS = {ORDERS: "order_id", ITEMS: "order_id", PRODUCTS: "product_id"}
+
 logger = logging.getLogger(__name__)
 
 
 def delivery_checks(warehouse: Warehouse) -> Table:
     """The latest check of every delivery, which names the tables that refused ones lack."""
-    return warehouse.table(Layer.QUARANTINE, "delivery_checks")
+    return warehouse.table(Layer.QUARANTINE, "delivery_checks", range_key="delivery_id")
 
 
 def delivered_records(warehouse: Warehouse) -> Table:
     """The landed records of all deliveries, as ``archive.parse`` lays them out.
 
-    There is a folder per table. The delivery is a column, since a folder for each one would mean
-    millions of tiny files.
+    There is a folder per table within each range of deliveries. A folder for each delivery would
+    mean millions of tiny files.
     """
-    return warehouse.table(Layer.LANDING, "delivered_records", partition_by=["table_name"])
+    layout = {"partition_by": ["table_name"], "range_key": "delivery_id"}
+    return warehouse.table(Layer.LANDING, "delivered_records", **layout)
+
+
+def rejected_records(warehouse: Warehouse, spec: TableSpec) -> Table:
+    """The merged deliveries' records that lacked a required key, once for each delivery."""
+    return warehouse.table(Layer.QUARANTINE, f"delivered_{spec.name}", range_key="delivery_id")
 
 
 def land_deliveries(
@@ -38,9 +50,10 @@ def land_deliveries(
 ) -> None:
     """Store the records of the complete deliveries, replacing any that were landed before."""
     day = checked_date(loading_date)
-    accepted = _admit(warehouse, delivered_files)
-    records = archive.parse(accepted.select("delivery_id", "table_name", "file_id", "content"))
-    delivered_records(warehouse).upsert(stamped(records, day), ["delivery_id"])
+    with scratch_scope():
+        accepted = _admit(warehouse, delivered_files)
+        records = archive.parse(accepted.select("delivery_id", "table_name", "file_id", "content"))
+        delivered_records(warehouse).upsert(stamped(records, day), ["delivery_id"])
 
 
 def backfill_order_facts(
@@ -50,27 +63,89 @@ def backfill_order_facts(
 
     The text is parsed once. Records that lack a required key go to their table's quarantine.
     """
+    with scratch_scope():
+        delivered = _parsed(warehouse, delivered_files, ORDER_FACTS.inputs, loading_date)
+        landed = {spec: rows.drop("delivery_id") for spec, rows in delivered.items()}
+        for_each(warehouse.spark, lambda spec: quarantine(warehouse, spec, landed[spec]), landed)
+        facts = ORDER_FACTS.build(lambda spec: conformed_rows(landed[spec], spec))
+        warehouse.star(ORDER_FACTS.name).overwrite(facts)
+
+
+def merge_deliveries(
+    warehouse: Warehouse, delivered_files: DataFrame, loading_date: str | None = None
+) -> None:
+    """Merge the complete deliveries' orders, items and products, and update the item facts.
+
+    In each table, an id's records from the latest delivery that has any replace its stored rows.
+    Only facts whose order or product was replaced are rebuilt. Deliveries may come in any batches
+    and any order, and a merge that stops midway is finished by running it again.
+    """
+
+    def merge(spec: TableSpec) -> DataFrame:
+        return _merge_table(warehouse, spec, delivered[spec])
+
+    with scratch_scope():
+        delivered = _parsed(warehouse, delivered_files, _MERGE_KEYS, loading_date)
+        orders, baskets, products = for_each(warehouse.spark, merge, _MERGE_KEYS)
+        order_ids = materialize(orders.union(baskets).distinct())
+        rebuild_orders(warehouse, [ITEM_FACTS], order_ids)
+        _rebuild_products(warehouse, products, order_ids)
+
+
+def _merge_table(warehouse: Warehouse, spec: TableSpec, delivered: DataFrame) -> DataFrame:
+    """Returns the replaced ids. A table beside the conformed one has each id's latest delivery."""
+    key = _MERGE_KEYS[spec]
+    rejected_records(warehouse, spec).upsert(quarantined_rows(delivered, spec), ["delivery_id"])
+    origins = warehouse.table(Layer.CONFORMED, f"{spec.name}_origins", range_key=key)
+    records = conformed_rows(delivered, spec)
+    latest = records.groupBy(key).agg(F.max("delivery_id").alias("delivery_id"))
+    if origins.exists():
+        merged = origins.read_matching(latest, key).withColumnRenamed("delivery_id", "merged")
+        contest = latest.join(merged, key, "left")
+        latest = contest.where("merged IS NULL OR merged <= delivery_id").drop("merged")
+
+    latest = materialize(latest)
+    origins.upsert(latest, [key])
+    winners = matching(records, latest, [key, "delivery_id"])
+    warehouse.conformed(spec).upsert(winners.drop("delivery_id"), [key])
+    return latest.select(key)
+
+
+def _rebuild_products(warehouse: Warehouse, product_ids: DataFrame, done: DataFrame) -> None:
+    """Replace the item facts of some products, apart from those of the orders that are done."""
+    sold = warehouse.conformed(ITEMS).read_matching(product_ids, "product_id")
+    items = materialize(without(sold, done, "order_id"))
+    orders = rows_with(warehouse.conformed(ORDERS), items.select("order_id").distinct(), "order_id")
+    products = rows_with(warehouse.conformed(PRODUCTS), product_ids, "product_id")
+    facts = fact_order_items(items, orders, products)
+    warehouse.star(ITEM_FACTS.name).upsert(facts, ["order_id", "product_id"])
+
+
+def _parsed(
+    warehouse: Warehouse,
+    delivered_files: DataFrame,
+    specs: Iterable[TableSpec],
+    loading_date: str | None,
+) -> dict[TableSpec, DataFrame]:
+    """The complete deliveries' records of some tables, as text with their ``delivery_id``."""
     day = checked_date(loading_date)
-    names = {spec: spec.landing_name(warehouse.prefix) for spec in ORDER_FACTS.inputs}
+    names = {spec: spec.landing_name(warehouse.prefix) for spec in specs}
     needed = _admit(warehouse, delivered_files).where(F.col("table_name").isin(*names.values()))
-    parsed = archive.parse(needed.select("table_name", "content"))
+    parsed = archive.parse(needed.select("delivery_id", "table_name", "content"))
     records = materialize(parsed, partition_by=["table_name"])
 
     def pooled(spec: TableSpec) -> DataFrame:
         own_records = records.where(F.col("table_name") == names[spec])
-        return stamped(archive.as_table(own_records, spec), day)
+        return stamped(archive.as_table(own_records, spec, keep=["delivery_id"]), day)
 
-    landed = {spec: pooled(spec) for spec in names}
-    for_each(warehouse.spark, lambda spec: quarantine(warehouse, spec, landed[spec]), landed)
-    facts = ORDER_FACTS.build(lambda spec: conformed_rows(landed[spec], spec))
-    warehouse.star(ORDER_FACTS.name).overwrite(facts)
+    return {spec: pooled(spec) for spec in names}
 
 
 def _admit(warehouse: Warehouse, delivered_files: DataFrame) -> DataFrame:
     """Check and record every delivery, and return the sources to use."""
     table = delivery_checks(warehouse)
-    table.upsert(archive.completeness(delivered_files, warehouse.prefix), ["delivery_id"])
-    checks = table.read_last_write()
+    checks = materialize(archive.completeness(delivered_files, warehouse.prefix))
+    table.upsert(checks, ["delivery_id"])
     if refused := checks.where(~F.col("is_complete")).count():
         logger.warning("Refused %d deliveries; %s names their missing tables", refused, table.path)
     return archive.accepted_sources(delivered_files, checks, warehouse.prefix)

@@ -10,6 +10,7 @@ from orderloom.concurrency import for_each
 from orderloom.functions.csv_text import SINGLE_LINE, Dialect
 from orderloom.operators.conform import stamped
 from orderloom.sources.csv_folder import find_sources, read_source
+from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.warehouse import Layer, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,15 +24,16 @@ def run_ingest(
 ) -> list[str]:
     """Replace one landing table per source, extra sources too.
 
-    Returns the tables' paths.
+    Returns the tables' paths, at which any reader finds just the rows of this run.
 
     Raises:
         MissingSourcesError: If a required source is absent. Nothing has been written then.
     """
     spark = warehouse.spark
     sources = find_sources(spark, source_folder, warehouse.prefix)
-    frames = for_each(spark, lambda path: read_source(spark, path, dialect), sources.values())
-    return land(warehouse, dict(zip(sources, frames, strict=True)), loading_date)
+    with scratch_scope():
+        frames = for_each(spark, lambda path: read_source(spark, path, dialect), sources.values())
+        return land(warehouse, dict(zip(sources, frames, strict=True)), loading_date)
 
 
 def land(

@@ -4,15 +4,27 @@ A query that runs a job does so in a new scratch warehouse and returns what the
 """
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.concurrency import for_each
-from orderloom.plans import contents, deliveries, rollups, star, updates
+from orderloom.plans import (
+    addresses,
+    changes,
+    clean_star,
+    contents,
+    deliveries,
+    erasure,
+    release,
+    rollups,
+    star,
+    updates,
+)
 from orderloom.plans.conform import quarantine, replace_conformed, run_conform
 from orderloom.plans.ingest import land
 from orderloom.plans.shop import open_shop
-from orderloom.plans.transform import run_transform
+from orderloom.plans.transform import restore_names, run_transform
 from orderloom.schema import (
     CUSTOMERS,
     GEOLOCATION,
@@ -26,10 +38,13 @@ from orderloom.schema import (
     TableSpec,
 )
 from orderloom.sources.exports import EXPORT_DATE, ORDER_UPDATES, SOURCE_FILES, raw
+from orderloom.storage.scratch import materialize
 from orderloom.storage.warehouse import Warehouse
 
 # The day on which an archive of deliveries is taken to be loaded, unless one is given.
 ARCHIVE_DATE = "2023-02-01"
+# Buyers are kept for eighteen months from their last purchase, counted back from the export.
+RETENTION_CUTOFF = date(2021, 7, 1)
 
 
 def conform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +98,7 @@ def conform_all_tables(
     spark: SparkSession, data_dir: str, loading_date: str = EXPORT_DATE
 ) -> DataFrame:
     """Land the nine exports, run the conform job and tell where each table's rows went."""
-    warehouse = Warehouse.scratch(spark)
-    sources = {spec.landing_name(): raw(spec).read(spark, data_dir) for spec in TABLES}
-    land(warehouse, sources, loading_date)
-    run_conform(warehouse)
-    return contents.conform_balance(warehouse)
+    return contents.conform_balance(_landed_warehouse(spark, data_dir, loading_date))
 
 
 def order_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,43 +149,97 @@ def zip_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_mean_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer row once, at the mean position of its zip prefix."""
     shop = open_shop(spark, data_dir)
-    customers, points = shop.conformed(CUSTOMERS), shop.conformed(GEOLOCATION)
-    addresses = customers.select(*CUSTOMERS.columns)
-    return star.with_mean_position(addresses, "customer_zip_code_prefix", points)
+    return star.dim_customer_at_mean(shop.conformed(CUSTOMERS), shop.conformed(GEOLOCATION))
 
 
 def dim_seller_mean_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller row once, at the mean position of its zip prefix."""
     shop = open_shop(spark, data_dir)
-    sellers, points = shop.conformed(SELLERS), shop.conformed(GEOLOCATION)
-    addresses = sellers.select(*SELLERS.columns)
-    return star.with_mean_position(addresses, "seller_zip_code_prefix", points)
+    return star.dim_seller_at_mean(shop.conformed(SELLERS), shop.conformed(GEOLOCATION))
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform job and describe the columns that it registered.
 
-    The ``shop_*`` names of the current database point to the scratch warehouse afterwards.
+    The ``shop_*`` names point to the scratch warehouse until the session ends. It fails rather
+    than take them from the tables of a lasting catalog.
     """
     warehouse = _conformed_warehouse(spark, data_dir, TABLES)
     run_transform(warehouse)
     return contents.star_columns(warehouse)
 
 
+def publish_clean_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star with repaired and unique keys, and join its item facts to the rest."""
+    warehouse = _conformed_warehouse(spark, data_dir, TABLES)
+    clean_star.run_clean_star(warehouse)
+    return clean_star.items_with_dimensions(warehouse)
+
+
+def reopen_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the star after an update and a loss of its names, by name and by its first paths."""
+    warehouse = _conformed_warehouse(spark, data_dir, TABLES)
+    run_transform(warehouse)
+    tables = [warehouse.star(table.name) for table in star.STAR_TABLES]
+    paths = {table.catalog_name: table.path for table in tables}
+    updates.update_facts(warehouse, ORDER_UPDATES.read(spark, data_dir), keep_newer=False)
+    for name in paths:
+        spark.sql("DROP TABLE IDENTIFIER(?)", args=[name])
+    restore_names(Warehouse(spark, warehouse.root))
+    return contents.star_by_name_and_path(warehouse, paths)
+
+
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored conformed orders after the later extracts have been merged into them."""
     warehouse = _conformed_warehouse(spark, data_dir, [ORDERS])
-    updates.merge_orders(warehouse, ORDER_UPDATES.read(spark, data_dir))
+    updates.merge_orders(warehouse, ORDER_UPDATES.read(spark, data_dir), keep_newer=False)
     return warehouse.conformed(ORDERS).read()
 
 
 def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order facts after the orders in the later extracts have been rebuilt."""
     warehouse = _conformed_warehouse(spark, data_dir, star.ORDER_FACTS.inputs)
-    facts = warehouse.star(star.ORDER_FACTS.name)
-    facts.overwrite(star.ORDER_FACTS.build(lambda spec: warehouse.conformed(spec).read()))
-    updates.update_facts(warehouse, ORDER_UPDATES.read(spark, data_dir), [star.ORDER_FACTS])
-    return facts.read()
+    _store_facts(warehouse, warehouse, [star.ORDER_FACTS])
+    extracts = ORDER_UPDATES.read(spark, data_dir)
+    updates.update_facts(warehouse, extracts, [star.ORDER_FACTS], keep_newer=False)
+    return warehouse.star(star.ORDER_FACTS.name).read()
+
+
+def fact_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose facts differ between publications before and after the later extracts."""
+    facts = (star.ITEM_FACTS, star.ORDER_FACTS)
+    later = _conformed_warehouse(spark, data_dir, {spec for each in facts for spec in each.inputs})
+    earlier = Warehouse.scratch(spark)
+    _store_facts(later, earlier, facts)
+    updates.merge_orders(later, ORDER_UPDATES.read(spark, data_dir), keep_newer=False)
+    _store_facts(later, later, facts)
+    return changes.report_changes(later, earlier).read()
+
+
+def buyer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored periods in which each buyer ordered from one zip prefix."""
+    warehouse = _conformed_warehouse(spark, data_dir, [ORDERS, CUSTOMERS])
+    return addresses.store_address_history(warehouse).read()
+
+
+def release_quarantined_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored items, after those whose missing id other sales settle have left quarantine."""
+    warehouse = _conformed_warehouse(spark, data_dir, [ITEMS])
+    quarantine(warehouse, ITEMS, open_shop(spark, data_dir).landed(ITEMS))
+    release.run_release(warehouse)
+    return release.all_items(warehouse)
+
+
+def erase_lapsed_buyers(
+    spark: SparkSession, data_dir: str, cutoff: date = RETENTION_CUTOFF
+) -> DataFrame:
+    """The rows of every stored table before and after the long-inactive buyers are erased."""
+    warehouse = _landed_warehouse(spark, data_dir, EXPORT_DATE)
+    run_transform(warehouse)
+    before = materialize(contents.row_counts(warehouse).toDF("layer", "table_name", "rows_before"))
+    erasure.run_erasure(warehouse, cutoff)
+    after = contents.row_counts(warehouse).toDF("layer", "table_name", "rows_after")
+    return before.join(after, ["layer", "table_name"])
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +266,31 @@ def backfill_from_deliveries(
     return warehouse.star(star.ORDER_FACTS.name).read()
 
 
+def merge_deliveries(
+    spark: SparkSession, data_dir: str, loading_date: str = ARCHIVE_DATE
+) -> DataFrame:
+    """The stored item facts after the archive's complete deliveries have been merged in."""
+    warehouse = _conformed_warehouse(spark, data_dir, star.ITEM_FACTS.inputs)
+    _store_facts(warehouse, warehouse, [star.ITEM_FACTS])
+    deliveries.merge_deliveries(warehouse, SOURCE_FILES.read(spark, data_dir), loading_date)
+    return warehouse.star(star.ITEM_FACTS.name).read()
+
+
+def _store_facts(source: Warehouse, target: Warehouse, facts: Iterable[star.StarTable]) -> None:
+    def store(table: star.StarTable) -> None:
+        target.star(table.name).overwrite(table.build(lambda spec: source.conformed(spec).read()))
+
+    for_each(source.spark, store, facts)
+
+
+def _landed_warehouse(spark: SparkSession, data_dir: str, loading_date: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    sources = {spec.landing_name(): raw(spec).read(spark, data_dir) for spec in TABLES}
+    land(warehouse, sources, loading_date)
+    run_conform(warehouse)
+    return warehouse
+
+
 def _conformed_warehouse(
     spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]
 ) -> Warehouse:

@@ -1,16 +1,17 @@
 """One handle on the marketplace's tables, for reports, audits and models."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.conform import conformed_rows, stamped
 from orderloom.plans.star import StarTable
-from orderloom.plans.transform import publish, register
+from orderloom.plans.transform import register
 from orderloom.schema import TABLES, TableSpec
 from orderloom.sources import exports
 from orderloom.storage import files
+from orderloom.storage.catalog import is_registered
 from orderloom.storage.warehouse import Layer, Warehouse
 
 
@@ -55,7 +56,13 @@ class StoredShop(Shop):
         return self.warehouse.star(table.name).read()
 
     def published(self, table: StarTable) -> str:
-        return register(self.warehouse, table)
+        """Its own name if the catalog has that, and else a temporary view. Nothing is written."""
+        stored = self.warehouse.star(table.name)
+        if is_registered(stored, stored.catalog_name):
+            stored.spark.catalog.refreshTable(stored.catalog_name)
+            return stored.catalog_name
+        stored.read().createOrReplaceTempView(view := f"stored_{table.name}")
+        return view
 
 
 @dataclass(frozen=True)
@@ -76,7 +83,9 @@ class ExportedShop(Shop):
         return table.build(self.conformed)
 
     def published(self, table: StarTable) -> str:
-        return publish(Warehouse.scratch(self.spark, prefix="report"), table, self.star(table))
+        stored = Warehouse.scratch(self.spark, prefix="report").star(table.name)
+        replace(stored, range_key=None).overwrite(self.star(table))
+        return register(stored)
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:

@@ -1,11 +1,3 @@
--- The order facts, with each updated order's newest update in place of its exported rows.
-WITH newest AS (
-    SELECT * EXCLUDE (update_id, loading_date)
-    FROM (SELECT DISTINCT * FROM order_updates SEMI JOIN $newest_order_updates USING (update_id))
-),
-merged AS (
-    SELECT * FROM raw_orders ANTI JOIN newest USING (order_id)
-    UNION ALL
-    SELECT * FROM newest
-)
+-- The order facts over the merged orders.
+WITH merged AS $merged_raw_orders
 SELECT * FROM (WITH raw_orders AS (SELECT * FROM merged) SELECT * FROM $fact_orders)

@@ -126,6 +126,18 @@ def with_mean_position(addresses: DataFrame, zip_column: str, geolocation: DataF
     return lookup(addresses, positions.toDF(zip_column, *COORDINATES), zip_column)
 
 
+def dim_customer_at_mean(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Each customer row once, at the mean position of its zip prefix."""
+    addresses = customers.select(*CUSTOMERS.columns)
+    return with_mean_position(addresses, "customer_zip_code_prefix", geolocation)
+
+
+def dim_seller_at_mean(sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Each seller row once, at the mean position of its zip prefix."""
+    addresses = sellers.select(*SELLERS.columns)
+    return with_mean_position(addresses, "seller_zip_code_prefix", geolocation)
+
+
 def _join_by_order(tables: list[DataFrame], how: str) -> DataFrame:
     return reduce(lambda left, right: left.join(right, "order_id", how), tables)
 

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from orderloom.concurrency import for_each
-from orderloom.operators.joins import sifted
+from orderloom.operators.skew import is_small
 from orderloom.plans.star import STAR_TABLES, StarTable
-from orderloom.schema import TableSpec
-from orderloom.storage.catalog import register_external
-from orderloom.storage.table import WriteId
+from orderloom.schema import ITEMS, PRODUCTS, TableSpec
+from orderloom.storage.catalog import register_external, warn_if_names_end
+from orderloom.storage.scratch import materialize, scratch_scope
+from orderloom.storage.table import Table, WriteId
 from orderloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -21,45 +22,66 @@ def run_transform(
 ) -> list[str]:
     """Rebuild the star tables from the conformed layer, and register them.
 
-    Returns their catalog names. A retry with the same ``write_id`` skips the finished writes.
+    Returns their catalog names. A retry with the same ``write_id`` skips the finished tables.
     """
 
     def rebuild(table: StarTable) -> str:
-        rows = table.build(lambda spec: warehouse.conformed(spec).read())
-        return publish(warehouse, table, rows, write_id)
+        stored = warehouse.star(table.name)
+        if not stored.has_taken(write_id):
+            stored.overwrite(table.build(lambda spec: warehouse.conformed(spec).read()), write_id)
+        return register(stored)
 
-    return for_each(warehouse.spark, rebuild, tables)
+    warn_if_names_end(warehouse.spark, warehouse.root)
+    with scratch_scope():
+        return for_each(warehouse.spark, rebuild, tables)
 
 
-def publish(
-    warehouse: Warehouse, table: StarTable, rows: DataFrame, write_id: WriteId | None = None
-) -> str:
-    """Replace a star table's rows, register it and return its catalog name."""
-    warehouse.star(table.name).overwrite(rows, write_id)
-    return register(warehouse, table)
+def restore_names(warehouse: Warehouse) -> list[str]:
+    """Register the stored star tables again, as in a new catalog, without touching their files."""
+    warn_if_names_end(warehouse.spark, warehouse.root)
+    names = [table.name for table in STAR_TABLES]
+    tables = [*map(warehouse.star, names), *map(warehouse.clean, names)]
+    return [register(table) for table in tables if table.exists()]
 
 
-def register(warehouse: Warehouse, table: StarTable) -> str:
-    """Make a star table's catalog name show its current rows, and return the name."""
-    name = warehouse.catalog_name(table.name)
-    register_external(warehouse.star(table.name), name)
-    logger.info("Registered %s", name)
-    return name
+def register(table: Table) -> str:
+    """Let SQL read a stored star table by its catalog name, and return the name."""
+    register_external(table, table.catalog_name)
+    logger.info("Registered %s", table.catalog_name)
+    return table.catalog_name
 
 
 def rebuild_orders(
-    warehouse: Warehouse, facts: StarTable, order_ids: DataFrame, write_id: WriteId | None = None
+    warehouse: Warehouse,
+    facts: Sequence[StarTable],
+    order_ids: DataFrame,
+    write_id: WriteId | None = None,
 ) -> None:
     """Replace the stored facts of some orders, from what the conformed layer now holds.
 
-    The conformed tables are scanned, but only these orders are added up, joined and written. If
-    no facts are stored yet, those of all orders are built.
+    Only the ranges that hold these orders are read and rewritten, and their rows are picked out
+    once for all fact tables. A table that is not stored yet is built for all orders.
     """
-    stored = warehouse.star(facts.name)
-    narrowed = [spec for spec in facts.inputs if "order_id" in spec.columns and stored.exists()]
+    pending = [table for table in facts if not warehouse.star(table.name).has_taken(write_id)]
+    partial = [table for table in pending if warehouse.star(table.name).exists()]
+    inputs = {spec for table in partial for spec in table.inputs}
 
-    def needed_rows(spec: TableSpec) -> DataFrame:
-        rows = warehouse.conformed(spec).read()
-        return sifted(rows, order_ids, "order_id") if spec in narrowed else rows
+    def of_the_orders(spec: TableSpec) -> tuple[TableSpec, DataFrame]:
+        return spec, rows_with(warehouse.conformed(spec), order_ids, "order_id")
 
-    stored.upsert(facts.build(needed_rows), ["order_id"], write_id)
+    def rebuild(table: StarTable) -> None:
+        source = touched.get if table in partial else lambda spec: warehouse.conformed(spec).read()
+        warehouse.star(table.name).upsert(table.build(source), ["order_id"], write_id)
+
+    with scratch_scope():
+        touched = dict(for_each(warehouse.spark, of_the_orders, inputs - {PRODUCTS}))
+        if PRODUCTS in inputs:
+            sold = touched[ITEMS].select("product_id").distinct()
+            touched[PRODUCTS] = rows_with(warehouse.conformed(PRODUCTS), sold, "product_id")
+        for_each(warehouse.spark, rebuild, pending)
+
+
+def rows_with(table: Table, keys: DataFrame, key: str) -> DataFrame:
+    """The table's rows with these keys, in a form that is cheap to read several times."""
+    rows = table.read_matching(keys, key)
+    return rows if is_small(rows) else materialize(rows)

@@ -10,24 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.concurrency import for_each
 from orderloom.operators.conform import conformed_rows, lacks_key, quarantined_rows
-from orderloom.operators.joins import sifted
 from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS, StarTable
 from orderloom.plans.transform import rebuild_orders
 from orderloom.schema import ORDERS
+from orderloom.storage.scratch import materialize, scratch_scope
 from orderloom.storage.table import Table, WriteId
 from orderloom.storage.warehouse import Layer, Warehouse
 
 
 def latest_updates(warehouse: Warehouse) -> Table:
     """The newest update of each order so far, typed."""
-    return warehouse.table(Layer.CONFORMED, "order_updates")
+    return warehouse.table(Layer.CONFORMED, "order_updates", range_key="order_id")
 
 
 def quarantined_updates(warehouse: Warehouse) -> Table:
     """The updates that lacked a required key, each once however often it was sent."""
-    return warehouse.table(Layer.QUARANTINE, "order_updates")
+    return warehouse.table(Layer.QUARANTINE, "order_updates", range_key="update_id")
 
 
 def quarantine_updates(
@@ -45,31 +44,41 @@ def newest(updates: DataFrame, *within: Column) -> DataFrame:
     return winners.select(*ORDERS.columns, "loading_date", "update_id")
 
 
-def merge_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+def merge_orders(warehouse: Warehouse, updates: DataFrame, keep_newer: bool = True) -> DataFrame:
     """Replace all conformed rows of each updated order by one row, and return these orders' ids.
 
     An order's stored update competes with the arriving ones, so a late update never replaces a
-    newer one. An order that is not stored yet is inserted.
+    newer one. An order that is not stored yet is inserted. With ``keep_newer``, an order is left
+    alone if a refresh has loaded it on a later day than its newest extract.
     """
     quarantine_updates(warehouse, updates)
-    latest = latest_updates(warehouse)
+    latest, orders = latest_updates(warehouse), warehouse.conformed(ORDERS)
     candidates = conformed_rows(updates, ORDERS)
+    arriving = candidates.select("order_id").distinct()
     if latest.exists():
-        arriving = candidates.select("order_id").distinct()
-        candidates = candidates.unionByName(sifted(latest.read(), arriving, "order_id"))
-    latest.upsert(newest(candidates), ["order_id"])
-
-    winners = latest.read_last_write()
-    warehouse.conformed(ORDERS).upsert(winners.drop("update_id"), ["order_id"])
+        candidates = candidates.unionByName(latest.read_matching(arriving, "order_id"))
+    winners = newest(candidates)
+    if keep_newer and orders.exists():
+        stored = orders.read_matching(arriving, "order_id")
+        loads = stored.groupBy("order_id").agg(F.max("loading_date").alias("loaded"))
+        is_current = F.isnull("loaded") | (F.col("loading_date") >= F.col("loaded"))
+        winners = winners.join(loads, "order_id", "left").where(is_current).drop("loaded")
+
+    winners = materialize(winners)
+    latest.upsert(winners, ["order_id"])
+    orders.upsert(winners.drop("update_id"), ["order_id"])
     return winners.select("order_id")
 
 
 def update_facts(
-    warehouse: Warehouse, updates: DataFrame, facts: Sequence[StarTable] = (ITEM_FACTS, ORDER_FACTS)
+    warehouse: Warehouse,
+    updates: DataFrame,
+    facts: Sequence[StarTable] = (ITEM_FACTS, ORDER_FACTS),
+    keep_newer: bool = True,
 ) -> None:
     """Merge updates into the conformed orders, and rebuild the facts of just those orders."""
-    changed = merge_orders(warehouse, updates)
-    for_each(warehouse.spark, lambda table: rebuild_orders(warehouse, table, changed), facts)
+    with scratch_scope():
+        rebuild_orders(warehouse, facts, merge_orders(warehouse, updates, keep_newer))
 
 
 def status_history(updates: DataFrame) -> DataFrame:
@@ -97,6 +106,6 @@ def status_history(updates: DataFrame) -> DataFrame:
 
 def store_status_history(warehouse: Warehouse, updates: DataFrame) -> Table:
     """Replace the stored status history by that of all updates so far."""
-    table = warehouse.star("order_status_history")
+    table = warehouse.table(Layer.STAR, "order_status_history")
     table.overwrite(status_history(updates))
     return table

@@ -90,7 +90,7 @@ def as_table(parsed: DataFrame, spec: TableSpec, keep: Iterable[str] = ()) -> Da
     Empty fields, fields beyond a short record and columns that a header lacks are null.
     """
     records = parsed.where(F.isnotnull("record_number"))
-    return records.select(*keep, *(_field(name) for name in spec.columns))
+    return records.select(*keep, *(field(name) for name in spec.columns))
 
 
 def scan(
@@ -101,6 +101,7 @@ def scan(
     return as_table(parse(named.select("file_id", "content"), dialect), spec, keep=["file_id"])
 
 
-def _field(name: str) -> Column:
+def field(name: str) -> Column:
+    """A parsed record's field under that header name, or null."""
     index = F.array_position("column_names", name).cast("int") - 1
     return F.nullif(F.get("fields", index), F.lit("")).alias(name)

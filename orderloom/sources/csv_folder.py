@@ -10,6 +10,7 @@ from orderloom.functions.csv_text import SINGLE_LINE, Dialect
 from orderloom.schema import required_tables
 from orderloom.sources.naming import is_source, table_name
 from orderloom.storage import files
+from orderloom.storage.scratch import scratch_folder
 
 
 class MissingSourcesError(ValueError):
@@ -41,6 +42,10 @@ def read_source(spark: SparkSession, path: str, dialect: Dialect = SINGLE_LINE)
     A part whose header differs from the others fails the read, rather than shifting its values
     into the wrong columns. Only single-line files can be split among tasks.
     """
+    if path.rpartition("/")[2].startswith("_"):
+        # Spark's readers skip such names, so the source is read from a copy.
+        hidden, path = path, f"{scratch_folder(spark)}/source.csv"
+        files.copy(spark, hidden, path)
     has_parts = files.is_folder(spark, path)
     reader = spark.read.options(**dialect.reader_options, enforceSchema=not has_parts)
     return reader.csv(files.escape_glob(path))

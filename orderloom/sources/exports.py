@@ -1,14 +1,15 @@
 """Read a folder of Parquet exports, as tables or as streams.
 
 The folder holds ``raw_<table>.parquet`` for each marketplace table, with every column as text,
-and may hold ``order_updates.parquet`` and ``source_files.parquet``. Each is a file or a folder.
+and may hold ``order_updates.parquet``, ``survey_reviews.parquet`` and ``source_files.parquet``.
+Each is a file or a folder.
 """
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.schema import ORDERS, TableSpec
+from orderloom.schema import ORDERS, REVIEWS, TableSpec
 from orderloom.storage.files import escape_glob
 
 # The exports do not record the day on which they were taken. This is assumed unless one is given.
@@ -48,6 +49,8 @@ ORDER_UPDATES = Export(
     "order_updates", f"update_id bigint, {_text_columns(ORDERS)}, loading_date string"
 )
 
+SURVEY_REVIEWS = Export("survey_reviews", f"response_id bigint, {_text_columns(REVIEWS)}")
+
 SOURCE_FILES = Export(
     "source_files",
     "file_id bigint, delivery_id bigint, file_name string, arrived_at timestamp, content string",

@@ -1,28 +1,72 @@
 """Make stored tables readable by name, in whichever catalog the session is configured with."""
 
+import logging
+
+from pyspark.sql import SparkSession
+
+from orderloom.storage.scratch import is_scratch
 from orderloom.storage.table import Table
 
+CATALOG_SETTING = "spark.sql.catalogImplementation"
+
+logger = logging.getLogger(__name__)
+
 
 def register_external(table: Table, name: str) -> None:
-    """Point an external catalog table at the table's current rows.
+    """Make a name an external table at the table's path. No stored file is written or moved.
 
-    A catalog entry has one location, so pending upserts are compacted first. An existing entry
-    is moved in a single step and never stops being valid, unless the columns or the format have
-    changed. Dropping the entry leaves the files.
+    The name stays valid across later writes, unless they change the columns or the format.
+    Dropping it leaves the files. A scratch table gets a temporary view instead if the catalog would
+    outlive it.
 
     Raises:
-        ValueError: If the name belongs to a view or a managed table, which is left alone.
+        ValueError: If the name belongs to a view or a managed table, or would be taken from a
+            lasting table for a scratch one. It is left alone then.
     """
-    spark = table.spark
-    location, table_format, rows = table.compact(), table.stored_format(), table.read()
-    if spark.catalog.tableExists(name):
-        description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", args=[name]).collect()
-        details = {row.col_name: row.data_type for row in description}
+    spark, rows, table_format = table.spark, table.read(), table.stored_format()
+    is_temporary = is_scratch(table.path)
+    if is_temporary and catalog_lasts(spark):
+        spark.catalog.dropTempView(name)
+    if details := _details(spark, name):
         if details.get("Type") != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
+        if is_temporary and not is_scratch(details["Location"]) and catalog_lasts(spark):
+            raise ValueError(f"{name} belongs to a lasting table at {details['Location']}")
         if details.get("Provider") == table_format and spark.table(name).dtypes == rows.dtypes:
-            spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", args=[name, location])
+            spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", args=[name, table.path])
             spark.catalog.refreshTable(name)
             return
         spark.sql("DROP TABLE IDENTIFIER(?)", args=[name])
-    spark.catalog.createTable(name, path=location, source=table_format, schema=rows.schema)
+    if is_temporary and catalog_lasts(spark):
+        rows.createTempView(name)
+    else:
+        spark.catalog.createTable(name, table.path, table_format, rows.schema, **table.read_options)
+
+
+def is_registered(table: Table, name: str) -> bool:
+    """Whether the name is that of this table."""
+    return _details(table.spark, name).get("Location") == table.path
+
+
+def catalog_lasts(spark: SparkSession) -> bool:
+    """Whether names outlive the process."""
+    is_plugged_in = spark.catalog.currentCatalog() != "spark_catalog"
+    return is_plugged_in or spark.conf.get(CATALOG_SETTING) != "in-memory"
+
+
+def warn_if_names_end(spark: SparkSession, root: str) -> None:
+    """Warn if the tables under a root will outlive their names."""
+    if not catalog_lasts(spark) and not is_scratch(root):
+        logger.warning(
+            "The catalog is in memory, so the names of the tables in %s end with this process. "
+            "Set %s=hive to keep them, or register them again in each session.",
+            root,
+            CATALOG_SETTING,
+        )
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    if not spark.catalog.tableExists(name):
+        return {}
+    description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", args=[name]).collect()
+    return {row.col_name: row.data_type for row in description}

@@ -1,10 +1,11 @@
-"""Folder listings and small text files on any Hadoop file system.
+"""Listings, moves and small text files on any Hadoop file system.
 
 Endpoints and credentials come from the session's ``spark.hadoop.*`` settings.
 """
 
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -42,6 +43,50 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of every file at any depth of a folder, by its path from there, such as "/a/b"."""
+    system, location = _locate(spark, folder)
+
+    def walk(parent: JavaObject, prefix: str) -> Iterator[tuple[str, int]]:
+        for status in system.listStatus(parent):
+            path = status.getPath()
+            name = f"{prefix}/{path.getName()}"
+            yield from walk(path, name) if status.isDirectory() else [(name, status.getLen())]
+
+    return dict(walk(location, "")) if system.exists(location) else {}
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def merge(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's contents into another, a whole folder at a time where that is free."""
+    if not is_folder(spark, target):
+        move(spark, source, target)
+        return
+    for name in list_names(spark, source):
+        merge(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder, even to another file system."""
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    settings = spark._jsc.hadoopConfiguration()
+    if not utilities.copy(*_locate(spark, source), *_locate(spark, target), False, settings):
+        raise OSError(f"Could not copy {source} to {target}")
+
+
 def read_last(spark: SparkSession, folder: str, suffix: str) -> str | None:
     """The text of a folder's last file by name with that suffix, or None if there is none.
 
@@ -83,6 +128,13 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     return folder
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process has made, and filled with files of its own."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

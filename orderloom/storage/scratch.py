@@ -1,7 +1,10 @@
 """Working space on shared storage, which outlives any executor."""
 
+import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +13,36 @@ from orderloom.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PREFIX = "orderloom"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the temporary folders that were made inside.
+
+    Those made outside any scope last until the application exits.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """A new folder that lasts as long as the current ``scratch_scope``."""
+    folder = files.create_temporary_folder(spark, parent, _PREFIX)
+    if removals := _scope.get():
+        removals.callback(files.remove, spark, folder)
+    return folder
+
+
+def is_scratch(path: str) -> bool:
+    """Whether a path lies in a temporary folder."""
+    return re.search(f"/{_PREFIX}-[0-9a-f]{{32}}(/|$)", path) is not None
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application exits.
+    """A new ``temporary_folder`` under ``spark.checkpoint.dir``.
 
     Raises:
         RuntimeError: If a cluster names no shared folder. Only a local session may go without.
@@ -23,7 +53,7 @@ def scratch_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
-    return files.create_temporary_folder(spark, shared, "orderloom")
+    return temporary_folder(spark, shared)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,33 +1,37 @@
-"""A stored table whose writes take effect completely or not at all.
+"""A stored table at one lasting path, whose writes take effect completely or not at all.
 
-Spark's own overwrite of a Parquet folder deletes the old files before it writes the new ones.
-Here every write goes to a new folder, and a small manifest, written last, names the folders that
-make up the table::
-
-    orders/_version=00000001-5f3a9c1e/part-*.parquet
-    orders/_version=00000002-b7d04e62/part-*.parquet
-    orders/_manifests/00000002.json
-
-Nothing is ever deleted, so running readers are not disturbed. A table has one writer at a time.
+The path is a plain folder of files with exactly the current rows, so any tool can read it. A large
+table with a ``range_key`` has a subfolder for each hash range of that column. Reading or replacing
+the rows of a few keys then touches only their ranges. A table has one writer at a time.
 """
 
-import json
-import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.identifiers import quoted
+from orderloom.operators.combine import union_all
+from orderloom.operators.joins import sifted, without
+from orderloom.operators.skew import input_bytes
 from orderloom.storage import files
+from orderloom.storage.commits import WHOLE_FOLDER, Commit, CommittedFolder
+from orderloom.storage.scratch import materialize, scratch_scope
 
-_VERSION = "_version"
-_FILE_FORMATS = ("parquet", "orc", "avro", "json")
+RANGE_COLUMN = "key_range"
+RANGE_BYTES = 128 << 20
+MAX_RANGES = 1 << 16
+SMALL_FILE_BYTES = 8 << 20
+MAX_SMALL_FILES = 32
 
-MAX_PENDING_UPSERTS = 64
+# A table is laid out anew when it has grown by this factor, so each row is moved only a few times.
+_OUTGROWN = 4
+_IS_SET_ASIDE = "is_set_aside"
 
 
 class SchemaMismatchError(ValueError):
@@ -44,171 +48,251 @@ class WriteId(NamedTuple):
     batch: int = 0
 
 
+class Draft(NamedTuple):
+    """A prepared overwrite: the rows that it has ``set_aside``, and how to make it final."""
+
+    set_aside: DataFrame
+    commit: Callable[[], object]
+
+
 @dataclass(frozen=True)
-class _Manifest:
-    """The state of a table. The rows in ``upserts`` hide earlier rows with the same ``key``."""
+class _Layout:
+    """How a table is stored, and the last batch that it has taken from each writer."""
 
     format: str
     schema: dict
     partition_by: list[str]
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
+    range_key: str | None
+    ranges: int
+    last_batches: dict[str, int]
 
-    def has_taken(self, write_id: WriteId | None) -> bool:
-        return write_id is not None and write_id.batch <= self.last_batches.get(write_id.writer, -1)
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    @property
+    def range(self) -> Column:
+        key = F.col(self.range_key).cast(self.columns[self.range_key].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(self.ranges))
+
+    def sized_for(self, size: int) -> "_Layout":
+        ranges = min(max(math.ceil(size / RANGE_BYTES), 1), MAX_RANGES)
+        return replace(self, ranges=ranges if self.range_key in self.columns.names else 1)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at a path. ``format`` and ``partition_by`` apply when it is created or replaced."""
+    """A table at a path.
+
+    ``format``, ``partition_by`` and ``range_key`` apply when it is created or overwritten. If the
+    session's catalog has a table of the ``catalog_name``, that is refreshed after every write.
+    """
 
     spark: SparkSession
     path: str
     format: str = "parquet"
     partition_by: Sequence[str] = ()
+    range_key: str | None = None
+    catalog_name: str | None = None
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
-        return self._find_manifest() is not None
+        return self._folder.latest() is not None
+
+    def has_taken(self, write_id: WriteId | None) -> bool:
+        """Whether this write was made before. Only for the writer, since it ``recover``s."""
+        commit = write_id and self.recover()
+        taken = _layout(commit).last_batches if commit else {}
+        return write_id is not None and write_id.batch <= taken.get(write_id.writer, -1)
+
+    def stored_format(self) -> str:
+        """The format in which the current rows were written."""
+        return _layout(self._latest()).format
+
+    @property
+    def read_options(self) -> dict[str, str]:
+        """The options with which a catalog reads the folders of all ranges as one."""
+        return {"recursiveFileLookup": "true"}
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        manifest = self._manifest()
-        rows = self._scan(manifest, manifest.folders)
-        if manifest.upserts:
-            rows = _without_replaced(rows, self._scan(manifest, manifest.upserts), manifest.key)
-        return _declared_columns(rows, manifest)
-
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the latest write brought."""
-        manifest = self._manifest()
-        return _declared_columns(self._scan(manifest, manifest.folders[-1:]), manifest)
+        """The current rows. As with any folder of files, read again after a write."""
+        return self._scan(self._latest(), [WHOLE_FOLDER])
+
+    def read_matching(self, keys: DataFrame, key: str) -> DataFrame:
+        """The rows whose key occurs in ``keys``. By the range key, only their ranges are read."""
+        commit = self._latest()
+        return sifted(self._scan(commit, self._folders_of(commit, keys, [key])), keys, key)
 
     def overwrite(self, rows: DataFrame, write_id: WriteId | None = None) -> bool:
         """Replace all rows. Returns False if ``write_id`` shows that this was done before."""
-        emptied = self._blank_manifest(rows)
-        if current := self._find_manifest():
-            emptied = replace(emptied, number=current.number, last_batches=current.last_batches)
-        return self._add(rows, emptied, write_id)
+        if self.has_taken(write_id):
+            return False
+        self._write(rows, self._new_layout(rows), [WHOLE_FOLDER], write_id)
+        return True
+
+    def draft(self, rows: DataFrame, set_aside: Column, write_id: WriteId | None = None) -> Draft:
+        """Prepare an overwrite with some of the rows, and keep the others apart, in one pass.
+
+        Both parts last as long as the current ``scratch_scope``.
+        """
+        layout, folder = self._new_layout(rows), self._folder.new_draft()
+        _save(rows.withColumn(_IS_SET_ASIDE, set_aside), layout, folder, [_IS_SET_ASIDE])
+        kept, others = (f"{folder}/{_IS_SET_ASIDE}={side}" for side in ("false", "true"))
+        for side in (kept, others):
+            if not files.exists(self.spark, side):
+                _save(rows.limit(0), layout, side)
+        return Draft(
+            self._load(layout, others, [WHOLE_FOLDER]),
+            lambda: self._commit(kept, layout, [WHOLE_FOLDER], write_id),
+        )
+
+    def rewrite(self, rows: DataFrame, write_id: WriteId | None = None) -> bool:
+        """Like ``overwrite``, but the table keeps its columns, format, partitions and range key."""
+        if self.has_taken(write_id):
+            return False
+        commit = self._latest()
+        self._write(rows, _layout(commit).sized_for(commit.bytes), [WHOLE_FOLDER], write_id)
+        return True
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> bool:
         """Add rows, creating the table if needed. Returns False if this was done before.
 
+        Where small files have piled up, they are merged.
+
         Raises:
             SchemaMismatchError: If the table has other columns. It stays as it is.
         """
-        return self._add(rows, self._find_manifest() or self._blank_manifest(rows), write_id)
+        commit = self._folder.recover()
+        if commit is None or self.has_taken(write_id):
+            return self.overwrite(rows, write_id)
+        self._tidy(self._write(rows, _layout(commit), [], write_id))
+        return True
 
     def upsert(self, rows: DataFrame, key: Sequence[str], write_id: WriteId | None = None) -> bool:
         """Like ``append``, but the rows replace all stored rows that have the same key.
 
-        Only the new rows are written. Readers leave out the replaced ones until ``compact``, which
-        is called here once enough upserts are pending.
+        If the key includes the range key, only the ranges of these rows are rewritten.
         """
-        current = self._find_manifest() or self._blank_manifest(rows)
-        if len(current.upserts) >= MAX_PENDING_UPSERTS and not current.has_taken(write_id):
-            self.compact()
-            current = self._manifest()
-        if current.upserts and current.key != list(key):
-            raise ValueError(f"{self.path} is updated by {current.key}, not by {list(key)}")
-        keyed = replace(current, key=list(key))
-        return self._add(rows, keyed, write_id, replaces=bool(current.folders))
-
-    def compact(self) -> str:
-        """Gather the current rows in one folder, unless they already are, and return its path."""
-        manifest = self._manifest()
-        if len(manifest.folders) > 1:
-            self._add(self.read(), replace(manifest, folders=[], upserts=[]), write_id=None)
-            manifest = self._manifest()
-        return f"{self.path}/{manifest.folders[0]}"
-
-    def stored_format(self) -> str:
-        """The format in which the current rows were written."""
-        return self._manifest().format
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced and failed writes, for a retention job to remove.
-
-        A write that may still be under way is not listed.
-        """
-        manifest = self._manifest()
-        first, upcoming = _folder_prefix(1), _folder_prefix(manifest.number + 1)
-        names = set(files.list_names(self.spark, self.path)) - set(manifest.folders)
-        return [f"{self.path}/{name}" for name in sorted(names) if first <= name < upcoming]
-
-    def _add(
-        self, rows: DataFrame, base: _Manifest, write_id: WriteId | None, replaces: bool = False
-    ) -> bool:
-        if base.has_taken(write_id):
-            return False
-        stored, offered = StructType.fromJson(base.schema), rows.schema
-        if _column_types(stored) != _column_types(offered):
-            raise SchemaMismatchError(
-                f"{self.path} holds {stored.simpleString()}, not {offered.simpleString()}"
-            )
-
-        number = base.number + 1
-        folder = _folder_prefix(number) + uuid.uuid4().hex[:8]
-        rows.write.format(base.format).partitionBy(*base.partition_by).save(f"{self.path}/{folder}")
-        manifest = replace(
-            base,
-            number=number,
-            folders=[*base.folders, folder],
-            upserts=[*base.upserts, folder] if replaces else base.upserts,
-            last_batches=base.last_batches | dict([write_id] if write_id else []),
-        )
-        manifest_path = f"{self.path}/_manifests/{number:08d}.json"
-        files.create_text(self.spark, manifest_path, json.dumps(asdict(manifest)))
+        commit = self._folder.recover()
+        if commit is None or self.has_taken(write_id):
+            return self.overwrite(rows, write_id)
+        with scratch_scope():
+            rows = materialize(self._checked(rows, _layout(commit).columns))
+            folders = self._folders_of(commit, rows, key)
+            others = without(self._scan(commit, folders), rows.select(*key).distinct(), key)
+            self._write(others.unionByName(rows), _layout(commit), folders, write_id)
+        self._tidy([])
         return True
 
-    def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
-        """The rows of some folders, each with a version that sorts in the order of writing."""
-        reader = self.spark.read.format(manifest.format)
-        if manifest.format in _FILE_FORMATS:
-            schema = StructType.fromJson(manifest.schema).add(_VERSION, "string")
-            paths = [files.escape_glob(f"{self.path}/{folder}") for folder in folders]
-            return reader.schema(schema).option("basePath", self.path).load(paths)
-        # Formats with a log of their own, such as Delta, load one path at a time.
-        parts = (
-            reader.load(f"{self.path}/{folder}").withColumn(_VERSION, F.lit(folder))
-            for folder in folders
-        )
-        return reduce(DataFrame.unionByName, parts)
+    def compact(self) -> None:
+        """Lay the rows out anew, in as many ranges as the table's size calls for."""
+        self.rewrite(self.read())
 
-    def _blank_manifest(self, rows: DataFrame) -> _Manifest:
-        return _Manifest(self.format, rows.schema.jsonValue(), list(self.partition_by))
+    def recover(self) -> Commit | None:
+        """Finish the latest write if it was cut short while it moved its files, and return it."""
+        commit = self._folder.recover()
+        self._refresh_name()
+        return commit
 
-    def _find_manifest(self) -> _Manifest | None:
-        latest = files.read_last(self.spark, f"{self.path}/_manifests", ".json")
-        return _Manifest(**json.loads(latest)) if latest else None
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and failed writes, which may be removed while no job runs."""
+        return self._folder.leftovers()
+
+    @property
+    def _folder(self) -> CommittedFolder:
+        return CommittedFolder(self.spark, self.path)
 
-    def _manifest(self) -> _Manifest:
-        manifest = self._find_manifest()
-        if manifest is None:
+    def _latest(self) -> Commit:
+        commit = self._folder.latest()
+        if commit is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return manifest
+        return commit
 
+    def _new_layout(self, rows: DataFrame) -> _Layout:
+        commit, schema = self._folder.latest(), rows.schema.jsonValue()
+        taken = _layout(commit).last_batches if commit else {}
+        layout = _Layout(self.format, schema, list(self.partition_by), self.range_key, 1, taken)
+        return layout.sized_for(input_bytes(rows)) if self.range_key else layout
 
-def _folder_prefix(number: int) -> str:
-    return f"{_VERSION}={number:08d}-"
+    def _checked(self, rows: DataFrame, stored: StructType) -> DataFrame:
+        if _column_types(stored) != _column_types(rows.schema):
+            raise SchemaMismatchError(
+                f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}"
+            )
+        return rows if rows.columns == stored.names else rows.select(*map(quoted, stored.names))
+
+    def _write(
+        self, rows: DataFrame, layout: _Layout, replaces: list[str], write_id: WriteId | None = None
+    ) -> list[str]:
+        with scratch_scope():
+            draft = self._folder.new_draft()
+            _save(self._checked(rows, layout.columns), layout, draft)
+            return self._commit(draft, layout, replaces, write_id)
+
+    def _commit(
+        self, draft: str, layout: _Layout, replaces: list[str], write_id: WriteId | None
+    ) -> list[str]:
+        taken = layout.last_batches | dict([write_id] if write_id else [])
+        added = self._folder.commit(draft, replaces, asdict(replace(layout, last_batches=taken)))
+        self._refresh_name()
+        return added
+
+    def _refresh_name(self) -> None:
+        if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
+            self.spark.catalog.refreshTable(self.catalog_name)
+
+    def _tidy(self, added: Iterable[str]) -> None:
+        """Give an outgrown table more ranges, or else merge the small files beside the new ones."""
+        commit = self._latest()
+        layout = _layout(commit)
+        if layout.sized_for(commit.bytes).ranges >= _OUTGROWN * layout.ranges:
+            self.compact()
+            return
+        small = defaultdict(dict)
+        for folder in {name.rpartition("/")[0] for name in added}:
+            for name, size in files.list_files(self.spark, self.path + folder).items():
+                if size < SMALL_FILE_BYTES:
+                    small[folder][folder + name] = size
+        piles = [pile for pile in small.values() if len(pile) > MAX_SMALL_FILES]
+        if sizes := {name: size for pile in piles for name, size in pile.items()}:
+            tasks = 1 + sum(sizes.values()) // RANGE_BYTES
+            self._write(self._scan(commit, list(sizes)).coalesce(tasks), layout, list(sizes))
+
+    def _folders_of(self, commit: Commit, rows: DataFrame, key: Sequence[str]) -> list[str]:
+        """Where stored rows with the keys of these rows can be."""
+        layout = _layout(commit)
+        if layout.ranges == 1 or layout.range_key not in key:
+            return [WHOLE_FOLDER]
+        touched = {f"{RANGE_COLUMN}={n}" for (n,) in rows.select(layout.range).distinct().collect()}
+        return [f"/{name}" for name in touched if files.exists(self.spark, f"{self.path}/{name}")]
+
+    def _scan(self, commit: Commit, paths: list[str]) -> DataFrame:
+        """The rows under some paths. While files are being moved, these are all current rows."""
+        places = self._folder.files_in_transit(commit) or {self.path: paths}
+        return union_all(self._load(_layout(commit), *place) for place in places.items())
+
+    def _load(self, layout: _Layout, folder: str, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.format(layout.format).schema(layout.columns)
+        based = reader.option("basePath", folder) if paths else reader
+        rows = based.load([files.escape_glob(folder + path) for path in paths])
+        names = layout.columns.names
+        return rows if rows.columns == names else rows.select(*map(quoted, names))
+
+
+def _layout(commit: Commit) -> _Layout:
+    return _Layout(**commit.notes)
+
+
+def _save(rows: DataFrame, layout: _Layout, path: str, split_by: Sequence[str] = ()) -> None:
+    folders = [*split_by, *layout.partition_by]
+    if layout.ranges > 1:
+        folders.insert(len(split_by), RANGE_COLUMN)
+        # Unlike a repartition, this lets Spark share the range of a hot key among tasks.
+        gathered = rows.withColumn(RANGE_COLUMN, layout.range).hint("rebalance", RANGE_COLUMN)
+        rows = gathered.sortWithinPartitions(*folders, layout.range_key)
+    writer = rows.write.format(layout.format).partitionBy(*folders)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(path)
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
-
-
-def _declared_columns(rows: DataFrame, manifest: _Manifest) -> DataFrame:
-    """Drop the version, and move partition columns back from the end to where they were."""
-    if manifest.partition_by:
-        return rows.select(*StructType.fromJson(manifest.schema).names)
-    return rows.drop(_VERSION)
-
-
-def _without_replaced(rows: DataFrame, upserted: DataFrame, key: Sequence[str]) -> DataFrame:
-    newest = upserted.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION))
-    same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in key]
-    is_older = F.col(f"stored.{_VERSION}") < F.col(f"newest.{_VERSION}")
-    return rows.alias("stored").join(newest.alias("newest"), [*same_key, is_older], "anti")

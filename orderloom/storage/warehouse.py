@@ -1,6 +1,5 @@
 """The layers of tables under one storage root."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Self
@@ -9,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from orderloom.schema import DEFAULT_PREFIX, TableSpec
 from orderloom.storage import files
+from orderloom.storage.logged_table import LOGGED_FORMATS, LoggedTable
 from orderloom.storage.scratch import scratch_folder
 from orderloom.storage.table import Table
 
@@ -22,6 +22,7 @@ class Layer(StrEnum):
     QUARANTINE = "quarantine"
     CONFORMED = "conformed"
     STAR = "star"
+    CLEAN = "clean"
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,13 @@ class Warehouse:
         """An empty warehouse for a trial run, which lasts until the application exits."""
         return cls(spark, scratch_folder(spark), prefix=prefix)
 
-    def table(self, layer: Layer, name: str, partition_by: Sequence[str] = ()) -> Table:
-        """The table of that name, whether or not it has been written."""
+    def table(self, layer: str, name: str, **options) -> Table:
+        """The table of that name, whether or not it has been written. See ``Table`` for options."""
         path = files.qualified(self.spark, f"{self.root}/{layer}/{name}")
-        return Table(self.spark, path, self.format, partition_by)
+        kind = LoggedTable if self.format in LOGGED_FORMATS else Table
+        published = {Layer.STAR: name, Layer.CLEAN: f"clean_{name}"}.get(layer)
+        known_as = published and self.catalog_name(published)
+        return kind(self.spark, path, self.format, catalog_name=known_as, **options)
 
     def landing(self, spec: TableSpec) -> Table:
         """A source's rows as text."""
@@ -73,15 +77,25 @@ class Warehouse:
 
     def conformed(self, spec: TableSpec) -> Table:
         """A source's typed rows that have all required keys."""
-        return self.table(Layer.CONFORMED, spec.name)
+        keys = (name for name in ("order_id", "product_id") if name in spec.columns)
+        return self.table(Layer.CONFORMED, spec.name, range_key=next(keys, None))
 
     def star(self, name: str) -> Table:
-        """A fact or dimension table."""
-        return self.table(Layer.STAR, name)
+        """A fact or dimension table. Those with orders are laid out to be updated by order."""
+        return self.table(Layer.STAR, name, range_key="order_id")
+
+    def clean(self, name: str) -> Table:
+        """A fact or dimension table of the star with repaired and unique keys."""
+        return self.table(Layer.CLEAN, name)
+
+    def worklist(self, job: str) -> Table:
+        """What a job has set out to do and not yet finished. It belongs to no layer."""
+        return self.table("_worklists", job)
 
     def stored_tables(self, layer: Layer) -> dict[str, Table]:
         """The readable tables of a layer, by name."""
-        names = files.list_names(self.spark, f"{self.root}/{layer}")
+        folders = files.list_names(self.spark, f"{self.root}/{layer}")
+        names = sorted({*folders, *(name.removeprefix("_") for name in folders)})
         return {name: table for name in names if (table := self.table(layer, name)).exists()}
 
     def catalog_name(self, name: str) -> str:

@@ -23,7 +23,7 @@ _ORDER = [*_DAY, "order_id"]
 
 def current_orders(warehouse: Warehouse) -> Table:
     """The newest streamed update of each order, typed."""
-    return warehouse.table(Layer.CONFORMED, "current_orders")
+    return warehouse.table(Layer.CONFORMED, "current_orders", range_key="order_id")
 
 
 def start_latest_state(
@@ -44,7 +44,7 @@ def start_latest_state(
 
 def daily_counts(warehouse: Warehouse) -> Table:
     """The rows and the distinct orders of each purchase day and status."""
-    return warehouse.star("daily_orders")
+    return warehouse.table(Layer.STAR, "daily_orders")
 
 
 def start_daily_counts(

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.table import WriteId
 from orderloom.storage.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ def start(
 
     After a failure Spark replays the unfinished batch under the same id, and each table skips the
     write if it has taken it already. So no row is lost or repeated, in any number of tables. The
-    checkpoint lies in the warehouse.
+    checkpoint lies in the warehouse, and a batch's scratch tables end with it.
 
     Args:
         interval: How often to look for new input, such as "1 minute". Without one, the job works
@@ -40,7 +41,8 @@ def start(
     def handle(batch: DataFrame, number: int) -> None:
         # A new checkpoint counts from 0 again, so batches are told apart by the query's lasting id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle_batch(batch, WriteId(f"{name}-{query_id}", number))
+        with scratch_scope():
+            handle_batch(batch, WriteId(f"{name}-{query_id}", number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)

@@ -51,14 +51,12 @@ def start_conforming(
         quarantine(warehouse, spec, landed, write_id)
         warehouse.conformed(spec).append(conformed_rows(landed, spec), write_id)
 
-    def rebuild(table: StarTable, batch: DataFrame, write_id: WriteId) -> None:
-        rebuild_orders(warehouse, table, batch.select("order_id").distinct(), write_id)
-
     def handle_batch(batch: DataFrame, write_id: WriteId) -> None:
         day = checked_date(loading_date)
         with computed_once(batch):
             for_each(spark, lambda spec: route(spec, batch, day, write_id), streams)
-            for_each(spark, lambda table: rebuild(table, batch, write_id), facts)
+            if facts:
+                rebuild_orders(warehouse, facts, batch.select("order_id").distinct(), write_id)
 
     # One query for all streams gives them one checkpoint, and the facts a single writer.
     merged = union_all(streams[spec].withColumn("_source", F.lit(spec.name)) for spec in streams)

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderloom.statements import expand
+from orderloom.storage.table import Table
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -30,6 +31,11 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns, strict=True), key=_sort_key)
 
 
+def data_files(table: Table) -> set[Path]:
+    """The files at a local table's path."""
+    return set(Path(table.path.removeprefix("file:")).rglob("part-*"))
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints, with the details of each operator."""
     with redirect_stdout(io.StringIO()) as text:

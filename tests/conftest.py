@@ -59,6 +59,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def new_process(monkeypatch) -> Callable[[], None]:
+    """A way to go on as if all files so far had been written by an earlier run."""
+    return lambda: monkeypatch.setattr("orderloom.storage.commits._own_ids", set())
+
+
 @pytest.fixture(scope="session")
 def tiny_exports() -> str:
     return _given("sf0.001")

@@ -3,12 +3,14 @@
 import csv
 import io
 import random
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.combine import constant_rows
@@ -27,6 +29,7 @@ from orderloom.schema import (
     TableSpec,
 )
 from orderloom.sources.exports import SOURCE_FILES
+from orderloom.storage.commits import CommittedFolder
 
 Rows = Sequence[Sequence]
 
@@ -160,6 +163,26 @@ def write_exports(folder: Path | str, tables: Mapping[str, pa.Table], part: int
     return str(folder)
 
 
+@contextmanager
+def failing_writes(path_ending: str) -> Iterator[None]:
+    """Make one table unwritable, and expect the code inside to fail for it."""
+
+    def commit_unless_full(folder, *arguments, commit=CommittedFolder.commit):
+        if folder.path.endswith(path_ending):
+            raise OSError("no space left")
+        return commit(folder, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="no space left"):
+        patch.setattr(CommittedFolder, "commit", commit_unless_full)
+        yield
+
+
+def shop_exports(folder: Path, tables: Mapping[TableSpec, Rows], updates: Rows = ()) -> str:
+    """Write a folder of exports with these rows, and none in the other tables."""
+    raw = {f"raw_{spec.name}": text_table(spec.columns, tables.get(spec, [])) for spec in TABLES}
+    return write_exports(folder, raw | {"order_updates": update_table(updates)})
+
+
 def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
     """All exports, thick with nulls, blanks, unreadable text, copies and repeated keys."""
     dice = random.Random(seed)
@@ -174,8 +197,10 @@ def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
     ]
     files = _archive_rows({number: _odd_delivery(dice, number) for number in range(6)})
     names = ["file_id", "delivery_id", "file_name", "arrived_at", "content"]
+    answers = tables["raw_order_reviews"]
     return tables | {
         "order_updates": update_table(updates + updates[:10]),
+        "survey_reviews": answers.add_column(0, "response_id", pa.array(range(len(answers)))),
         "source_files": pa.table(list(zip(*files, strict=True)), names=names),
     }
 

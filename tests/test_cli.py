@@ -1,5 +1,7 @@
 """The commands, run as a scheduler would run them."""
 
+from pathlib import Path
+
 import pytest
 
 from orderloom.cli import main
@@ -25,21 +27,38 @@ def root(warehouse, configure, tmp_path):
     return warehouse.root
 
 
-def test_updates_reach_the_catalog_and_the_reports(spark, root, tmp_path, capsys):
+def test_updates_reach_the_catalog_and_the_reports(spark, root, tmp_path, capsys, new_process):
+    new_process()
     update = samples.update_table([(1, "2023-01-02", "o7", "c3", "created", "2022-12-31")])
     exports = samples.write_exports(tmp_path / "exports", {"order_updates": update})
-    for command in (["resume"], ["update", exports], ["history", exports], ["register"]):
+    for command in (["resume"], ["update", exports], ["history", exports]):
         main(command)
     assert_rows(spark.sql("SELECT sum(qty_products) FROM shop_fact_orders"), [(4,)])
     assert stored_rows(capsys)["star", "order_status_history"] == 1
     main(["unused"])
-    assert len(capsys.readouterr().out.splitlines()) == 4
+    assert len(capsys.readouterr().out.splitlines()) == 3
 
-    output = str(tmp_path / "scores")
+    output, stored = str(tmp_path / "scores"), set(Path(root).rglob("*"))
     main(["report", "customer_rfm", root, "--as-of", "2023-01-10", "--output", output])
     assert_rows(spark.read.parquet(output), [("u1", 10, 2, 83.5, 1, 1, 1)])
+    spark.sql("DROP TABLE shop_dim_product")
     main(["report", "monthly_category_sales", root])
     assert "perfumery" in capsys.readouterr().out
+    assert not spark.catalog.tableExists("shop_dim_product")
+    main(["register"])
+    assert spark.table("shop_dim_product").count() == 3
+    assert set(Path(root).rglob("*")) == stored
+
+
+def test_the_upkeep_commands_work_on_one_warehouse(spark, root, capsys):
+    for command in (["release"], ["clean-star"], ["address-history"], ["changes", root]):
+        main(command)
+    before = stored_rows(capsys)
+    assert (before["clean", "fact_orders"], before["star", "buyer_address_history"]) == (3, 1)
+    main(["erase", "2022-01-01"])
+    after = stored_rows(capsys)
+    assert (after["clean", "fact_orders"], after["star", "buyer_address_history"]) == (2, 0)
+    assert spark.table("shop_clean_fact_orders").count() == 2
 
 
 def test_streams_add_to_a_refreshed_warehouse(root, tiny_exports, capsys):
@@ -56,17 +75,19 @@ def test_streams_add_to_a_refreshed_warehouse(root, tiny_exports, capsys):
     assert rows["landing", "arrived_records"] > 0
 
 
-def test_an_archive_is_landed_backfilled_and_compacted(spark, warehouse, tiny_exports):
+def test_an_archive_is_landed_backfilled_and_compacted(spark, warehouse, tiny_exports, new_process):
     for command in ("land-deliveries", "backfill"):
         main([command, tiny_exports, "--root", warehouse.root])
     expected = run_sql(tiny_exports, statement("backfill_from_deliveries"))
     assert_same(spark.table("shop_fact_orders"), expected)
 
     checks = delivery_checks(warehouse)
-    before = checks.read()
+    before = checks.read().toArrow()
+    new_process()
     main(["compact", "--root", warehouse.root])
     assert_same(checks.read(), before)
-    assert len(checks.unused_folders()) == 2
+    assert len(checks.unused_folders()) == 1
+    assert_same(spark.table("shop_fact_orders"), expected)
 
 
 @pytest.mark.parametrize("arguments", [[], ["report", "unknown", "."], ["ingest"]])

@@ -27,7 +27,7 @@ STATEMENTS = {name: name for name in QUERIES if has_statement(name)} | {
     "stream_daily_orders": "daily_orders",
     "stream_latest_order_state": "newest_order_updates",
 }
-DESCRIBED_COLUMNS = {"approx_column_profile": 52, "publish_star_schema": 59}
+DESCRIBED_COLUMNS = {"approx_column_profile": 52, "publish_star_schema": 59, "reopen_star": 118}
 
 
 @pytest.mark.parametrize("exports", ["small_exports", "odd_exports", "empty_exports"])

@@ -17,7 +17,7 @@ from orderloom.plans.shop import open_shop
 from orderloom.plans.star import STAR_TABLES
 from orderloom.schema import ITEMS, ORDERS, REVIEWS, SELLERS
 from orderloom.sources.csv_folder import MissingSourcesError, read_source
-from orderloom.storage.table import SchemaMismatchError, Table
+from orderloom.storage.table import SchemaMismatchError
 from orderloom.storage.warehouse import Layer
 from tests import samples
 from tests.compare import assert_rows, assert_same, rows_of
@@ -47,6 +47,15 @@ def test_ingest_lands_every_source_as_text(warehouse, sources):
     assert ("shop_promo", "a b.c", 1, 1, 1, 3) in rows_of(contents.landing_columns(warehouse))
 
 
+def test_each_reported_path_shows_the_latest_rows_once(spark, warehouse, sources):
+    samples.write_folder(Path(sources), {"_promo.csv": "code\n7", "_parts.csv/1.csv": "code\n8"})
+    run_ingest(warehouse, sources, "2022-12-31")
+    paths = {Path(path).name: path for path in run_ingest(warehouse, sources, DAY)}
+    assert_rows(spark.read.parquet(paths["shop_orders"]).select("loading_date"), [(DAY,)] * 5)
+    assert_rows(spark.read.parquet(paths["shop__promo"]), [("7", DAY)])
+    assert_rows(spark.read.parquet(paths["shop__parts"]), [("8", DAY)])
+
+
 def test_multi_line_ingest_keeps_comments_whole(warehouse, sources):
     review = ("r1", "o1", "5", "C:\\", 'first, "second"\nthird', None, None)
     samples.write_folder(Path(sources), samples.csv_files({REVIEWS: [review]}))
@@ -121,16 +130,8 @@ def test_a_second_refresh_replaces_all_but_the_quarantine(spark, warehouse, sour
     ("unwritable", "remaining"),
     [("conformed/orders", ["conform", "transform"]), ("star/dim_seller", ["transform"])],
 )
-def test_a_failed_refresh_resumes_without_repeats(
-    warehouse, sources, monkeypatch, unwritable, remaining
-):
-    def overwrite_unless_full(table, *arguments, overwrite=Table.overwrite):
-        if table.path.endswith(unwritable):
-            raise OSError("no space left")
-        return overwrite(table, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="no space left"):
-        patch.setattr(Table, "overwrite", overwrite_unless_full)
+def test_a_failed_refresh_resumes_without_repeats(warehouse, sources, unwritable, remaining):
+    with samples.failing_writes(unwritable):
         run_refresh(warehouse, sources, DAY)
 
     assert resume_refresh(warehouse) == remaining

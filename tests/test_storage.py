@@ -1,7 +1,10 @@
 """Stored tables, their catalog names and the scratch space."""
 
-from pathlib import Path
+from contextlib import suppress
+from dataclasses import replace
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,11 +12,12 @@ from pyspark.sql import functions as F
 from orderloom.concurrency import for_each
 from orderloom.operators.combine import constant_rows
 from orderloom.storage import files
-from orderloom.storage.catalog import register_external
-from orderloom.storage.scratch import materialize_counted
-from orderloom.storage.table import SchemaMismatchError, Table, WriteId
-from orderloom.storage.warehouse import Warehouse
-from tests.compare import assert_rows
+from orderloom.storage.catalog import register_external, warn_if_names_end
+from orderloom.storage.logged_table import LOGGED_FORMATS
+from orderloom.storage.scratch import materialize_counted, scratch_folder, scratch_scope
+from orderloom.storage.table import MAX_SMALL_FILES, SchemaMismatchError, Table, WriteId
+from orderloom.storage.warehouse import Layer, Warehouse
+from tests.compare import assert_rows, data_files, rows_of
 
 
 @pytest.fixture
@@ -32,18 +36,28 @@ def name(spark):
     spark.sql("DROP TABLE IF EXISTS storage_test")
 
 
+@pytest.fixture
+def ranged(table, rows, monkeypatch):
+    """A table of 400 rows in more than ten ranges."""
+    table = replace(table, range_key="id")
+    with monkeypatch.context() as patch:
+        patch.setattr("orderloom.storage.table.RANGE_BYTES", 1000)
+        table.overwrite(rows(*((str(number), number) for number in range(400))))
+    return table
+
+
 def test_an_unwritten_table_cannot_be_read(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
 
 
-def test_a_table_can_be_replaced_from_itself_without_disturbing_readers(table, rows):
+def test_a_table_can_be_replaced_from_itself_and_its_path_shows_just_the_new_rows(table, rows):
     table.overwrite(rows(("a", 1)))
-    before = table.read()
-    table.overwrite(before.withColumn("amount", F.col("amount") + 1))
+    table.overwrite(table.read().withColumn("amount", F.col("amount") + 1))
     assert_rows(table.read(), [("a", 2)])
-    assert_rows(before, [("a", 1)])
+    assert_rows(table.spark.read.parquet(table.path), [("a", 2)])
+    assert rows_of(pq.read_table(table.path)) == [("a", 2)]
 
 
 @pytest.mark.parametrize("write", [Table.overwrite, Table.append])
@@ -87,26 +101,78 @@ def test_upserts_replace_all_rows_of_their_keys(table, rows):
     table.upsert(rows(("c", 6), ("c", 7), (None, 8)), ["id"])
     expected = [("a", 4), ("b", 2), ("b", 2), ("c", 6), ("c", 7), (None, 8)]
     assert_rows(table.read(), expected)
-    with pytest.raises(ValueError, match="is updated by"):
-        table.upsert(rows(), ["amount"])
-    assert_rows(table.spark.read.parquet(table.compact()), expected)
+    assert_rows(table.spark.read.parquet(table.path), expected)
 
 
-def test_pending_upserts_do_not_pile_up(table, rows, monkeypatch):
-    monkeypatch.setattr("orderloom.storage.table.MAX_PENDING_UPSERTS", 2)
-    for amount in range(6):
-        table.upsert(rows(("a", amount), (str(amount), 0)), ["id"])
-    assert_rows(table.read(), [("a", 5), *((str(amount), 0) for amount in range(6))])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+def test_a_small_upsert_reads_and_rewrites_only_its_ranges(spark, ranged, rows, name):
+    register_external(ranged, name)
+    assert spark.table(name).count() == 400
+    before, changes = data_files(ranged), rows(("7", -1), ("new", -2))
+    touched = ranged.read_matching(changes, "id")
+    assert_rows(touched, [("7", 7)])
+    assert len(touched.inputFiles()) <= 2 and len(before) > 10
 
+    replace(ranged, catalog_name=name).upsert(changes, ["id"])
+    assert 1 <= len(before - data_files(ranged)) <= 2
+    expected = [("7", -1), ("new", -2), *((str(n), n) for n in range(400) if n != 7)]
+    assert_rows(spark.table(name), expected)
+    assert_rows(spark.read.parquet(ranged.path).drop("key_range"), expected)
 
-def test_replaced_folders_are_listed_but_kept(table, rows):
+
+def test_a_growing_table_gets_more_ranges(table, rows, monkeypatch):
+    monkeypatch.setattr("orderloom.storage.table.RANGE_BYTES", 10_000)
+    table = replace(table, range_key="id")
+    table.append(rows(("a", 1)))
+    table.append(rows(*((str(hash((n, n))), n) for n in range(4000))))
+    assert len({file.parent for file in data_files(table)}) >= 4
+    assert_rows(table.read_matching(rows(("a", 0)), "id"), [("a", 1)])
+    assert table.read().count() == 4001
+
+
+def test_a_hundred_appends_leave_few_files(table, rows, tmp_path):
+    for amount in range(100):
+        table.append(rows(("a", amount)), WriteId("stream", amount))
+    assert_rows(table.read(), [("a", amount) for amount in range(100)])
+    assert len(list(tmp_path.rglob("[!.]*"))) <= MAX_SMALL_FILES + 6
+
+
+@pytest.mark.parametrize("write", ["overwrite", "append", "upsert"])
+def test_a_write_cut_short_at_any_move_is_whole_or_absent(ranged, rows, monkeypatch, write):
+    def move_until_cut(*arguments, move=files.move):
+        if not next(moves_left, False):
+            raise OSError("killed")
+        move(*arguments)
+
+    for cut in range(6):
+        before, new = rows_of(ranged.read()), [("1", -cut), ("2", -cut)]
+        others = [row for row in before if row[0] not in ("1", "2")]
+        after = {"overwrite": [], "append": before, "upsert": others}[write] + new
+        key = [["id"]] if write == "upsert" else []
+        attempt = partial(getattr(ranged, write), rows(*new), *key, WriteId("job", cut))
+        moves_left = iter([True] * cut)
+        with monkeypatch.context() as patch, suppress(OSError):
+            patch.setattr(files, "move", move_until_cut)
+            attempt()
+        assert_rows(ranged.read(), after if cut else before)
+        attempt()
+        assert_rows(ranged.spark.read.parquet(ranged.path).drop("key_range"), after)
+
+
+def test_files_of_another_process_are_retired_but_never_removed(table, rows, new_process):
     table.overwrite(rows(("a", 1)))
-    first = table.compact()
-    assert table.unused_folders() == []
     table.overwrite(rows(("b", 2)))
-    assert table.unused_folders() == [first]
-    assert Path(first).exists()
+    assert table.unused_folders() == []
+    new_process()
+    table.overwrite(rows(("c", 3)))
+    [retired] = table.unused_folders()
+    assert_rows(table.spark.read.parquet(f"{retired}/rows"), [("b", 2)])
+
+
+def test_a_folder_that_is_not_a_table_is_left_alone(table, rows):
+    rows(("theirs", 1)).write.parquet(table.path)
+    with pytest.raises(FileExistsError):
+        table.overwrite(rows(("ours", 2)))
+    assert_rows(table.spark.read.parquet(table.path), [("theirs", 1)])
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc", "json"])
@@ -117,11 +183,20 @@ def test_formats_partitions_and_awkward_paths(spark, tmp_path, rows, table_forma
     assert_rows(table.read(), [("007", 1), ("a/b=c", 2)])
 
 
-def test_a_format_that_loads_one_path_at_a_time(table, rows, monkeypatch):
-    monkeypatch.setattr("orderloom.storage.table._FILE_FORMATS", ())
-    table.append(rows(("a", 1), ("b", 2)))
-    table.upsert(rows(("a", 3)), ["id"])
-    assert_rows(table.read(), [("a", 3), ("b", 2)])
+def test_a_format_with_its_own_log_is_written_in_place(spark, warehouse, rows, monkeypatch):
+    # ORC stands in for such a format.
+    monkeypatch.setitem(LOGGED_FORMATS, "orc", "_SUCCESS")
+    warehouse = replace(warehouse, format="orc")
+    table = warehouse.table(Layer.LANDING, "logged")
+    assert not table.exists()
+    table.append(rows(("old", 0)))
+    table.overwrite(rows(("a", 1)))
+    table.append(rows(("b", 2)), WriteId("stream", 3))
+    with pytest.raises(SchemaMismatchError):
+        table.append(rows(("c", 3)).drop("amount"))
+    assert_rows(spark.read.orc(table.path), [("a", 1), ("b", 2)])
+    assert files.list_names(spark, f"{warehouse.root}/landing") == ["logged"]
+    assert warehouse.stored_tables(Layer.LANDING) == {"logged": table}
 
 
 def test_a_catalog_name_follows_the_table(spark, table, rows, name):
@@ -150,6 +225,38 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, table, rows, name
     assert_rows(spark.table(name), [("theirs", 1)])
 
 
+def test_a_lasting_name_is_never_pointed_at_scratch(spark, table, rows, name, monkeypatch):
+    monkeypatch.setattr("orderloom.storage.catalog.catalog_lasts", lambda spark: True)
+    trial = Warehouse.scratch(spark).star("trial")
+    trial.overwrite(rows(("trial", 0)))
+    for _ in range(2):
+        register_external(trial, name)
+    assert spark.catalog.dropTempView(name)
+
+    table.overwrite(rows(("real", 1)))
+    register_external(table, name)
+    with pytest.raises(ValueError, match="lasting table"):
+        register_external(trial, name)
+    assert_rows(spark.table(name), [("real", 1)])
+
+
+def test_names_that_end_before_their_tables_bring_a_warning(spark, warehouse, caplog, monkeypatch):
+    warn_if_names_end(spark, Warehouse.scratch(spark).root)
+    with monkeypatch.context() as patch:
+        patch.setattr("orderloom.storage.catalog.catalog_lasts", lambda spark: True)
+        warn_if_names_end(spark, warehouse.root)
+    assert "end with this process" not in caplog.text
+    warn_if_names_end(spark, warehouse.root)
+    assert "end with this process" in caplog.text
+
+
+def test_scratch_ends_with_its_scope_even_if_made_in_another_thread(spark):
+    lasting = scratch_folder(spark)
+    with scratch_scope():
+        passing = for_each(spark, scratch_folder, [spark, spark])
+    assert [files.exists(spark, each) for each in (lasting, *passing)] == [True, False, False]
+
+
 def test_a_small_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "note")
     files.create_text(spark, path, "première")

@@ -1,6 +1,7 @@
 """The streaming jobs end at the batch results, across batches, stops and failures."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -36,7 +37,7 @@ def feed(request, inbox, monkeypatch):
 
     def run(start_job, fragile_table):
         def commit(spark, path, text, create_text=storage_files.create_text):
-            is_fragile = path.startswith(f"{fragile_table.path}/")
+            is_fragile = path.startswith("/_".join(fragile_table.path.rsplit("/", 1)) + "/")
             if not is_fragile or request.param == "after":
                 create_text(spark, path, text)
             if is_fragile:
@@ -100,6 +101,18 @@ def test_a_replay_rebuilds_its_own_orders_after_another_job_has_written(
     assert_same(facts.read(), run_sql(inbox, statement(ITEM_FACTS.name)))
 
 
+def test_batches_leave_no_scratch_behind(spark, warehouse, inbox, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("orderloom-*"))
+    for part in range(2):
+        arriving = {name: _part(table, part) for name, table in samples.odd_tables().items()}
+        samples.write_exports(inbox, arriving, part)
+        streams = {spec: raw(spec).stream(spark, inbox) for spec in ORDER_FACTS.inputs}
+        start_conforming(warehouse, streams, [ORDER_FACTS]).awaitTermination()
+    assert set(shared.glob("orderloom-*")) == before
+
+
 def test_facts_are_not_kept_from_a_stream_of_products(spark, warehouse, odd_exports):
     products = {PRODUCTS: raw(PRODUCTS).stream(spark, odd_exports)}
     with pytest.raises(ValueError, match="order_id"):

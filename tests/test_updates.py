@@ -12,7 +12,7 @@ from orderloom.plans.transform import run_transform
 from orderloom.schema import ITEMS, ORDERS, SELLERS
 from orderloom.storage.table import Table
 from tests import samples
-from tests.compare import assert_rows, assert_same, rows_of
+from tests.compare import assert_rows, assert_same, data_files, rows_of
 
 UPDATES = [
     (1, "2023-01-05", "o1", "c1", "shipped"),
@@ -73,16 +73,61 @@ def test_a_merge_that_stops_midway_can_be_rerun(spark, warehouse, monkeypatch):
     assert_rows(stored_orders(warehouse), MERGED)
 
 
-def test_only_updated_orders_are_rebuilt_and_the_facts_equal_a_full_build(spark, warehouse):
+def test_only_updated_orders_are_rebuilt_and_the_facts_equal_a_full_build(
+    spark, warehouse, monkeypatch
+):
+    def noting_orders(table, rows, *arguments, upsert=Table.upsert):
+        written[table.path] = rows_of(rows.select("order_id").distinct())
+        return upsert(table, rows, *arguments)
+
+    written = {}
     for spec in {*ORDER_FACTS.inputs, *ITEM_FACTS.inputs}:
         store(warehouse, spec)
-    run_transform(warehouse, [ITEM_FACTS, ORDER_FACTS])
+    for name in run_transform(warehouse, [ITEM_FACTS, ORDER_FACTS]):
+        spark.table(name).collect()
+    monkeypatch.setattr(Table, "upsert", noting_orders)
     for _ in range(2):
         updates.update_facts(warehouse, extract(spark, UPDATES))
     for facts in (ITEM_FACTS, ORDER_FACTS):
         stored = warehouse.star(facts.name)
-        assert_rows(stored.read_last_write().select("order_id").distinct(), [("o1",), ("o7",)])
+        assert written[stored.path] == [("o1",), ("o7",)]
         assert_same(stored.read(), facts.build(lambda spec: warehouse.conformed(spec).read()))
+        assert_same(spark.table(stored.catalog_name), stored.read())
+
+
+def test_an_update_never_opens_the_ranges_of_other_orders(spark, warehouse, monkeypatch):
+    ids = [f"o{number}" for number in range(200)]
+    with monkeypatch.context() as patch:
+        patch.setattr("orderloom.storage.table.RANGE_BYTES", 4000)
+        for spec in ORDER_FACTS.inputs:
+            store(warehouse, spec, [(each,) * 4 for each in ids])
+        run_transform(warehouse, [ORDER_FACTS])
+    facts, wanted = warehouse.star(ORDER_FACTS.name), extract(spark, UPDATES[:1])
+    others = {}
+    for table in (facts, *map(warehouse.conformed, ORDER_FACTS.inputs)):
+        [needed] = table.read_matching(wanted, "order_id").inputFiles()
+        assert len(data_files(table)) > 4
+        others |= {file: file.read_bytes() for file in data_files(table) if str(file) not in needed}
+
+    # These files are made unreadable on purpose.
+    for file in others:
+        file.write_bytes(b"?")
+    updates.update_facts(warehouse, wanted, [ORDER_FACTS])
+    for file, content in others.items():
+        file.write_bytes(content)
+    statuses = [(each, "shipped" if each == "o1" else each, 1) for each in ids]
+    assert_rows(facts.read().select("order_id", "order_status", "qty_products"), statuses)
+
+
+def test_an_old_extract_does_not_roll_back_a_newer_refresh(spark, warehouse):
+    refreshed = stamped(samples.landed(spark, ORDERS, samples.SHOP[ORDERS][:1]), "2023-03-01")
+    updates.merge_orders(warehouse, extract(spark, UPDATES))
+    replace_conformed(warehouse, ORDERS, refreshed)
+    assert_rows(updates.merge_orders(warehouse, extract(spark, UPDATES)), [("o7",)])
+    assert_rows(
+        stored_orders(warehouse).select("order_status", "loading_date"),
+        [("delivered", "2023-03-01"), ("created", "2023-01-02")],
+    )
 
 
 def test_a_status_that_returns_starts_a_new_period(spark):
