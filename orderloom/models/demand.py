@@ -5,9 +5,10 @@ whole shop's trend and weekday profile, shared out by each category's recent par
 """
 
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.analytics.attributes import product_categories
@@ -15,8 +16,13 @@ from orderloom.functions.dates import utc_date
 from orderloom.operators.joins import lookup
 from orderloom.storage.scratch import materialize
 
-_TREND_WEEKS = 52
-_SHARE_HALF_LIFE_DAYS = 120
+# Every day of the history counts, but only half as much for each of these that has passed since.
+TREND_HALF_LIFE_WEEKS = 52
+SHARE_HALF_LIFE_DAYS = 120
+
+# A longer time without any sale is a gap in the records, such as after a stray date, not a lull.
+_LONGEST_LULL_WEEKS = 8
+_FITTING_STEPS = 50
 
 
 def forecast_units(
@@ -28,11 +34,15 @@ def forecast_units(
     daily = materialize(sales.dropna().groupBy("category", "day").count())
 
     history = daily.where(F.col("day") < 0)
-    recency = F.pow(F.lit(2), F.col("day") / _SHARE_HALF_LIFE_DAYS)
-    weight = F.sum(F.col("count") * recency).alias("weight")
-    total_weight = history.agg(weight).first()[0]
-    recent = history.where(F.col("day") >= -7 * _TREND_WEEKS).groupBy("day").sum("count")
-    totals = F.lit(_extend(dict(recent.collect()), days))
+    # One number per calendar day.
+    sold = dict(history.groupBy("day").sum("count").collect())
+    last_day, totals = max(sold, default=0), F.lit(extend_totals(sold, days))
+
+    def recency(day: Column | int) -> Column | float:
+        return 2 ** ((day - last_day) / SHARE_HALF_LIFE_DAYS)
+
+    weight = F.sum(F.col("count") * recency(F.col("day"))).alias("weight")
+    total_weight = sum(units * recency(day) for day, units in sold.items())
 
     share = F.zeroifnull(F.try_divide("weight", F.lit(total_weight)))
     return (
@@ -49,19 +59,36 @@ def forecast_units(
     )
 
 
-def _extend(totals: dict[int, int], days: int) -> list[float]:
+def extend_totals(totals: dict[int, int], days: int) -> list[float]:
     """Continue daily totals, keyed by negative day numbers, from day 0 on.
 
-    The trend is the median slope between weeks (Theil and Sen), which a sales week does not tilt.
+    The trend is the line through the weekly sums with the least absolute error, which a sales week
+    does not tilt. If the records end with a gap, the forecast takes up where they left off.
     """
     if not totals:
         return [0.0] * days
-    weeks = np.arange(min(totals) // 7, 0)
+    weeks = np.concatenate(
+        [
+            np.arange(week, following if following - week <= _LONGEST_LULL_WEEKS else week + 1)
+            for week, following in pairwise([*sorted({day // 7 for day in totals}), 0])
+        ]
+    )
     sales = np.array([[totals.get(7 * week + day, 0) for day in range(7)] for week in weeks])
-    weekly = sales.sum(axis=1)
-    first, second = np.triu_indices(len(weeks), k=1)
-    slope = np.median((weekly[second] - weekly[first]) / (second - first)) if first.size else 0
-    level = np.median(weekly - slope * weeks)
-    profile = sales.sum(axis=0) / sales.sum()
+    weeks = weeks - weeks[-1] - 1
+    weights = 2 ** (weeks / TREND_HALF_LIFE_WEEKS)
+    level, slope = _least_absolute_line(weeks, sales.sum(axis=1), weights)
+    profile = weights @ sales / (weights @ sales).sum()
     ahead = np.arange(days)
     return (np.maximum(level + slope * (ahead // 7), 0) * profile[ahead % 7]).tolist()
+
+
+def _least_absolute_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """The level at 0 and the slope, by least squares that are reweighted by their own errors."""
+    trust = weights
+    for _ in range(_FITTING_STEPS):
+        middle, mean = np.average(x, weights=trust), np.average(y, weights=trust)
+        spread = trust @ (x - middle) ** 2
+        slope = trust @ ((x - middle) * (y - mean)) / spread if len(x) > 1 and spread else 0.0
+        level = mean - slope * middle
+        trust = weights / np.maximum(np.abs(y - level - slope * x), 1)
+    return level, slope

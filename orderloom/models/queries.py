@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.analytics.attributes import purchases, with_route
 from orderloom.models import demand, freight, late_delivery, recommendations, reviews
+from orderloom.operators.conform import conformed_rows
 from orderloom.plans.shop import open_shop
 from orderloom.plans.star import ITEM_FACTS
 from orderloom.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PRODUCTS, REVIEWS, SELLERS
+from orderloom.sources.exports import SURVEY_REVIEWS
 
 # By default the last four months of the exports are held out, and for demand the last four weeks.
 TRAINING_CUTOFF = date(2022, 9, 1)
 FORECAST_CUTOFF = date(2022, 12, 4)
 
+# Survey answers are longer than reviews, and cover more subjects.
+SURVEY_THEMES = 12
+
 
 def late_delivery_model(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
@@ -45,6 +50,12 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.find_topics(open_shop(spark, data_dir).conformed(REVIEWS))
 
 
+def survey_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes of the survey's answers and their scores. An answer sent twice counts once."""
+    answers = conformed_rows(SURVEY_REVIEWS.read(spark, data_dir), REVIEWS)
+    return reviews.find_topics(answers.drop("response_id").distinct(), SURVEY_THEMES)
+
+
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:

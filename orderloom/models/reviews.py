@@ -3,29 +3,17 @@
 import math
 from datetime import date
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import share
 from orderloom.functions.dates import utc_date
 from orderloom.functions.text import words
-from orderloom.operators.combine import constant_rows
+from orderloom.models.topics import telling_words, with_topics
 from orderloom.operators.joins import lookup
-from orderloom.storage.scratch import materialize, materialize_counted
+from orderloom.storage.scratch import materialize
 
 _TEXTS = ("review_comment_title", "review_comment_message")
-_TOPIC_VOCABULARY = 10_000
-# The steps of learning add up to one pass over the comments, or to several if there are few.
-_TOPIC_STEPS = 16
-_MIN_STEP_COMMENTS = 2_000
-_TOPIC_NAMES = "topic_id int, top_words array<string>"
-_TOPIC_SCORES = "review_count bigint, avg_score double, low_score_share double"
-# How much a word's frequency in a topic counts, against its being peculiar to that topic
-# (the relevance of Sievert and Shirley, 2014).
-_FREQUENCY_WEIGHT = 0.4
 
 
 def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
@@ -55,39 +43,22 @@ def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
 def find_topics(
     reviews: DataFrame, topics: int = 6, top_words: int = 8, seed: int = 0
 ) -> DataFrame:
-    """The themes of the comments by latent Dirichlet allocation, and the scores that go with each.
+    """Up to so many themes of the comments, with their words and the scores that go with each.
 
-    Every review with a known word counts towards its main theme, read from its whole text. Scores
-    outside 1 to 5 are left out of the means.
+    Every review with a title or a message counts towards one theme, read from its whole text.
+    Those without any word form a row with a null ``topic_id``. Scores outside 1 to 5 are left out
+    of the means.
     """
-    spark = reviews.sparkSession
     worded = _comments(reviews.dropna("all", subset=_TEXTS)).select("words", "score", "is_negative")
-    # Learning costs far more than a comment's size suggests, so every core gets a share.
-    shared_out = worded.repartition(spark.sparkContext.defaultParallelism)
-    comments, count = materialize_counted(
-        shared_out.withColumn("comment", F.monotonically_increasing_id())
+    comments = materialize(with_topics(worded, topics, seed))
+    scores = comments.groupBy("topic_id").agg(
+        F.count("*").alias("review_count"),
+        F.avg("score").alias("avg_score"),
+        share(F.col("is_negative")).alias("low_score_share"),
     )
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features")
-    counter = vectorizer.setVocabSize(_TOPIC_VOCABULARY).fit(comments)
-    if not (vocabulary := counter.vocabulary):
-        return constant_rows(spark, [], f"{_TOPIC_NAMES}, {_TOPIC_SCORES}")
-
-    step_share = min(1.0, max(1 / _TOPIC_STEPS, _MIN_STEP_COMMENTS / count))
-    search = LDA(
-        k=topics, maxIter=_TOPIC_STEPS, subsamplingRate=step_share, learningOffset=1, seed=seed
-    )
-    uses = search.fit(counter.transform(comments)).topicsMatrix().toArray()
-    scores = (
-        _with_main_topic(comments, vocabulary, uses)
-        .groupBy("topic_id")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.avg("score").alias("avg_score"),
-            share(F.col("is_negative")).alias("low_score_share"),
-        )
-    )
-    names = constant_rows(spark, enumerate(_describe(vocabulary, uses, top_words)), _TOPIC_NAMES)
-    return names.join(scores, "topic_id", "left").fillna({"review_count": 0})
+    named = scores.join(telling_words(comments, top_words), "topic_id", "left")
+    names = F.coalesce("top_words", F.array()).alias("top_words")
+    return named.select("topic_id", names, *scores.columns[1:])
 
 
 def _comments(reviews: DataFrame) -> DataFrame:
@@ -111,22 +82,3 @@ def _log_odds(training: DataFrame) -> tuple[float, DataFrame]:
     odds = (F.col("negative") / all_negative) / (F.col("other") / all_other)
     evidence = uses.select("word", F.log(odds).cast("decimal(8, 6)").alias("log_odds"))
     return math.log(reviews.negative / reviews.other), evidence
-
-
-def _with_main_topic(comments: DataFrame, vocabulary: list[str], uses: np.ndarray) -> DataFrame:
-    """Let each word divide one vote among the topics, by how often each ``uses`` it."""
-    ballots = zip(vocabulary, (uses / uses.sum(axis=1, keepdims=True)).tolist(), strict=True)
-    votes = constant_rows(comments.sparkSession, ballots, "word string, votes array<double>")
-    totals = F.array(*(F.sum(F.col("votes")[topic]) for topic in range(uses.shape[1])))
-    return (
-        lookup(comments.withColumn("word", F.explode("words")), votes, "word", "inner")
-        .groupBy("comment", "score", "is_negative")
-        .agg((F.array_position(totals, F.array_max(totals)) - 1).cast("int").alias("topic_id"))
-    )
-
-
-def _describe(vocabulary: list[str], uses: np.ndarray, count: int) -> list[list[str]]:
-    """Each topic's most telling words. The commonest ones would be the same filler in all."""
-    in_topic, overall = uses / uses.sum(axis=0), uses.sum(axis=1, keepdims=True) / uses.sum()
-    relevance = in_topic / overall ** (1 - _FREQUENCY_WEIGHT)
-    return [[vocabulary[i] for i in (-topic).argsort()[:count]] for topic in relevance.T]

@@ -128,6 +128,20 @@ def test_topics_separate_complaints_from_praise(spark):
     )
 
 
+def test_topics_count_every_commented_review_however_large_the_vocabulary(spark):
+    # These reviews are made up for the test.
+    texts = [*(f"word{number}" for number in range(15_000)), "...", "", None]
+    comments = samples.conformed(spark, REVIEWS, [("r", "o", "3", None, text) for text in texts])
+    counts = dict(rows_of(reviews.find_topics(comments).select("topic_id", "review_count")))
+    assert counts.pop(None) == 2
+    assert sum(counts.values()) == 15_000
+
+
+def test_survey_topics_tell_several_complaints_from_several_compliments(spark, large_exports):
+    themes = frame(queries.survey_topics(spark, large_exports)).query("review_count > 100")
+    assert (themes.low_score_share > 0.6).sum() >= 2 and (themes.low_score_share < 0.15).sum() >= 2
+
+
 def test_recommendations_are_bought_more_often_than_best_sellers(spark, large_exports):
     purchases = """
         SELECT DISTINCT order_purchase_timestamp < '2022-09-01', customer_unique_id, product_id
@@ -211,6 +225,19 @@ def test_demand_is_forecast_without_later_sales(spark, tiny_exports):
     assert_same(*(rows.drop("actual_units") for rows in forecasts))
 
 
+def test_all_of_the_history_shapes_the_trend():
+    this_year = {day: 10 for day in range(-364, 0)}
+    assert np.allclose(demand.extend_totals(this_year, 7), 10)
+    assert np.allclose(demand.extend_totals(this_year | {-19_000: 1, -700_000: 1}, 7), 10)
+    assert np.allclose(demand.extend_totals({day - 700: 10 for day in this_year}, 7), 10)
+
+    busy_first_days = {day: 10 + 30 * (day % 7 == 0) for day in range(-728, -364)}
+    first, second = demand.extend_totals(this_year | busy_first_days, 2)
+    assert first > 1.5 * second
+    slow_start = {day: 1 for day in range(-1456, -364)}
+    assert min(demand.extend_totals(this_year | slow_start, 7)) > 10
+
+
 def test_depots_lie_far_closer_to_customers_than_one_central_site(spark, small_exports):
     positions = """
         SELECT customer_zip_code_prefix, count(DISTINCT customer_id) AS customer_count, lat, lng
