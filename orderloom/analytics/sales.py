@@ -1,6 +1,8 @@
 """What was sold and how it was paid. Amounts that are NaN or infinite count as missing."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.analytics.attributes import addresses, product_categories
@@ -47,20 +49,45 @@ def cube(item_facts: DataFrame, customers: DataFrame, products: DataFrame) -> Da
 
     ``rolled_up`` has a bit for each dimension that is summed over (4, 2 and 1 in that order),
     which tells a subtotal's null from a missing value.
+
+    An order is counted in the cells that it touches, which are listed in one row for it. So the
+    subtotals are plain sums, with no order id in their shuffle. That row has at most one part for
+    each year, state and category, however many items the order has.
     """
     placed = lookup(item_facts, addresses(customers, "customer"), "customer_id")
     sales = lookup(placed, product_categories(products), "product_id")
     dimensions = ["purchase_year", "customer_state", "category"]
-    return (
+    parts = (
         sales.withColumn("purchase_year", F.year(utc_date("order_purchase_timestamp")))
-        .cube(*dimensions)
+        .groupBy("order_id", *dimensions)
+        .agg(F.count("*").alias("units"), F.sum(finite("price")).alias("revenue"))
+    )
+    gathered = F.collect_list(F.struct(*dimensions, "units", "revenue")).alias("parts")
+    orders = parts.groupBy("order_id").agg(gathered)
+
+    def cells_of(part: Column) -> Column:
+        def cell(rolled_up: int, summed_over: tuple[bool, ...]) -> Column:
+            hidden = zip(dimensions, summed_over, strict=True)
+            shown = (F.when(F.lit(not hide), part[name]).alias(name) for name, hide in hidden)
+            return F.struct(F.lit(rolled_up).alias("rolled_up"), *shown)
+
+        levels = enumerate(product([False, True], repeat=len(dimensions)))
+        return F.array(*(cell(*level) for level in levels))
+
+    # Each part brings its amounts to its eight cells, and the order counts once in each of them.
+    cells = F.flatten(F.transform("parts", cells_of))
+    listed = orders.select("parts", cells.alias("cells"))
+    entries = F.posexplode(F.concat("cells", F.array_distinct("cells"))).alias("place", "cell")
+    part = F.get("parts", F.shiftright("place", len(dimensions)))
+    return (
+        listed.select("parts", entries)
+        .select("cell.*", part.alias("part"))
+        .groupBy("rolled_up", *dimensions)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("units"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum(finite("price")).alias("revenue"),
+            F.sum("part.units").alias("units"),
+            F.count_if(F.isnull("part")).alias("order_count"),
+            F.sum("part.revenue").alias("revenue"),
         )
-        .select("rolled_up", *dimensions, "units", "order_count", "revenue")
     )
 
 

@@ -7,6 +7,7 @@ from orderloom.functions.amounts import finite
 from orderloom.functions.dates import utc_date
 from orderloom.operators.joins import lookup
 from orderloom.plans.rollups import review_rollup
+from orderloom.storage.scratch import materialize
 
 
 def scorecards(item_facts: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -17,29 +18,29 @@ def scorecards(item_facts: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     is_late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     by_order, by_product = ["seller_id", "order_id"], ["seller_id", "product_id"]
-    parts = (
-        lookup(item_facts, review_rollup(reviews), "order_id")
-        .groupingSets([by_order, by_product], "seller_id", "order_id", "product_id")
-        .agg(
-            F.count("*").alias("units"),
-            F.sum(finite("price")).alias("revenue"),
-            F.count(is_late).alias("handovers"),
-            F.count_if(is_late).alias("late_handovers"),
-            F.max("avg_review_score").alias("score"),
-        )
+    sets = item_facts.groupingSets([by_order, by_product], "seller_id", "order_id", "product_id")
+    parts = sets.agg(
+        F.count("*").alias("units"),
+        F.sum(finite("price")).alias("revenue"),
+        F.count(is_late).alias("handovers"),
+        F.count_if(is_late).alias("late_handovers"),
     )
+    # Only the pairs of a seller and an order travel to the scores.
+    parts = materialize(parts)
+    scored = lookup(parts.select(by_order).dropna(), review_rollup(reviews), "order_id", "inner")
+    scores = scored.groupBy("seller_id").agg(F.avg("avg_review_score").alias("avg_review_score"))
 
     def per_order(name: str) -> Column:
         return F.when(F.isnotnull("order_id"), F.col(name))
 
-    return parts.groupBy("seller_id").agg(
+    totals = parts.groupBy("seller_id").agg(
         F.sum(per_order("units")).alias("units"),
         F.count("order_id").alias("order_count"),
         F.count("product_id").alias("product_count"),
         F.sum(per_order("revenue")).alias("revenue"),
         F.try_divide(F.sum("late_handovers"), F.sum("handovers")).alias("late_handover_share"),
-        F.avg(per_order("score")).alias("avg_review_score"),
     )
+    return totals.join(scores, "seller_id", "left")
 
 
 def rolling_revenue(item_facts: DataFrame, days: int = 28) -> DataFrame:

@@ -38,12 +38,10 @@ def recommend(items: DataFrame, purchases: DataFrame, cutoff: date, picks: int =
 
     popularity = owned.groupBy("product_id").agg((F.count("*") / total).alias("popularity"))
     charts = materialize(numbered(popularity, "place", [F.desc("popularity"), "product_id"]))
-    buyers = materialize(
-        lookup(owned, charts, "product_id")
-        .groupBy("buyer")
-        .agg(F.min("place").alias("anchor"), (F.count("*") + picks).alias("depth"))
-    )
-    holdings = lookup(lookup(owned, charts, "product_id"), buyers, "buyer")
+    placed = materialize(lookup(owned, charts, "product_id").drop("popularity"))
+    reach = F.min("place").alias("anchor"), (F.count("*") + picks).alias("depth")
+    buyers = materialize(placed.groupBy("buyer").agg(*reach))
+    holdings = materialize(lookup(placed, buyers, "buyer"))
     lists = materialize(_ranked_lists(holdings, buyers, charts))
     chosen = _first_unowned(buyers, holdings, lists, picks)
     return chosen.toDF("customer_unique_id", "pick_rank", "product_id")

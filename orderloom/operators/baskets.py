@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, spread_join, without
+from orderloom.operators.joins import lookup, matching, spread_join, without
 from orderloom.storage.scratch import materialize
 
 SMALL_BASKET = 256
@@ -82,8 +82,10 @@ class Baskets:
         return pairs.unionByName(tied.select("a", "b")).distinct()
 
     def _small_pairs(self) -> DataFrame:
+        """An item that is in only one basket can share no two, so it is not paired up."""
+        recurring = matching(self.small_members, self.item_counts().where("count > 1"), "item")
         items = F.sort_array(F.collect_list("item")).alias("items")
-        baskets = self.small_members.groupBy("basket").agg(items).select("items")
+        baskets = recurring.groupBy("basket").agg(items).select("items")
         return _pairs_within(baskets, "items").withColumn("shared", F.lit(1))
 
     def _overlapping_pairs(self) -> DataFrame:
