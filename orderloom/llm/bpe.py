@@ -10,7 +10,7 @@ agree with those on both sides. The result is exactly that of encoding each text
 import hashlib
 import json
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -31,12 +31,13 @@ _FIRST_REACH = 8
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer_path: str, chunk_bytes: int = 512
+    documents: DataFrame, tokenizer_path: str, chunk_bytes: int = 512, decode: bool = False
 ) -> DataFrame:
     """Return ``doc_id``, the token ``ids`` and the ``reused_bytes`` of every row.
 
     The ids are those of the tokenizers library with nothing added, cut or padded. ``reused_bytes``
-    is how much of the text came from shared chunks, which have about ``chunk_bytes`` each.
+    is how much of the text came from shared chunks, which have about ``chunk_bytes`` each. With
+    ``decode``, the ``text`` of ``decode_documents`` is added in the same pass.
 
     Ids depend on the text alone, so null and repeated ids and rows pass through. A null or empty
     text has no tokens. Texts of any length are encoded in full. Other columns are ignored, and no
@@ -58,7 +59,9 @@ def encode_documents(
         return map(_ChunkEncoder(definition.value, chunk_bytes).encode_shared, _sliced(batches))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_ChunkEncoder(definition.value, chunk_bytes).assemble, _sliced(batches))
+        encoder = _ChunkEncoder(definition.value, chunk_bytes)
+        for rows in map(encoder.assemble, _sliced(batches)):
+            yield rows.append_column("text", encoder.decode(rows["ids"])) if decode else rows
 
     held = settled(texts.select("text_key", F.explode(digests("data")).alias("digest")))
     holders = held.groupBy("digest").agg(F.count("*").alias("n"), F.min("text_key").alias("first"))
@@ -73,7 +76,8 @@ def encode_documents(
     chunks = F.collect_list(F.struct("digest", "ids")).alias("chunks")
     supplied = sparse_lookup(texts, settled(wanted.groupBy("text_key").agg(chunks)), "text_key")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return supplied.mapInArrow(assemble, f"doc_id {id_type}, ids array<int>, reused_bytes long")
+    columns = f"doc_id {id_type}, ids array<int>, reused_bytes long"
+    return supplied.mapInArrow(assemble, f"{columns}, text string" if decode else columns)
 
 
 def decode_documents(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -87,15 +91,10 @@ def decode_documents(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = pa.array([*_spellings(definition.value), b""], pa.large_binary())
+        decode = _decoder(_spellings(definition.value))
         for lists in batches:
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for portion in portions(lengths, SLICE_BYTES // 4):
-                ids = lists[portion].flatten().fill_null(-1).to_numpy().view("u4")
-                data, offsets = laid_end_to_end(spellings.take(np.minimum(ids, len(spellings) - 1)))
-                edges = pairwise(offsets[offsets_of(lengths[portion])])
-                texts = [str(data[start:stop], "utf-8", "replace") for start, stop in edges]
-                yield pa.array(texts, pa.string())
+            yield from (decode(lists[portion]) for portion in portions(lengths, SLICE_BYTES // 4))
 
     return tokens.withColumn("text", spelled(F.col("ids").cast("array<int>")))
 
@@ -119,6 +118,7 @@ class _ChunkEncoder:
         self._encoder = WordEncoder(definition)
         self._spellings = _spellings(definition)
         self._chunk_bytes = chunk_bytes
+        self.decode = _decoder(self._spellings)
 
     def encode_shared(self, sources: pa.RecordBatch) -> pa.RecordBatch:
         """Encode the chunks that each text is asked for.
@@ -197,6 +197,20 @@ class _ChunkEncoder:
         return (at for at in places if IS_BREAK[spell[ids[at - 1]][-1], spell[ids[at]][0]])
 
 
+def _decoder(spellings: list[bytes]) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of ids to texts."""
+    table = pa.array([*spellings, b""], pa.large_binary())
+
+    def decode(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy().view("u4")
+        data, offsets = laid_end_to_end(table.take(np.minimum(ids, len(spellings))))
+        edges = offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
+        texts = [str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(edges)]
+        return pa.array(texts, pa.string())
+
+    return decode
+
+
 def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[portion] for batch in batches for portion in text_portions(batch["data"]))
 

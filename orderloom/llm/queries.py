@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import settings
-from orderloom.llm.bpe import decode_documents, encode_documents
+from orderloom.llm.bpe import encode_documents
 from orderloom.llm.decontamination import contamination_report, find_leaks
 from orderloom.llm.embeddings import embedding_groups
 from orderloom.llm.languages import identify_languages, learn_languages
@@ -47,9 +47,8 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and report digests of its ids and of what they decode to."""
-    path = tokenizer_path(settings.BYTE_TOKENIZER)
-    tokens = encode_documents(read_table(spark, data_dir, "documents"), path)
-    return decode_documents(tokens, path).select(
+    documents = read_table(spark, data_dir, "documents")
+    return encode_documents(documents, tokenizer_path(settings.BYTE_TOKENIZER), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
