@@ -1,6 +1,7 @@
 """The corpus operators with their standard settings, each on a whole table of a data folder."""
 
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -65,13 +66,16 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{scratch_folder(spark)}/tokens"
     write_token_store(tokens, folder, settings.WORD_VOCABULARY_SIZE)
 
-    @F.arrow_udf("long")
-    def crc32(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], "int64")
+    # Being of the same kind as the store's reader, this runs in the same Python worker.
+    @F.arrow_udf("n_tokens long, ids_crc32 long")
+    def summary(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            arrays = [ids.values.to_numpy().astype("<u4") for ids in lists]
+            figures = [len(ids) for ids in arrays], [zlib.crc32(ids) for ids in arrays]
+            yield pa.StructArray.from_arrays(figures, ["n_tokens", "ids_crc32"])
 
-    stored = read_token_store(spark, folder)
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return stored.select("doc_id", "start", n_tokens, crc32("ids").alias("ids_crc32"))
+    stored = read_token_store(spark, folder).withColumn("summary", summary("ids"))
+    return stored.select("doc_id", "start", "summary.*")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

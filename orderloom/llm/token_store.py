@@ -161,15 +161,16 @@ def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None =
     index = spark.read.parquet(files.escape_glob(f"{store.path}/index"))
     entries = index if wanted is None else matching(index, wanted, "doc_id")
 
-    def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<int>")
+    def fetched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decompressor = store.decompressor()
-        for run in chain.from_iterable(map(_adjacent_runs, batches)):
-            ids = store.read_run(run, decompressor)
-            yield run.select(["doc_id", "start"]).append_column("ids", ids)
+        for batch in map(pa.RecordBatch.from_struct_array, batches):
+            yield from (store.read_run(run, decompressor) for run in _adjacent_runs(batch))
 
     place = ["shard", "offset"]
     ordered = entries.repartitionByRange(store.shards or 1, *place).sortWithinPartitions(*place)
-    return ordered.mapInArrow(read_frames, "doc_id long, start long, ids array<int>")
+    ids = fetched(F.struct(*place, "length", "n_tokens"))
+    return ordered.select("doc_id", "start", ids.alias("ids"))
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Array:
