@@ -7,6 +7,8 @@ between two such breaks, here called a word, has the same tokens wherever it sta
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from string import ascii_letters
@@ -26,6 +28,7 @@ MAX_FILE_BYTES = 64 << 20
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_BYTES = 128
+_LATIN_LETTERS = list(filter(str.isalpha, map(chr, range(256))))
 _PROBE = "It's  a\n\n test,\t \N{NO-BREAK SPACE} of 12 breaks...\nDone? Yes!\n e.g. :) "
 
 
@@ -61,10 +64,16 @@ class WordEncoder:
     """Encodes UTF-8 texts as the library does, without special tokens, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
-        encode = Tokenizer.from_str(definition).encode
+        tokenizer = Tokenizer.from_str(definition)
+        plain_pieces, merge = _plain_word_splitter(tokenizer), tokenizer.model.tokenize
 
-        def packed_ids(text: bytes) -> bytes:
-            return np.array(encode(text.decode(), add_special_tokens=False).ids, "i4").tobytes()
+        def packed_ids(data: bytes) -> bytes:
+            text = data.decode()
+            if pieces := plain_pieces(text):
+                ids = [token.id for piece in pieces for token in merge(piece)]
+            else:
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
+            return array("i", ids).tobytes()
 
         self._memo = Memo(packed_ids)
 
@@ -146,6 +155,33 @@ def _with_last(lists: pa.ListArray, value: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), values)
 
 
+def _plain_word_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str] | None]:
+    """A shortcut to the pieces of a word of Latin letters, and None for anything else.
+
+    Normalising and splitting take the library twice as long as merging. For such a word they come
+    down to replacing each letter, and the tokenizer is asked once how it does so.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    inside = {letter: pieces(f"a{letter}a") for letter in _LATIN_LETTERS}
+    table = {ord(letter): found[0][1:-1] for letter, found in inside.items() if len(found) == 1}
+    openings = {lead: pieces(f"{lead}a") for lead in ("", " ", "\n")}
+    openings = {lead: (found[:-1], found[-1][:-1]) for lead, found in openings.items()}
+    match = re.compile(f"([ \n]?)([{''.join(map(chr, table))}]+)").fullmatch
+
+    def split(word: str) -> list[str] | None:
+        if not (parts := match(word)):
+            return None
+        before, start = openings[parts[1]]
+        return [*before, start + parts[2].translate(table)]
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return (lambda word: None) if any(match(f"{token}a") for token in added) else split
+
+
 def _splits_at_breaks(definition: str) -> bool:
     tokenizer = Tokenizer.from_str(definition)
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
