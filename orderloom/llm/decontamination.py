@@ -21,6 +21,8 @@ from orderloom.operators.joins import lookup, screened, sifted
 
 MISS_CHANCE = 1e-9
 
+# A shingle that more items than this share is a stock phrase, such as an instruction.
+_STOCK_PHRASE_ITEMS = 16
 # Keeps a product such as 0.8 x 15 from being rounded up past its true value.
 _ROUNDING_SLACK = 1e-9
 
@@ -89,17 +91,22 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def _item_shingles(benchmark: DataFrame, width: int, min_containment: float) -> DataFrame:
-    """Each item's distinct shingles, ranked by hash, with their number and how many must match."""
+    """Each item's distinct shingles, ranked by hash, with their number and how many must match.
+
+    A stock phrase of the benchmark ranks last, or each document with it would meet all its items.
+    """
     items = _with_words(benchmark, "item_id").where(F.size("words") > 0)
     run = F.explode(shingles("words", width, lambda words: words))
-    runs = items.select("item_id", run.alias("run"))
+    runs = items.select("item_id", run.alias("run")).distinct()
+    uses = runs.groupBy("run").agg((F.count("*") > _STOCK_PHRASE_ITEMS).alias("is_stock"))
     item = Window.partitionBy("item_id")
     size = F.count("*").over(item)
-    return runs.distinct().select(
+    return lookup(runs, uses, "run").select(
         "item_id",
         _spelled(F.col("run")).alias("shingle"),
         F.xxhash64("run").alias("hash"),
-        F.row_number().over(item.orderBy(F.xxhash64("run"))).alias("rank"),
+        F.row_number().over(item.orderBy("is_stock", F.xxhash64("run"))).alias("rank"),
+        F.bool_or("is_stock").over(item).alias("has_stock"),
         size.alias("size"),
         _needed(size, min_containment).alias("needed"),
     )
@@ -110,8 +117,10 @@ def _item_sketches(items: DataFrame, min_containment: float) -> DataFrame:
     partition = F.ceil(F.log2("size")).cast("int")
     largest = F.pow(2, partition)
     never_misses = largest - _needed(largest, min_containment) + 1
+    # Fewer hashes do only if they are a fair sample, which those beside stock phrases are not.
     hardly_misses = math.ceil(math.log(MISS_CHANCE, max(1 - min_containment, MISS_CHANCE)))
-    sketched = items.where(F.col("rank") <= F.least(never_misses, F.lit(hardly_misses)))
+    hashes = F.least(never_misses, F.when(~F.col("has_stock"), hardly_misses))
+    sketched = items.where(F.col("rank") <= hashes)
     return sketched.select(partition.alias("partition"), "hash", "item_id", "needed")
 
 
