@@ -4,11 +4,13 @@ Every stage takes the session, all the documents that the stage before it kept,
 All but the last return the columns that they were given, whatever those are. No rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import settings
-from orderloom.llm.bpe import decode_documents, encode_documents
+from orderloom.llm.bpe import encode_documents
 from orderloom.llm.decontamination import drop_contaminated, find_leaks
 from orderloom.llm.languages import drop_unidentified, learn_languages
 from orderloom.llm.pii import with_pseudonyms
@@ -58,8 +60,7 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is empty, and has no tokens.
     """
-    path = tokenizer_path(settings.BYTE_TOKENIZER)
-    tokens = decode_documents(encode_documents(docs, path), path)
+    tokens = encode_documents(docs, tokenizer_path(settings.BYTE_TOKENIZER), decode=True)
     return tokens.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "text")
 
 
@@ -78,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settled(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a Spark application."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
