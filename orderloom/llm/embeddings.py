@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.linking import BLOCK_ROWS, link_in_buckets, linked_groups
 from orderloom.llm.steps import settled
+from orderloom.operators.combine import union_all
 from orderloom.operators.joins import lookup
+from orderloom.operators.skew import estimated_bytes
 
 _STRANGERS_PER_CELL = 128
 _LEAST_PROJECTIONS = 4
 _HASHED_AT_ONCE = 1024
+_TABLES_AT_ONCE = 3
+_SHUFFLE_BYTES = 1 << 30
 # Products of multiples of this add up exactly, so a vector gets the same cells in every task.
 _GRAIN = 2.0**-20
 
@@ -51,12 +55,13 @@ class HashTables:
         tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
         return cls(tables, projections, width, seed)
 
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell of each vector (row) in each table (column)."""
-        directions, shifts, mixers = self._draw(vectors.shape[1])
+    def cells(self, vectors: np.ndarray, tables: range) -> np.ndarray:
+        """The cell of each vector (row) in each of some tables (column)."""
+        own = slice(tables.start * self.projections, tables.stop * self.projections)
+        directions, shifts, mixers = (drawn[..., own] for drawn in self._draw(vectors.shape[1]))
         units = _on_grain(vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True)))
         steps = np.floor((units @ directions) / self.width + shifts).astype(np.int64)
-        return (steps * mixers).reshape(len(vectors), self.tables, self.projections).sum(axis=2)
+        return (steps * mixers).reshape(len(vectors), len(tables), self.projections).sum(axis=2)
 
     def _draw(self, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if dimension not in self._drawn:
@@ -102,20 +107,11 @@ def embedding_groups(
         .withColumn("node", F.monotonically_increasing_id())
     )
     hashing = HashTables.sized_for(distinct.count(), min_cosine, recall, seed)
-
-    @F.arrow_udf("array<long>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        return _cell_lists(hashing, vectors)
-
-    members = distinct.select(
-        "node",
-        "copies",
-        "embedding",
-        F.size("embedding").alias("dimension"),
-        F.posexplode(cells("embedding")).alias("table", "cell"),
-    )
-    test = partial(_new_links, hashing, min_cosine)
-    links = link_in_buckets(members, ["table", "dimension", "cell"], test, block_rows)
+    # Every table shuffles all vectors, so those of a large input are searched a few at a time.
+    at_once = max(_TABLES_AT_ONCE, _SHUFFLE_BYTES // max(estimated_bytes(distinct), 1))
+    passes = (range(hashing.tables)[at : at + at_once] for at in range(0, hashing.tables, at_once))
+    search = partial(_search, distinct, hashing, min_cosine, block_rows)
+    links = union_all(map(search, passes))
 
     counted = lookup(distinct, links.groupBy("node").agg(F.sum("links").alias("links")), "node")
     grouped = lookup(counted, linked_groups(distinct, links), "node")
@@ -133,14 +129,30 @@ def _has_direction(vector: str) -> Column:
     return finite & F.exists(vector, lambda part: part != 0)
 
 
-def _cell_lists(hashing: HashTables, vectors: pa.Array) -> pa.Array:
-    dimensions = pc.list_value_length(vectors).to_numpy()
-    cells = np.empty((len(vectors), hashing.tables), np.int64)
-    for dimension in np.unique(dimensions):
-        alike = np.flatnonzero(dimensions == dimension)
-        for chosen in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
-            cells[chosen] = hashing.cells(_matrix(vectors.take(chosen)))
-    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * hashing.tables, cells.ravel())
+def _search(
+    distinct: DataFrame, hashing: HashTables, min_cosine: float, block_rows: int, tables: range
+) -> DataFrame:
+    """The links that are first found in these tables."""
+
+    @F.arrow_udf("array<long>")
+    def cell_lists(vectors: pa.Array) -> pa.Array:
+        dimensions = pc.list_value_length(vectors).to_numpy()
+        cells = np.empty((len(vectors), len(tables)), np.int64)
+        for dimension in np.unique(dimensions):
+            alike = np.flatnonzero(dimensions == dimension)
+            for chosen in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
+                cells[chosen] = hashing.cells(_matrix(vectors.take(chosen)), tables)
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(tables), cells.ravel())
+
+    members = distinct.select(
+        "node",
+        "copies",
+        "embedding",
+        F.size("embedding").alias("dimension"),
+        F.posexplode(cell_lists("embedding")).alias("table", "cell"),
+    ).withColumn("table", F.col("table") + tables.start)
+    test = partial(_new_links, hashing, min_cosine)
+    return link_in_buckets(members, ["table", "dimension", "cell"], test, block_rows)
 
 
 def _new_links(
@@ -155,10 +167,11 @@ def _new_links(
         np.fill_diagonal(linked, False)
     if linked.any():
         first, second = linked.any(axis=1), linked.any(axis=0)
-        ours, theirs = hashing.cells(vectors[left][first]), hashing.cells(vectors[right][second])
-        new = linked[np.ix_(first, second)]
-        for earlier in range(rows["table"][0].as_py()):
-            new &= ours[:, earlier, None] != theirs[:, earlier]
+        earlier, new = range(rows["table"][0].as_py()), linked[np.ix_(first, second)]
+        ours = hashing.cells(vectors[left][first], earlier)
+        theirs = hashing.cells(vectors[right][second], earlier)
+        for table in earlier:
+            new &= ours[:, table, None] != theirs[:, table]
             if not new.any():
                 break
         linked[np.ix_(first, second)] = new
