@@ -37,11 +37,11 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -
 
     @F.arrow_udf("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count_word = _word_counts(definition.value).__getitem__
+        word_counts = _word_counts(definition.value)
         for texts in batches:
             for portion in text_portions(texts):
                 words, first_words = split_words(texts[portion])
-                distinct = np.fromiter(map(count_word, words.dictionary.to_pylist()), np.int64)
+                distinct = np.array(word_counts.of_all(words.dictionary), np.int64)
                 yield pa.array(np.diff(offsets_of(distinct[words.indices.to_numpy()])[first_words]))
 
     texts = spread(documents).select("doc_id", whole_text().alias("text"))

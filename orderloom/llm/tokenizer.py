@@ -29,6 +29,8 @@ MAX_FILE_BYTES = 64 << 20
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_BYTES = 128
 _LATIN_LETTERS = list(filter(str.isalpha, map(chr, range(256))))
+# Apostrophes belong to words, and brackets, bars and the like occur in special tokens.
+_MARKS = '.,:;!?"#$%&*+='
 _PROBE = "It's  a\n\n test,\t \N{NO-BREAK SPACE} of 12 breaks...\nDone? Yes!\n e.g. :) "
 
 
@@ -38,7 +40,7 @@ def _break_table() -> np.ndarray:
     table = np.zeros((256, 256), bool)
     table[:, list(b" \n")] = True
     table[[space.encode()[-1] for space in spaces]] = False
-    table[np.ix_(list(ascii_letters.encode()), list(b".,:;!?"))] = True
+    table[np.ix_(list(ascii_letters.encode()), list(_MARKS.encode()))] = True
     return table
 
 
@@ -51,6 +53,10 @@ class Memo(dict):
     def __init__(self, compute: Callable[[bytes], object]) -> None:
         self._compute = compute
 
+    def of_all(self, words: pa.Array) -> list:
+        """The result for each word."""
+        return list(map(self.__getitem__, words.to_numpy(zero_copy_only=False)))
+
     def __missing__(self, word: bytes) -> object:
         result = self._compute(word)
         if len(word) <= _LONGEST_REMEMBERED_BYTES:
@@ -84,7 +90,7 @@ class WordEncoder:
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         words, first_words = split_words(texts)
-        packed = pa.array(map(self._memo.__getitem__, words.dictionary.to_pylist()), pa.binary())
+        packed = pa.array(self._memo.of_all(words.dictionary), pa.binary())
         data, offsets = laid_end_to_end(packed.take(words.indices))
         return pa.ListArray.from_arrays(offsets[first_words] // 4, data.view("i4"))
 
@@ -134,7 +140,11 @@ def tokenize(documents: DataFrame, path: str, end_id: int | None = None) -> Data
 
 def breaks(data: np.ndarray) -> np.ndarray:
     """Whether there is a break between each byte and the next."""
-    return IS_BREAK.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    before = data[:-1].astype(np.uint16)
+    # In UTF-8 the accented letters of Latin-1 start with C3, and so do only the signs × and ÷.
+    accented = np.flatnonzero(before[:-1] == 0xC3) + 1
+    before[accented[~np.isin(before[accented], list("×÷".encode()))]] = ord("a")
+    return IS_BREAK.ravel().take(before << 8 | data[1:])
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -185,7 +195,7 @@ def _plain_word_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str] | No
 def _splits_at_breaks(definition: str) -> bool:
     tokenizer = Tokenizer.from_str(definition)
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    probe = " ".join([_PROBE, *added, _PROBE])
+    probe = " ".join([_PROBE, *added, *(f"é{mark}a" for mark in _MARKS), _PROBE])
     words, _ = split_words(pa.array([probe]))
 
     def pieces(text: str) -> int:

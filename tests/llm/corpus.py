@@ -19,7 +19,7 @@ CLASHING = """
 _PIECES = [
     *"the of and international tokenization it's we'll I'VE 2023 3.14 x_y".split(),
     *"é e\u0301 à ß İ ΟΔΟΣ привет 漢字かな 😀 👩\u200d👧".split(),
-    *"\ufffd \0 ' 's ... , . ! ? <| |>".split(),
+    *"\ufffd \0 ' 's ... , . ! ? # $ × ÷ <| |>".split(),
     *[" "] * 12,
     *["  ", "\n", "\n\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u3000"],
     "<|endoftext|>",

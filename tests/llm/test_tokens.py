@@ -35,7 +35,7 @@ def overlapping_rows():
 def test_encoding_word_by_word_changes_nothing(request, name):
     path = request.getfixturevalue(name)
     texts = [awkward(seed, seed % 40) for seed in range(5000)]
-    texts += [f"a{chr(code)} \n b{chr(code)}\n c" for code in range(0x3100)]
+    texts += [f"a{chr(code)} \n b{chr(code)}\n c{chr(code)}.#" for code in range(0x3100)]
     latin = [chr(code) for code in range(256) if chr(code).isalpha()] + [" ", "\n"] * 12
     texts += ["".join(random.Random(seed).choices(latin, k=60)) for seed in range(2000)]
     found = WordEncoder(Path(path).read_text("utf-8")).encode_all(pa.array(texts)).to_pylist()
