@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.batches import SLICE_BYTES
 from orderloom.operators.skew import estimated_bytes
 from orderloom.storage.files import escape_glob
 from orderloom.storage.scratch import materialize
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 512 << 10
@@ -23,8 +25,15 @@ def whole_text() -> Column:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a table that is too small for Spark to split, since texts take long to work on."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    """Ready a table for work on its texts, which are slow to process and large.
+
+    A table that is too small for Spark to split is shared out. Unless the session has its own
+    limit on the bytes of an Arrow batch, it gets one that leaves Python workers room to work.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 

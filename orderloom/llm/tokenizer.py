@@ -26,7 +26,7 @@ from orderloom.llm.steps import spread, whole_text
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED_BYTES = 128
 _LATIN_LETTERS = list(filter(str.isalpha, map(chr, range(256))))
 # Apostrophes belong to words, and brackets, bars and the like occur in special tokens.
