@@ -25,8 +25,9 @@ from orderloom.llm.steps import spread, whole_text
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
+# A task takes about 200 bytes for each.
+REMEMBERED_WORDS = 340_000
 
-_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED_BYTES = 128
 _LATIN_LETTERS = list(filter(str.isalpha, map(chr, range(256))))
 # Apostrophes belong to words, and brackets, bars and the like occur in special tokens.
@@ -50,8 +51,8 @@ IS_BREAK = _break_table()
 class Memo(dict):
     """Remembers a function's results for a bounded number of short words."""
 
-    def __init__(self, compute: Callable[[bytes], object]) -> None:
-        self._compute = compute
+    def __init__(self, compute: Callable[[bytes], object], words: int = REMEMBERED_WORDS) -> None:
+        self._compute, self._words = compute, words
 
     def of_all(self, words: pa.Array) -> list:
         """The result for each word."""
@@ -60,7 +61,7 @@ class Memo(dict):
     def __missing__(self, word: bytes) -> object:
         result = self._compute(word)
         if len(word) <= _LONGEST_REMEMBERED_BYTES:
-            if len(self) >= _REMEMBERED_WORDS:
+            if len(self) >= self._words:
                 self.clear()
             self[word] = result
         return result
@@ -69,7 +70,7 @@ class Memo(dict):
 class WordEncoder:
     """Encodes UTF-8 texts as the library does, without special tokens, truncation or padding."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS) -> None:
         tokenizer = Tokenizer.from_str(definition)
         plain_pieces, merge = _plain_word_splitter(tokenizer), tokenizer.model.tokenize
 
@@ -81,7 +82,7 @@ class WordEncoder:
                 ids = tokenizer.encode(text, add_special_tokens=False).ids
             return array("i", ids).tobytes()
 
-        self._memo = Memo(packed_ids)
+        self._memo = Memo(packed_ids, remembered_words)
 
     def encode_short(self, text: bytes) -> bytes:
         """The ids of a few words, packed as 32-bit integers."""
