@@ -7,6 +7,7 @@ array of bounded length. Small baskets are paired up directly. Large ones count
 intersecting its items' arrays, and propose pairs only where they overlap with one another.
 """
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,6 +19,8 @@ from orderloom.storage.scratch import materialize
 
 SMALL_BASKET = 256
 
+_PAIRS_WORTH_A_SHUFFLE = 4
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -27,7 +30,7 @@ class Baskets:
         count: The number of baskets.
         limit: The most items that a small basket has, and the most large baskets there are.
         members: One row per ``basket`` and ``item``.
-        small_members: The members of small baskets.
+        small_members: The members of small baskets, less any that cannot be in a repeated pair.
         large_baskets: Per ``item``, the numbers of its ``large`` baskets, largest first. None if
             no basket is large.
     """
@@ -46,15 +49,16 @@ class Baskets:
         # N members have fewer than sqrt(2N) different basket sizes.
         histogram = dict(sizes.groupBy("size").count().collect())
         count, limit = sum(histogram.values()), max(small_basket, _h_index(histogram))
+        pairable = _pairable(members, {size: n for size, n in histogram.items() if size <= limit})
         if max(histogram, default=0) <= limit:
-            return cls(count, limit, members, members, None)
+            return cls(count, limit, members, pairable, None)
 
         numbered = sizes.withColumn("number", F.monotonically_increasing_id())
         large = materialize(numbered.where(F.col("size") > limit))
         by_size = F.sort_array(F.collect_list(F.struct("size", "number")), asc=False)
         per_item = lookup(members, large, "basket", "inner").groupBy("item")
         large_baskets = materialize(per_item.agg(by_size["number"].alias("large")))
-        return cls(count, limit, members, without(members, large, "basket"), large_baskets)
+        return cls(count, limit, members, without(pairable, large, "basket"), large_baskets)
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the ``count`` of its baskets."""
@@ -82,10 +86,8 @@ class Baskets:
         return pairs.unionByName(tied.select("a", "b")).distinct()
 
     def _small_pairs(self) -> DataFrame:
-        """An item that is in only one basket can share no two, so it is not paired up."""
-        recurring = matching(self.small_members, self.item_counts().where("count > 1"), "item")
         items = F.sort_array(F.collect_list("item")).alias("items")
-        baskets = recurring.groupBy("basket").agg(items).select("items")
+        baskets = self.small_members.groupBy("basket").agg(items).select("items")
         return _pairs_within(baskets, "items").withColumn("shared", F.lit(1))
 
     def _overlapping_pairs(self) -> DataFrame:
@@ -122,6 +124,17 @@ class Baskets:
         return pairs.where(F.col("shared") >= 2)
 
 
+def _pairable(members: DataFrame, histogram: dict[int, int]) -> DataFrame:
+    """Leave out the items that are in only one basket, since they can share no two.
+
+    That takes a shuffle of the members, which pays only if they would make several pairs each.
+    """
+    pairs = sum(baskets * math.comb(size, 2) for size, baskets in histogram.items())
+    if pairs <= _PAIRS_WORTH_A_SHUFFLE * sum(baskets * size for size, baskets in histogram.items()):
+        return members
+    return matching(members, members.groupBy("item").count().where("count > 1"), "item")
+
+
 def _h_index(histogram: dict[int, int]) -> int:
     """The greatest h such that h baskets have h items or more."""
     best = at_least = 0

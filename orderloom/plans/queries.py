@@ -162,7 +162,7 @@ def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform job and describe the columns that it registered.
 
     The ``shop_*`` names point to the scratch warehouse until the session ends. It fails rather
-    than take them from the tables of a lasting catalog.
+    than take them from a lasting warehouse.
     """
     warehouse = _conformed_warehouse(spark, data_dir, TABLES)
     run_transform(warehouse)

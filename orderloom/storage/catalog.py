@@ -24,20 +24,20 @@ def register_external(table: Table, name: str) -> None:
             lasting table for a scratch one. It is left alone then.
     """
     spark, rows, table_format = table.spark, table.read(), table.stored_format()
-    is_temporary = is_scratch(table.path)
-    if is_temporary and catalog_lasts(spark):
+    as_view = is_scratch(table.path) and catalog_lasts(spark)
+    if as_view:
         spark.catalog.dropTempView(name)
     if details := _details(spark, name):
         if details.get("Type") != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
-        if is_temporary and not is_scratch(details["Location"]) and catalog_lasts(spark):
+        if is_scratch(table.path) and not is_scratch(details["Location"]):
             raise ValueError(f"{name} belongs to a lasting table at {details['Location']}")
         if details.get("Provider") == table_format and spark.table(name).dtypes == rows.dtypes:
             spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", args=[name, table.path])
             spark.catalog.refreshTable(name)
             return
         spark.sql("DROP TABLE IDENTIFIER(?)", args=[name])
-    if is_temporary and catalog_lasts(spark):
+    if as_view:
         rows.createTempView(name)
     else:
         spark.catalog.createTable(name, table.path, table_format, rows.schema, **table.read_options)

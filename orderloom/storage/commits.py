@@ -64,27 +64,28 @@ class CommittedFolder:
         if not files.exists(self.spark, staged):
             return None
         outdated = tuple(f"{path}/" for path in self._still_to_retire(commit))
-        placed = files.list_files(self.spark, self.path)
+        placed = dict(files.walk_files(self.spark, self.path))
         return {
             self.path: [name for name in placed if not f"{name}/".startswith(outdated)],
-            staged: list(files.list_files(self.spark, staged)),
+            staged: [name for name, _ in files.walk_files(self.spark, staged)],
         }
 
     def new_draft(self) -> str:
         """A temporary place on the same file system, to write the files of a commit to."""
         return f"{temporary_folder(self.spark, self._beside('staged'))}/rows"
 
-    def commit(self, draft: str, replaces: Sequence[str], notes: dict) -> list[str]:
-        """Put the draft's files in the place of some paths, and return the new files."""
+    def commit(self, draft: str, replaces: Sequence[str], notes: dict) -> None:
+        """Put the files that one job has written to a draft in the place of some paths."""
         spark, previous = self.spark, self.recover()
         number = int(previous.write.partition("-")[0]) + 1 if previous else 1
-        write, added = f"{number:08d}-{uuid.uuid4()}", files.list_files(spark, draft)
-        _own_ids.update(_ID.findall(" ".join([write, *added])))
+        write = f"{number:08d}-{uuid.uuid4()}"
+        any_file, _ = next(files.walk_files(spark, draft), ("", 0))
+        _own_ids.update(_ids_of(write), _ids_of(any_file))
 
         present = [path for path in replaces if files.exists(spark, self.path + path)]
         if not previous and files.list_names(spark, self.path):
             raise FileExistsError(f"{self.path} holds files that were not written as a table")
-        size = sum(added.values())
+        size = files.size(spark, draft)
         if previous and WHOLE_FOLDER not in replaces:
             size += previous.bytes - sum(files.size(spark, self.path + path) for path in present)
         commit = Commit(write, present, size, notes)
@@ -94,7 +95,6 @@ class CommittedFolder:
         files.create_text(spark, record, json.dumps(asdict(commit)))
         self._move_files(commit)
         self._remove_if_own(self._beside("retired", write))
-        return list(added)
 
     def leftovers(self) -> list[str]:
         """The folders with replaced files, and those of writes that have not been made final."""
@@ -124,10 +124,13 @@ class CommittedFolder:
         return [path for path in commit.replaces if not files.exists(self.spark, retired + path)]
 
     def _remove_if_own(self, retired: str) -> None:
-        names = [path.rpartition("/")[2] for path in files.list_files(self.spark, retired)]
-        if names and all(_own_ids.intersection(_ID.findall(name)) for name in names):
+        if all(_own_ids & _ids_of(path) for path, _ in files.walk_files(self.spark, retired)):
             files.remove(self.spark, retired)
 
     def _beside(self, *names: str) -> str:
         parent, _, name = self.path.rpartition("/")
         return "/".join([parent, f"_{name}", *names])
+
+
+def _ids_of(path: str) -> set[str]:
+    return set(_ID.findall(path.rpartition("/")[2]))

@@ -43,8 +43,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size of every file at any depth of a folder, by its path from there, such as "/a/b"."""
+def walk_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path from a folder, such as "/a/b", and the size of every file at any depth of it."""
     system, location = _locate(spark, folder)
 
     def walk(parent: JavaObject, prefix: str) -> Iterator[tuple[str, int]]:
@@ -53,7 +53,7 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
             name = f"{prefix}/{path.getName()}"
             yield from walk(path, name) if status.isDirectory() else [(name, status.getLen())]
 
-    return dict(walk(location, "")) if system.exists(location) else {}
+    return walk(location, "") if system.exists(location) else iter(())
 
 
 def size(spark: SparkSession, path: str) -> int:

@@ -6,7 +6,6 @@ the rows of a few keys then touches only their ranges. A table has one writer at
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
@@ -21,7 +20,7 @@ from orderloom.operators.joins import sifted, without
 from orderloom.operators.skew import input_bytes
 from orderloom.storage import files
 from orderloom.storage.commits import WHOLE_FOLDER, Commit, CommittedFolder
-from orderloom.storage.scratch import materialize, scratch_scope
+from orderloom.storage.scratch import materialize_counted, scratch_scope
 
 RANGE_COLUMN = "key_range"
 RANGE_BYTES = 128 << 20
@@ -165,7 +164,11 @@ class Table:
         commit = self._folder.recover()
         if commit is None or self.has_taken(write_id):
             return self.overwrite(rows, write_id)
-        self._tidy(self._write(rows, _layout(commit), [], write_id))
+        with scratch_scope():
+            draft = self._drafted(rows, _layout(commit))
+            folders = {name.rpartition("/")[0] for name, _ in files.walk_files(self.spark, draft)}
+            self._commit(draft, _layout(commit), [], write_id)
+        self._tidy(folders)
         return True
 
     def upsert(self, rows: DataFrame, key: Sequence[str], write_id: WriteId | None = None) -> bool:
@@ -177,11 +180,12 @@ class Table:
         if commit is None or self.has_taken(write_id):
             return self.overwrite(rows, write_id)
         with scratch_scope():
-            rows = materialize(self._checked(rows, _layout(commit).columns))
-            folders = self._folders_of(commit, rows, key)
-            others = without(self._scan(commit, folders), rows.select(*key).distinct(), key)
-            self._write(others.unionByName(rows), _layout(commit), folders, write_id)
-        self._tidy([])
+            rows, count = materialize_counted(self._checked(rows, _layout(commit).columns))
+            if count:
+                folders = self._folders_of(commit, rows, key)
+                others = without(self._scan(commit, folders), rows.select(*key).distinct(), key)
+                self._write(others.unionByName(rows), _layout(commit), folders, write_id)
+                self._tidy([])
         return True
 
     def compact(self) -> None:
@@ -221,40 +225,42 @@ class Table:
             )
         return rows if rows.columns == stored.names else rows.select(*map(quoted, stored.names))
 
+    def _drafted(self, rows: DataFrame, layout: _Layout) -> str:
+        draft = self._folder.new_draft()
+        _save(self._checked(rows, layout.columns), layout, draft)
+        return draft
+
     def _write(
         self, rows: DataFrame, layout: _Layout, replaces: list[str], write_id: WriteId | None = None
-    ) -> list[str]:
+    ) -> None:
         with scratch_scope():
-            draft = self._folder.new_draft()
-            _save(self._checked(rows, layout.columns), layout, draft)
-            return self._commit(draft, layout, replaces, write_id)
+            self._commit(self._drafted(rows, layout), layout, replaces, write_id)
 
     def _commit(
         self, draft: str, layout: _Layout, replaces: list[str], write_id: WriteId | None
-    ) -> list[str]:
+    ) -> None:
         taken = layout.last_batches | dict([write_id] if write_id else [])
-        added = self._folder.commit(draft, replaces, asdict(replace(layout, last_batches=taken)))
+        self._folder.commit(draft, replaces, asdict(replace(layout, last_batches=taken)))
         self._refresh_name()
-        return added
 
     def _refresh_name(self) -> None:
         if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
             self.spark.catalog.refreshTable(self.catalog_name)
 
-    def _tidy(self, added: Iterable[str]) -> None:
-        """Give an outgrown table more ranges, or else merge the small files beside the new ones."""
+    def _tidy(self, folders: Iterable[str]) -> None:
+        """Give an outgrown table more ranges, or else merge the small files of some folders."""
         commit = self._latest()
         layout = _layout(commit)
         if layout.sized_for(commit.bytes).ranges >= _OUTGROWN * layout.ranges:
             self.compact()
             return
-        small = defaultdict(dict)
-        for folder in {name.rpartition("/")[0] for name in added}:
-            for name, size in files.list_files(self.spark, self.path + folder).items():
-                if size < SMALL_FILE_BYTES:
-                    small[folder][folder + name] = size
-        piles = [pile for pile in small.values() if len(pile) > MAX_SMALL_FILES]
-        if sizes := {name: size for pile in piles for name, size in pile.items()}:
+        sizes = {}
+        for folder in folders:
+            found = files.walk_files(self.spark, self.path + folder)
+            small = {folder + name: size for name, size in found if size < SMALL_FILE_BYTES}
+            if len(small) > MAX_SMALL_FILES:
+                sizes |= small
+        if sizes:
             tasks = 1 + sum(sizes.values()) // RANGE_BYTES
             self._write(self._scan(commit, list(sizes)).coalesce(tasks), layout, list(sizes))
 

@@ -55,8 +55,12 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def warehouse(spark, tmp_path) -> Iterator[Warehouse]:
+    """An empty warehouse. Its catalog names are given up afterwards, for other tests to take."""
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    yield warehouse
+    for table in spark.sql(f"SHOW TABLES LIKE '{warehouse.prefix}_*'").collect():
+        spark.sql(f"DROP TABLE {table.tableName}")
 
 
 @pytest.fixture

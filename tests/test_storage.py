@@ -233,6 +233,7 @@ def test_a_lasting_name_is_never_pointed_at_scratch(spark, table, rows, name, mo
         register_external(trial, name)
     assert spark.catalog.dropTempView(name)
 
+    monkeypatch.undo()
     table.overwrite(rows(("real", 1)))
     register_external(table, name)
     with pytest.raises(ValueError, match="lasting table"):
