@@ -3,12 +3,15 @@
 On unit vectors, a high cosine is a short Euclidean distance. Each hash table projects the vectors
 on several Gaussian directions and rounds the results to a grid, so close vectors tend to share a
 cell. Only vectors that share a cell are compared, by their exact cosine. Identical vectors are
-hashed and compared as one.
+hashed and compared as one. Where near copies fill a cell, those that are so close to one of them
+that they must all be linked form a *crowd*, whose pairs are counted rather than compared.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import Self
 
 import numpy as np
@@ -17,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.linking import BLOCK_ROWS, link_in_buckets, linked_groups
+from orderloom.llm.linking import BLOCK_ROWS, NO_CROWD, link_in_buckets, linked_groups
 from orderloom.llm.steps import settled
 from orderloom.operators.combine import union_all
 from orderloom.operators.joins import lookup
@@ -27,6 +30,8 @@ _STRANGERS_PER_CELL = 128
 _LEAST_PROJECTIONS = 4
 _HASHED_AT_ONCE = 1024
 _TABLES_AT_ONCE = 3
+_MOST_CROWDS = 256
+_ROUNDING_MARGIN = 1e-9
 _SHUFFLE_BYTES = 1 << 30
 # Products of multiples of this add up exactly, so a vector gets the same cells in every task.
 _GRAIN = 2.0**-20
@@ -107,11 +112,15 @@ def embedding_groups(
         .withColumn("node", F.monotonically_increasing_id())
     )
     hashing = HashTables.sized_for(distinct.count(), min_cosine, recall, seed)
+    distinct = _with_crowds(distinct, hashing, min_cosine, block_rows)
+
     # Every table shuffles all vectors, so those of a large input are searched a few at a time.
     at_once = max(_TABLES_AT_ONCE, _SHUFFLE_BYTES // max(estimated_bytes(distinct), 1))
     passes = (range(hashing.tables)[at : at + at_once] for at in range(0, hashing.tables, at_once))
-    search = partial(_search, distinct, hashing, min_cosine, block_rows)
-    links = union_all(map(search, passes))
+    bucket, test = ["table", "dimension", "cell"], partial(_new_links, hashing, min_cosine)
+    members = (_in_cells(distinct, hashing, tables) for tables in passes)
+    found = [link_in_buckets(some, bucket, test, block_rows) for some in members]
+    links = union_all([_crowd_links(distinct), *found])
 
     counted = lookup(distinct, links.groupBy("node").agg(F.sum("links").alias("links")), "node")
     grouped = lookup(counted, linked_groups(distinct, links), "node")
@@ -129,30 +138,54 @@ def _has_direction(vector: str) -> Column:
     return finite & F.exists(vector, lambda part: part != 0)
 
 
-def _search(
-    distinct: DataFrame, hashing: HashTables, min_cosine: float, block_rows: int, tables: range
+def _with_crowds(
+    distinct: DataFrame, hashing: HashTables, min_cosine: float, block_rows: int
 ) -> DataFrame:
-    """The links that are first found in these tables."""
+    """Give a ``crowd`` to the vectors within half a link's angle of a full cell's leader.
+
+    Only the fullest cells have a leader. The pairs of all others are compared as usual.
+    """
+    cells = _in_cells(distinct, hashing, range(1)).groupBy("dimension", "cell")
+    leader = F.min_by("embedding", F.xxhash64("embedding")).alias("leader")
+    full = cells.agg(F.count("*").alias("rows"), leader).where(F.col("rows") > block_rows)
+    fullest = full.orderBy(F.desc("rows"), "cell").limit(_MOST_CROWDS).toArrow()
+    leaders = fullest["leader"].combine_chunks()
+    least_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+
+    @F.arrow_udf("int")
+    def crowds(vectors: pa.Array) -> pa.Array:
+        found = np.full(len(vectors), NO_CROWD, np.int32)
+        for (rows, ours), (numbers, theirs) in product(_by_length(vectors), _by_length(leaders)):
+            if ours.shape[1] == theirs.shape[1]:
+                near = _cosines(ours, theirs) >= least_cosine
+                found[rows] = np.where(near.any(axis=1), numbers[near.argmax(axis=1)], NO_CROWD)
+        return pa.array(found)
+
+    if not len(leaders):
+        return distinct.withColumn("crowd", F.lit(NO_CROWD))
+    return settled(distinct.withColumn("crowd", crowds("embedding")))
+
+
+def _crowd_links(distinct: DataFrame) -> DataFrame:
+    """By the triangle inequality, each vector of a crowd is linked to all the others."""
+    members = distinct.where(F.col("crowd") != NO_CROWD)
+    crowds = members.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+    return lookup(members, crowds, "crowd").selectExpr("node", "root", "n - copies AS links")
+
+
+def _in_cells(distinct: DataFrame, hashing: HashTables, tables: range) -> DataFrame:
+    """Each row once per ``table``, with its ``dimension`` and ``cell``."""
 
     @F.arrow_udf("array<long>")
     def cell_lists(vectors: pa.Array) -> pa.Array:
-        dimensions = pc.list_value_length(vectors).to_numpy()
         cells = np.empty((len(vectors), len(tables)), np.int64)
-        for dimension in np.unique(dimensions):
-            alike = np.flatnonzero(dimensions == dimension)
-            for chosen in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
-                cells[chosen] = hashing.cells(_matrix(vectors.take(chosen)), tables)
+        for rows, matrix in _by_length(vectors):
+            cells[rows] = hashing.cells(matrix, tables)
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(tables), cells.ravel())
 
-    members = distinct.select(
-        "node",
-        "copies",
-        "embedding",
-        F.size("embedding").alias("dimension"),
-        F.posexplode(cell_lists("embedding")).alias("table", "cell"),
-    ).withColumn("table", F.col("table") + tables.start)
-    test = partial(_new_links, hashing, min_cosine)
-    return link_in_buckets(members, ["table", "dimension", "cell"], test, block_rows)
+    hashed = distinct.select("*", F.posexplode(cell_lists("embedding")).alias("table", "cell"))
+    numbers = {"table": F.col("table") + tables.start, "dimension": F.size("embedding")}
+    return hashed.withColumns(numbers)
 
 
 def _new_links(
@@ -160,9 +193,7 @@ def _new_links(
 ) -> np.ndarray:
     """The close pairs that share no cell of an earlier table, so that each is counted once."""
     vectors = _matrix(rows["embedding"])
-    squares = np.square(vectors).sum(axis=1)
-    lengths = np.sqrt(np.outer(squares[left], squares[right]))
-    linked = (vectors[left] @ vectors[right].T) / lengths >= min_cosine
+    linked = _cosines(vectors[left], vectors[right]) >= min_cosine
     if left == right:
         np.fill_diagonal(linked, False)
     if linked.any():
@@ -178,6 +209,20 @@ def _new_links(
     return linked
 
 
+def _cosines(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    squares = np.outer(np.square(ours).sum(axis=1), np.square(theirs).sum(axis=1))
+    return (ours @ theirs.T) / np.sqrt(squares)
+
+
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bounded sets of equally long vectors, each as their indices and their matrix."""
+    dimensions = pc.list_value_length(vectors).to_numpy()
+    for dimension in np.unique(dimensions):
+        alike = np.flatnonzero(dimensions == dimension)
+        for chosen in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
+            yield chosen, _matrix(vectors.take(chosen))
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows, each scaled by a power of two so that no square overflows."""
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -19,6 +19,7 @@ from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
 
 BLOCK_ROWS = 512
+NO_CROWD = -1
 
 # Takes a tile's rows and its two sides, and tells in a matrix which pairs of them are linked.
 PairTest = Callable[[pa.RecordBatch, slice, slice], np.ndarray]
@@ -31,16 +32,10 @@ def link_in_buckets(
 
     ``members`` has a row for each ``node`` and bucket of it. ``links`` adds up the ``copies`` of
     the nodes that it is linked to in the tile, and ``root`` is a node that those links lead to.
+    Nodes of the same ``crowd``, unless that is ``NO_CROWD``, are known to be linked, and their
+    pairs are left to the caller.
     """
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    placed = lookup(members, settled(sizes.where("blocks > 1")), bucket).select(
-        *members.columns,
-        F.pmod(F.xxhash64("node"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    )
-    sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tile = [*bucket, *sides]
+    tile = [*bucket, "low", "high"]
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in whole_groups(batches, tile):
@@ -50,7 +45,7 @@ def link_in_buckets(
 
     # The work far outgrows the rows, so Spark must not merge partitions for being small.
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = placed.withColumns(sides).drop("other").repartition(partitions, *tile)
+    dealt = _in_tiles(members, bucket, block_rows).repartition(partitions, *tile)
     ordered = dealt.sortWithinPartitions(*tile, "block", "node")
     return settled(ordered.mapInArrow(link_tiles, "node long, root long, links long"))
 
@@ -63,13 +58,46 @@ def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return settled(lookup(labels, least, "component").select("node", "component_id"))
 
 
+def _in_tiles(members: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
+    """Repeat each member for the tiles of its ``block``, from a ``low`` and a ``high`` block.
+
+    A bucket's largest crowd has *inner* blocks of its own, which meet only the *outer* ones.
+    """
+    crowd_rows = F.when(F.col("crowd") != NO_CROWD, F.col("count"))
+    by_crowd = members.groupBy(*bucket, "crowd").count()
+    sizes = by_crowd.groupBy(*bucket).agg(
+        F.sum("count").alias("rows"),
+        F.max_by("crowd", crowd_rows).alias("main_crowd"),
+        F.zeroifnull(F.max(crowd_rows)).alias("inner_rows"),
+    )
+    layouts = sizes.where(F.col("rows") > block_rows).select(
+        *bucket,
+        "main_crowd",
+        F.ceil(F.col("inner_rows") / block_rows).alias("inner"),
+        F.ceil((F.col("rows") - F.col("inner_rows")) / block_rows).alias("outer"),
+    )
+
+    inner, outer = F.zeroifnull("inner"), F.coalesce("outer", F.lit(1))
+    is_inner, lot = F.col("crowd") == F.col("main_crowd"), F.xxhash64("node")
+    placed = lookup(members, settled(layouts), bucket).select(
+        *members.columns,
+        F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("block"),
+        F.when(is_inner, outer).otherwise(outer + inner).alias("partners"),
+    )
+    others = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
+    paired = placed.where("partners > 0").withColumn("other", others)
+    sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return paired.withColumns(sides).drop("partners", "other")
+
+
 def _link_tile(rows: pa.RecordBatch, test: PairTest) -> pa.RecordBatch | None:
     low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
     middle = int(np.searchsorted(rows["block"].to_numpy(), high))
     left = slice(0, len(rows) if low == high else middle)
     first, second = np.nonzero(test(rows, left, slice(middle, len(rows))))
-    second = second + middle
-    first, second = first[first < second], second[first < second]
+    second, crowds = second + middle, rows["crowd"].to_numpy()
+    is_new = (first < second) & ((crowds[first] != crowds[second]) | (crowds[first] == NO_CROWD))
+    first, second = first[is_new], second[is_new]
     if not len(first):
         return None
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.linking import BLOCK_ROWS, link_in_buckets, linked_groups
+from orderloom.llm.linking import BLOCK_ROWS, NO_CROWD, link_in_buckets, linked_groups
 from orderloom.llm.steps import settled, spread, whole_text
 from orderloom.operators.joins import lookup
 
@@ -82,6 +82,7 @@ def fingerprint_groups(
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
     members = distinct.select("node", "copies", F.explode(cells("node")).alias("cell"))
+    members = members.withColumn("crowd", F.lit(NO_CROWD))
     links = link_in_buckets(members, ["cell"], partial(_close_pairs, max_distance), block_rows)
     grouped = lookup(distinct, linked_groups(distinct, links), "node")
     return lookup(rows, grouped, "node").select(

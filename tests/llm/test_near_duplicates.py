@@ -47,14 +47,16 @@ def test_vector_groups_equal_those_of_all_pairs_even_if_a_third_are_near_copies(
     monkeypatch.setattr("orderloom.llm.embeddings._SHUFFLE_BYTES", shuffle_bytes)
     dice = np.random.default_rng(1)
     strangers = dice.standard_normal((300, 32))
-    crowd = strangers[0] + 0.02 * dice.standard_normal((200, 32))
+    spreads = np.repeat([[0.02], [0.2]], [190, 10], axis=0)
+    crowd = strangers[0] + spreads * dice.standard_normal((200, 32))
     chain = np.pad([[math.cos(0.3 * n), math.sin(0.3 * n)] for n in range(9)], ((0, 0), (0, 30)))
     matrix = np.vstack([strangers, crowd, chain, crowd[:30], 7 * strangers[5:30]])
     ids = dice.permutation(len(matrix)).tolist()
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
     groups = zip(ids, linked.sum(axis=1) - 1, least_reachable(ids, linked), strict=True)
-    found = embedding_groups(vectors(spark, zip(ids, matrix.tolist(), strict=True)), block_rows=48)
+    given = vectors(spark, zip(ids, matrix.tolist(), strict=True))
+    found = embedding_groups(given, recall=0.9999, block_rows=48)
     assert_rows(found, [(own, links, least, own == least) for own, links, least in groups])
 
 
@@ -84,15 +86,19 @@ def test_odd_vectors(spark):
     assert_rows(embedding_groups(vectors(spark, [])), [])
 
 
-def test_a_crowded_bucket_is_tested_in_bounded_tiles_without_losing_a_pair(spark):
+@pytest.mark.parametrize(("loners", "crowd"), [(600, 0), (30, 5000), (0, 5000)])
+def test_a_full_bucket_is_tested_in_bounded_tiles_without_losing_a_pair(spark, loners, crowd):
     def all_linked(rows, left, right):
         if len(rows) > 160:
             raise MemoryError
         return np.ones((len(rows), len(rows)), bool)[left, right]
 
-    members = spark.range(600).selectExpr("id AS node", "1L AS copies", "0 AS bucket")
+    columns = "id AS node", "1L AS copies", "0 AS bucket", f"if(id < {loners}, -1, 7) AS crowd"
+    members = spark.range(loners + crowd).selectExpr(*columns)
     links = link_in_buckets(members, ["bucket"], all_linked, block_rows=50)
-    assert_rows(links.groupBy("node").sum("links"), [(node, 599) for node in range(600)])
+    expected = [loners + crowd - 1] * loners + [loners] * crowd
+    assert_rows(links.groupBy("node").sum("links"), [row for row in enumerate(expected) if row[1]])
+    assert links.where(links.node >= loners).count() <= crowd
 
 
 def test_text_groups_equal_those_of_all_pairs(spark, tiny_exports):
