@@ -45,7 +45,7 @@ def encode_documents(
     """
     if chunk_bytes < 4:
         raise ValueError("chunk_bytes must be at least 4")
-    definition = share_tokenizer(documents.sparkSession, tokenizer_path, lossless=True)
+    tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path, lossless=True)
     # This key only routes chunks, which are recognised by their digests. A collision does no harm.
     texts = spread(documents).select("doc_id", whole_text().cast("binary").alias("data"))
     texts = texts.withColumn("text_key", F.xxhash64("data"))
@@ -55,11 +55,14 @@ def encode_documents(
         found = (dict(content_chunks(text.as_py(), chunk_bytes)) for text in batch)
         return pa.array([list(chunks) for chunks in found], pa.list_(pa.binary()))
 
+    def chunk_encoder(definition: str) -> _ChunkEncoder:
+        return _ChunkEncoder(definition, chunk_bytes)
+
     def encode_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_ChunkEncoder(definition.value, chunk_bytes).encode_shared, _sliced(batches))
+        return map(tokenizer.once(chunk_encoder).encode_shared, _sliced(batches))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ChunkEncoder(definition.value, chunk_bytes)
+        encoder = tokenizer.once(chunk_encoder)
         for rows in map(encoder.assemble, _sliced(batches)):
             yield rows.append_column("text", encoder.decode(rows["ids"])) if decode else rows
 
@@ -87,11 +90,11 @@ def decode_documents(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     U+FFFD. Null ids are skipped too, and a null list gives an empty text. An existing column
     ``text`` is replaced, and all other columns and all rows stay.
     """
-    definition = share_tokenizer(tokens.sparkSession, tokenizer_path, lossless=True)
+    tokenizer = share_tokenizer(tokens.sparkSession, tokenizer_path, lossless=True)
 
     @F.arrow_udf("string")
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode = _decoder(_spellings(definition.value))
+        decode = _decoder(tokenizer.once(_spellings))
         for lists in batches:
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
             yield from (decode(lists[portion]) for portion in portions(lengths, SLICE_BYTES // 4))
@@ -112,7 +115,7 @@ def content_chunks(text: bytes, chunk_bytes: int) -> Iterator[tuple[bytes, bytes
 
 
 class _ChunkEncoder:
-    """The work of one task. It also holds chunks and spellings, so it remembers fewer words."""
+    """The work of the tasks. It also holds chunks and spellings, so it remembers fewer words."""
 
     def __init__(self, definition: str, chunk_bytes: int) -> None:
         self._encoder = WordEncoder(definition, REMEMBERED_WORDS // 2)

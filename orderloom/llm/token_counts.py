@@ -33,11 +33,11 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -
     counts 0. Texts count in full, and a word of n bytes takes n log n steps. A text of exactly
     ``limit`` tokens is not over it. Other columns are ignored, and no rows give no rows.
     """
-    definition = share_tokenizer(documents.sparkSession, tokenizer_path, lossless=True)
+    tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path, lossless=True)
 
     @F.arrow_udf("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        word_counts = _word_counts(definition.value)
+        word_counts = tokenizer.once(_word_counts)
         for texts in batches:
             for portion in text_portions(texts):
                 words, first_words = split_words(texts[portion])

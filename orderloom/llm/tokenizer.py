@@ -12,10 +12,10 @@ from array import array
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from string import ascii_letters
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,12 +23,15 @@ from tokenizers import Tokenizer
 from orderloom.llm.batches import laid_end_to_end, text_portions
 from orderloom.llm.steps import spread, whole_text
 
+Built = TypeVar("Built")
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
-# A task takes about 200 bytes for each.
+# A Python worker takes about 200 bytes for each.
 REMEMBERED_WORDS = 340_000
 
 _LONGEST_REMEMBERED_BYTES = 128
+_FILLINGS_PER_START = 10
 _LATIN_LETTERS = list(filter(str.isalpha, map(chr, range(256))))
 # Apostrophes belong to words, and brackets, bars and the like occur in special tokens.
 _MARKS = '.,:;!?"#$%&*+='
@@ -49,10 +52,13 @@ IS_BREAK = _break_table()
 
 
 class Memo(dict):
-    """Remembers a function's results for a bounded number of short words."""
+    """Remembers a function's results for the first so many short words.
+
+    Those include nearly all common ones. It starts afresh only now and then, in case they change.
+    """
 
     def __init__(self, compute: Callable[[bytes], object], words: int = REMEMBERED_WORDS) -> None:
-        self._compute, self._words = compute, words
+        self._compute, self._words, self._misses = compute, words, 0
 
     def of_all(self, words: pa.Array) -> list:
         """The result for each word."""
@@ -60,9 +66,10 @@ class Memo(dict):
 
     def __missing__(self, word: bytes) -> object:
         result = self._compute(word)
-        if len(word) <= _LONGEST_REMEMBERED_BYTES:
-            if len(self) >= self._words:
-                self.clear()
+        self._misses += 1
+        if self._misses % (_FILLINGS_PER_START * self._words) == 0:
+            self.clear()
+        if len(self) < self._words and len(word) <= _LONGEST_REMEMBERED_BYTES:
             self[word] = result
         return result
 
@@ -96,12 +103,26 @@ class WordEncoder:
         return pa.ListArray.from_arrays(offsets[first_words] // 4, data.view("i4"))
 
 
+class SharedTokenizer:
+    """A tokenizer's definition on the executors."""
+
+    def __init__(self, spark: SparkSession, definition: str) -> None:
+        self._shared = spark.sparkContext.broadcast((definition, {}))
+
+    def once(self, build: Callable[[str], Built]) -> Built:
+        """What is built from the definition, kept while a Python worker's tasks go on using it."""
+        definition, built = self._shared.value
+        if build.__name__ not in built:
+            built[build.__name__] = build(definition)
+        return built[build.__name__]
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
-def share_tokenizer(spark: SparkSession, path: str, lossless: bool = False) -> Broadcast:
+def share_tokenizer(spark: SparkSession, path: str, lossless: bool = False) -> SharedTokenizer:
     """Read a tokenizer's definition on this machine and send it to the executors.
 
     Raises:
@@ -118,7 +139,7 @@ def share_tokenizer(spark: SparkSession, path: str, lossless: bool = False) -> B
     extras = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if lossless and (parts["normalizer"] or not is_bytewise or any(map(model.get, extras))):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return spark.sparkContext.broadcast(definition)
+    return SharedTokenizer(spark, definition)
 
 
 def tokenize(documents: DataFrame, path: str, end_id: int | None = None) -> DataFrame:
@@ -126,11 +147,11 @@ def tokenize(documents: DataFrame, path: str, end_id: int | None = None) -> Data
 
     A null text is empty. Rows stand alone, so a filter on ``doc_id`` saves the work of the others.
     """
-    definition = share_tokenizer(documents.sparkSession, path)
+    shared = share_tokenizer(documents.sparkSession, path)
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(definition.value)
+        encoder = shared.once(WordEncoder)
         for texts in batches:
             for portion in text_portions(texts):
                 lists = encoder.encode_all(texts[portion])
