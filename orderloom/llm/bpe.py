@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.batches import SLICE_BYTES, laid_end_to_end, offsets_of, portions, text_portions
 from orderloom.llm.rolling import rolling_hashes
 from orderloom.llm.steps import settled, spread, whole_text
-from orderloom.llm.tokenizer import IS_BREAK, REMEMBERED_WORDS, WordEncoder, breaks, share_tokenizer
+from orderloom.llm.tokenizer import IS_BREAK, WordEncoder, breaks, share_tokenizer
 from orderloom.operators.joins import lookup, screened, sparse_lookup
 
 _CUT_CONTEXT_BYTES = 16
@@ -115,10 +115,10 @@ def content_chunks(text: bytes, chunk_bytes: int) -> Iterator[tuple[bytes, bytes
 
 
 class _ChunkEncoder:
-    """The work of the tasks. It also holds chunks and spellings, so it remembers fewer words."""
+    """The work of the tasks."""
 
     def __init__(self, definition: str, chunk_bytes: int) -> None:
-        self._encoder = WordEncoder(definition, REMEMBERED_WORDS // 2)
+        self._encoder = WordEncoder(definition)
         self._spellings = _spellings(definition)
         self._chunk_bytes = chunk_bytes
         self.decode = _decoder(self._spellings)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from orderloom.llm.batches import offsets_of, text_portions
+from orderloom.llm.batches import offsets_of
 from orderloom.llm.steps import spread, whole_text
-from orderloom.llm.tokenizer import Memo, share_tokenizer, split_words
+from orderloom.llm.tokenizer import WordTable, share_tokenizer
 
 Ranks = dict[tuple[str, str], int]
 
@@ -37,12 +37,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -
 
     @F.arrow_udf("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        word_counts = tokenizer.once(_word_counts)
-        for texts in batches:
-            for portion in text_portions(texts):
-                words, first_words = split_words(texts[portion])
-                distinct = np.array(word_counts.of_all(words.dictionary), np.int64)
-                yield pa.array(np.diff(offsets_of(distinct[words.indices.to_numpy()])[first_words]))
+        for per_word, first_words in tokenizer.once(_word_counts).apply(batches):
+            yield pa.array(np.diff(offsets_of(per_word.to_numpy())[first_words]))
 
     texts = spread(documents).select("doc_id", whole_text().alias("text"))
     counted = texts.select(
@@ -79,7 +75,7 @@ def count_merges(piece: str, ranks: Ranks) -> int:
     return merges
 
 
-def _word_counts(definition: str) -> Memo:
+def _word_counts(definition: str) -> WordTable:
     parts = json.loads(definition)
     merges = parts["model"]["merges"]
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
@@ -96,4 +92,4 @@ def _word_counts(definition: str) -> Memo:
                 tokens += len(piece) - count_merges(piece, ranks)
         return tokens
 
-    return Memo(count)
+    return WordTable(count, pa.int32())

@@ -9,7 +9,8 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, pairwise
 from pathlib import Path
 from string import ascii_letters
 from typing import TypeVar
@@ -20,16 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderloom.llm.batches import laid_end_to_end, text_portions
+from orderloom.llm.batches import laid_end_to_end, offsets_of, text_portions
 from orderloom.llm.steps import spread, whole_text
 
 Built = TypeVar("Built")
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
-# A Python worker takes about 200 bytes for each.
-REMEMBERED_WORDS = 340_000
 
+_HELD_RUNS = 32
+_KNOWN_WORD_BYTES = 6 << 20
+_REMEMBERED_WORDS = 170_000
 _LONGEST_REMEMBERED_BYTES = 128
 _FILLINGS_PER_START = 10
 _LATIN_LETTERS = list(filter(str.isalpha, map(chr, range(256))))
@@ -57,7 +59,7 @@ class Memo(dict):
     Those include nearly all common ones. It starts afresh only now and then, in case they change.
     """
 
-    def __init__(self, compute: Callable[[bytes], object], words: int = REMEMBERED_WORDS) -> None:
+    def __init__(self, compute: Callable[[bytes], object], words: int) -> None:
         self._compute, self._words, self._misses = compute, words, 0
 
     def of_all(self, words: pa.Array) -> list:
@@ -74,22 +76,43 @@ class Memo(dict):
         return result
 
 
-class WordEncoder:
-    """Encodes UTF-8 texts as the library does, without special tokens, truncation or padding."""
+class WordTable:
+    """Applies a function to the words of a stream of texts, once for each distinct word.
+
+    It holds back some megabytes of text, and tells their new words from the known ones in Arrow.
+    That is twice as fast as a ``Memo``, which answers at once.
+    """
 
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        plain_pieces, merge = _plain_word_splitter(tokenizer), tokenizer.model.tokenize
+    def __init__(self, compute: Callable[[bytes], object], result_type: pa.DataType) -> None:
+        self._compute = compute
+        self._words, self._results = pa.array([], pa.large_binary()), pa.array([], result_type)
+
+    def apply(self, batches: Iterable[pa.Array]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """For runs of texts: the result of every word, and the offsets of the texts among them."""
+        runs = (split_words(texts[part]) for texts in batches for part in text_portions(texts))
+        while held := list(islice(runs, _HELD_RUNS)):
+            vocabularies = [self._words, *(words.dictionary for words, _ in held)]
+            merged = pa.concat_arrays(vocabularies).dictionary_encode()
+            new = self._computed(merged.dictionary[len(self._words) :])
+            results = pa.concat_arrays([self._results, *new])
+            places = pairwise(offsets_of([len(each) for each in vocabularies])[1:])
+            for (words, first_words), (start, stop) in zip(held, places, strict=True):
+                yield results.take(merged.indices[start:stop]).take(words.indices), first_words
+            # The words that were seen first include nearly all common ones.
+            kept = np.searchsorted(laid_end_to_end(merged.dictionary)[1][1:], _KNOWN_WORD_BYTES)
+            self._words, self._results = merged.dictionary[:kept], results[:kept]
+
+    def _computed(self, words: pa.Array) -> Iterator[pa.Array]:
+        for part in text_portions(words):
+            some = words[part].to_numpy(zero_copy_only=False)
+            yield pa.array(list(map(self._compute, some)), self._results.type)
 
-        def packed_ids(data: bytes) -> bytes:
-            text = data.decode()
-            if pieces := plain_pieces(text):
-                ids = [token.id for piece in pieces for token in merge(piece)]
-            else:
-                ids = tokenizer.encode(text, add_special_tokens=False).ids
-            return array("i", ids).tobytes()
 
-        self._memo = Memo(packed_ids, remembered_words)
+class WordEncoder:
+    """Encodes UTF-8 texts as the library does, without special tokens, truncation or padding."""
+
+    def __init__(self, definition: str) -> None:
+        self._memo = Memo(_id_packer(definition), _REMEMBERED_WORDS)
 
     def encode_short(self, text: bytes) -> bytes:
         """The ids of a few words, packed as 32-bit integers."""
@@ -99,8 +122,7 @@ class WordEncoder:
         """The ids of each text."""
         words, first_words = split_words(texts)
         packed = pa.array(self._memo.of_all(words.dictionary), pa.binary())
-        data, offsets = laid_end_to_end(packed.take(words.indices))
-        return pa.ListArray.from_arrays(offsets[first_words] // 4, data.view("i4"))
+        return _id_lists(packed.take(words.indices), first_words)
 
 
 class SharedTokenizer:
@@ -151,11 +173,9 @@ def tokenize(documents: DataFrame, path: str, end_id: int | None = None) -> Data
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = shared.once(WordEncoder)
-        for texts in batches:
-            for portion in text_portions(texts):
-                lists = encoder.encode_all(texts[portion])
-                yield lists if end_id is None else _with_last(lists, end_id)
+        for packed, first_words in shared.once(_id_table).apply(batches):
+            lists = _id_lists(packed, first_words)
+            yield lists if end_id is None else _with_last(lists, end_id)
 
     return spread(documents).select("doc_id", ids(whole_text()).alias("ids"))
 
@@ -181,6 +201,31 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.searchsorted(edges, offsets)
 
 
+def _id_table(definition: str) -> WordTable:
+    return WordTable(_id_packer(definition), pa.large_binary())
+
+
+def _id_packer(definition: str) -> Callable[[bytes], bytes]:
+    """A function from a text to its ids, packed as 32-bit integers."""
+    tokenizer = Tokenizer.from_str(definition)
+    plain_pieces, merge = _plain_word_splitter(tokenizer), tokenizer.model.tokenize
+
+    def packed_ids(data: bytes) -> bytes:
+        text = data.decode()
+        if pieces := plain_pieces(text):
+            ids = [token.id for piece in pieces for token in merge(piece)]
+        else:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return array("i", ids).tobytes()
+
+    return packed_ids
+
+
+def _id_lists(packed: pa.Array, first_words: np.ndarray) -> pa.ListArray:
+    data, offsets = laid_end_to_end(packed)
+    return pa.ListArray.from_arrays(offsets[first_words] // 4, data.view("i4"))
+
+
 def _with_last(lists: pa.ListArray, value: int) -> pa.ListArray:
     offsets = lists.offsets.to_numpy()
     values = np.insert(lists.values.to_numpy(), offsets[1:], value)

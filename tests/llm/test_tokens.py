@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from orderloom.llm.bpe import content_chunks, decode_documents, encode_documents
 from orderloom.llm.token_counts import count_merges, count_tokens
-from orderloom.llm.tokenizer import WordEncoder, share_tokenizer, tokenize
+from orderloom.llm.tokenizer import WordEncoder, WordTable, share_tokenizer, tokenize
 from orderloom.operators.combine import constant_rows
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import awkward, documents, odd_rows, prose
@@ -42,6 +42,18 @@ def test_encoding_word_by_word_changes_nothing(request, name):
     assert list(enumerate(map(tuple, found))) == library_ids(path, list(enumerate(texts)))
 
 
+def test_words_are_computed_once_as_far_as_they_can_be_remembered(monkeypatch):
+    def noted_length(word):
+        computed.append(word)
+        return len(word)
+
+    monkeypatch.setattr("orderloom.llm.tokenizer._KNOWN_WORD_BYTES", 500)
+    computed, texts = [], [f"so common {prose(seed, seed % 9)}" * (seed % 5) for seed in range(200)]
+    found = WordTable(noted_length, pa.int32()).apply(pa.array([text]) for text in texts)
+    assert [sum(lengths.to_pylist()) for lengths, _ in found] == list(map(len, texts))
+    assert computed.count(b" common") == 1
+
+
 def test_tokenizing_ends_every_row_with_the_end_id(spark, word_bpe):
     expected = [(number, (*ids, 2)) for number, ids in library_ids(word_bpe, odd_rows())]
     assert_rows(tokenize(documents(spark, odd_rows()), word_bpe, end_id=2), expected)
