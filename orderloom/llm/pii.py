@@ -32,10 +32,11 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     """Return ``doc_id``, the new ``text`` and the ``spans`` of its pseudonyms for every row.
 
     These are replaced: card numbers that pass the Luhn check, IBANs with right check digits, US
-    social security numbers that can be issued, IPv4 addresses, phone numbers after their country
-    code, calendar dates from 1900 to 2099, and the names in e-mail addresses. Separators stay, and
-    check digits are made right again. A span has a ``kind``, and ``start`` and ``stop`` in code
-    points of the new text, from 0.
+    social security numbers that can be issued, IPv4 and IPv6 addresses, phone numbers after their
+    country code, the names in e-mail addresses, and calendar dates from 1900 to 2099, in figures or
+    with an English, French, German or Spanish month. Separators stay, and check digits are made
+    right again. A span has a ``kind``, and ``start`` and ``stop`` in code points of the new text,
+    from 0.
 
     Each row stands alone, so null and repeated ids and rows pass through. A null text stays null
     and an empty one empty, without spans. Texts of any length are searched in full. Other columns
@@ -51,7 +52,12 @@ def with_pseudonyms(documents: DataFrame, key: bytes) -> DataFrame:
 
 
 def with_originals(documents: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``with_pseudonyms``. A date may come back with or without leading zeros."""
+    """Undo ``with_pseudonyms``.
+
+    A value may come back in another spelling, such as a date without its leading zeros. A card
+    number in groups that directly follows other groups of four digits may be misread, since those
+    can pass the Luhn check together with a part of its pseudonym.
+    """
     return spread(documents).withColumn("text", _rewritten(Permutation(key, backward=True))["text"])
 
 
@@ -59,14 +65,16 @@ def rewrite(text: str, permutation: Permutation) -> tuple[str, list[tuple[str, i
     """One text with its valid values permuted, and the kind, start and stop of each."""
     if not _SIGN_OF_A_VALUE.search(text):
         return text, []
-    pieces, spans, read, written = [], [], 0, 0
-    for match in _VALUE.finditer(text):
+    pieces, spans, searched, read, written = [], [], 0, 0, 0
+    while match := _VALUE.search(text, searched):
         kind, _, replace = FORMATS[match.lastindex - 1]
         if pseudonym := replace(match[0], permutation):
             start = written + match.start() - read
             pieces += text[read : match.start()], pseudonym
             read, written = match.end(), start + len(pseudonym)
             spans.append((kind, start, written))
+        # A match that fails validation may overlap a value, as when a year precedes a card number.
+        searched = max(read, match.start() + 1)
     return "".join([*pieces, text[read:]]), spans
 
 

@@ -3,20 +3,38 @@
 import re
 import string
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 from orderloom.llm.feistel import Permutation
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
-# The English names of the months.
-_MONTHS = (
+# The names of the months.
+_ENGLISH = (
     "January February March April May June July August September October November December".split()
 )
+_ENGLISH_SHORT = [name[:3] for name in _ENGLISH]
+_FRENCH = (
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
+)
+_GERMAN = (
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split()
+)
+_SPANISH = (
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+).split()
+# The days whose English ordinal does not end in "th".
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+_ORDINAL_ENDING = "(?<=[0-9])(?:st|nd|rd|th)"
+# A number or a month. Shorter words, such as "of" and "de", only join them.
+_DATE_FIELD = re.compile(r"[0-9]+|[^\W0-9]{3,}")
 # The parts of an IPv4 address that are written with one, two and three digits.
 _OCTETS = (range(10), range(10, 100), range(100, 256))
+# The groups of an IPv6 address by their number of hex digits, leading zeros aside.
+_HEX_GROUPS = (range(1), *(range(16**digits, 16 ** (digits + 1)) for digits in range(4)))
 _UNICODE_BLOCK = 128
 
 
@@ -75,7 +93,7 @@ def _phone(number: str, permutation: Permutation) -> str | None:
     return _laid_out(digits[:kept] + _permuted(digits[kept:], permutation, "phone"), number)
 
 
-def _ip_address(address: str, permutation: Permutation) -> str | None:
+def _ipv4_address(address: str, permutation: Permutation) -> str | None:
     parts = address.split(".")
     octets, choices = [int(part) for part in parts], [_OCTETS[len(part) - 1] for part in parts]
     if not all(octet in options for octet, options in zip(octets, choices, strict=True)):
@@ -83,13 +101,30 @@ def _ip_address(address: str, permutation: Permutation) -> str | None:
     return ".".join(map(str, permutation.items(octets, choices, "ipv4")))
 
 
-def _dates(order: str, least_day: int = 1) -> Callable[[str, Permutation], str | None]:
+def _ipv6_address(address: str, permutation: Permutation) -> str | None:
+    """The first group and all zeros that can be left out stay, so every spelling maps alike."""
+    try:
+        IPv6Address(address)
+    except AddressValueError:
+        return None
+    first, _, rest = address.partition(":")
+    groups = re.findall(r"\w+", rest)
+    choices = [_HEX_GROUPS[len(group.lstrip("0"))] for group in groups]
+    if not any(numbers := [int(group, 16) for group in groups]):
+        return None
+    images = iter(permutation.items(numbers, choices, "ipv6"))
+    rest = re.sub(r"\w+", lambda group: f"{next(images):0{len(group[0])}x}", rest)
+    return f"{first}:{rest.upper() if address.isupper() else rest}"
+
+
+def _dates(
+    order: str, months: Sequence[str] = (), least_day: int = 1
+) -> Callable[[str, Permutation], str | None]:
     """The replacement for dates whose year, month and day stand in an order such as ``dmy``."""
 
     def replace(written: str, permutation: Permutation) -> str | None:
-        fields = dict(zip(order, re.findall(r"\w+", written), strict=True))
-        is_named = fields["m"] in _MONTHS
-        month = _MONTHS.index(fields["m"]) + 1 if is_named else int(fields["m"])
+        fields = dict(zip(order, _DATE_FIELD.findall(written), strict=True))
+        month = months.index(fields["m"]) + 1 if months else int(fields["m"])
         try:
             day = date(int(fields["y"]), month, int(fields["d"]))
         except ValueError:
@@ -98,10 +133,11 @@ def _dates(order: str, least_day: int = 1) -> Callable[[str, Permutation], str |
             return None
         while (day := _other_day(day, permutation)).day < least_day:
             pass
-        width = 1 if is_named else min(len(fields["m"]), len(fields["d"]))
-        month = _MONTHS[day.month - 1] if is_named else f"{day.month:0{width}}"
+        width = 1 if months else min(len(fields["m"]), len(fields["d"]))
+        month = months[day.month - 1] if months else f"{day.month:0{width}}"
         values = map({"y": str(day.year), "m": month, "d": f"{day.day:0{width}}"}.get, order)
-        return re.sub(r"\w+", lambda _: next(values), written)
+        replaced = _DATE_FIELD.sub(lambda _: next(values), written)
+        return re.sub(_ORDINAL_ENDING, _ORDINAL_ENDINGS.get(day.day, "th"), replaced)
 
     return replace
 
@@ -152,7 +188,12 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - number % 97:02}"
 
 
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+def _named_dates(layout: str, months: Sequence[str]) -> Format:
+    """The dates of a pattern with ``{d}``, ``{m}`` and ``{y}`` in it."""
+    order = "".join(re.findall("{([dmy])}", layout))
+    day, month = f"[0-9]{{1,2}}(?:{_ORDINAL_ENDING})?", f"(?:{'|'.join(months)})"
+    return Format("date", layout.format(d=day, m=month, y="[0-9]{4}"), _dates(order, months))
+
 
 # Where several patterns match at one place, the first counts.
 FORMATS = (
@@ -162,13 +203,19 @@ FORMATS = (
     Format("card", "[0-9]{13,19}", _card),
     Format("card", "[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
     Format("ssn", "[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security_number),
-    Format("ipv4", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ip_address),
+    Format("ipv4", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ipv4_address),
+    Format("ipv6", "(?i:[23f][0-9a-f]{3}(?:::?[0-9a-f]{1,4}){2,7})", _ipv6_address),
     Format("phone", r"(?:\+1[ .-]?)?\([0-9]{3}\)[ -]?[0-9]{3}[ .-][0-9]{4}", _phone),
     Format("phone", r"(?:\+1[ .-]?)?[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}", _phone),
     Format("phone", r"\+[0-9](?:[ ()-]{0,2}[0-9]){7,14}", _phone),
     Format("date", "[0-9]{4}[/-][0-9]{2}[/-][0-9]{2}", _dates("ymd")),
     Format("date", r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}", _dates("dmy")),
     Format("date", "[0-9]{1,2}[/-][0-9]{1,2}[/-][0-9]{4}", _slashed_date),
-    Format("date", _MONTH + " [0-9]{1,2},? [0-9]{4}", _dates("mdy")),
-    Format("date", "[0-9]{1,2} " + _MONTH + " [0-9]{4}", _dates("dmy")),
+    _named_dates("{m} {d},? {y}", _ENGLISH),
+    _named_dates("{d} (?:of )?{m},? {y}", _ENGLISH),
+    _named_dates(r"{m}\.? {d},? {y}", _ENGLISH_SHORT),
+    _named_dates("{d}[ /-]{m}[ /-]{y}", _ENGLISH_SHORT),
+    _named_dates("{d} {m} {y}", _FRENCH),
+    _named_dates(r"{d}\. {m} {y}", _GERMAN),
+    _named_dates("{d} de {m} de {y}", _SPANISH),
 )

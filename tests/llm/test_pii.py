@@ -2,7 +2,7 @@
 
 import re
 from datetime import date, datetime
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 
 import pytest
 from hypothesis import given
@@ -25,6 +25,8 @@ VALUES = {
     "DE89 3704 0044 0532 0130 00": "iban",
     "123-45-6789": "ssn",
     "203.0.113.77": "ipv4",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ipv6",
     "+1 (017) 555-0113": "phone",
     "212.555.0188": "phone",
     "+44 20 7946 0958": "phone",
@@ -33,6 +35,12 @@ VALUES = {
     "31/01/1984": "date",
     "February 29, 1984": "date",
     "9 May 2001": "date",
+    "22nd of March, 1975": "date",
+    "Oct. 3rd, 1990": "date",
+    "17-Jan-2003": "date",
+    "14 août 1989": "date",
+    "3. März 1990": "date",
+    "5 de mayo de 1962": "date",
     "Jane.Doe+x1@mail.example.com": "email",
     "größe.12@example.org": "email",
 }
@@ -44,7 +52,11 @@ HARMLESS = [
     "256.1.1.1",
     "1.2.3.4.5",
     "01.2.3.4",
+    "2001:db8::1::2",
+    "2021:10:30",
+    "rows[2000::2] at 12:30:45 in face::add",
     "2021-02-30",
+    "31 avril 2020",
     "1066-10-14",
     "version 2.0 of 2021, page 12-14",
     "ab4111111111111111cd",
@@ -109,6 +121,23 @@ def test_one_value_stays_linked_across_spellings():
     assert masked("1984-02-29T10:00") == f"{day}T10:00"
     assert datetime.strptime(masked("02/29/1984"), "%m/%d/%Y").date() == day
     assert datetime.strptime(masked("29 February 1984"), "%d %B %Y").date() == day
+    assert datetime.strptime(masked("29-Feb-1984"), "%d-%b-%Y").date() == day
+    for written in ("29 février 1984", "29. Februar 1984", "29 de febrero de 1984"):
+        assert re.findall(r"\d+", masked(written)) == [str(day.day), str(day.year)]
+    address = IPv6Address("2001:db8::8a2e:370:7334")
+    assert IPv6Address(masked(address.compressed)).exploded == masked(address.exploded)
+
+
+def test_an_ordinal_ending_fits_the_new_day():
+    days = {masked(f"1st of May {year}").split()[0] for year in range(1900, 2100)}
+    assert {"1st", "2nd", "3rd", "4th", "11th", "12th", "13th", "22nd"} <= days
+    assert len(days) == len({day[:-2] for day in days})
+
+
+@pytest.mark.parametrize("before", ["2024 ", "2024-", "1999 2024 ", "AB12 "])
+def test_an_invalid_number_does_not_hide_a_card_that_it_overlaps(before):
+    card = "4111 1111 1111 1111"
+    assert masked(before + card) == before + masked(card)
 
 
 def test_documents_stay_linked_and_clean_or_odd_ones_unchanged(spark):
