@@ -50,9 +50,9 @@ def learn_languages(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
 
-    # Each language is thinned out during the scan, so that even the largest shuffles little.
+    # With these few counts at hand, each language is thinned out before any text is shuffled.
     counts = constant_rows(usable.sparkSession, languages, "lang string, n long")
-    sized = usable.join(counts, "lang")
+    sized = usable.join(F.broadcast(counts), "lang")
     drawn = sized.where(F.pmod("lot", F.greatest("n", F.lit(1))) < 2 * sample_rows)
     drawn = drawn.select("lang", "lot", _letters().alias("letters"))
     places = F.greatest(F.length("letters") - excerpt_chars + 1, F.lit(1))
