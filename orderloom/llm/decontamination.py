@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.steps import settled, spread, whole_text
+from orderloom.llm.steps import settled, spread, whole_text, without_ids
 from orderloom.llm.words import plain_words, shingles
 from orderloom.operators.joins import lookup, screened, sifted
 
@@ -86,8 +86,7 @@ def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose id is in none of the leaks."""
-    leaking = settled(leaks.select("doc_id").distinct())
-    return documents.join(leaking, documents["doc_id"].eqNullSafe(leaking["doc_id"]), "anti")
+    return without_ids(documents, settled(leaks.select("doc_id").distinct()))
 
 
 def _item_shingles(benchmark: DataFrame, width: int, min_containment: float) -> DataFrame:

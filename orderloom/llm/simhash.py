@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.linking import BLOCK_ROWS, NO_CROWD, link_in_buckets, linked_groups
-from orderloom.llm.steps import settled, spread, whole_text
+from orderloom.llm.steps import settled, spread, whole_text, with_ids, without_ids
 from orderloom.operators.joins import lookup
 
 HASH_SEED = 42
@@ -106,10 +106,11 @@ def drop_near_duplicates(
         (F.count("*") > 1).alias("repeats"),
     )
     surplus = settled(ids.where("follows OR repeats"))
-    kept = documents.join(surplus.where("follows").select("doc_id"), "doc_id", "anti")
-    if not surplus.where("repeats").isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "text"])
-    return kept.to(documents.schema)
+    kept = without_ids(documents, surplus)
+    repeated = surplus.where("follows IS NOT TRUE")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(with_ids(documents, settled(repeated)).dropDuplicates(["doc_id", "text"]))
 
 
 def pivot_table(fingerprints: np.ndarray) -> np.ndarray:

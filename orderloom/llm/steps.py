@@ -1,4 +1,4 @@
-"""Read a corpus, and store the steps of a job on it."""
+"""Read a corpus, pick documents from it, and store the steps of a job on it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,16 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def with_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents, whatever their other columns, whose ``doc_id`` is listed, null included."""
+    return _by_id(documents, listed, "semi")
+
+
+def without_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents that ``with_ids`` leaves out."""
+    return _by_id(documents, listed, "anti")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Ready a table for work on its texts, which are slow to process and large.
 
@@ -50,3 +60,7 @@ def settled(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.set(_FREE_SHUFFLES, before)
+
+
+def _by_id(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    return documents.join(listed, documents["doc_id"].eqNullSafe(listed["doc_id"]), how)
