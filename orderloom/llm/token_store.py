@@ -6,6 +6,7 @@ frames share one dictionary that is trained on id arrays. A store is a folder::
     dictionary.bin
     shards/<number>-<attempt>.bin   MAGIC, the dictionary's SHA-256, then frames by doc_id
     index/part-*.parquet            doc_id, start, n_tokens, shard, offset, length
+    ranges/part-*.parquet           for each shard, its first and last doc_id and its index file
     manifest.json                   the ids' type, the dictionary's SHA-256 and the totals
 
 A frame holds little-endian unsigned integers and a checksum. Every attempt of a task writes a shard
@@ -18,6 +19,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from itertools import chain, pairwise
 from typing import Self
 from urllib.parse import quote
@@ -60,10 +62,15 @@ class TokenStore:
         return cls(**json.loads(_read_file(f"{path}/manifest.json")) | {"path": path})
 
     def fetch(self, doc_id: int) -> np.ndarray:
-        """The ids of one document, or of the first that has this id. Raises KeyError if none."""
+        """The ids of one document, or of the first that has this id. Raises KeyError if none.
+
+        Only the index files whose range has the id are opened, however large the store is.
+        """
         system, folder = _locate(f"{self.path}/index")
-        entries = pq.read_table(folder, filesystem=system, filters=pc.field("doc_id") == doc_id)
-        if not len(entries):
+        in_range = (pc.field("first_id") <= doc_id) & (pc.field("last_id") >= doc_id)
+        names = self._ranges.filter(in_range)["file"].unique().to_pylist()
+        parts, is_wanted = [f"{folder}/{name}" for name in names], pc.field("doc_id") == doc_id
+        if not parts or not (entries := pq.read_table(parts, filesystem=system, filters=is_wanted)):
             raise KeyError(doc_id)
         [entry] = entries.sort_by("start")[:1].to_batches()
         return self.read_run(entry, self.decompressor()).values.to_numpy()
@@ -91,6 +98,11 @@ class TokenStore:
         offsets = offsets_of([len(each) for each in arrays]) // ids.itemsize
         return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
 
+    @cached_property
+    def _ranges(self) -> pa.Table:
+        system, folder = _locate(f"{self.path}/ranges")
+        return pq.read_table(folder, filesystem=system)
+
 
 def write_token_store(
     tokens: DataFrame,
@@ -146,6 +158,7 @@ def write_token_store(
     with system.open_output_stream(f"{folder}/dictionary.bin") as file:
         file.write(dictionary)
     totals = _write_index(_write_shards(frames, path, MAGIC + digest.digest()), path)
+    _write_ranges(spark, path)
     store = TokenStore(path, id_type, digest.hexdigest(), *totals)
     files.create_text(spark, f"{path}/manifest.json", json.dumps(asdict(store)))
     return store
@@ -158,7 +171,7 @@ def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None =
     written with another dictionary, fails the job.
     """
     store = TokenStore.open(files.qualified(spark, path))
-    index = spark.read.parquet(files.escape_glob(f"{store.path}/index"))
+    index = _read_index(spark, store.path)
     entries = index if wanted is None else matching(index, wanted, "doc_id")
 
     @F.arrow_udf("array<int>")
@@ -236,6 +249,16 @@ def _write_index(entries: DataFrame, path: str) -> tuple[int, int, int]:
     return tuple(shards.agg(F.count("*"), *totals).first())
 
 
+def _write_ranges(spark: SparkSession, path: str) -> None:
+    parts = _read_index(spark, path).groupBy("shard", F.col("_metadata.file_name").alias("file"))
+    ranges = parts.agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    ranges.write.parquet(f"{path}/ranges")
+
+
+def _read_index(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(files.escape_glob(f"{path}/index"))
+
+
 def _adjacent_runs(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut sorted entries into runs that one read of bounded size can fetch."""
     offsets, lengths = entries["offset"].to_numpy(), entries["length"].to_numpy()

@@ -65,6 +65,16 @@ def test_each_frame_stands_alone_and_gains_from_the_dictionary(store, lists):
     assert sum(map(len, frames)) < 0.6 * sum(len(zstandard.compress(each)) for each in arrays)
 
 
+def test_a_fetch_opens_only_the_index_file_of_its_range(store, lists):
+    parts = Path(store.path.removeprefix("file:"), "index").glob("*.parquet")
+    others = [part for part in parts if 700 not in pq.read_table(part)["doc_id"].to_pylist()]
+    assert others
+    for part in others:
+        # These files are corrupted on purpose.
+        part.write_bytes(b"not Parquet")
+    assert TokenStore.open(store.path).fetch(700).tolist() == lists[700]
+
+
 def test_damage_is_noticed(store):
     # The files are corrupted on purpose.
     folder = Path(store.path.removeprefix("file:"))
@@ -87,6 +97,7 @@ def test_odd_rows_and_wide_ids(spark, tmp_path):
         read_token_store(spark, store.path),
         [(None, 0, (5, 6)), (1, 2, ()), (2, 2, (70_000,)), (2, 3, (70_000,)), (3, 4, ())],
     )
+    assert [store.fetch(number).tolist() for number in (1, 2, 3)] == [[], [70_000], []]
     with pytest.raises(FileExistsError):
         write_token_store(tokens(spark, rows), store.path, 100_000)
     with pytest.raises((ValueError, PythonException), match="from 0 to 49999"):
@@ -94,3 +105,5 @@ def test_odd_rows_and_wide_ids(spark, tmp_path):
 
     empty = write_token_store(tokens(spark, []), str(tmp_path / "empty"), 50_000)
     assert rows_of(read_token_store(spark, empty.path)) == []
+    with pytest.raises(KeyError):
+        empty.fetch(1)
