@@ -24,8 +24,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     The longest rule wins, then the one with the longer host, and then ``block``.
 
     A null ``url``, or one without ``://``, has an empty host and path. Where no rule fits, as when
-    there are none, ``rule`` is null. Rows with the same id, null or not, host and path give one
-    row. A very long URL has no more expressions than the rules have shapes.
+    there are none, ``rule`` is null. Every row is judged by its own URL, so null and repeated ids
+    and rows pass through. A very long URL has no more expressions than the rules have shapes.
 
     Args:
         pages: Has ``page_id`` and ``url``. Other columns are ignored, and no rows give no rows.
@@ -56,14 +56,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     expressions = (
-        parsed.withColumn("suffix", F.explode_outer(_host_suffixes(shapes.hosts)))
-        .withColumn("prefix", F.explode_outer(_path_prefixes(shapes.paths, shapes.open_paths)))
-        .select(*parsed.columns, _digest("suffix", "prefix").alias("digest"))
+        parsed.withColumn("suffix", F.explode(_host_suffixes(shapes.hosts)))
+        .withColumn("prefix", F.explode(_path_prefixes(shapes.paths, shapes.open_paths)))
+        .select("host", "path", _digest("suffix", "prefix").alias("digest"))
         .withColumn("short_hash", _short_hash("digest"))
     )
-    hits = lookup(expressions, _rule_index(rules), "short_hash")
+    hits = lookup(expressions, _rule_index(rules), "short_hash", "inner")
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("decision"))
-    decided = hits.groupBy(*parsed.columns).agg(F.max(confirmed).alias("decision"))
+    decisions = hits.groupBy("host", "path").agg(F.max(confirmed).alias("decision"))
+    decided = lookup(parsed, decisions, ["host", "path"])
     verdict = F.coalesce("decision.verdict", F.lit(default))
     return decided.select(*parsed.columns, "decision.rule", verdict.alias("verdict"))
 

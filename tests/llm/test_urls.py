@@ -67,7 +67,7 @@ def test_odd_pages_and_rules(spark):
     pages = [(1, "http://a/"), (1, "http://a/"), (None, "http://b/")]
     rules = [("A", None, "block"), (None, "/", "block"), ("b", "/", None)]
     allowed = (None, "b", "/", None, "allow")
-    assert_rows(judged(spark, pages, rules), [(1, "a", "/", "a", "block"), allowed])
+    assert_rows(judged(spark, pages, rules), [(1, "a", "/", "a", "block")] * 2 + [allowed])
     assert_rows(judged(spark, pages[2:], []), [allowed])
     assert_rows(judged(spark, []), [])
     with pytest.raises(ValueError, match="maybe"):
