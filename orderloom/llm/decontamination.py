@@ -6,8 +6,8 @@ that contains the item has one of those hashes too, however long the document is
 
 What k must be, and how high a sketch reaches, depends on the item's size. So the items are
 partitioned by size, and each partition has a k and a ceiling of its own. A document is sketched for
-each partition that it is long enough for, by keeping its hashes up to the ceiling: the longer the
-items, the sparser the sketch. Pairs whose sketches meet are verified on the shingles themselves.
+each partition by keeping its hashes up to the ceiling: the longer the items, the sparser the
+sketch. Pairs whose sketches meet are verified on the shingles themselves.
 """
 
 import math
@@ -120,20 +120,19 @@ def _item_sketches(items: DataFrame, min_containment: float) -> DataFrame:
     hardly_misses = math.ceil(math.log(MISS_CHANCE, max(1 - min_containment, MISS_CHANCE)))
     hashes = F.least(never_misses, F.when(~F.col("has_stock"), hardly_misses))
     sketched = items.where(F.col("rank") <= hashes)
-    return sketched.select(partition.alias("partition"), "hash", "item_id", "needed")
+    return sketched.select(partition.alias("partition"), "hash", "item_id")
 
 
 def _document_sketches(documents: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     # There is one partition per power of two, so these are a few dozen rows at most.
-    limits = sketches.groupBy("partition").agg(F.max("hash"), F.min("needed")).collect()
+    limits = sketches.groupBy("partition").agg(F.max("hash")).collect()
     partitions = F.array(*(F.struct(*map(F.lit, row)) for row in limits))
-    partitions = partitions.cast("array<struct<partition: int, ceiling: long, shortest: long>>")
+    partitions = partitions.cast("array<struct<partition: int, ceiling: long>>")
     hashed = _with_words(documents, "doc_id").select(
         "doc_id", shingles("words", width, F.xxhash64).alias("hashes")
     )
-    reachable = hashed.select("*", F.inline(partitions)).where("size(hashes) >= shortest")
     # For a plain explode, Spark would compute the hashes a second time to test that there are any.
-    each = reachable.withColumn("hash", F.explode_outer("hashes"))
+    each = hashed.select("*", F.inline(partitions)).withColumn("hash", F.explode_outer("hashes"))
     return each.where("hash <= ceiling").select("doc_id", "partition", "hash")
 
 

@@ -65,6 +65,12 @@ def test_the_limit_itself_counts(spark):
     assert_rows(find_leaks(corpus, benchmark(spark, [(1, prose(1, 19))])), [(16, 1, 0.8)])
 
 
+def test_an_item_is_found_across_short_rows_of_one_document(spark):
+    words = prose(1, 40).split()
+    corpus = documents(spark, [(7, " ".join(words[at : at + 8])) for at in range(0, 36, 4)])
+    assert_rows(find_leaks(corpus, benchmark(spark, [(1, prose(1, 40))])), [(7, 1, 1.0)])
+
+
 def test_odd_rows_on_both_sides(spark):
     ending = prose(9004, 60_000)[-80:].partition(" ")[2]
     items = [(1, None), (2, "?"), (3, "Yes, no"), (4, ending), (4, ending), (None, prose(9008, 9))]
