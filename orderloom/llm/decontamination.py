@@ -52,14 +52,11 @@ def find_leaks(
     items = settled(_item_shingles(benchmark, shingle_words, min_containment))
     sketches = settled(_item_sketches(items, min_containment))
 
-    probes = screened(_document_sketches(documents, sketches, shingle_words), sketches, "hash")
+    probes = _document_sketches(documents, sketches, shingle_words)
     met = lookup(probes, sketches, ["hash", "partition"], "inner")
     candidates = settled(met.select("doc_id", "item_id").distinct())
 
-    suspects = _with_words(sifted(documents, candidates, "doc_id"), "doc_id")
-    held = suspects.select(
-        "doc_id", F.explode(shingles("words", shingle_words, _spelled)).alias("shingle")
-    )
+    held = _shingled(sifted(documents, candidates, "doc_id"), "doc_id", shingle_words).drop("hash")
     held = sifted(held, settled(items.select("shingle").distinct()), "shingle").distinct()
     sought = lookup(candidates, items, "item_id", "inner")
     found = lookup(sought, held, ["doc_id", "shingle"], "semi")
@@ -94,17 +91,13 @@ def _item_shingles(benchmark: DataFrame, width: int, min_containment: float) ->
 
     A stock phrase of the benchmark ranks last, or each document with it would meet all its items.
     """
-    items = _with_words(benchmark, "item_id").where(F.size("words") > 0)
-    run = F.explode(shingles("words", width, lambda words: words))
-    runs = items.select("item_id", run.alias("run")).distinct()
-    uses = runs.groupBy("run").agg((F.count("*") > _STOCK_PHRASE_ITEMS).alias("is_stock"))
+    runs = _shingled(benchmark, "item_id", width).distinct()
+    uses = runs.groupBy("shingle").agg((F.count("*") > _STOCK_PHRASE_ITEMS).alias("is_stock"))
     item = Window.partitionBy("item_id")
     size = F.count("*").over(item)
-    return lookup(runs, uses, "run").select(
-        "item_id",
-        _spelled(F.col("run")).alias("shingle"),
-        F.xxhash64("run").alias("hash"),
-        F.row_number().over(item.orderBy("is_stock", F.xxhash64("run"))).alias("rank"),
+    return lookup(runs, uses, "shingle").select(
+        *runs.columns,
+        F.row_number().over(item.orderBy("is_stock", "hash")).alias("rank"),
         F.bool_or("is_stock").over(item).alias("has_stock"),
         size.alias("size"),
         _needed(size, min_containment).alias("needed"),
@@ -128,20 +121,18 @@ def _document_sketches(documents: DataFrame, sketches: DataFrame, width: int) ->
     limits = sketches.groupBy("partition").agg(F.max("hash")).collect()
     partitions = F.array(*(F.struct(*map(F.lit, row)) for row in limits))
     partitions = partitions.cast("array<struct<partition: int, ceiling: long>>")
-    hashed = _with_words(documents, "doc_id").select(
-        "doc_id", shingles("words", width, F.xxhash64).alias("hashes")
-    )
-    # For a plain explode, Spark would compute the hashes a second time to test that there are any.
-    each = hashed.select("*", F.inline(partitions)).withColumn("hash", F.explode_outer("hashes"))
-    return each.where("hash <= ceiling").select("doc_id", "partition", "hash")
-
-
-def _with_words(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(key, plain_words(whole_text()).alias("words"))
-
-
-def _spelled(words: Column) -> Column:
-    return F.concat_ws(" ", words)
+    hashes = screened(_shingled(documents, "doc_id", width), sketches, "hash")
+    each = hashes.select("doc_id", "hash", F.inline(partitions))
+    return each.where("hash <= ceiling").drop("ceiling")
+
+
+def _shingled(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """The key with each ``shingle`` of its text, and the ``hash`` of that."""
+    worded = rows.select(key, plain_words(whole_text()).alias("words"))
+    runs = worded.select(key, F.inline(shingles("words", width)))
+    words = runs.columns[1:]
+    shingle = F.concat_ws(" ", *words).alias("shingle")
+    return runs.select(key, shingle, F.xxhash64(*words).alias("hash"))
 
 
 def _needed(size: Column, min_containment: float) -> Column:

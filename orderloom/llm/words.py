@@ -1,6 +1,5 @@
 """Column expressions on the letters, words and shingles of a text."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -17,7 +16,10 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def shingles(words: str, width: int, shape: Callable[[Column], Column]) -> Column:
-    """``shape`` of every run of ``width`` words. Fewer words than that make one shingle."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.transform(starts, lambda start: shape(F.slice(words, start, width)))
+def shingles(words: str, width: int) -> Column:
+    """Every run of ``width`` words, as a struct. Fewer words make one that is padded with nulls.
+
+    Spark compiles the zipping of shifted slices, whereas it would interpret a lambda for each run.
+    """
+    runs = F.greatest(F.size(words) - width + 1, F.lit(1))
+    return F.arrays_zip(*(F.slice(words, start + 1, runs) for start in range(width)))
