@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from orderloom.llm.feistel import Permutation
-from orderloom.llm.pii_formats import FORMATS
+from orderloom.llm.pii_formats import FORMATS, WORD_PART
 from orderloom.llm.steps import spread
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "stop": pa.int32()})
 _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 _SIGN_OF_A_VALUE = re.compile("[0-9@]")
-# A value is not part of a longer word or dotted number, though a time may follow it after a T.
+# A value is not part of a longer word or dotted number, though a time or an extension may follow.
 _VALUE = re.compile(
-    r"(?<!\w)(?!(?<=[0-9]\.)[0-9])(?:"
+    rf"(?<!{WORD_PART})(?!(?<=[0-9]\.)[0-9])(?:"
     + "|".join(f"({each.pattern})" for each in FORMATS)
-    + r")(?:(?!\w|(?<=[0-9])\.[0-9])|(?=T[0-9]{2}:))"
+    + rf")(?:(?!{WORD_PART}|(?<=[0-9])\.[0-9])|(?=T[0-9]{{2}}:)|(?<=[0-9])(?=x[0-9]))"
 )
 
 
@@ -36,7 +36,8 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     country code, the names in e-mail addresses, and calendar dates from 1900 to 2099, in figures or
     with an English, French, German or Spanish month. Separators stay, and check digits are made
     right again. A span has a ``kind``, and ``start`` and ``stop`` in code points of the new text,
-    from 0.
+    from 0. In scripts without blanks, such as Chinese, a value may touch the words around it, and
+    such characters ahead of an e-mail name in another script are taken for those words.
 
     Each row stands alone, so null and repeated ids and rows pass through. A null text stays null
     and an empty one empty, without spans. Texts of any length are searched in full. Other columns

@@ -12,6 +12,13 @@ from orderloom.llm.feistel import Permutation
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
+# Scripts that put no blank around a value: Thai, Lao, Burmese, Khmer, Chinese, Japanese, Korean.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u107f\u1780-\u17ff\u3000-\u9fff\uac00-\ud7ff"
+# A character that makes one word with a value that it touches.
+WORD_PART = rf"[^\W{_UNSPACED}]"
+_MAIL_NAME = rf"(?:{WORD_PART}[\w.%+-]{{0,63}}+|(?:(?!{WORD_PART})\w){{1,64}}+)"
+_MAIL_HOST = rf"(?:[\w-]{{1,63}}\.){{1,16}}(?:[^\W\d_{_UNSPACED}]{{2,63}}|[^\W\d_]{{2,63}})"
+
 # The names of the months.
 _ENGLISH = (
     "January February March April May June July August September October November December".split()
@@ -29,6 +36,8 @@ _SPANISH = (
 # The days whose English ordinal does not end in "th".
 _ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _ORDINAL_ENDING = "(?<=[0-9])(?:st|nd|rd|th)"
+# In French, only the first of a month has an ending.
+_STRAY_FRENCH_ENDING = "(?<=[0-9])(?<!^1)er"
 # A number or a month. Shorter words, such as "of" and "de", only join them.
 _DATE_FIELD = re.compile(r"[0-9]+|[^\W0-9]{3,}")
 # The parts of an IPv4 address that are written with one, two and three digits.
@@ -124,7 +133,8 @@ def _dates(
 
     def replace(written: str, permutation: Permutation) -> str | None:
         fields = dict(zip(order, _DATE_FIELD.findall(written), strict=True))
-        month = months.index(fields["m"]) + 1 if months else int(fields["m"])
+        names = [name.upper() for name in months] if fields["m"].isupper() else months
+        month = names.index(fields["m"]) + 1 if months else int(fields["m"])
         try:
             day = date(int(fields["y"]), month, int(fields["d"]))
         except ValueError:
@@ -134,9 +144,10 @@ def _dates(
         while (day := _other_day(day, permutation)).day < least_day:
             pass
         width = 1 if months else min(len(fields["m"]), len(fields["d"]))
-        month = months[day.month - 1] if months else f"{day.month:0{width}}"
+        month = names[day.month - 1] if months else f"{day.month:0{width}}"
         values = map({"y": str(day.year), "m": month, "d": f"{day.day:0{width}}"}.get, order)
         replaced = _DATE_FIELD.sub(lambda _: next(values), written)
+        replaced = re.sub(_STRAY_FRENCH_ENDING, "", replaced)
         return re.sub(_ORDINAL_ENDING, _ORDINAL_ENDINGS.get(day.day, "th"), replaced)
 
     return replace
@@ -189,15 +200,15 @@ def _iban_check(country: str, account: str) -> str:
 
 
 def _named_dates(layout: str, months: Sequence[str]) -> Format:
-    """The dates of a pattern with ``{d}``, ``{m}`` and ``{y}`` in it."""
-    order = "".join(re.findall("{([dmy])}", layout))
-    day, month = f"[0-9]{{1,2}}(?:{_ORDINAL_ENDING})?", f"(?:{'|'.join(months)})"
+    """The dates of a pattern with ``{d}``, ``{m}`` and ``{y}`` in it. Months may be in capitals."""
+    order, names = "".join(re.findall("{([dmy])}", layout)), "|".join(months)
+    day, month = f"[0-9]{{1,2}}(?:{_ORDINAL_ENDING})?", f"(?:{names}|{names.upper()})"
     return Format("date", layout.format(d=day, m=month, y="[0-9]{4}"), _dates(order, months))
 
 
 # Where several patterns match at one place, the first counts.
 FORMATS = (
-    Format("email", r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,16}[^\W\d_]{2,63}", _email),
+    Format("email", f"{_MAIL_NAME}@{_MAIL_HOST}", _email),
     Format("iban", "[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", _iban),
     Format("iban", "[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?", _iban),
     Format("card", "[0-9]{13,19}", _card),
@@ -207,6 +218,7 @@ FORMATS = (
     Format("ipv6", "(?i:[23f][0-9a-f]{3}(?:::?[0-9a-f]{1,4}){2,7})", _ipv6_address),
     Format("phone", r"(?:\+1[ .-]?)?\([0-9]{3}\)[ -]?[0-9]{3}[ .-][0-9]{4}", _phone),
     Format("phone", r"(?:\+1[ .-]?)?[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}", _phone),
+    Format("phone", r"\+1 ?[0-9]{3} [0-9]{3}[ -][0-9]{4}", _phone),
     Format("phone", r"\+[0-9](?:[ ()-]{0,2}[0-9]){7,14}", _phone),
     Format("date", "[0-9]{4}[/-][0-9]{2}[/-][0-9]{2}", _dates("ymd")),
     Format("date", r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}", _dates("dmy")),
@@ -215,7 +227,7 @@ FORMATS = (
     _named_dates("{d} (?:of )?{m},? {y}", _ENGLISH),
     _named_dates(r"{m}\.? {d},? {y}", _ENGLISH_SHORT),
     _named_dates("{d}[ /-]{m}[ /-]{y}", _ENGLISH_SHORT),
-    _named_dates("{d} {m} {y}", _FRENCH),
+    _named_dates("{d}(?:er)? {m} {y}", _FRENCH),
     _named_dates(r"{d}\. {m} {y}", _GERMAN),
     _named_dates("{d} de {m} de {y}", _SPANISH),
 )

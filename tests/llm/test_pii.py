@@ -38,11 +38,15 @@ VALUES = {
     "22nd of March, 1975": "date",
     "Oct. 3rd, 1990": "date",
     "17-Jan-2003": "date",
+    "17-JAN-2003": "date",
+    "FEBRUARY 29, 1984": "date",
+    "3. MÄRZ 1990": "date",
     "14 août 1989": "date",
     "3. März 1990": "date",
     "5 de mayo de 1962": "date",
     "Jane.Doe+x1@mail.example.com": "email",
     "größe.12@example.org": "email",
+    "用户@例子.测试": "email",
 }
 HARMLESS = [
     "4111111111111112",
@@ -102,6 +106,22 @@ def test_what_fails_validation_stays(text):
     assert rewrite(text, FORWARD) == (text, [])
 
 
+@pytest.mark.parametrize("word", ["号码", "です", "번호", "เลข"])
+def test_a_value_is_replaced_alike_in_scripts_without_blanks(word):
+    for value in filter(str.isascii, VALUES):
+        assert masked(word + value + word) == word + masked(value) + word
+
+
+def test_a_phone_number_ends_before_an_extension_or_a_date():
+    phone, day = "+1 212 555 0188", "2020-01-05"
+    assert masked(f"{phone}x12") == f"{masked(phone)}x12" != f"{phone}x12"
+    assert masked(f"{phone} {day}") == f"{masked(phone)} {masked(day)}"
+
+
+def test_the_first_of_a_french_month_is_a_date():
+    assert masked("1er mai 2020") == masked("1 mai 2020") != "1 mai 2020"
+
+
 def test_pseudonyms_pass_the_usual_checks():
     assert passes_luhn(masked("4111111111111111"))
     iban = masked("GB82WEST12345698765432")
