@@ -14,7 +14,8 @@ from orderloom.concurrency import for_each
 from orderloom.functions.dates import utc_date
 from orderloom.operators.combine import union_all
 from orderloom.operators.conform import typed
-from orderloom.operators.joins import lookup, matching, sifted, without
+from orderloom.operators.joins import lookup, matching, sifted
+from orderloom.operators.membership import KeySet
 from orderloom.schema import CUSTOMERS, ORDERS, TableSpec
 from orderloom.sources import archive
 from orderloom.storage.logged_table import LOGGED_FORMATS
@@ -43,7 +44,7 @@ def run_erasure(warehouse: Warehouse, cutoff: date) -> list[str]:
         customers, orders = (_every_row(warehouse, spec) for spec in (CUSTOMERS, ORDERS))
         worklist.append(lapsed_ids(customers, orders, cutoff))
     ids = worklist.read()
-    for_each(warehouse.spark, lambda table: _erase(table, ids), tables)
+    _erase(tables, ids)
     worklist.overwrite(ids.limit(0))
 
     leftovers = [folder for table in (*tables, worklist) for folder in table.unused_folders()]
@@ -79,18 +80,34 @@ def _every_row(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     return union_all(parts)
 
 
-def _erase(table: Table, ids: DataFrame) -> None:
-    table.recover()
-    remaining = rows = table.read()
-    doomed = []
-    for column, value in _id_values(rows).items():
-        erased = ids.where(F.col("column") == column).select(F.col("id").alias("_id"))
-        doomed.append(sifted(rows.select(value.alias("_id")), erased, "_id"))
-        remaining = without(remaining.withColumn("_id", value), erased, "_id").drop("_id")
-    if doomed and not union_all(doomed).isEmpty():
-        table.rewrite(remaining)
+def _erase(tables: list[Table], ids: DataFrame) -> None:
+    """The ids are looked for in all tables at once, and only those that hold any are rewritten."""
+
+    def held_ids(table: Table) -> DataFrame | None:
+        table.recover()
+        keys = _keys(rows := table.read())
+        return rows.select(F.explode(F.array(*keys))).dropna() if keys else None
+
+    def erase(table: Table) -> None:
+        table.delete(erased, *_keys(table.read()))
         logger.info("Erased rows from %s", table.path)
 
+    spark = ids.sparkSession
+    held = zip(tables, for_each(spark, held_ids, tables), strict=True)
+    searched, keys = zip(*((table, rows) for table, rows in held if rows is not None), strict=True)
+    with scratch_scope():
+        erased = KeySet.find(ids.select(_key(F.col("column"), F.col("id"))), *keys)
+        for_each(spark, erase, [searched[position] for position in erased.holders])
+
+
+def _keys(rows: DataFrame) -> list[Column]:
+    return [_key(F.lit(column), value) for column, value in _id_values(rows).items()]
+
+
+def _key(column: Column, value: Column) -> Column:
+    """An id counts only in its own column. The key of a null id is null."""
+    return F.concat(column, F.lit("="), value.cast("string"))
+
 
 def _id_values(rows: DataFrame) -> dict[str, Column]:
     """Each id that the rows have: as a column, or as a field of a delivered record."""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from orderloom.operators.joins import sifted, without
+from orderloom.operators.membership import KeySet
 from orderloom.storage import files
 from orderloom.storage.scratch import materialize, scratch_scope
 from orderloom.storage.table import Draft, Table, WriteId
@@ -62,6 +63,9 @@ class LoggedTable(Table):
             others = without(self.read(), rows.select(*key).distinct(), key)
             return self.rewrite(others.unionByName(rows), write_id)
 
+    def delete(self, doomed: KeySet, *keys: Column) -> None:
+        self.rewrite(doomed.dropped_from(self.read(), *keys))
+
     def _hand_over(self, writer: DataFrameWriter, write_id: WriteId | None) -> bool:
         once = {"txnAppId": write_id.writer, "txnVersion": write_id.batch} if write_id else {}
         writer.save(self.path, self.format, partitionBy=list(self.partition_by) or None, **once)

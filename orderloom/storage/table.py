@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from orderloom.functions.identifiers import quoted
 from orderloom.operators.combine import union_all
 from orderloom.operators.joins import sifted, without
+from orderloom.operators.membership import KeySet
 from orderloom.operators.skew import input_bytes
 from orderloom.storage import files
 from orderloom.storage.commits import WHOLE_FOLDER, Commit, CommittedFolder
@@ -27,6 +28,8 @@ RANGE_BYTES = 128 << 20
 MAX_RANGES = 1 << 16
 SMALL_FILE_BYTES = 8 << 20
 MAX_SMALL_FILES = 32
+# A task may spread its rows over so many ranges. With more, its files would be too small.
+MAX_RANGES_PER_TASK = 16
 
 # A table is laid out anew when it has grown by this factor, so each row is moved only a few times.
 _OUTGROWN = 4
@@ -135,7 +138,8 @@ class Table:
         Both parts last as long as the current ``scratch_scope``.
         """
         layout, folder = self._new_layout(rows), self._folder.new_draft()
-        _save(rows.withColumn(_IS_SET_ASIDE, set_aside), layout, folder, [_IS_SET_ASIDE])
+        marked = rows.withColumn(_IS_SET_ASIDE, set_aside)
+        _save(_gathered(marked, layout), layout, folder, [_IS_SET_ASIDE])
         kept, others = (f"{folder}/{_IS_SET_ASIDE}={side}" for side in ("false", "true"))
         for side in (kept, others):
             if not files.exists(self.spark, side):
@@ -188,6 +192,12 @@ class Table:
                 self._tidy([])
         return True
 
+    def delete(self, doomed: KeySet, *keys: Column) -> None:
+        """Remove the rows in which any of the keys is doomed. The others stay in their ranges."""
+        self.recover()
+        layout, kept = _layout(self._latest()), doomed.dropped_from(self.read(), *keys)
+        self._write(kept, layout, [WHOLE_FOLDER], gather=_scatters(doomed, layout))
+
     def compact(self) -> None:
         """Lay the rows out anew, in as many ranges as the table's size calls for."""
         self.rewrite(self.read())
@@ -225,16 +235,21 @@ class Table:
             )
         return rows if rows.columns == stored.names else rows.select(*map(quoted, stored.names))
 
-    def _drafted(self, rows: DataFrame, layout: _Layout) -> str:
-        draft = self._folder.new_draft()
-        _save(self._checked(rows, layout.columns), layout, draft)
+    def _drafted(self, rows: DataFrame, layout: _Layout, gather: bool = True) -> str:
+        draft, rows = self._folder.new_draft(), self._checked(rows, layout.columns)
+        _save(_gathered(rows, layout) if gather else rows, layout, draft)
         return draft
 
     def _write(
-        self, rows: DataFrame, layout: _Layout, replaces: list[str], write_id: WriteId | None = None
+        self,
+        rows: DataFrame,
+        layout: _Layout,
+        replaces: list[str],
+        write_id: WriteId | None = None,
+        gather: bool = True,
     ) -> None:
         with scratch_scope():
-            self._commit(self._drafted(rows, layout), layout, replaces, write_id)
+            self._commit(self._drafted(rows, layout, gather), layout, replaces, write_id)
 
     def _commit(
         self, draft: str, layout: _Layout, replaces: list[str], write_id: WriteId | None
@@ -289,13 +304,26 @@ def _layout(commit: Commit) -> _Layout:
     return _Layout(**commit.notes)
 
 
+def _scatters(dropped: KeySet, layout: _Layout) -> bool:
+    """Whether dropping these keys can leave a task with the rows of too many ranges."""
+    return layout.ranges > MAX_RANGES_PER_TASK and dropped.moves_rows
+
+
+def _gathered(rows: DataFrame, layout: _Layout) -> DataFrame:
+    """Shuffle the rows of each range together, so that they make few files."""
+    if layout.ranges == 1:
+        return rows
+    # Unlike a repartition, this lets Spark share the range of a hot key among tasks.
+    gathered = rows.withColumn(RANGE_COLUMN, layout.range).hint("rebalance", RANGE_COLUMN)
+    return gathered.drop(RANGE_COLUMN)
+
+
 def _save(rows: DataFrame, layout: _Layout, path: str, split_by: Sequence[str] = ()) -> None:
     folders = [*split_by, *layout.partition_by]
     if layout.ranges > 1:
         folders.insert(len(split_by), RANGE_COLUMN)
-        # Unlike a repartition, this lets Spark share the range of a hot key among tasks.
-        gathered = rows.withColumn(RANGE_COLUMN, layout.range).hint("rebalance", RANGE_COLUMN)
-        rows = gathered.sortWithinPartitions(*folders, layout.range_key)
+        ranged = rows.withColumn(RANGE_COLUMN, layout.range)
+        rows = ranged.sortWithinPartitions(*folders, layout.range_key)
     writer = rows.write.format(layout.format).partitionBy(*folders)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(path)
 
