@@ -3,6 +3,9 @@
 The path is a plain folder of files with exactly the current rows, so any tool can read it. A large
 table with a ``range_key`` has a subfolder for each hash range of that column. Reading or replacing
 the rows of a few keys then touches only their ranges. A table has one writer at a time.
+
+An overwrite does not shuffle a large table: every task writes its own rows to a few ranges. If the
+table calls for many more, it gets them when it is first appended to or updated.
 """
 
 import math
@@ -34,6 +37,7 @@ MAX_RANGES_PER_TASK = 16
 # A table is laid out anew when it has grown by this factor, so each row is moved only a few times.
 _OUTGROWN = 4
 _IS_SET_ASIDE = "is_set_aside"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
 class SchemaMismatchError(ValueError):
@@ -129,7 +133,8 @@ class Table:
         """Replace all rows. Returns False if ``write_id`` shows that this was done before."""
         if self.has_taken(write_id):
             return False
-        self._write(rows, self._new_layout(rows), [WHOLE_FOLDER], write_id)
+        layout = self._new_layout(rows)
+        self._write(rows, layout, [WHOLE_FOLDER], write_id, gather=_are_few(rows, layout))
         return True
 
     def draft(self, rows: DataFrame, set_aside: Column, write_id: WriteId | None = None) -> Draft:
@@ -139,7 +144,9 @@ class Table:
         """
         layout, folder = self._new_layout(rows), self._folder.new_draft()
         marked = rows.withColumn(_IS_SET_ASIDE, set_aside)
-        _save(_gathered(marked, layout), layout, folder, [_IS_SET_ASIDE])
+        if _are_few(rows, layout):
+            marked = _gathered(marked, layout)
+        _save(marked, layout, folder, [_IS_SET_ASIDE])
         kept, others = (f"{folder}/{_IS_SET_ASIDE}={side}" for side in ("false", "true"))
         for side in (kept, others):
             if not files.exists(self.spark, side):
@@ -226,7 +233,9 @@ class Table:
         commit, schema = self._folder.latest(), rows.schema.jsonValue()
         taken = _layout(commit).last_batches if commit else {}
         layout = _Layout(self.format, schema, list(self.partition_by), self.range_key, 1, taken)
-        return layout.sized_for(input_bytes(rows)) if self.range_key else layout
+        if not self.range_key:
+            return layout
+        return layout.sized_for(min(input_bytes(rows), MAX_RANGES_PER_TASK * RANGE_BYTES))
 
     def _checked(self, rows: DataFrame, stored: StructType) -> DataFrame:
         if _column_types(stored) != _column_types(rows.schema):
@@ -304,6 +313,11 @@ def _layout(commit: Commit) -> _Layout:
     return _Layout(**commit.notes)
 
 
+def _are_few(rows: DataFrame, layout: _Layout) -> bool:
+    """Whether all the rows together would give each of several ranges only a small file."""
+    return layout.ranges > 1 and input_bytes(rows) < layout.ranges * SMALL_FILE_BYTES
+
+
 def _scatters(dropped: KeySet, layout: _Layout) -> bool:
     """Whether dropping these keys can leave a task with the rows of too many ranges."""
     return layout.ranges > MAX_RANGES_PER_TASK and dropped.moves_rows
@@ -325,6 +339,9 @@ def _save(rows: DataFrame, layout: _Layout, path: str, split_by: Sequence[str] =
         ranged = rows.withColumn(RANGE_COLUMN, layout.range)
         rows = ranged.sortWithinPartitions(*folders, layout.range_key)
     writer = rows.write.format(layout.format).partitionBy(*folders)
+    if layout.format == "parquet":
+        # Spark's default, Snappy, hardly shrinks ids and other text without long repeats.
+        writer.option("compression", rows.sparkSession.conf.get(_CODEC_SETTING, "zstd"))
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(path)
 
 

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -92,3 +93,21 @@ def test_an_erasure_shuffles_ids_but_not_the_tables(warehouse, configure, writes
     assert range_count(warehouse.conformed(ORDERS)) > 1
     for table in (warehouse.landing(CUSTOMERS), warehouse.conformed(ORDERS)):
         assert_rows(table.read().select("customer_id"), [(str(n),) for n in range(181, ROWS)])
+
+
+def test_conforming_again_fills_the_ranges_without_a_shuffle(spark, warehouse, writes):
+    load(warehouse, [ORDERS])
+    run_conform(warehouse, [ORDERS])
+    orders, wanted = warehouse.conformed(ORDERS), spark.sql("SELECT '7' AS order_id")
+    assert times_shuffled(writes, "order_id", into="/conformed/") == 0
+    assert range_count(orders) > 1 and orders.read().count() == ROWS
+    assert_rows(orders.read_matching(wanted, "order_id").select("customer_id"), [("7",)])
+
+
+@pytest.mark.parametrize("chosen", [None, "SNAPPY"])
+def test_tables_take_zstandard_unless_the_session_chooses(spark, warehouse, configure, chosen):
+    configure({"spark.sql.parquet.compression.codec": chosen} if chosen else {})
+    table = warehouse.star("numbers")
+    table.overwrite(spark.range(0, ROWS, 1, 1))
+    [file] = data_files(table)
+    assert pq.read_metadata(file).row_group(0).column(0).compression == (chosen or "ZSTD")
