@@ -21,7 +21,7 @@ from orderloom.functions.identifiers import quoted
 from orderloom.operators.combine import union_all
 from orderloom.operators.joins import sifted, without
 from orderloom.operators.membership import KeySet
-from orderloom.operators.skew import input_bytes
+from orderloom.operators.skew import input_bytes, is_small
 from orderloom.storage import files
 from orderloom.storage.commits import WHOLE_FOLDER, Commit, CommittedFolder
 from orderloom.storage.scratch import materialize_counted, scratch_scope
@@ -194,8 +194,8 @@ class Table:
             rows, count = materialize_counted(self._checked(rows, _layout(commit).columns))
             if count:
                 folders = self._folders_of(commit, rows, key)
-                others = without(self._scan(commit, folders), rows.select(*key).distinct(), key)
-                self._write(others.unionByName(rows), _layout(commit), folders, write_id)
+                merged = self._merged(commit, folders, rows, key)
+                self._write(merged, _layout(commit), folders, write_id, gather=False)
                 self._tidy([])
         return True
 
@@ -244,6 +244,27 @@ class Table:
             )
         return rows if rows.columns == stored.names else rows.select(*map(quoted, stored.names))
 
+    def _merged(
+        self, commit: Commit, folders: list[str], rows: DataFrame, key: Sequence[str]
+    ) -> DataFrame:
+        """The new rows, and those rows of the folders that they do not replace.
+
+        The latter are in their ranges already, and are gathered only if their files are too many.
+        """
+        layout, stored = _layout(commit), self._scan(commit, folders)
+        ranges = layout.ranges if WHOLE_FOLDER in folders else len(folders)
+        is_scattered = len(stored.inputFiles()) > ranges * MAX_SMALL_FILES
+        if is_small(keys := rows.select(*key).distinct()):
+            others = without(stored, keys, key)
+        else:
+            whole_key = F.struct(*key)
+            replaced = KeySet.find(rows.select(whole_key), stored.select(whole_key))
+            others = replaced.dropped_from(stored, whole_key)
+            is_scattered |= _scatters(replaced, layout)
+        if is_scattered:
+            return _gathered(others.unionByName(rows), layout)
+        return others.unionByName(_gathered(rows, layout))
+
     def _drafted(self, rows: DataFrame, layout: _Layout, gather: bool = True) -> str:
         draft, rows = self._folder.new_draft(), self._checked(rows, layout.columns)
         _save(_gathered(rows, layout) if gather else rows, layout, draft)

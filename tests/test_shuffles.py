@@ -111,3 +111,29 @@ def test_tables_take_zstandard_unless_the_session_chooses(spark, warehouse, conf
     table.overwrite(spark.range(0, ROWS, 1, 1))
     [file] = data_files(table)
     assert pq.read_metadata(file).row_group(0).column(0).compression == (chosen or "ZSTD")
+
+
+@pytest.mark.parametrize("key", [["order_id"], ["order_id", "part"]])
+def test_a_large_upsert_shuffles_only_the_new_rows(spark, warehouse, configure, writes, key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1500"})
+    rows = spark.range(3000).selectExpr(
+        "md5(string(nullif(id, 0))) AS order_id", "nullif(id % 3, 0) AS part", "id AS amount"
+    )
+    changed = rows.where("amount % 2 = 0").withColumn("amount", -F.col("amount"))
+    table = warehouse.star("amounts")
+    table.overwrite(rows.union(rows))
+    writes.clear()
+    table.upsert(changed, key)
+    assert times_shuffled(writes, "amount") == 1
+    expected = [(-n,) for n in range(0, 3000, 2)] + [(n,) for n in range(1, 3000, 2)] * 2
+    assert_rows(table.read().select("amount"), expected)
+
+
+def test_upserts_do_not_pile_up_files(spark, warehouse, configure, monkeypatch):
+    load(warehouse, [ORDERS])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    monkeypatch.setattr("orderloom.storage.table.MAX_SMALL_FILES", 1)
+    orders = warehouse.conformed(ORDERS)
+    assert len(data_files(orders)) > range_count(orders)
+    orders.upsert(orders.read().where("order_id LIKE '1%'"), ["order_id"])
+    assert len(data_files(orders)) == range_count(orders) and orders.read().count() == ROWS
