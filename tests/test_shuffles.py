@@ -9,9 +9,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderloom.operators.membership import KeySet
+from orderloom.plans.changes import report_changes
 from orderloom.plans.conform import run_conform
 from orderloom.plans.erasure import run_erasure
 from orderloom.plans.ingest import land
+from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS
+from orderloom.plans.transform import run_transform
 from orderloom.schema import CUSTOMERS, ORDERS
 from tests.compare import assert_rows, data_files, physical_plan
 
@@ -137,3 +140,14 @@ def test_upserts_do_not_pile_up_files(spark, warehouse, configure, monkeypatch):
     assert len(data_files(orders)) > range_count(orders)
     orders.upsert(orders.read().where("order_id LIKE '1%'"), ["order_id"])
     assert len(data_files(orders)) == range_count(orders) and orders.read().count() == ROWS
+
+
+def test_finished_facts_are_stored_and_compared_without_a_shuffle(warehouse, writes):
+    load(warehouse, list({*ITEM_FACTS.inputs, *ORDER_FACTS.inputs}))
+    run_transform(warehouse, [ITEM_FACTS, ORDER_FACTS])
+    assert report_changes(warehouse, warehouse).read().isEmpty()
+    for facts in (ITEM_FACTS, ORDER_FACTS):
+        stored = warehouse.star(facts.name)
+        assert range_count(stored) > 1 and stored.read().count() == ROWS
+        [shuffles] = (plan for path, plan in writes if f"/_{facts.name}/" in path)
+        assert not any(map(set(stored.read().columns).issubset, shuffles))
