@@ -14,8 +14,10 @@ from orderloom.plans.conform import run_conform
 from orderloom.plans.erasure import run_erasure
 from orderloom.plans.ingest import land
 from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS
-from orderloom.plans.transform import run_transform
+from orderloom.plans.transform import restore_names, run_transform
+from orderloom.plans.updates import update_facts
 from orderloom.schema import CUSTOMERS, ORDERS
+from tests import samples
 from tests.compare import assert_rows, data_files, physical_plan
 
 ROWS = 300
@@ -151,3 +153,21 @@ def test_finished_facts_are_stored_and_compared_without_a_shuffle(warehouse, wri
         assert range_count(stored) > 1 and stored.read().count() == ROWS
         [shuffles] = (plan for path, plan in writes if f"/_{facts.name}/" in path)
         assert not any(map(set(stored.read().columns).issubset, shuffles))
+
+
+def test_an_update_does_not_shuffle_the_other_orders_facts(
+    spark, warehouse, configure, monkeypatch
+):
+    load(warehouse, ORDER_FACTS.inputs)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    run_transform(warehouse, [ORDER_FACTS])
+    monkeypatch.setattr("orderloom.storage.table.RANGE_BYTES", 1 << 30)
+    extract = samples.update_table([(1, "2023-01-05", "7", "7", "shipped")])
+    update_facts(warehouse, spark.createDataFrame(extract), [ORDER_FACTS])
+
+    facts = warehouse.star(ORDER_FACTS.name)
+    assert ["7"] in [pq.read_table(file)["order_id"].to_pylist() for file in data_files(facts)]
+    [name] = restore_names(warehouse)
+    expected = [(str(n), "shipped" if n == 7 else str(n)) for n in range(ROWS)]
+    for rows in (spark.table(name), spark.read.parquet(facts.path)):
+        assert_rows(rows.select("order_id", "order_status"), expected)
