@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from orderloom.concurrency import for_each
 from orderloom.functions.ordering import nulls_last
-from orderloom.operators.joins import lookup, sifted
+from orderloom.operators.joins import lookup, sifted, sparse_lookup
+from orderloom.operators.skew import is_small
 from orderloom.plans import star
 from orderloom.plans.transform import register
 from orderloom.quality import links
@@ -76,8 +77,9 @@ def repaired(rows: DataFrame, spec: TableSpec, repairs: DataFrame) -> DataFrame:
     for link in (link for link in links.LINKS if link.child is spec):
         is_own = (F.col("child_table") == spec.name) & (F.col("parent_table") == link.parent.name)
         own = repairs.where(is_own).select(F.col("orphan_key").alias(link.column), "parent_key")
+        found = sparse_lookup(rows, own if is_small(own) else materialize(own), link.column)
         key = F.coalesce("parent_key", link.column)
-        rows = lookup(rows, own, link.column).withColumn(link.column, key).drop("parent_key")
+        rows = found.withColumn(link.column, key).drop("parent_key")
     return rows.select(*spec.columns)
 
 
@@ -85,31 +87,45 @@ def one_per_key(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]
     """The best row of each key, and all other rows with a ``reason``.
 
     The best has the fewest nulls, and then the smallest values from left to right, null last.
+    Only rows whose key's hash is repeated are compared. Of the others, just that hash is shuffled.
     """
     [key] = spec.natural_key
     nulls = reduce(add, (F.isnull(name).cast("int") for name in spec.columns))
     best = F.min(F.struct(nulls, nulls_last(*spec.columns).alias("row")))["row"].alias("best")
-    groups = rows.groupBy(key).agg(best, (F.count("*") > 1).alias("is_contested"))
-    winners = materialize(groups.select(*(f"best.{name}" for name in spec.columns), "is_contested"))
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1"))
+    unrivalled = sparse_lookup(hashed, repeated, "_hash").where("count IS NULL")
 
-    contested = winners.where("is_contested").drop("is_contested")
-    losers = sifted(rows, contested, key).exceptAll(contested)
-    return winners.drop("is_contested"), losers.withColumn("reason", F.lit(f"{key} repeated"))
+    rivals = materialize(sifted(hashed, repeated, "_hash").select(*spec.columns))
+    groups = rivals.groupBy(key).agg(best)
+    winners = materialize(groups.select(*(f"best.{name}" for name in spec.columns)))
+    losers = rivals.exceptAll(winners).withColumn("reason", F.lit(f"{key} repeated"))
+    return unrivalled.select(*spec.columns).unionByName(winners), losers
 
 
 def items_with_dimensions(warehouse: Warehouse) -> DataFrame:
-    """Each clean item fact, joined to the other four clean tables without any fan-out."""
+    """Each clean item fact, joined to the other four clean tables without any fan-out.
+
+    A clean order has one customer, who is looked up once for the order and not for each item. The
+    orders come last, so that their columns never pass through a shuffle of the items.
+    """
 
     def stored(table: star.StarTable, *columns: str) -> DataFrame:
         return warehouse.clean(table.name).read().select(*columns)
 
-    ids = ("order_id", "order_item_id", "customer_id", "seller_id", "product_id")
-    outcome = ("order_status", "avg_review_score", "total_payment")
-    rows = stored(star.ITEM_FACTS, *ids, "price", "product_weight_g")
-    rows = lookup(rows, stored(star.ORDER_FACTS, "order_id", *outcome), "order_id")
-    names = stored(star.PRODUCT_DIMENSION, "product_id", "product_category_name_english")
-    rows = lookup(rows, names, "product_id")
-    for role, table in (("customer", star.CUSTOMER_DIMENSION), ("seller", star.SELLER_DIMENSION)):
+    def placed(rows: DataFrame, role: str, table: star.StarTable) -> DataFrame:
         places = stored(table, f"{role}_id", *star.COORDINATES)
-        rows = lookup(rows, places.toDF(f"{role}_id", f"{role}_lat", f"{role}_lng"), f"{role}_id")
-    return rows
+        return lookup(rows, places.toDF(f"{role}_id", f"{role}_lat", f"{role}_lng"), f"{role}_id")
+
+    item = ("order_id", "order_item_id")
+    sale = ("seller_id", "product_id", "price", "product_weight_g")
+    outcome = ("order_status", "avg_review_score", "total_payment")
+    category = "product_category_name_english"
+    positions = ("customer_lat", "customer_lng", "seller_lat", "seller_lng")
+
+    names = stored(star.PRODUCT_DIMENSION, "product_id", category)
+    items = lookup(stored(star.ITEM_FACTS, *item, *sale), names, "product_id")
+    items = placed(items, "seller", star.SELLER_DIMENSION)
+    orders = stored(star.ORDER_FACTS, "order_id", "customer_id", *outcome)
+    rows = lookup(items, placed(orders, "customer", star.CUSTOMER_DIMENSION), "order_id")
+    return rows.select(*item, "customer_id", *sale, *outcome, category, *positions)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.membership import KeySet
 from orderloom.plans.changes import report_changes
+from orderloom.plans.clean_star import one_per_key
 from orderloom.plans.conform import run_conform
 from orderloom.plans.erasure import run_erasure
 from orderloom.plans.ingest import land
@@ -171,3 +172,15 @@ def test_an_update_does_not_shuffle_the_other_orders_facts(
     expected = [(str(n), "shipped" if n == 7 else str(n)) for n in range(ROWS)]
     for rows in (spark.table(name), spark.read.parquet(facts.path)):
         assert_rows(rows.select("order_id", "order_status"), expected)
+
+
+def test_only_rows_with_a_repeated_key_are_set_apart_to_compete(warehouse, configure, writes):
+    load(warehouse, [ORDERS])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    orders = warehouse.conformed(ORDERS).read().select(*ORDERS.columns)
+    rival = orders.where("order_id = '7'").withColumn("order_status", F.lit("shipped"))
+    writes.clear()
+    winners, losers = one_per_key(orders.union(rival).union(rival), ORDERS)
+    assert max(warehouse.spark.read.parquet(path).count() for path, _ in writes) == 3
+    assert_rows(winners.select("order_status"), [(str(n),) for n in range(ROWS)])
+    assert_rows(losers.select("order_status"), [("shipped",)] * 2)
