@@ -18,6 +18,7 @@ from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS
 from orderloom.plans.transform import restore_names, run_transform
 from orderloom.plans.updates import update_facts
 from orderloom.schema import CUSTOMERS, ORDERS
+from orderloom.storage.table import WriteId
 from tests import samples
 from tests.compare import assert_rows, data_files, physical_plan
 
@@ -184,3 +185,12 @@ def test_only_rows_with_a_repeated_key_are_set_apart_to_compete(warehouse, confi
     assert max(warehouse.spark.read.parquet(path).count() for path, _ in writes) == 3
     assert_rows(winners.select("order_status"), [(str(n),) for n in range(ROWS)])
     assert_rows(losers.select("order_status"), [("shipped",)] * 2)
+
+
+def test_a_resumed_transform_does_not_shuffle_by_range(spark, warehouse, writes):
+    load(warehouse, ITEM_FACTS.inputs)
+    with samples.failing_writes("star/fact_order_items"):
+        run_transform(warehouse, [ITEM_FACTS], WriteId("refresh"))
+    [name] = run_transform(warehouse, [ITEM_FACTS], WriteId("refresh"))
+    assert times_shuffled(writes, "key_range", into="/star/") == 0
+    assert range_count(warehouse.star(ITEM_FACTS.name)) > 1 and spark.table(name).count() == ROWS
