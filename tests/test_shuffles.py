@@ -18,7 +18,7 @@ from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS
 from orderloom.plans.transform import restore_names, run_transform
 from orderloom.plans.updates import update_facts
 from orderloom.schema import CUSTOMERS, ORDERS
-from orderloom.storage.table import WriteId
+from orderloom.storage.table import MAX_RANGES_PER_TASK, WriteId
 from tests import samples
 from tests.compare import assert_rows, data_files, physical_plan
 
@@ -194,3 +194,14 @@ def test_a_resumed_transform_does_not_shuffle_by_range(spark, warehouse, writes)
     [name] = run_transform(warehouse, [ITEM_FACTS], WriteId("refresh"))
     assert times_shuffled(writes, "key_range", into="/star/") == 0
     assert range_count(warehouse.star(ITEM_FACTS.name)) > 1 and spark.table(name).count() == ROWS
+
+
+def test_a_huge_table_is_published_in_few_ranges_and_refined_when_changed(spark, warehouse, writes):
+    table, rows = warehouse.star("numbers"), spark.range(0, 20_000, 1, 2)
+    rows = rows.selectExpr("md5(string(id)) AS order_id")
+    table.overwrite(rows)
+    assert times_shuffled(writes, "order_id") == 0
+    assert len(data_files(table)) == 2 * range_count(table) == 2 * MAX_RANGES_PER_TASK
+    table.append(rows.limit(1))
+    assert len(data_files(table)) == range_count(table) > MAX_RANGES_PER_TASK
+    assert table.read().count() == 20_001
