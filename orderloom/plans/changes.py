@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from orderloom.concurrency import for_each
 from orderloom.functions.amounts import finite
 from orderloom.functions.ordering import nulls_last
+from orderloom.functions.packing import packed, unpacked
 from orderloom.operators.combine import union_all
 from orderloom.operators.joins import sifted
+from orderloom.operators.skew import CROWD
 from orderloom.plans.star import ITEM_FACTS, ORDER_FACTS, StarTable
 from orderloom.storage.scratch import materialize, scratch_scope
 from orderloom.storage.table import Table
@@ -15,6 +17,7 @@ from orderloom.storage.warehouse import Layer, Warehouse
 
 # Sums of the same amounts in another order differ by far less than this share.
 _ROUNDING = 1e-9
+_COMPARED_ROWS_PER_TASK = 50_000
 
 
 def report_changes(later: Warehouse, earlier: Warehouse) -> Table:
@@ -43,6 +46,8 @@ def changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
     exact = [name for name in before.columns if name not in ("order_id", *totals)]
     sides = {False: before, True: after}
     rows = union_all(side.withColumn("is_later", F.lit(later)) for later, side in sides.items())
+    ids = ["order_id"] if ("order_id", "string") in rows.dtypes else []
+    rows = packed(rows, ids)
 
     signed_hash = _hash(*exact).cast("decimal(20, 0)") * F.expr("if(is_later, 1, -1)")
     moved = F.array(*(F.when(_has_moved(name), name) for name in totals)).cast("array<string>")
@@ -55,9 +60,9 @@ def changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
     changed = materialize(orders.where("balance != 0 OR size(totals) > 0"))
 
     on_both_sides = F.expr("rows_before > 0 AND rows_after > 0")
-    columns = _changed_columns(sifted(rows, changed.where(on_both_sides), "order_id"), exact)
+    columns = _changed_columns(_rows_to_compare(rows, changed.where(on_both_sides)), exact)
     names = F.sort_array(F.concat("totals", F.coalesce("columns", F.array())))
-    return changed.join(columns, "order_id", "left").select(
+    return unpacked(changed.join(columns, "order_id", "left"), ids).select(
         "order_id",
         "rows_before",
         "rows_after",
@@ -65,6 +70,18 @@ def changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _rows_to_compare(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of these orders, gathered by order so that their values need no shuffle one by one.
+
+    If an order is too crowded for one task, they are left for the values to be spread instead.
+    """
+    picked, size = sifted(rows, orders, "order_id"), F.col("rows_before") + F.col("rows_after")
+    total, largest = orders.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    if largest > CROWD:
+        return picked
+    return picked.repartition(2 + total // _COMPARED_ROWS_PER_TASK, "order_id")
+
+
 def _changed_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
     """For each order, the ``columns`` that have a value on one side only."""
     cells = (F.struct(F.lit(name).alias("name"), _hash(name).alias("value")) for name in columns)

@@ -278,7 +278,8 @@ def merge_deliveries(
 
 def _store_facts(source: Warehouse, target: Warehouse, facts: Iterable[star.StarTable]) -> None:
     def store(table: star.StarTable) -> None:
-        target.star(table.name).overwrite(table.build(lambda spec: source.conformed(spec).read()))
+        rows = table.build_to_store(lambda spec: source.conformed(spec).read())
+        target.star(table.name).overwrite(rows)
 
     for_each(source.spark, store, facts)
 

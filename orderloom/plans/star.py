@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.geo import is_on_globe
+from orderloom.functions.packing import packed, unpacked
 from orderloom.operators.joins import fan_out, lookup
 from orderloom.operators.skew import is_crowded
 from orderloom.plans.rollups import item_rollup, payment_rollup, review_rollup
@@ -160,6 +161,12 @@ class StarTable:
         """Its rows, given a way to get each conformed table."""
         return self.definition(*map(conformed, self.inputs))
 
+    def build_to_store(self, conformed: Callable[[TableSpec], DataFrame]) -> DataFrame:
+        """Like ``build``, with smaller shuffles, which a further join or grouping cannot reuse."""
+        rows = self.build(lambda spec: packed(conformed(spec), spec.id_columns))
+        ids = {name for spec in self.inputs for name in spec.id_columns}
+        return unpacked(rows, ids.intersection(rows.columns))
+
 
 ITEM_FACTS = StarTable("fact_order_items", fact_order_items, (ITEMS, ORDERS, PRODUCTS))
 ORDER_FACTS = StarTable("fact_orders", fact_orders, (ORDERS, ITEMS, REVIEWS, PAYMENTS))

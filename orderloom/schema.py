@@ -34,6 +34,12 @@ class TableSpec:
         """The columns that do not stay text, with their types."""
         return {name: kind for name, kind in self.columns.items() if kind != "string"}
 
+    @property
+    def id_columns(self) -> list[str]:
+        """The text columns that identify a row of this or another table."""
+        texts = (name for name, kind in self.columns.items() if kind == "string")
+        return [name for name in texts if name.endswith("_id")]
+
     def landing_name(self, prefix: str = DEFAULT_PREFIX) -> str:
         """Its name in the landing layer, which carries the dataset's prefix."""
         return f"{prefix}_{self.name}"
