@@ -71,7 +71,7 @@ def rebuild_orders(
 
     def rebuild(table: StarTable) -> None:
         source = touched.get if table in partial else lambda spec: warehouse.conformed(spec).read()
-        warehouse.star(table.name).upsert(table.build(source), ["order_id"], write_id)
+        warehouse.star(table.name).upsert(table.build_to_store(source), ["order_id"], write_id)
 
     with scratch_scope():
         touched = dict(for_each(warehouse.spark, of_the_orders, inputs - {PRODUCTS}))

@@ -33,10 +33,13 @@ SMALL_FILE_BYTES = 8 << 20
 MAX_SMALL_FILES = 32
 # A task may spread its rows over so many ranges. With more, its files would be too small.
 MAX_RANGES_PER_TASK = 16
+# Rows take about ten times their stored size in memory. A task can sort so much without a spill.
+SORT_BYTES = 32 << 20
 
 # A table is laid out anew when it has grown by this factor, so each row is moved only a few times.
 _OUTGROWN = 4
 _IS_SET_ASIDE = "is_set_aside"
+_IS_NEW = "_is_new"
 _CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
@@ -250,21 +253,40 @@ class Table:
         """The new rows, and those rows of the folders that they do not replace.
 
         The latter are in their ranges already, and are gathered only if their files are too many.
+        For the few ranges that an overwrite leaves, that takes no shuffle either.
         """
         layout, stored = _layout(commit), self._scan(commit, folders)
         ranges = layout.ranges if WHOLE_FOLDER in folders else len(folders)
         is_scattered = len(stored.inputFiles()) > ranges * MAX_SMALL_FILES
-        if is_small(keys := rows.select(*key).distinct()):
-            others = without(stored, keys, key)
-        else:
-            whole_key = F.struct(*key)
-            replaced = KeySet.find(rows.select(whole_key), stored.select(whole_key))
-            others = replaced.dropped_from(stored, whole_key)
-            is_scattered |= _scatters(replaced, layout)
-        if is_scattered:
+        if is_scattered and 1 < layout.ranges <= MAX_RANGES_PER_TASK:
+            outdated = rows.withColumn(_IS_NEW, F.lit(False))
+            together = self._range_by_range(commit, folders, rows)
+            current, _ = _without_keys(together, outdated, [*key, _IS_NEW], layout)
+            return current.drop(_IS_NEW)
+        others, were_moved = _without_keys(stored, rows, key, layout)
+        if is_scattered or were_moved:
             return _gathered(others.unionByName(rows), layout)
         return others.unionByName(_gathered(rows, layout))
 
+    def _range_by_range(self, commit: Commit, folders: list[str], rows: DataFrame) -> DataFrame:
+        """The folders' rows and the new ones, marked as such, with a few tasks for each range."""
+        layout = _layout(commit)
+
+        def of_range(number: int) -> DataFrame:
+            folder = f"/{RANGE_COLUMN}={number}"
+            is_wanted = folder in folders or WHOLE_FOLDER in folders
+            paths = [folder] if is_wanted and files.exists(self.spark, self.path + folder) else []
+            stored = self._scan(commit, paths).withColumn(_IS_NEW, F.lit(False))
+            new = rows.where(layout.range == number).withColumn(_IS_NEW, F.lit(True))
+            size = input_bytes(stored) + arriving.get(number, 0) * row_bytes
+            return stored.unionByName(new).coalesce(1 + int(size // SORT_BYTES))
+
+        arriving = dict(rows.groupBy(layout.range).count().collect())
+        row_bytes = input_bytes(rows) / sum(arriving.values())
+        # Spark runs a union of nothing but single partitions as one task. An empty scan avoids it.
+        nothing = self._scan(commit, []).withColumn(_IS_NEW, F.lit(False))
+        return union_all([*map(of_range, range(layout.ranges)), nothing])
+
     def _drafted(self, rows: DataFrame, layout: _Layout, gather: bool = True) -> str:
         draft, rows = self._folder.new_draft(), self._checked(rows, layout.columns)
         _save(_gathered(rows, layout) if gather else rows, layout, draft)
@@ -344,6 +366,17 @@ def _scatters(dropped: KeySet, layout: _Layout) -> bool:
     return layout.ranges > MAX_RANGES_PER_TASK and dropped.moves_rows
 
 
+def _without_keys(
+    rows: DataFrame, holders: DataFrame, key: Sequence[str], layout: _Layout
+) -> tuple[DataFrame, bool]:
+    """The rows whose key none of the ``holders`` has, and whether finding them ``_scatters``."""
+    if is_small(keys := holders.select(*key).distinct()):
+        return without(rows, keys, key), False
+    whole_key = F.struct(*key)
+    dropped = KeySet.find(holders.select(whole_key), rows.select(whole_key))
+    return dropped.dropped_from(rows, whole_key), _scatters(dropped, layout)
+
+
 def _gathered(rows: DataFrame, layout: _Layout) -> DataFrame:
     """Shuffle the rows of each range together, so that they make few files."""
     if layout.ranges == 1:

@@ -9,7 +9,7 @@ from orderloom.plans import star
 from orderloom.plans.changes import changed_orders
 from orderloom.plans.conform import replace_conformed
 from orderloom.schema import ITEMS, ORDERS
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, data_files, rows_of
 
 ROWS = 2000
 HEX_ID = "ff00c3" + "80" * 13
@@ -109,3 +109,32 @@ def test_changed_values_are_shuffled_one_by_one_only_for_a_crowded_order(spark,
     sizes = {row.order_id: 1 + copies * (row.order_status == "7") for row in orders.collect()}
     expected = [(key, size, size, ["order_status"]) for key, size in sizes.items()]
     assert sorted(map(tuple, changes.collect())) == sorted(expected)
+
+
+def writing_tasks(table):
+    return len({file.name.split("-")[1] for file in data_files(table)})
+
+
+@pytest.mark.parametrize(
+    ("key", "broadcast_up_to"), [("order_id", "10m"), ("order_id", "1500"), ("number", "10m")]
+)
+def test_an_upsert_merges_the_files_of_many_tasks_without_shuffling_them(
+    spark, warehouse, configure, monkeypatch, saved, key, broadcast_up_to
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    rows = spark.range(0, ROWS, 1, 40).selectExpr(
+        "md5(string(nullif(id, 0))) AS order_id", "id AS number", "'old' AS state"
+    )
+    table = warehouse.star("states")
+    with monkeypatch.context() as small:
+        small.setattr("orderloom.storage.table.RANGE_BYTES", 4000)
+        small.setattr("orderloom.storage.table.SMALL_FILE_BYTES", 250)
+        table.overwrite(rows.where("number != 2"))
+    assert len(data_files(table)) == 4 * 40
+
+    even = rows.where("number % 2 = 0").withColumn("state", F.lit("new"))
+    table.upsert(even.union(even).coalesce(1), [key])
+    assert saved[-1][1] <= ROWS // 2
+    assert len(data_files(table)) == writing_tasks(table) == 4
+    expected = rows_of(rows.where("number % 2 = 1").union(even).union(even))
+    assert_rows(table.read(), expected)
