@@ -28,7 +28,8 @@ def run_transform(
     def rebuild(table: StarTable) -> str:
         stored = warehouse.star(table.name)
         if not stored.has_taken(write_id):
-            stored.overwrite(table.build(lambda spec: warehouse.conformed(spec).read()), write_id)
+            rows = table.build_to_store(lambda spec: warehouse.conformed(spec).read())
+            stored.overwrite(rows, write_id)
         return register(stored)
 
     warn_if_names_end(warehouse.spark, warehouse.root)

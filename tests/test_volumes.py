@@ -8,7 +8,8 @@ from orderloom.functions.packing import packed, unpacked
 from orderloom.plans import star
 from orderloom.plans.changes import changed_orders
 from orderloom.plans.conform import replace_conformed
-from orderloom.schema import ITEMS, ORDERS
+from orderloom.plans.transform import run_transform
+from orderloom.schema import ITEMS, ORDERS, TABLES
 from tests.compare import assert_rows, data_files, rows_of
 
 ROWS = 2000
@@ -138,3 +139,12 @@ def test_an_upsert_merges_the_files_of_many_tasks_without_shuffling_them(
     assert len(data_files(table)) == writing_tasks(table) == 4
     expected = rows_of(rows.where("number % 2 = 1").union(even).union(even))
     assert_rows(table.read(), expected)
+
+
+def test_the_transform_job_shuffles_less_than_plain_joins(spark, warehouse, saved):
+    conformed = conform(warehouse, TABLES)
+    for table, name in zip(star.STAR_TABLES, run_transform(warehouse), strict=True):
+        [size] = (size for path, _, size in saved if f"/_{table.name}/" in path)
+        assert size < shuffled(table.build(conformed))[1]
+        assert spark.table(name).dtypes == table.build(conformed).dtypes
+        assert_rows(spark.table(name), rows_of(table.build(conformed)))
