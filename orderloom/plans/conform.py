@@ -17,7 +17,7 @@ from orderloom.operators.conform import (
 from orderloom.schema import TABLES, TableSpec
 from orderloom.storage.logged_table import LOGGED_FORMATS
 from orderloom.storage.scratch import scratch_scope
-from orderloom.storage.table import Draft, WriteId
+from orderloom.storage.table import Draft, WriteId, sortable_splits
 from orderloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def run_conform(
         _append_rejected(warehouse, spec, with_reason(drafts[spec].set_aside, spec), write_id)
 
     unfinished = [spec for spec in specs if not warehouse.conformed(spec).has_taken(write_id)]
-    with scratch_scope():
+    with scratch_scope(), sortable_splits(spark):
         drafts = dict(for_each(spark, split, unfinished))
         for_each(spark, set_aside, drafts)
         for_each(spark, lambda draft: draft.commit(), drafts.values())

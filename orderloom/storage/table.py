@@ -9,7 +9,8 @@ table calls for many more, it gets them when it is first appended to or updated.
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
@@ -41,6 +42,7 @@ _OUTGROWN = 4
 _IS_SET_ASIDE = "is_set_aside"
 _IS_NEW = "_is_new"
 _CODEC_SETTING = "spark.sql.parquet.compression.codec"
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 class SchemaMismatchError(ValueError):
@@ -352,6 +354,26 @@ class Table:
         return rows if rows.columns == names else rows.select(*map(quoted, names))
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Inside, the session reads files in splits of at most ``SORT_BYTES``.
+
+    A task that writes to several folders sorts all its rows first, and would spill a larger split.
+    """
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= SORT_BYTES:
+        yield
+        return
+    chosen = spark.conf.get(_SPLIT_SETTING, None)
+    spark.conf.set(_SPLIT_SETTING, SORT_BYTES)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SPLIT_SETTING)
+        else:
+            spark.conf.set(_SPLIT_SETTING, chosen)
+
+
 def _layout(commit: Commit) -> _Layout:
     return _Layout(**commit.notes)
 
@@ -396,6 +418,8 @@ def _save(rows: DataFrame, layout: _Layout, path: str, split_by: Sequence[str] =
     if layout.format == "parquet":
         # Spark's default, Snappy, hardly shrinks ids and other text without long repeats.
         writer.option("compression", rows.sparkSession.conf.get(_CODEC_SETTING, "zstd"))
+        # A file can be split only between its row groups.
+        writer.option("parquet.block.size", SORT_BYTES)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(path)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.packing import packed, unpacked
 from orderloom.plans import star
 from orderloom.plans.changes import changed_orders
-from orderloom.plans.conform import replace_conformed
+from orderloom.plans.conform import replace_conformed, run_conform
+from orderloom.plans.ingest import land
 from orderloom.plans.transform import run_transform
 from orderloom.schema import ITEMS, ORDERS, TABLES
 from tests.compare import assert_rows, data_files, rows_of
@@ -148,3 +149,18 @@ def test_the_transform_job_shuffles_less_than_plain_joins(spark, warehouse, save
         assert size < shuffled(table.build(conformed))[1]
         assert spark.table(name).dtypes == table.build(conformed).dtypes
         assert_rows(spark.table(name), rows_of(table.build(conformed)))
+
+
+@pytest.mark.parametrize("chosen", [None, "1g"])
+def test_the_conform_job_sorts_a_large_file_in_pieces(
+    spark, warehouse, configure, monkeypatch, chosen
+):
+    setting = "spark.sql.files.maxPartitionBytes"
+    configure({setting: chosen} if chosen else {})
+    monkeypatch.setattr("orderloom.storage.table.SORT_BYTES", 20_000)
+    land(warehouse, {ITEMS.landing_name(): texts(spark, ITEMS, parts=1)})
+    run_conform(warehouse, [ITEMS])
+    items = warehouse.conformed(ITEMS)
+    assert writing_tasks(warehouse.landing(ITEMS)) == 1 and writing_tasks(items) > 3
+    assert_rows(items.read().select("order_item_id"), [(n,) for n in range(ROWS)])
+    assert spark.conf.get(setting, None) == chosen
