@@ -39,6 +39,7 @@ from orderloom.schema import (
 )
 from orderloom.sources.exports import EXPORT_DATE, ORDER_UPDATES, SOURCE_FILES, raw
 from orderloom.storage.scratch import materialize
+from orderloom.storage.table import sortable_splits
 from orderloom.storage.warehouse import Warehouse
 
 # The day on which an archive of deliveries is taken to be loaded, unless one is given.
@@ -296,7 +297,8 @@ def _conformed_warehouse(
     spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]
 ) -> Warehouse:
     shop, warehouse = open_shop(spark, data_dir), Warehouse.scratch(spark)
-    for_each(spark, lambda spec: replace_conformed(warehouse, spec, shop.landed(spec)), specs)
+    with sortable_splits(spark):
+        for_each(spark, lambda spec: replace_conformed(warehouse, spec, shop.landed(spec)), specs)
     return warehouse
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderloom.functions.packing import packed, unpacked
-from orderloom.plans import star
+from orderloom.plans import queries, star
 from orderloom.plans.changes import changed_orders
 from orderloom.plans.conform import replace_conformed, run_conform
 from orderloom.plans.ingest import land
@@ -164,3 +164,14 @@ def test_the_conform_job_sorts_a_large_file_in_pieces(
     assert writing_tasks(warehouse.landing(ITEMS)) == 1 and writing_tasks(items) > 3
     assert_rows(items.read().select("order_item_id"), [(n,) for n in range(ROWS)])
     assert spark.conf.get(setting, None) == chosen
+
+
+def test_publishing_sorts_a_large_export_in_pieces(spark, warehouse, monkeypatch, tmp_path):
+    for spec in TABLES:
+        writer = texts(spark, spec, parts=1).write.option("parquet.block.size", 20_000)
+        writer.parquet(str(tmp_path / "exports" / f"raw_{spec.name}.parquet"))
+    monkeypatch.setattr("orderloom.storage.table.SORT_BYTES", 40_000)
+    monkeypatch.setattr(queries.Warehouse, "scratch", lambda spark: warehouse)
+    columns = queries.publish_star_schema(spark, str(tmp_path / "exports"))
+    assert_rows(columns.select("row_count", "filled_count"), [(ROWS, ROWS)] * 59)
+    assert writing_tasks(warehouse.conformed(ITEMS)) > 3
